@@ -12,13 +12,11 @@ def tag(number: int, wire_type: int) -> str:
 
 
 def varint(value: str, bits: int = 64) -> str:
-    """An integer of at most ``bits`` bits in base 128; a negative one takes all 64."""
-    groups = []
-    for shift in range(0, bits, 7):
-        rest = f"shiftrightunsigned(bigint({value}), {shift})"
-        byte = f"chr(IF({rest} >= 0 AND {rest} < 128, {rest}, {rest} & 127 | 128))"
-        groups.append(f"IF({rest} = 0, '', {byte})" if shift else byte)
-    return f"encode(concat({', '.join(groups)}), 'ISO-8859-1')"
+    """An integer of at most ``bits`` bits in base 128, lowest digit first; a negative one takes all 64."""
+    continued = ", ".join(f"chr(shiftright({value}, {shift}) & 127 | 128)" for shift in range(0, bits - 7, 7))
+    count = f"int((length(bin({value})) - 1) DIV 7)"
+    digits = f"concat(substr(concat({continued}), 1, {count}), chr(shiftrightunsigned(bigint({value}), 7 * {count})))"
+    return f"IF({value} & -128 = 0, binary(chr({value})), encode({digits}, 'ISO-8859-1'))"
 
 
 def delimited(value: str) -> str:
@@ -26,9 +24,9 @@ def delimited(value: str) -> str:
     return f"concat({varint(f'octet_length({value})', bits=31)}, binary({value}))"
 
 
-def number_field(number: int, value: str, bits: int = 64) -> str:
+def number_field(number: int, value: str) -> str:
     """A whole integer field; nothing for null or zero."""
-    return f"IF({value} != 0, concat({tag(number, VARINT)}, {varint(value, bits)}), X'')"
+    return f"IF({value} != 0, concat({tag(number, VARINT)}, {varint(value)}), X'')"
 
 
 def text_field(number: int, value: str) -> str:

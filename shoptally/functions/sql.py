@@ -35,6 +35,14 @@ def matches(expression: str, pattern: str) -> str:
     return f"{expression} RLIKE {text(anchored)}"
 
 
+def pinned(expression: str) -> str:
+    """The same value, marked so that Spark pushes no filter below the step that computes it.
+
+    A pushed filter gets its own copy of every expression that it mentions, however costly.
+    """
+    return f"IF(spark_partition_id() >= 0, {expression}, NULL)"
+
+
 def floor_div(expression: str, divisor: int) -> str:
     """Exact integer division towards minus infinity."""
     return f"((({expression}) - pmod({expression}, {divisor})) DIV {divisor})"

@@ -107,8 +107,8 @@ def top_products_by_metric(
         PURCHASE: f"2, 'purchases', 1L, 'revenue', {LINE_REVENUE}",
     }
     amounts = stack(
-        _facts_in_period(facts[kind], hours, as_of).selectExpr("product_id", f"stack({rows}) AS (metric, amount)")
-        for kind, rows in measures.items()
+        _facts_in_period(rows, hours, as_of).selectExpr("product_id", f"stack({measures[kind]}) AS (metric, amount)")
+        for kind, rows in facts.items()
     )
     totals = amounts.groupBy("metric", "product_id").agg(*exprs("sum(amount) AS total")).where("total > 0")
     return top_rows(totals, "total", "product_id", limit, per=["metric"]).select(

@@ -34,7 +34,7 @@ def encode_events(events: DataFrame) -> DataFrame:
     return (
         events.selectExpr(
             "*",
-            f"concat({number_field(1, 'event_seconds')}, {number_field(2, 'event_nanos', bits=30)}) AS timestamp",
+            f"concat({number_field(1, 'event_seconds')}, {number_field(2, 'event_nanos')}) AS timestamp",
             f"concat({', '.join(metadata)}) AS metadata",
         )
         .selectExpr("*", *(f"{delimited(part)} AS delimited_{part}" for part in parts))

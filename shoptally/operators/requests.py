@@ -11,14 +11,14 @@ repeated names, and must be followed directly by an unmarked end object that it
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.events import EVENT_COLUMNS, ID_COLUMNS, KINDS, METADATA_FIELDS, EventKind, Field
 from shoptally.functions.ids import CANONICAL_ID, canonical_id
-from shoptally.functions.sql import choose, matches, one_of, text
+from shoptally.functions.sql import choose, matches, one_of, pinned, text
 from shoptally.functions.times import exact_time, rfc3339_nanos, rfc3339_seconds
 
 _SPACE = r"[ \t\r\n]*"
@@ -42,12 +42,13 @@ def check_requests(requests: DataFrame) -> DataFrame:
     ``unknown_path``, ``malformed``, ``bad_fields`` (which ``faults`` then lists) and ``overflow``.
     """
     given = requests.columns
-    repeats = choose("kind", {kind.name: _repeats_a_field(kind) for kind in KINDS})
+    top_repeats = _repeats("top", lambda kind: (*(field.name for field in kind.ids), "timestamp", "metadata"))
+    metadata_repeats = _repeats("metadata", lambda kind: (field.name for field in kind.metadata))
     sent = _with_members(requests).selectExpr("*", *(f"{_string('top', name)} AS sent_{name}" for name in ID_COLUMNS))
     fields = sent.selectExpr(
         *given,
         "kind",
-        f"plain IS NULL AND (top IS NULL OR {repeats}) AS malformed",
+        f"plain IS NULL AND (top IS NULL OR {top_repeats} OR {metadata_repeats}) AS malformed",
         "plain IS NOT NULL OR metadata IS NOT NULL AS has_metadata",
         f"coalesce({_plain('timestamp')}, {_string('top', 'timestamp')}) AS timestamp",
         *(_if_listed(name, f"coalesce({_plain(name)}, {canonical_id(f'sent_{name}')})") for name in ID_COLUMNS),
@@ -63,9 +64,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
         WHEN faults IS NOT NULL THEN 'bad_fields'
         WHEN quantity IS NOT NULL AND try_multiply(quantity, price_cents) IS NULL THEN 'overflow'
     END"""
-    # A filter cannot be pushed below a generator, where it would parse every body over again.
-    verdict = f"inline(array(struct({reason} AS reason, faults, {', '.join(EVENT_COLUMNS)})))"
-    return timed.withColumn("faults", F.expr(faults)).selectExpr(*given, "kind", verdict)
+    judged = timed.withColumn("faults", F.expr(faults))
+    return judged.selectExpr(*given, "kind", f"{pinned(reason)} AS reason", "faults", *EVENT_COLUMNS)
 
 
 def split_rejected(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,14 +146,11 @@ def _if_listed(column: str, value: str) -> str:
     return f"IF({one_of('kind', kinds)}, {value}, NULL) AS {column}"
 
 
-def _repeats_a_field(kind: EventKind) -> str:
-    top = _repeats("top", [*(field.name for field in kind.ids), "timestamp", "metadata"])
-    return f"({top} OR metadata IS NOT NULL AND {_repeats('metadata', (field.name for field in kind.metadata))})"
-
-
-def _repeats(members: str, names: Iterable[str]) -> str:
-    remaining = (f"size(array_remove(map_keys({members}), '|{name}'))" for name in names)
-    return f"least({', '.join(remaining)}) < size({members}) - 1"
+def _repeats(members: str, names_of: Callable[[EventKind], Iterable[str]]) -> str:
+    """Whether the map holds one of its kind's listed names twice."""
+    names = {kind.name: f"array({', '.join(text(f'|{name}') for name in names_of(kind))})" for kind in KINDS}
+    listed = f"filter(map_keys({members}), name -> array_contains({choose('kind', names)}, name))"
+    return f"({members} IS NOT NULL AND size({listed}) > size(array_distinct({listed})))"
 
 
 def _faults(kind: EventKind) -> str:

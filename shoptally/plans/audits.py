@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.operators import audits
-from shoptally.sources.tables import read_facts, read_table, read_tables
+from shoptally.sources.tables import read_facts, read_table
 
 
 def delivery_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events lost or gained between accepted requests, the log and the fact tables, per kind and day."""
-    requests, records = read_tables(spark, data_dir, "ingest_requests", "topic_records")
-    return audits.delivery_losses(requests, records, read_facts(spark, data_dir))
+    requests = read_table(spark, data_dir, "ingest_requests", spread=True)
+    return audits.delivery_losses(requests, read_table(spark, data_dir, "topic_records"), read_facts(spark, data_dir))
 
 
 def log_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from shoptally.streaming.worker import WORKER, consume_records
 
 def validate_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every request's verdict. One pass writes the requests to ``accepted=true`` and ``accepted=false``."""
-    requests = read_table(spark, data_dir, "ingest_requests")
+    requests = _requests(spark, data_dir)
     judged = check_requests(requests).selectExpr(
         *requests.columns, "kind", "reason", "faults", "reason IS NULL AS accepted"
     )
@@ -37,17 +37,17 @@ def validate_requests(spark: SparkSession, data_dir: str, output: str | None = N
 
 def parse_click_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid click requests as typed events."""
-    return parse_requests(read_table(spark, data_dir, "ingest_requests"), CLICK)
+    return parse_requests(_requests(spark, data_dir), CLICK)
 
 
 def parse_view_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid view requests as typed events."""
-    return parse_requests(read_table(spark, data_dir, "ingest_requests"), VIEW)
+    return parse_requests(_requests(spark, data_dir), VIEW)
 
 
 def parse_purchase_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid purchase requests as typed events."""
-    return parse_requests(read_table(spark, data_dir, "ingest_requests"), PURCHASE)
+    return parse_requests(_requests(spark, data_dir), PURCHASE)
 
 
 def ingest_requests_to_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def backfill_store_from_requests(spark: SparkSession, data_dir: str, output: str
     folder = Folder(spark, output_folder(spark, output))
     archive = f"{folder.path}/archive"
     if not folder.exists("archive/_SUCCESS"):
-        write_archive(read_table(spark, data_dir, "ingest_requests"), archive)
+        write_archive(_requests(spark, data_dir), archive)
     store = open_warehouse(spark, f"{folder.path}/store")
     backfill(archive, store)
     loaded = control_totals(store).selectExpr(
@@ -82,7 +82,12 @@ def backfill_store_from_requests(spark: SparkSession, data_dir: str, output: str
     return stack([loaded, rejected.agg(*exprs("'rejected' AS destination", "count(*) AS row_count"))])
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ingest_requests", spread=True)
+
+
 def _run_intake(spark: SparkSession, data_dir: str, folder: str) -> FileLog:
     log = FileLog(spark, f"{folder}/log")
-    publish_requests(stream_table(spark, data_dir, "ingest_requests"), log, f"{folder}/intake").awaitTermination()
+    requests = stream_table(spark, data_dir, "ingest_requests", spread=True)
+    publish_requests(requests, log, f"{folder}/intake").awaitTermination()
     return log

@@ -73,7 +73,7 @@ def flatten_purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_facts_to_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish all facts to a log again, to feed a new consumer, and read the records back."""
-    events = stack(facts_as_events(rows, kind) for kind, rows in read_facts(spark, data_dir).items())
+    events = stack(facts_as_events(rows, kind) for kind, rows in read_facts(spark, data_dir, spread=True).items())
     log = FileLog(spark, output_folder(spark, output))
     log.append(route_events(events, position="monotonically_increasing_id()"))
     return published_events(log)

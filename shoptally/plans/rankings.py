@@ -6,8 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptally.events import VIEW
+from shoptally.models.automation import automation_scores, without_automated
 from shoptally.operators import rankings
 from shoptally.operators.ranking_calls import answer_calls, check_calls, render_response
+from shoptally.operators.rollups import expire
 from shoptally.plans.defaults import AS_OF, LEADERBOARD_SIZE, output_folder, output_store
 from shoptally.sources.store import Table
 from shoptally.sources.tables import read_facts, read_table, read_tables
@@ -36,6 +39,20 @@ def top_products(
     return exported.selectExpr("position + 1 AS place", "entry.product_id", "entry.count AS view_count")
 
 
+def product_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every product's views within the rollup's retention, the long tail included."""
+    return rankings.product_totals(expire(read_table(spark, data_dir, "view_partials"), as_of))
+
+
+def top_products_without_crawlers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The last 24 hours' most-viewed products, not counting the views of automated visitors."""
+    facts = read_facts(spark, data_dir)
+    views = without_automated(facts[VIEW], automation_scores(facts))
+    return rankings.top_products_by_metric({VIEW: views}, LEADERBOARD_SIZE, 24, as_of).selectExpr(
+        "place", "product_id", "total AS view_count"
+    )
+
+
 def validate_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked arguments and the cutoff of every logged top-products call."""
     return check_calls(read_table(spark, data_dir, "ranking_requests"))

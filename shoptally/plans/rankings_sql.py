@@ -1,6 +1,6 @@
 """The ranking jobs' results in DuckDB's SQL."""
 
-from shoptally.plans.tables_sql import CLICKS, EVENTS, NOW, RANKING_CALLS, VIEW_PARTIALS, VIEWS
+from shoptally.plans.tables_sql import EVENTS, NOW, RANKING_CALLS, VIEW_PARTIALS, VIEWS
 
 _IN_LAST_DAY = f"date_trunc('minute', event_time) >= {NOW} - INTERVAL 24 HOUR"
 
@@ -16,6 +16,11 @@ FROM {VIEW_PARTIALS} WHERE minute_start >= {NOW} - INTERVAL 1 HOUR
 GROUP BY product_id QUALIFY place <= 20
 """
 
+PRODUCT_TOTALS = f"""
+SELECT product_id, sum(view_count)::BIGINT AS view_count
+FROM {VIEW_PARTIALS} WHERE minute_start >= {NOW} - INTERVAL 24 HOUR GROUP BY product_id
+"""
+
 VALIDATE_RANKING_REQUESTS = f"""
 WITH numbers AS (
     SELECT *,

@@ -33,6 +33,16 @@ def revenue_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.revenue_by_minute(read_table(spark, data_dir, "purchase_events"))
 
 
+def clicks_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that clicks add to the conversion rollup."""
+    return rollups.clicks_per_minute(read_table(spark, data_dir, "click_events"))
+
+
+def purchases_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that purchases add to the conversion rollup."""
+    return rollups.purchases_per_minute(read_table(spark, data_dir, "purchase_events"))
+
+
 def conversions_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and purchase lines per minute."""
     return rollups.conversions_per_minute(*read_tables(spark, data_dir, "click_events", "purchase_events"))

@@ -52,6 +52,14 @@ SELECT date_trunc('minute', event_time) AS minute_start,
 FROM {EVENTS} WHERE kind <> 'view' GROUP BY ALL
 """
 
+CLICKS_PER_MINUTE = f"""
+SELECT * REPLACE (0::BIGINT AS purchase_count) FROM ({CONVERSIONS_PER_MINUTE}) WHERE click_count > 0
+"""
+
+PURCHASES_PER_MINUTE = f"""
+SELECT * REPLACE (0::BIGINT AS click_count) FROM ({CONVERSIONS_PER_MINUTE}) WHERE purchase_count > 0
+"""
+
 HOURLY_OVERVIEW_FROM_ROLLUPS = f"""
 WITH hours AS (
     SELECT date_trunc('hour', minute_start) AS hour_start, {MINUTE_MEASURES}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -54,6 +56,17 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
         assert_same(rows(frame), expected.fetchall())
 
 
+def checked_together(request, check: Callable[..., None]) -> Iterator[dict]:
+    """For a fixture: run the checks of all selected tests that use it side by side, keyed by test.
+
+    Small Spark jobs mostly wait on planning, so running a few at once cuts the suite's time severalfold.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(check, **test.callspec.params) for test in tests if request.fixturename in test.fixturenames}
+    pool.shutdown(cancel_futures=True)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

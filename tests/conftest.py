@@ -5,6 +5,7 @@ import pytest
 
 from shoptally.session import build_session
 from shoptally.sources.store import Store
+from tests.samples import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,16 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -1,4 +1,4 @@
-"""Every job that has a DuckDB statement gives that statement's result."""
+"""Every job that has a DuckDB statement gives that statement's result, on typical and on awkward tables."""
 
 import importlib
 import importlib.util
@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from shoptally.plans.catalogue import all_jobs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, checked_together
 
 
 def statement_of(job) -> str | None:
@@ -16,9 +16,19 @@ def statement_of(job) -> str | None:
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if statement_of(job)]
+JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_captured_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, awkward_dir):
+    def check(name, tables):
+        folder = {"captured": data_dir, "awkward": awkward_dir}[tables]
+        assert_matches_sql(JOBS[name](spark, folder), folder, statement_of(JOBS[name]))
+
+    yield from checked_together(request, check)
+
+
+@pytest.mark.parametrize("tables", ["captured", "awkward"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_statement(outcomes, request, name, tables):
+    outcomes[request.node].result()
