@@ -15,12 +15,15 @@ from shoptally.operators.paths import product_neighbours
 from shoptally.operators.relational import lookup, stack
 from shoptally.session import materialize
 
+# How much of its own vector a product keeps in each step; its neighbours together add about 1.
+OWN_WEIGHT = 0.5
 
-def product_embeddings(views: DataFrame, dimensions: int = 32, steps: int = 3) -> DataFrame:
+
+def product_embeddings(views: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
     """A unit-length ``embedding`` per viewed product; the dot product of two measures how related they are."""
     axes = [f"axis_{number}" for number in range(dimensions)]
     products = views.where(known("product_id")).select("product_id").distinct()
-    own = products.selectExpr("product_id", "product_id AS neighbour_id", "1D AS weight")
+    own = products.selectExpr("product_id", "product_id AS neighbour_id", f"{OWN_WEIGHT}D AS weight")
     links = materialize(stack([own, _link_weights(views)]))
     signs = (
         f"getbit(xxhash64(neighbour_id, {number // 64}), {number % 64}) - 0.5D AS {axis}"

@@ -6,12 +6,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from shoptally.functions.sql import exprs
-from shoptally.functions.times import DAY, HOUR, epoch_seconds, slot, slot_start, within
+from shoptally.functions.times import HOUR, as_utc, epoch_seconds, slot_start, within
 from shoptally.operators.relational import over
+from shoptally.operators.traffic import hourly_series
 
-HALF_LIFE_DAYS = 7
-SAME_WEEKDAY_WEIGHT = 2
+# A count more than this many Poisson deviations above its hour's median is a burst, and is cut off there.
+BURST_DEVIATIONS = 3
 
 # A source's own daily profile counts as much as the common one once it rests on this many views.
 PROFILE_PRIOR_VIEWS = 500
@@ -20,46 +20,32 @@ PROFILE_PRIOR_VIEWS = 500
 def forecast_hourly_views(views: DataFrame, day: datetime, history_days: int) -> DataFrame:
     """Forecast each hour of a UTC day from the days before it, beside what happened and the day before.
 
-    The model is a daily level times an hour-of-day profile, both fitted as weighted means in which
-    recent days and the same weekday count more. A small source borrows the profile of all sources.
+    The model is a daily level times an hour-of-day profile, fitted after cutting off bursts such as
+    a crawler's visits. A small source borrows the profile of all sources together.
     """
-    target = epoch_seconds(day) // DAY
-    start = day - timedelta(seconds=epoch_seconds(day) % DAY, microseconds=day.microsecond)
-    weights = [0.5 ** (age / HALF_LIFE_DAYS) * (1 if age % 7 else SAME_WEEKDAY_WEIGHT) for age in range(1, history_days + 1)]
-    weight = f"array(0D, {', '.join(f'{value / sum(weights)!r}D' for value in weights)})[age]"
-    hours = (
-        views.where(within("event_time", start - timedelta(days=history_days), start + timedelta(days=1)))
-        .groupBy(
-            *exprs(
-                "source",
-                f"int({target} - {slot('event_time', DAY)}) AS age",
-                f"pmod({slot('event_time', HOUR)}, 24) AS seen_at",
-            )
-        )
-        .count()
+    start = as_utc(day).replace(hour=0, minute=0, second=0, microsecond=0)
+    span = start - timedelta(days=history_days), start + timedelta(days=1)
+    capped = f"least(views, median + {BURST_DEVIATIONS} * sqrt(median + 1))"
+    fitted = (
+        hourly_series(views.where(within("event_time", *span)), *span)
         .selectExpr("*", "explode(sequence(0, 23)) AS hour")
-        .selectExpr("source", "age", "hour", "IF(hour = seen_at, count, 0) AS views")
-        .groupBy("source", "hour")
-        .agg(
-            *exprs(
-                "sum(IF(age = 0, views, 0)) AS actual_views",
-                "sum(IF(age = 1, views, 0)) AS previous_day_views",
-                "sum(IF(age > 0, views, 0)) AS training_views",
-                f"sum(views * {weight}) AS typical",
-            )
+        .selectExpr(
+            "source",
+            "hour",
+            f"hourly[{24 * history_days} + hour] AS actual_views",
+            f"transform(sequence(0, {history_days - 1}), day -> hourly[24 * day + hour]) AS history",
         )
+        .selectExpr("*", f"sort_array(history)[{history_days // 2}] AS median")
+        .selectExpr("*", f"aggregate(history, 0D, (sum, views) -> sum + {capped}) AS own")
+        .selectExpr("*", f"sum(own) {over(['hour'])} AS common")
+        .selectExpr("*", f"sum(own) {over(['source'])} AS evidence")
+        .where("evidence > 0")
     )
-    fitted = hours.selectExpr(
-        "*",
-        f"sum(typical) {over(['hour'])} AS common",
-        f"sum(typical) {over(['source'])} AS level",
-        f"sum(training_views) {over(['source'])} AS evidence",
-    ).where("evidence > 0")
-    borrowed = f"level * common / sum(common) {over(['source'])}"
+    prior = f"{PROFILE_PRIOR_VIEWS} * common / sum(common) {over(['source'])}"
     return fitted.selectExpr(
         "source",
-        f"{slot_start(f'{target * 24} + hour', HOUR)} AS hour_start",
+        f"{slot_start(f'{epoch_seconds(start) // HOUR} + hour', HOUR)} AS hour_start",
         "actual_views",
-        "previous_day_views",
-        f"(evidence * typical + {PROFILE_PRIOR_VIEWS} * {borrowed}) / (evidence + {PROFILE_PRIOR_VIEWS}) AS forecast_views",
+        "element_at(history, -1) AS previous_day_views",
+        f"evidence / {history_days} * (own + {prior}) / (evidence + {PROFILE_PRIOR_VIEWS}) AS forecast_views",
     )

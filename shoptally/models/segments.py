@@ -48,7 +48,7 @@ def fit_segments(activity: DataFrame, store: Store, segments: int = 5, seed: int
     features = array_to_vector(F.array(*exprs(*_COORDINATES)))
     points = activity.groupBy(*ACTIVITY).count().withColumn("features", features).persist()
     try:
-        model = KMeans(k=segments, weightCol="count", seed=seed, tol=0.01).fit(points)
+        model = KMeans(k=segments, weightCol="count", seed=seed, tol=0.01, solver="row").fit(points)
     finally:
         points.unpersist()
     centres = F.lit(sorted((centre.tolist() for centre in model.clusterCenters()), key=sum))

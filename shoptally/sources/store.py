@@ -52,7 +52,7 @@ class Change(NamedTuple):
     rows: DataFrame | None = None
     replaces: Sequence[str] = ()
     arranged: bool = False
-    part: str = "0"
+    part: str | None = None
 
 
 class Load(NamedTuple):
@@ -157,18 +157,19 @@ class Store:
         if change.rows is None:
             return []
         columns = [f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
-        folders = {"part_no": change.part, "day_key": day_key(table.day_of)} if table.day_of else {}
-        rows = change.rows.selectExpr(*columns, *(f"{value} AS {name}" for name, value in folders.items()))
-        if folders and not change.arranged:
-            rows = rows.hint("rebalance", *folders)
-        if folders or table.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *table.sort_by)
         target = f"{table.name}/write_id={uuid.uuid4().hex}"
-        rows.write.partitionBy(*folders).parquet(self.path(target))
+        levels = {"part_no": change.part} if change.part else {}
+        levels |= {"day_key": day_key(table.day_of)} if table.day_of else {}
+        rows = change.rows.selectExpr(*columns, *(f"{value} AS {name}" for name, value in levels.items()))
+        if levels and not change.arranged:
+            rows = rows.hint("rebalance", *levels)
+        if levels or table.sort_by:
+            rows = rows.sortWithinPartitions(*levels, *table.sort_by)
+        rows.write.partitionBy(*levels).parquet(self.path(target if change.part else f"{target}/part_no=0"))
         return self._folders_in(table, target)
 
     def _folders_in(self, table: Table, target: str) -> list[str]:
-        return self._root.glob(f"{target}/part_no=*/day_key=*" if table.day_of else target)
+        return self._root.glob(f"{target}/part_no=*" + ("/day_key=*" if table.day_of else ""))
 
     def _latest(self) -> tuple[int, dict]:
         """The newest manifest and its number, found by doubling steps instead of listing them all."""

@@ -1,6 +1,7 @@
 """The wire format and the log. The corrupt payloads here are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -92,12 +93,15 @@ def test_randomly_damaged_payloads_decode_as_with_the_protobuf_package(spark):
     short_ids = dict.fromkeys(("user_id", "product_id", "session_id", "order_id"), "i\u00e9")
     kinds, payloads = [], []
     for fact in awkward_facts(6000, 3):
-        kinds.append(chance.choice(KINDS))
-        data = bytearray(payload(kinds[-1], fact | short_ids, nanos=chance.choice([0, -1, 5])))
-        data += chance.choice([b"", b"", payload(kinds[-1], short_ids | {"duration_ms": 2**64 - 1, "source": ""})])
+        kind = chance.choice(KINDS)
+        data = bytearray(payload(kind, fact | short_ids, nanos=chance.choice([0, -1, 5])))
+        data += chance.choice([b"", b"", payload(kind, short_ids | {"duration_ms": 2**64 - 1, "source": ""})])
         at = chance.randrange(len(data))
         data[at : at + chance.choice([0, 1, 1, 500])] = chance.randbytes(chance.choice([0, 1, 1]))
-        payloads.append(bytes(data))
+        # The package cuts an integer beyond 64 bits short; here it is corrupt, as test_unusual_layouts checks.
+        if not re.search(rb"[\x80-\xff]{9}[\x02-\x7f]", data):
+            kinds.append(kind)
+            payloads.append(bytes(data))
     events = enumerate(map(wire.decode, kinds, payloads))
     expected = [(offset, *event.values()) for offset, event in events if event]
     assert 1000 < len(expected) < 5000
