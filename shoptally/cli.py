@@ -26,7 +26,9 @@ from shoptally.streaming.worker import DEAD_LETTERS, PROCESSED_VIEWS, WORKER, co
 
 KAFKA_PREFIX = "kafka://"
 
-TABLES = {table.name: table for table in (*FACT_TABLES.values(), *ROLLUPS, DEAD_LETTERS, PROCESSED_VIEWS, REJECTED_REQUESTS)}
+TABLES = {
+    table.name: table for table in (*FACT_TABLES.values(), *ROLLUPS, DEAD_LETTERS, PROCESSED_VIEWS, REJECTED_REQUESTS)
+}
 
 _TIME = {"type": datetime.fromisoformat, "help": "an ISO time, in UTC unless it has an offset"}
 _ARGUMENTS = {
@@ -36,6 +38,7 @@ _ARGUMENTS = {
     "store": {"help": "the store's root folder"},
     "samples": {"help": "Parquet file or folder of scraped metric samples"},
     "data_dir": {"help": "folder of captured tables"},
+    "statement": {"help": "a query on the tables " + ", ".join(TABLES)},
     "table": {"choices": sorted(TABLES)},
     "panel": {"choices": ("request-rate", "latency-p95", "processed-rate")},
     "name": {"choices": sorted(all_jobs()), "metavar": "name", "help": "one of %(choices)s"},
@@ -69,12 +72,20 @@ def _backfill(spark: SparkSession, requests: str, store: str) -> None:
     backfill(requests, open_warehouse(spark, store))
 
 
-def _top_products(spark: SparkSession, store: str, limit: int, period: str, metric: str, as_of: datetime | None) -> None:
+def _top_products(
+    spark: SparkSession, store: str, limit: int, period: str, metric: str, as_of: datetime | None
+) -> None:
     """Print the most-viewed products of a trailing period as JSON."""
     board = rankings.top_products(_existing_store(spark, store).read(VIEW_ROLLUP), limit, period, metric, as_of)
     print(render_response(board).first().response)
 
 
+def _sql(spark: SparkSession, store: str, statement: str, to: str | None) -> None:
+    """Run Spark SQL over the store's tables. Rollups hold partial rows, so sum their measures."""
+    _existing_store(spark, store).register_views(TABLES.values())
+    _deliver(spark.sql(statement), to)
+
+
 def _compact(spark: SparkSession, store: str, as_of: datetime | None) -> None:
     """Fold and expire the rollups, and merge the other tables' small files."""
     warehouse = _existing_store(spark, store)
@@ -123,6 +134,7 @@ _COMMANDS = {
     "consume": (_consume, "log", "store", "--from", "--every"),
     "backfill": (_backfill, "requests", "store"),
     "top-products": (_top_products, "store", "--limit", "--period", "--metric", "--as-of"),
+    "sql": (_sql, "store", "statement", "--to"),
     "compact": (_compact, "store", "--as-of"),
     "rebuild": (_rebuild, "store", "start", "end"),
     "truncate": (_truncate, "store", "table"),

@@ -24,6 +24,12 @@ def delimited(value: str) -> str:
     return f"concat({varint(f'octet_length({value})', bits=31)}, binary({value}))"
 
 
+def short_delimited(value: str) -> str:
+    """``delimited`` for values of under 128 bytes, whose length is a single byte."""
+    size = f"octet_length({value})"
+    return f"concat(binary(IF({size} > 127, raise_error('{value} is too long'), chr({size}))), binary({value}))"
+
+
 def number_field(number: int, value: str) -> str:
     """A whole integer field; nothing for null or zero."""
     return f"IF({value} != 0, concat({tag(number, VARINT)}, {varint(value)}), X'')"

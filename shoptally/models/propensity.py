@@ -45,7 +45,9 @@ def session_features(views: DataFrame, clicks: DataFrame, purchases: DataFrame)
             )
         )
         .where("view_count > 0")
-        .selectExpr("session_id", "first_view_at", "click_count", "purchased", f"array({', '.join(FEATURES)}) AS features")
+        .selectExpr(
+            "session_id", "first_view_at", "click_count", "purchased", f"array({', '.join(FEATURES)}) AS features"
+        )
     )
 
 

@@ -25,7 +25,7 @@ INTEREST_BY_KIND = {"view": 1, "click": 2, "purchase": 4}
 _SHRINKAGE = 5
 
 
-def recommend_products(facts: Mapping[EventKind, DataFrame], limit: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend_products(facts: Mapping[EventKind, DataFrame], limit: int = 10, neighbours: int = 10) -> DataFrame:
     """Each user's ``limit`` best products among those they have no event with, by ``place`` and ``score``.
 
     ``neighbours`` is the size of the model: how many related products it keeps for each product.

@@ -16,28 +16,30 @@ from pyspark.sql import DataFrame
 
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
-from shoptally.operators.relational import lookup, over, stack, top_rows
+from shoptally.operators.relational import broadcast_if_small, lookup, over, stack, top_rows
 from shoptally.session import materialize
 
-SHORT_SESSION_PRODUCTS = 256
+SHORT_SESSION_VIEWS = 256
 
 _PAIR = ["product_id", "other_product_id"]
 
 
-def co_viewed_products(views: DataFrame, limit: int = 10, short_products: int = SHORT_SESSION_PRODUCTS) -> DataFrame:
+def co_viewed_products(views: DataFrame, limit: int = 10, short_views: int = SHORT_SESSION_VIEWS) -> DataFrame:
     """Per product, the ``limit`` others that share the most sessions with it, and their share of its sessions.
 
-    ``short_products`` only divides the work; the result is the same for any value.
+    ``short_views`` only divides the work; the result is the same for any value.
     """
-    members = views.where(known("session_id", "product_id")).select("session_id", "product_id").distinct()
+    members = views.where(known("session_id", "product_id")).select("session_id", "product_id")
     long_sessions = materialize(
-        members.groupBy("session_id").agg(*exprs("count(*) AS size")).where(f"size > {short_products}")
+        members.groupBy("session_id").agg(*exprs("count(*) AS size")).where(f"size > {short_views}")
     )
     if long_sessions.isEmpty():
         shared = _short_overlaps(members)
     else:
+        long_sessions = broadcast_if_small(long_sessions)
         short = _short_overlaps(lookup(members, long_sessions, ["session_id"], "anti"))
-        shared = _add_long_overlaps(short, materialize(lookup(members, long_sessions, ["session_id"])), limit + 1)
+        long_members = materialize(lookup(members, long_sessions, ["session_id"]).distinct())
+        shared = _add_long_overlaps(short, long_members, limit + 1)
     # A product shares all its sessions with itself, so the highest count is its own number of sessions.
     by_product = over(["product_id"], "place")
     return (
@@ -52,7 +54,7 @@ def co_viewed_products(views: DataFrame, limit: int = 10, short_products: int =
 def _short_overlaps(members: DataFrame) -> DataFrame:
     return (
         members.groupBy("session_id")
-        .agg(*exprs("collect_list(product_id) AS products"))
+        .agg(*exprs("collect_set(product_id) AS products"))
         .selectExpr("explode(products) AS product_id", "products")
         .selectExpr("product_id", "explode(products) AS other_product_id")
         .groupBy(*_PAIR)
@@ -62,15 +64,12 @@ def _short_overlaps(members: DataFrame) -> DataFrame:
 
 def _add_long_overlaps(short: DataFrame, members: DataFrame, places: int) -> DataFrame:
     """Full counts for the pairs seen in short sessions and for all others that can reach one of the places."""
-    fingerprint = ", ".join(f"bit_xor(xxhash64({seed}, session_id))" for seed in (1, 2))
-    classes = materialize(
-        members.groupBy("product_id").agg(
-            *exprs(f"concat_ws(':', {fingerprint}) AS class", "max(struct(size, session_id)).session_id AS longest")
-        )
-    )
+    classes = materialize(_classes(members))
     others = classes.selectExpr("product_id AS other_product_id", "class AS other_class")
     class_sessions = lookup(members, classes, ["product_id"]).select("class", "longest", "session_id").distinct()
     other_sessions = class_sessions.selectExpr("class AS other_class", "session_id")
+
+    # Two classes overlap in the first one's longest session, or elsewhere.
     in_longest = other_sessions.selectExpr("other_class", "session_id AS longest", "1 AS in_longest")
     elsewhere = materialize(
         lookup(class_sessions.where("session_id != longest"), other_sessions, ["session_id"])
@@ -78,23 +77,23 @@ def _add_long_overlaps(short: DataFrame, members: DataFrame, places: int) -> Dat
         .agg(*exprs("count(*) AS elsewhere"))
     )
 
-    class_heads = _smallest(others, "other_class", places)
-    strong = lookup(elsewhere, in_longest, ["other_class", "longest"], "left").transform(lookup, class_heads, ["other_class"])
-    strongest = top_rows(
-        strong.selectExpr("class", "other_product_id", "elsewhere + coalesce(in_longest, 0) AS overlap"),
-        "overlap",
-        "other_product_id",
-        places,
-        per=["class"],
+    strongest = (
+        elsewhere.transform(lookup, in_longest, ["other_class", "longest"], "left")
+        .transform(lookup, _smallest_ids(others, "other_class", places), ["other_class"])
+        .selectExpr("class", "other_product_id", "elsewhere + zeroifnull(in_longest) AS overlap")
+        .transform(top_rows, "overlap", "other_product_id", places, per=["class"])
     )
-    session_heads = _smallest(members.selectExpr("session_id AS longest", "product_id AS other_product_id"), "longest", places)
-    candidates = (
-        stack([short, lookup(classes, strongest, ["class"]), lookup(classes, session_heads, ["longest"])])
+    by_session = members.selectExpr("session_id AS longest", "product_id AS other_product_id")
+    candidates = [
+        short,
+        lookup(classes, strongest, ["class"]),
+        lookup(classes, _smallest_ids(by_session, "longest", places), ["longest"]),
+    ]
+    return (
+        stack(candidates)
         .groupBy(*_PAIR)
         .agg(*exprs("sum(shared_sessions) AS short"))
-    )
-    return (
-        candidates.transform(lookup, classes, ["product_id"], "left")
+        .transform(lookup, classes, ["product_id"], "left")
         .transform(lookup, others, ["other_product_id"], "left")
         .transform(lookup, elsewhere, ["class", "longest", "other_class"], "left")
         .transform(lookup, in_longest, ["other_class", "longest"], "left")
@@ -102,6 +101,14 @@ def _add_long_overlaps(short: DataFrame, members: DataFrame, places: int) -> Dat
     )
 
 
-def _smallest(products: DataFrame, group: str, places: int) -> DataFrame:
+def _classes(members: DataFrame) -> DataFrame:
+    """Each product's ``longest`` session, and its ``class``: a 128-bit fingerprint of all its long sessions."""
+    fingerprint = ", ".join(f"bit_xor(xxhash64({seed}, session_id))" for seed in (1, 2))
+    return members.groupBy("product_id").agg(
+        *exprs(f"concat_ws(':', {fingerprint}) AS class", "max(struct(size, session_id)).session_id AS longest")
+    )
+
+
+def _smallest_ids(products: DataFrame, group: str, places: int) -> DataFrame:
     numbered = products.selectExpr("*", f"row_number() {over([group], 'other_product_id')} AS position")
     return numbered.where(f"position <= {places}").drop("position")

@@ -42,20 +42,18 @@ def product_funnel(views: DataFrame, clicks: DataFrame, purchases: DataFrame) ->
         .agg(*exprs("min(viewed_at) AS viewed_at", "max(bought_at) AS bought_at"))
         .where("viewed_at IS NOT NULL")
     )
-    stages = (
-        lookup(clicks.where(known(*_PAIR)).select(*_PAIR, "event_time"), pairs, _PAIR)
-        .where("event_time >= viewed_at")
-        .groupBy(*_PAIR)
-        .agg(*exprs("true AS clicked", "any(event_time <= bought_at) AS purchased"))
-    )
+    # Clicks shrink to one row per second, which bounds what even the hottest pair brings to the join.
+    click_times = clicks.where(known(*_PAIR)).select(*_PAIR, "event_time").distinct()
     return (
-        stack([pairs, stages])
+        pairs.join(click_times, _PAIR, "left")
+        .groupBy(*_PAIR, "bought_at")
+        .agg(*exprs("min(event_time) FILTER (WHERE event_time >= viewed_at) AS clicked_at"))
         .groupBy("product_id")
         .agg(
             *exprs(
-                "count(viewed_at) AS viewed_sessions",
-                "count_if(clicked) AS clicked_sessions",
-                "count_if(purchased) AS purchased_sessions",
+                "count(*) AS viewed_sessions",
+                "count(clicked_at) AS clicked_sessions",
+                "count_if(bought_at >= clicked_at) AS purchased_sessions",
             )
         )
         .selectExpr("*", "purchased_sessions / viewed_sessions AS conversion")

@@ -16,8 +16,9 @@ from shoptally.operators.rankings import (
     UNSIGNED_INTEGER,
     totals_since_each,
 )
-from shoptally.operators.relational import lookup, top_rows
+from shoptally.operators.relational import broadcast_if_small, lookup, stack, top_rows, top_rows_per_step
 from shoptally.operators.rollups import buckets_since
+from shoptally.session import materialize
 
 # A leaderboard's rows as the ordered list that a response holds. There are at most MAX_LIMIT of them.
 _ENTRIES = """transform(
@@ -79,18 +80,20 @@ def _leaderboards(starts: DataFrame, rollup: DataFrame) -> DataFrame:
     """
     starts = starts.selectExpr("first_minute", f"{floor_div('first_minute', 60)} AS hour")
     hours = [row.hour for row in starts.select("hour").distinct().collect()] or [0]
-    minutes = (
-        buckets_since(rollup, EPOCH + timedelta(hours=min(hours)))
-        .groupBy(*exprs("product_id", f"{slot('minute_start', MINUTE)} AS minute"))
-        .agg(*exprs("sum(view_count) AS views"))
-        .selectExpr("product_id", f"{floor_div('minute', 60)} AS hour", "struct(minute, views) AS bucket")
+    minutes = buckets_since(rollup, EPOCH + timedelta(hours=min(hours))).selectExpr(
+        "product_id",
+        f"{slot('minute_start', HOUR)} AS hour",
+        f"{slot('minute_start', MINUTE)} AS minute",
+        "view_count AS views",
     )
+    contenders = materialize(_contenders(rollup, hours))
     skipped = "aggregate(buckets, 0L, (sum, bucket) -> sum + IF(bucket.minute < first_minute, bucket.views, 0))"
     totals = (
-        _contenders(rollup, hours)
-        .join(minutes, ["product_id", "hour"], "left")
-        .groupBy("product_id", "hour", "view_count")
-        .agg(*exprs("collect_list(bucket) AS buckets"))
+        stack([contenders, lookup(minutes, broadcast_if_small(contenders), ["product_id", "hour"])])
+        .groupBy(*contenders.columns, "minute")
+        .agg(*exprs("sum(views) AS views"))
+        .groupBy(*contenders.columns)
+        .agg(*exprs("collect_list(struct(minute, views)) AS buckets"))
         .transform(lookup, starts, ["hour"])
         .selectExpr("first_minute", "product_id", f"view_count - {skipped} AS view_count")
     )
@@ -105,15 +108,17 @@ def _contenders(rollup: DataFrame, hours: list[int]) -> DataFrame:
     behind the last place of a full leaderboard without that hour cannot place anywhere in between.
     """
     edges = sorted({*hours, *(hour + 1 for hour in hours)}, reverse=True)
-    totals = totals_since_each(rollup, [EPOCH + timedelta(hours=edge) for edge in edges]).selectExpr(
-        f"bigint(array({', '.join(map(str, edges))})[cutoff_no]) AS hour", "product_id", "view_count"
-    )
+    totals = totals_since_each(rollup, [EPOCH + timedelta(hours=edge) for edge in edges])
+    # At most one row per edge, which is small enough to broadcast.
     last_places = (
-        top_rows(totals, "view_count", "product_id", MAX_LIMIT, per=["hour"])
+        top_rows_per_step(totals, "view_count", "product_id", MAX_LIMIT)
         .where(f"place = {MAX_LIMIT}")
-        .selectExpr("hour - 1 AS hour", "view_count AS last_count", "product_id AS last_product")
+        .selectExpr("step + 1 AS step", "struct(-view_count, product_id) AS last_place")
     )
-    return lookup(totals, last_places, ["hour"], "left").where(
-        f"""hour IN ({", ".join(map(str, hours))})
-        AND (last_count IS NULL OR view_count > last_count OR view_count = last_count AND product_id <= last_product)"""
+    return (
+        totals.selectExpr("*", "explode(sequence(first_step, last_step)) AS step")
+        .join(last_places.hint("broadcast"), "step", "left")
+        .where("last_place IS NULL OR struct(-view_count, product_id) <= last_place")
+        .selectExpr(f"bigint(get(array({', '.join(map(str, edges))}), step)) AS hour", "product_id", "view_count")
+        .where(f"hour IN ({', '.join(map(str, hours))})")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shoptally.events import CLICK, LINE_REVENUE, PURCHASE, VIEW, EventKind
 from shoptally.functions.sql import exprs
 from shoptally.functions.times import HOUR, MINUTE, as_utc, instant, slot, slot_start
-from shoptally.operators.relational import over, stack, top_rows
+from shoptally.operators.relational import over, stack, top_rows, top_rows_per_step
 from shoptally.operators.rollups import RETENTION_HOURS, buckets_since, period_cutoff
 
 MAX_LIMIT = 100
@@ -55,24 +55,25 @@ def top_products(
     return top_rows(totals, measure, "product_id", limit).select("place", "product_id", measure)
 
 
-def totals_since_each(rollup: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    """Every product's ``view_count`` since each cutoff, which ``cutoff_no`` numbers from 0.
+def totals_since_each(
+    rollup: DataFrame, cutoffs: Sequence[datetime], keys: Sequence[str] = ("product_id",)
+) -> DataFrame:
+    """Each key's ``view_count`` since the cutoffs numbered ``first_step`` through ``last_step``.
 
-    Cutoffs are given latest first. A bucket is shuffled once, under the latest cutoff that admits
-    it, and a running sum carries it to the earlier ones.
+    Cutoffs are given latest first and numbered from 0. A bucket is shuffled once, under the latest
+    cutoff that admits it, and a running sum carries it to the earlier ones.
     """
-    count = len(cutoffs)
-    by_product = over(["product_id"], "cutoff_no")
+    in_order = over(keys, "first_step")
     return (
         buckets_since(rollup, cutoffs[-1])
-        .groupBy(*exprs("product_id", f"{_first_admitting(cutoffs, 0, count - 1)} AS cutoff_no"))
+        .groupBy(*keys, *exprs(f"{_first_admitting(cutoffs, 0, len(cutoffs) - 1)} AS first_step"))
         .agg(*exprs("sum(view_count) AS added"))
         .selectExpr(
-            "product_id",
-            f"sum(added) {by_product} AS view_count",
-            f"sequence(cutoff_no, lead(cutoff_no, 1, {count}) {by_product} - 1) AS cutoff_nos",
+            *keys,
+            "first_step",
+            f"lead(first_step, 1, {len(cutoffs)}) {in_order} - 1 AS last_step",
+            f"sum(added) {in_order} AS view_count",
         )
-        .selectExpr("explode(cutoff_nos) AS cutoff_no", "product_id", "view_count")
     )
 
 
@@ -80,19 +81,18 @@ def top_products_per_period(
     rollup: DataFrame, limit: int, periods: Sequence[int], as_of: datetime | None = None
 ) -> DataFrame:
     """The leaderboards of several trailing periods, given in hours, from one scan."""
-    periods = sorted(periods)
+    periods, as_of = sorted(periods), as_utc(as_of)
     totals = totals_since_each(rollup, [period_cutoff(hours, as_of) for hours in periods])
-    return top_rows(totals, "view_count", "product_id", limit, per=["cutoff_no"]).selectExpr(
-        f"array({', '.join(map(str, periods))})[cutoff_no] AS period_hours", "place", "product_id", "view_count"
+    return top_rows_per_step(totals, "view_count", "product_id", limit).selectExpr(
+        f"array({', '.join(map(str, periods))})[step] AS period_hours", "place", "product_id", "view_count"
     )
 
 
 def all_leaderboards(rollup: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Every answer that ``top_products`` can give, with each period's views over all products."""
-    periods = range(1, MAX_PERIOD_HOURS + 1)
-    everything = rollup.selectExpr("* EXCEPT (product_id)", "'' AS product_id")
-    period_views = totals_since_each(everything, [period_cutoff(hours, as_of) for hours in periods]).selectExpr(
-        "cutoff_no + 1 AS period_hours", "view_count AS period_views"
+    periods, as_of = range(1, MAX_PERIOD_HOURS + 1), as_utc(as_of)
+    period_views = totals_since_each(rollup, [period_cutoff(hours, as_of) for hours in periods], keys=()).selectExpr(
+        "explode(sequence(first_step + 1, last_step + 1)) AS period_hours", "view_count AS period_views"
     )
     return top_products_per_period(rollup, MAX_LIMIT, periods, as_of).join(period_views, "period_hours")
 
@@ -138,22 +138,26 @@ def leaderboard_history(views: DataFrame, limit: int, hours: int) -> DataFrame:
     An hour's views enter the window once and leave it once, so a running sum over these two changes
     replaces shuffling them into every window that holds them.
     """
-    by_product = over(["product_id"], "hour")
+    in_order = over(["product_id"], "step")
     totals = (
         views.groupBy(*exprs("product_id", f"{slot('event_time', HOUR)} AS viewed_in"))
         .count()
         .repartition("product_id")
-        .selectExpr("product_id", f"stack(2, viewed_in + 1, count, viewed_in + {hours + 1}, -count) AS (hour, change)")
-        .selectExpr("*", f"sum(change) {by_product} AS view_count", f"lead(hour) {by_product} AS next_change")
-        .where("view_count > 0 AND next_change > hour")
-        .selectExpr("product_id", "view_count", "explode(sequence(hour, next_change - 1)) AS hour")
+        .selectExpr("product_id", f"stack(2, viewed_in + 1, count, viewed_in + {hours + 1}, -count) AS (step, change)")
+        .selectExpr(
+            "product_id",
+            f"sum(change) {in_order} AS view_count",
+            "step AS first_step",
+            f"lead(step) {in_order} - 1 AS last_step",
+        )
+        .where("view_count > 0 AND last_step >= first_step")
     )
-    return top_rows(totals, "view_count", "product_id", limit, per=["hour"]).selectExpr(
-        f"{slot_start('hour', HOUR)} AS window_end",
+    return top_rows_per_step(totals, "view_count", "product_id", limit).selectExpr(
+        f"{slot_start('step', HOUR)} AS window_end",
         "place",
         "product_id",
         "view_count",
-        f"IF(lag(hour) {by_product} = hour - 1, lag(place) {by_product}, NULL) AS previous_place",
+        f"IF(lag(step) {in_order} = step - 1, lag(place) {in_order}, NULL) AS previous_place",
     )
 
 

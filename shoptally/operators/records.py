@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from shoptally.events import EVENT_COLUMNS, ID_COLUMNS, KINDS, METADATA_FIELDS, EventKind
 from shoptally.functions.ids import id_or_nil
-from shoptally.functions.protobuf import LENGTH_DELIMITED, delimited, number_field, tag, text_field
+from shoptally.functions.protobuf import LENGTH_DELIMITED, delimited, number_field, short_delimited, tag, text_field
 from shoptally.functions.sql import choose, ddl, one_of, text
 from shoptally.functions.times import exact_time, storage_time
 from shoptally.operators import payloads
@@ -25,19 +26,28 @@ NUMBER_COLUMNS = tuple(field.column for field in METADATA_FIELDS if field.is_num
 
 
 def encode_events(events: DataFrame) -> DataFrame:
-    """Add ``payload``, the wire message of each event's ``kind``, with its fields in number order."""
+    """Add ``payload``, the wire message of each event's ``kind``. Ids must be canonical."""
+    slots = defaultdict(list)
+    for field in METADATA_FIELDS:
+        slots[field.number, field.type].append(field.column)
+    # Kinds that use a field number alike share its encoding; only one of their columns is ever set.
+    values = (f"coalesce({', '.join(columns)}) AS {sql_type}_{number}" for (number, sql_type), columns in slots.items())
     metadata = (
-        (number_field if field.is_number else text_field)(field.number, field.column)
-        for field in sorted(METADATA_FIELDS, key=lambda field: field.number)
+        (text_field if sql_type == "string" else number_field)(number, f"{sql_type}_{number}")
+        for number, sql_type in sorted(slots)
     )
-    parts = (*ID_COLUMNS, "timestamp", "metadata")
     return (
-        events.selectExpr(
+        events.selectExpr("*", *values)
+        .selectExpr(
             "*",
-            f"concat({number_field(1, 'event_seconds')}, {number_field(2, 'event_nanos')}) AS timestamp",
+            f"concat({number_field(1, 'event_seconds')}, {number_field(2, 'bigint(event_nanos)')}) AS timestamp",
             f"concat({', '.join(metadata)}) AS metadata",
         )
-        .selectExpr("*", *(f"{delimited(part)} AS delimited_{part}" for part in parts))
+        .selectExpr(
+            "*",
+            *(f"{short_delimited(part)} AS delimited_{part}" for part in (*ID_COLUMNS, "timestamp")),
+            f"{delimited('metadata')} AS delimited_metadata",
+        )
         .selectExpr(*events.columns, f"{choose('kind', {kind.name: _message(kind) for kind in KINDS})} AS payload")
     )
 

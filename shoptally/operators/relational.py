@@ -13,6 +13,8 @@ from shoptally.functions.sql import exprs
 # Where a key's rows are ordered by a distinct integer, at most this many are sorted together.
 VALUES_PER_CHUNK = 2**18
 
+BROADCAST_ROWS = 200_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -26,7 +28,9 @@ def over(keys: Sequence[str], order: str | None = None, running: bool = False) -
     return f"OVER (PARTITION BY {', '.join(keys) or 'true'}{ordering}{frame})"
 
 
-def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
     """Join on ``keys``, null matching null, so that adaptive execution can split a hot key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. A side that was just
@@ -34,7 +38,13 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     """
     renamed = {key: f"other_side_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other_key}" for key, other_key in renamed.items())
-    return rows.join(other.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(f"{condition} AND ({where})"), how)
+    return joined.drop(*renamed.values())
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow rows that are already computed, and mark them for a broadcast join only if they are few."""
+    return rows.hint("broadcast") if rows.count() <= BROADCAST_ROWS else rows
 
 
 def top_rows(rows: DataFrame, measure: str, tie_break: str, limit: int, per: Sequence[str] = ()) -> DataFrame:
@@ -48,6 +58,16 @@ def top_rows(rows: DataFrame, measure: str, tie_break: str, limit: int, per: Seq
     return rows.selectExpr("*", place).where(f"place <= {limit}")
 
 
+def top_rows_per_step(spans: DataFrame, measure: str, tie_break: str, limit: int) -> DataFrame:
+    """The top rows at each ``step``, for rows that hold from ``first_step`` through ``last_step``.
+
+    Rows with the same span compete at all its steps alike, so they are trimmed before being repeated.
+    """
+    contenders = top_rows(spans, measure, tie_break, limit, per=["first_step", "last_step"]).drop("place")
+    steps = contenders.selectExpr("*", "explode(sequence(first_step, last_step)) AS step")
+    return top_rows(steps, measure, tie_break, limit, per=["step"])
+
+
 def repeat_rows(rows: DataFrame, count: str, number: str | None = None) -> DataFrame:
     """Each row as often as its positive ``count`` says, optionally numbered from 1.
 

@@ -36,7 +36,7 @@ _PLAIN_COLUMNS = (*ID_COLUMNS, "timestamp", *(field.column for field in METADATA
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Judge each ``url_path`` and ``body``, adding ``kind``, ``reason``, ``faults`` and the event's columns.
+    """Check each ``url_path`` and ``body``, adding ``kind``, ``reason``, ``faults`` and the event's columns.
 
     ``reason`` is null for an accepted request. Otherwise it is the first that applies of
     ``unknown_path``, ``malformed``, ``bad_fields`` (which ``faults`` then lists) and ``overflow``.

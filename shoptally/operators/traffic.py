@@ -70,7 +70,7 @@ def hourly_series(views: DataFrame, start: datetime, end: datetime) -> DataFrame
 
 
 def traffic_anomalies(views: DataFrame, start: datetime, end: datetime, tolerance: int = 5) -> DataFrame:
-    """Judge each source's full hours from ``start`` to ``end`` against that hour on the seven days before.
+    """Compare each source's full hours from ``start`` to ``end`` with that hour on the seven days before.
 
     The expectation is their median and the spread their median absolute deviation, so one earlier
     spike does not hide the next.

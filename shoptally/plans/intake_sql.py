@@ -4,7 +4,8 @@ from shoptally.events import CLICK, KINDS, PURCHASE, VIEW, EventKind
 from shoptally.plans.rankings_sql import place
 from shoptally.plans.tables_sql import NOW, REQUESTS, canonical_id, day_key, storage_time
 
-_TIMESTAMP = r"(\d{4}-\d\d-\d\d)[Tt ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:\.(\d+))?(?:[Zz]|([+-])((?:[01]\d|2[0-3]):[0-5]\d))"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_TIMESTAMP = rf"(\d\d\d\d-\d\d-\d\d)[Tt ]({_CLOCK}:[0-5]\d)(?:\.(\d+))?(?:[Zz]|([+-])({_CLOCK}))"
 
 # DuckDB also reads trailing commas, NaN and Infinity, and reads -0 as 0.
 _WITHOUT_STRINGS = r"""regexp_replace(body, '"(?:[^"\\]|\\.)*"', '""', 'g')"""

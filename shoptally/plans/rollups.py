@@ -77,7 +77,9 @@ def compact_and_expire_rollups(
     """The three captured rollups after folding them to one row per key and expiring old buckets."""
     store = _store_with_rollups(spark, data_dir, output, *ROLLUPS)
     compact_rollups(store, as_of)
-    return stack(store.read(table).selectExpr(f"{text(table.name)} AS rollup_name", *table.columns) for table in ROLLUPS)
+    return stack(
+        store.read(table).selectExpr(f"{text(table.name)} AS rollup_name", *table.columns) for table in ROLLUPS
+    )
 
 
 def rebuild_rollups_from_facts(

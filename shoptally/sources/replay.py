@@ -20,7 +20,9 @@ class Replay:
     Without ``bounded_batches``, a delivery is one batch whatever its size.
     """
 
-    def __init__(self, tables: Sequence[DataFrame], arrival: str, cuts: Sequence[datetime], bounded_batches: bool = True):
+    def __init__(
+        self, tables: Sequence[DataFrame], arrival: str, cuts: Sequence[datetime], bounded_batches: bool = True
+    ):
         spark = tables[0].sparkSession
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._waiting = list(range(len(cuts) + 1))

@@ -120,6 +120,11 @@ class Store:
         reader = self.spark.read.schema(f"{ddl(columns)}, write_id string, part_no int")
         return reader.option("basePath", self.path(table.name)).parquet(*map(self.path, folders)).select(*columns)
 
+    def register_views(self, tables: Iterable[Table]) -> None:
+        """Make the tables, all as of the same commit, available to ``spark.sql`` under their names."""
+        for table, folders in self.snapshot(tables).items():
+            self.read(table, folders).createOrReplaceTempView(table.name)
+
     def replace(self, table: Table, rows: DataFrame | None, load: Load | None = None) -> bool:
         """Make ``rows`` the table's whole content."""
         return self.commit([Change(table, rows, self.folders(table))], load)

@@ -33,7 +33,8 @@ class FileLog:
 
     def stream(self, checkpoint: str, start: str = "earliest", topics: Sequence[str] = EVENT_TOPICS) -> DataFrame:
         """The records for the consumer whose progress is kept in ``checkpoint``."""
-        return subscribe(file_stream(self.spark, SCHEMAS["topic_records"]).parquet(self.path), checkpoint, start, topics)
+        files = file_stream(self.spark, SCHEMAS["topic_records"]).parquet(self.path)
+        return subscribe(files, checkpoint, start, topics)
 
     def append(self, records: DataFrame) -> None:
         """Publish a batch. Readers of a log that a stream writes would not see it, so that is refused."""

@@ -7,14 +7,12 @@ table holds signed rows instead: a click that finds its first purchase has its u
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.events import LINE_REVENUE
 from shoptally.functions.ids import known
-from shoptally.functions.sql import exprs
 from shoptally.functions.times import MINUTE, slot
-from shoptally.operators.relational import lookup, repeat_rows, stack
+from shoptally.operators.relational import lookup, over, repeat_rows, stack
 from shoptally.sources.store import Change, Store, Table
 from shoptally.sources.warehouse import days_around, read_summed
 from shoptally.streaming.batches import commit_batches
@@ -33,7 +31,6 @@ MATCH_EVENTS = Table(
         "revenue_cents": "bigint",
     },
     day_of="event_time",
-    sort_by=("user_id", "product_id"),
 )
 CLICK_OUTCOMES = Table(
     "click_outcomes",
@@ -52,7 +49,6 @@ CLICK_OUTCOMES = Table(
 )
 
 _SCOPE = ["user_id", "product_id", "slot"]
-_CLICK = ["user_id", "product_id", "click_time", "list_position"]
 
 
 def match_clicks(clicks: DataFrame, purchases: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -73,33 +69,52 @@ def click_outcomes(store: Store) -> DataFrame:
 
 
 def _outcome_changes(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    """Outcomes with the batch minus outcomes without it, for the half hours of the pairs that it touches."""
-    arrived = _in_click_slots(batch)
-    touched = lookup(_in_click_slots(earlier), arrived.select(*_SCOPE).distinct(), _SCOPE, "left_semi")
-    counted = (
-        stack([arrived, touched.selectExpr("*", "true AS is_earlier")])
-        .groupBy(*MATCH_EVENTS.columns, "slot")
-        .agg(*exprs("count(*) AS now", "count(is_earlier) AS before"))
-    )
-    clicks = counted.where("order_id IS NULL").selectExpr(
-        *_SCOPE, "event_time AS click_time", "list_position", "now AS clicks_now", "before AS clicks_before"
-    )
-    purchases = counted.where(f"order_id IS NOT NULL AND {known('user_id', 'product_id')}").selectExpr(
-        *_SCOPE, "event_time AS purchase_time", "order_id", "revenue_cents", "now", "before"
+    """The signed outcome rows that a batch adds.
+
+    A pair is new if either side is. A new click without a match gets an unmatched row, and an
+    earlier click loses its own if it now has a match and none of them was there before.
+    """
+    earlier, batch = _in_click_slots(earlier, is_new=False), _in_click_slots(batch, is_new=True)
+    is_click, is_purchase = "order_id IS NULL", f"order_id IS NOT NULL AND {known('user_id', 'product_id')}"
+
+    def side(condition: str, touched_by: str) -> DataFrame:
+        touched = batch.where(touched_by).select(*_SCOPE).distinct()
+        return stack([batch, lookup(earlier, touched, _SCOPE, "semi")]).where(condition)
+
+    clicks = side(is_click, touched_by=is_purchase).selectExpr(
+        *_SCOPE, "event_time AS click_time", "list_position", "is_new AS new_click"
     )
-    pairs = lookup(clicks, purchases, _SCOPE).where(
-        f"unix_seconds(purchase_time) - unix_seconds(click_time) BETWEEN 0 AND {MATCH_SECONDS}"
+    # Lines of the same second need some fixed order, so that exactly one of them is a click's first match.
+    latest_first = "event_time DESC, order_id, revenue_cents, is_new"
+    purchases = (
+        side(is_purchase, touched_by="true")
+        .groupBy(*_SCOPE, "event_time", "order_id", "revenue_cents", "is_new")
+        .count()
+        .selectExpr(
+            "* EXCEPT (event_time)",
+            "event_time AS purchase_time",
+            f"lead(event_time) {over(_SCOPE, latest_first)} AS previous_time",
+            f"min(IF(is_new, NULL, event_time)) {over(_SCOPE, latest_first, running=True)} AS next_known_time",
+        )
     )
-    unmatched = (
-        stack([clicks, pairs])
-        .groupBy(*_CLICK, "clicks_now", "clicks_before")
-        .agg(F.expr("IF(sum(now) > 0, 0, clicks_now) - IF(sum(before) > 0, 0, clicks_before) AS copies"))
+    deadline = f"click_time + INTERVAL {MATCH_SECONDS} SECOND"
+    unmatched = f"""CASE
+        WHEN order_id IS NULL THEN bigint(new_click)
+        WHEN new_click OR previous_time >= click_time OR next_known_time <= {deadline} THEN 0
+        ELSE -1
+    END"""
+    outcomes = f"""stack(
+        2, order_id, purchase_time, revenue_cents, IF(new_click OR is_new, count, 0), NULL, NULL, NULL, {unmatched}
+    ) AS (order_id, purchase_time, revenue_cents, copies)"""
+    return (
+        lookup(clicks, purchases, _SCOPE, "left", where=f"purchase_time BETWEEN click_time AND {deadline}")
+        .selectExpr("user_id", "product_id", "click_time", "list_position", outcomes)
+        .where("copies != 0")
     )
-    matched = pairs.selectExpr("*", "clicks_now * now - clicks_before * before AS copies")
-    return stack([matched, unmatched]).where("copies != 0")
 
 
-def _in_click_slots(events: DataFrame) -> DataFrame:
+def _in_click_slots(events: DataFrame, is_new: bool) -> DataFrame:
     """A click in its half hour, and a purchase in both half hours whose clicks it can match."""
     own = slot("event_time", MATCH_SECONDS)
-    return events.selectExpr("*", f"explode(sequence({own} - IF(order_id IS NULL, 0, 1), {own})) AS slot")
+    slots = f"explode(sequence({own} - IF(order_id IS NULL, 0, 1), {own})) AS slot"
+    return events.selectExpr(*MATCH_EVENTS.columns, slots, f"{is_new} AS is_new")

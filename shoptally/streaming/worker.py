@@ -52,7 +52,8 @@ def consume_records(
 
     def changes_of(batch: DataFrame) -> list[Change]:
         facts = {kind: facts_of(batch, kind, *LOG_POSITION, "appended_at AS stored_at") for kind in kinds}
-        changes = [*fact_changes(facts), *rollup_changes(facts), Change(DEAD_LETTERS, batch.where("reason IS NOT NULL"))]
+        dead_letters = Change(DEAD_LETTERS, batch.where("reason IS NOT NULL"))
+        changes = [*fact_changes(facts), *rollup_changes(facts), dead_letters]
         if VIEW in facts:
             tick = slot_start(next_tick("stored_at", SCRAPE_SECONDS), SCRAPE_SECONDS)
             counted = facts[VIEW].groupBy(*exprs(f"{tick} AS counted_at")).agg(*exprs("count(*) AS views"))

@@ -63,7 +63,9 @@ def checked_together(request, check: Callable[..., None]) -> Iterator[dict]:
     """
     tests = [test for test in request.session.items if test.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {test: pool.submit(check, **test.callspec.params) for test in tests if request.fixturename in test.fixturenames}
+    yield {
+        test: pool.submit(check, **test.callspec.params) for test in tests if request.fixturename in test.fixturenames
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -149,7 +149,7 @@ def awkward_request_log(count: int, seed: int) -> list[dict]:
             "instance": pick("ab"),
             "endpoint": pick(["/x", "/x", None]),
             "status": pick([*[200] * 8, 500, None]),
-            "duration_s": pick([None, 0.0, 0.005, 0.00501, 0.1, 0.1001, 0.1002, 1.0, 10.0, 30.0, 31.0][: pick([6, 11])]),
+            "duration_s": pick([*[None, 0.0, 0.005, 0.00501, 0.1, 0.1001] * 3, 0.1002, 1.0, 10.0, 30.0, 31.0]),
         }
         for _ in range(count)
     ]
@@ -165,7 +165,8 @@ def awkward_samples(seed: int) -> list[dict]:
         *({"metric": monitoring.UP_METRIC, "http_method": method} for method in (None, "GET")),
     ]
     samples = []
-    for job, instance, endpoint in [(monitoring.INTAKE_JOB, "a", "/x"), (monitoring.INTAKE_JOB, "b", "/x"), (monitoring.QUERY_JOB, "a", None)]:
+    intake, queries = monitoring.SERVICES
+    for job, instance, endpoint in [(intake, "a", "/x"), (intake, "b", "/x"), (queries, "a", None)]:
         seconds = [*range(-15, 1400, 15), *range(43_170, 43_320, 15)]
         scrapes = sorted(ago(seconds=second, milliseconds=pick([0, 0, 700])) for second in seconds)
         for labels in series:
@@ -184,7 +185,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     requests, records, offset = [], [], 2**18 - 200
     for kind in KINDS:
         for fact in facts[kind][:90]:
-            sent = fact | pick([{}, {}, {"user_id": fact["user_id"].upper()}, {"product_id": "sku"}, {"quantity": 2**62}])
+            oddities = [{"user_id": fact["user_id"].upper()}, {"product_id": "sku"}, {"quantity": 2**62}]
+            sent = fact | pick([{}, {}, *oddities])
             sent |= pick([*[{}] * 9, {"event_time": datetime(1969, 12, 31, 23, 59, 59, 500000)}])
             body, message = json.dumps(posted(kind, sent), sort_keys=pick([False, True])), payload(kind, sent)
             arrival = ago(hours=pick([0, 12, 30]), seconds=pick([0, 30, 31, 900]))
@@ -214,7 +216,9 @@ def awkward_tables() -> dict[str, list[dict]]:
             "request_id": number,
             "requested_at": ago(minutes=pick([0, 1, 29]), seconds=pick([0, 29, 30]), microseconds=pick([0, 1, -1])),
             "limit_text": pick([*["20", "+007", "100"] * 4, "0", "101", " 5", "5\n", "\u0665", "", "9" * 30, None]),
-            "period_text": pick([*["1h", "+02h", "24h"] * 5, "0h", "25h", "h", "1H", "4294967295h", "4294967296h", None]),
+            "period_text": pick(
+                [*["1h", "+02h", "24h"] * 5, "0h", "25h", "h", "1H", "4294967295h", "4294967296h", None]
+            ),
             "metric_text": pick([*["views"] * 8, "Views", None]),
         }
         for number in range(300)
@@ -225,7 +229,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         "topic_records": records,
         "view_partials": [row | {"view_count": pick([1, 2, 2**33])} for row in minutes],
         "revenue_partials": [row | {"revenue_cents": pick([0, 0, 90])} for row in minutes[:60]],
-        "conversion_partials": [row | {"click_count": pick([0, 2]), "purchase_count": pick([0, 1])} for row in minutes[50:90]],
+        "conversion_partials": [
+            row | {"click_count": pick([0, 2]), "purchase_count": pick([0, 1])} for row in minutes[50:90]
+        ],
         "ranking_requests": calls,
         "request_log": awkward_request_log(700, 8),
         "metric_samples": awkward_samples(9),

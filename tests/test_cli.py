@@ -44,6 +44,7 @@ def test_posted_views_become_the_top_products_even_when_they_come_late(run, tmp_
         [{"product_id": SECOND, "count": 13}, {"product_id": FIRST, "count": 10}],
     ]
     assert answers() == expected
+    assert "|23 " in run("sql", store, "SELECT count(*) AS facts FROM views")
     assert run("unused", store) == ""
     run("compact", store, "--as-of", NOW)
     assert "views_per_minute" in run("unused", store)

@@ -21,7 +21,8 @@ from tests.samples import frame, uid, write_tables
 
 def stops_by_session(spark, data_dir) -> dict[str, list[str]]:
     sessions = defaultdict(list)
-    for session, _, product in rows(read_table(spark, data_dir, "view_events"), "session_id", "event_time", "product_id"):
+    views = read_table(spark, data_dir, "view_events")
+    for session, _, product in rows(views, "session_id", "event_time", "product_id"):
         if NIL_ID not in (session, product):
             sessions[session].append(product)
     return {session: [product for product, _ in groupby(viewed)] for session, viewed in sessions.items()}
@@ -66,7 +67,7 @@ def test_the_solver_copes_with_a_long_chain_a_slow_loop_and_a_hub(spark):
     terms += [("hub", f"spoke {at}", 0.5) for at in range(900)]
     expected = {f"chain {at}": 0.99**at for at in range(401)} | {f"spoke {at}": 0.5 for at in range(900)}
     expected |= {"loop a": 1.0, "loop b": 1.0, "dry a": 0.0, "dry b": 0.0, "hub": 1.0}
-    nodes = spark.createDataFrame([(name, constants.get(name, 0.0)) for name in expected], "name string, constant double")
+    nodes = spark.createDataFrame([(name, constants.get(name, 0.0)) for name in expected], ["name", "constant"])
     links = spark.createDataFrame(terms, "source string, target string, weight double")
     solved = solve(nodes, "name", links, tolerance=1e-8, hub_terms=10)
     assert_same(rows(solved, "name", "value"), expected.items(), tolerance=1e-3)
@@ -81,9 +82,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(found.values()) == groups
 
 
-@pytest.mark.parametrize("short_products", [0, 6, 1000])
-def test_co_views_are_exact_however_sessions_are_divided(spark, tmp_path, short_products):
-    chance = random.Random(short_products)
+@pytest.mark.parametrize("short_views", [0, 6, 1000])
+def test_co_views_are_exact_however_sessions_are_divided(spark, tmp_path, short_views):
+    chance = random.Random(short_views)
     sizes = [150, 150, 90, *chance.choices([1, 2, 3, 5, 8, 20], k=60)]
     views = [
         {"session_id": uid(session), "product_id": uid(product)}
@@ -91,7 +92,7 @@ def test_co_views_are_exact_however_sessions_are_divided(spark, tmp_path, short_
         for product in chance.sample(range(200) if size > 8 else range(150, 215), size)
     ]
     data_dir = write_tables(tmp_path, {"view_events": views + views[:50]})
-    found = co_viewed_products(read_table(spark, data_dir, "view_events"), short_products=short_products)
+    found = co_viewed_products(read_table(spark, data_dir, "view_events"), short_views=short_views)
     assert_matches_sql(found, data_dir, products_sql.CO_VIEWED_PRODUCTS)
 
 
@@ -114,7 +115,8 @@ def test_no_similar_pair_is_missed_amid_crawlers(spark, tmp_path, heavy_products
 @pytest.mark.parametrize("small_products", [0, 4, 1000])
 def test_frequent_sets_are_exact_however_baskets_are_divided(spark, small_products):
     chance = random.Random(3)
-    baskets = [sorted(map(uid, chance.sample(range(14), size))) for size in [13, 7, 6, 5, *chance.choices(range(1, 5), k=26)]]
+    sizes = [13, 7, 6, 5, *chance.choices(range(1, 5), k=26)]
+    baskets = [sorted(map(uid, chance.sample(range(14), size))) for size in sizes]
     counts = Counter(subset for basket in baskets for size in range(2, 14) for subset in combinations(basket, size))
     expected = [(",".join(subset), len(subset), count, count / 30) for subset, count in counts.items() if count >= 3]
     lines = [{"order_id": uid(at), "product_id": product} for at, basket in enumerate(baskets) for product in basket]

@@ -37,7 +37,7 @@ def test_propensity_beats_click_counts_and_the_base_rate(spark, data_dir):
         WHERE session_id <> {NIL} GROUP BY ALL HAVING min(event_time) FILTER (kind = 'view')
     """
     with duck(data_dir) as connection:
-        [(base_rate,)] = connection.sql(f"SELECT avg(purchased::INTEGER) FROM ({sessions} < '{TRAIN_UNTIL}')").fetchall()
+        base_rate = connection.sql(f"{sessions} < '{TRAIN_UNTIL}'").df().purchased.mean()
     result = models.purchase_propensity(spark, data_dir)
     assert_matches_sql(result.drop("probability"), data_dir, f"{sessions} >= '{TRAIN_UNTIL}'")
     scored = result.toPandas()
@@ -45,7 +45,8 @@ def test_propensity_beats_click_counts_and_the_base_rate(spark, data_dir):
     def log_loss(probability):
         return -np.log(np.where(scored.purchased, probability, 1 - probability)).mean()
 
-    assert area_under_curve(scored.probability, scored.purchased) > area_under_curve(scored.click_count, scored.purchased)
+    by_clicks = area_under_curve(scored.click_count, scored.purchased)
+    assert area_under_curve(scored.probability, scored.purchased) > by_clicks
     assert log_loss(scored.probability) < log_loss(base_rate)
 
 
@@ -152,7 +153,10 @@ def test_every_viewed_product_gets_a_unit_vector(spark, tmp_path):
 def test_crawlers_and_inflators_are_flagged_and_kept_out_of_rankings(spark, tmp_path):
     crawler, inflator, browser, passer_by = map(uid, range(10, 14))
     views = [
-        *({"user_id": crawler, "product_id": uid(at), "event_time": ago(seconds=at), "duration_ms": 90} for at in range(300)),
+        *(
+            {"user_id": crawler, "product_id": uid(at), "event_time": ago(seconds=at), "duration_ms": 90}
+            for at in range(300)
+        ),
         *({"user_id": inflator, "product_id": uid(7), "event_time": ago(seconds=9 * at)} for at in range(300)),
         *({"user_id": browser, "session_id": uid(at // 6), "event_time": ago(minutes=9 * at)} for at in range(120)),
         {"user_id": passer_by, "product_id": uid(2), "duration_ms": 0},

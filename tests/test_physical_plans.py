@@ -72,7 +72,7 @@ def test_filters_do_not_repeat_parsing_or_decoding(spark, data_dir, plan_of):
     ],
 )
 def test_filters_reach_the_scan(spark, data_dir, plan_of, job, pushed):
-    assert any(pushed in line for line in plan_of(job(spark, data_dir)).splitlines() if line.startswith("PushedFilters"))
+    assert re.search(f"PushedFilters: .*{re.escape(pushed)}", plan_of(job(spark, data_dir)))
 
 
 @pytest.mark.parametrize("job", [behaviour.session_summary, behaviour.retention_cohorts, rollups.views_per_minute])

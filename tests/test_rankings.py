@@ -62,7 +62,9 @@ def test_invalid_periods(period, problem):
         parse_period(period)
 
 
-@pytest.mark.parametrize(("limit", "metric"), [(0, "views"), (101, "views"), (None, "views"), (5, "Views"), (5, "clicks")])
+@pytest.mark.parametrize(
+    ("limit", "metric"), [(0, "views"), (101, "views"), (None, "views"), (5, "Views"), (5, "clicks")]
+)
 def test_invalid_limits_and_metrics(spark, limit, metric):
     with pytest.raises(ValueError, match="is not"):
         top_products(rollup_of(spark), limit, "1h", metric)
@@ -71,7 +73,11 @@ def test_invalid_limits_and_metrics(spark, limit, metric):
 def test_bulk_answers_stay_exact_when_leaders_change_within_an_hour(spark, tmp_path):
     chance = random.Random(5)
     partials = [
-        {"minute_start": ago(seconds=30, minutes=minute), "product_id": uid(product), "view_count": chance.choice([1, 1, 9])}
+        {
+            "minute_start": ago(seconds=30, minutes=minute),
+            "product_id": uid(product),
+            "view_count": chance.choice([1, 1, 9]),
+        }
         for minute in range(200)
         for product in chance.sample(range(4 * minute, 4 * minute + 150), 25)
     ]

@@ -6,7 +6,7 @@ import pytest
 from shoptally.operators.relational import VALUES_PER_CHUNK, lookup, repeat_rows, with_previous, with_running_total
 from tests.compare import assert_same, rows
 
-SERIES = {key: sorted(random.Random(key or 0).sample(range(60), size)) for key, size in (("a", 40), ("b", 1), (None, 9))}
+SERIES = {key: sorted(random.Random(size).sample(range(60), size)) for key, size in (("a", 40), ("b", 1), (None, 9))}
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +17,9 @@ def values(spark):
 @pytest.mark.parametrize("width", [1, 4, 100])
 def test_previous_rows_do_not_depend_on_chunks(values, width):
     expected = [
-        (key, at, before, at == own[-1]) for key, own in SERIES.items() for before, at in zip([None, *own], own, strict=False)
+        (key, at, before, at == own[-1])
+        for key, own in SERIES.items()
+        for before, at in zip([None, *own], own, strict=False)
     ]
     assert_same(rows(with_previous(values, ["key"], "at", f"at DIV {width}", ["at"])), expected)
 
@@ -25,7 +27,9 @@ def test_previous_rows_do_not_depend_on_chunks(values, width):
 @pytest.mark.parametrize("width", [1, 4, 100])
 def test_running_totals_do_not_depend_on_chunks(values, width):
     expected = [
-        (key, at, so_far, sum(own)) for key, own in SERIES.items() for at, so_far in zip(own, accumulate(own), strict=True)
+        (key, at, so_far, sum(own))
+        for key, own in SERIES.items()
+        for at, so_far in zip(own, accumulate(own), strict=True)
     ]
     assert_same(rows(with_running_total(values, ["key"], "at", f"at DIV {width}", "at")), expected)
 

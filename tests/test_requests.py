@@ -62,7 +62,8 @@ FAULTY = [
     ("{}", "metadata,product_id,session_id,timestamp,user_id"),
     (VIEW_BODY.replace("user_id", "User_Id"), "user_id"),
     (changed("metadata", "{}"), "duration_ms,referrer,source"),
-    *((changed("metadata", raw), "metadata") for raw in ("null", "[]", json.dumps(json.dumps(posted(VIEW)["metadata"])))),
+    *((changed("metadata", raw), "metadata") for raw in ("null", "[]")),
+    (changed("metadata", json.dumps(json.dumps(posted(VIEW)["metadata"]))), "metadata"),
     *((changed("source", raw), "source") for raw in ('""', "5", "true", "null", '["x"]', '{"a":1,"a":2}')),
     *((changed("duration_ms", raw), "duration_ms") for raw in ("-1", "-0", "1.0", "1e3", '"7"', '"7|"', str(2**63))),
     *(

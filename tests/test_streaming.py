@@ -15,6 +15,7 @@ from shoptally.sources.tables import SCHEMAS
 from shoptally.sources.topics import FileLog, subscribe
 from shoptally.sources.upkeep import compact_files
 from shoptally.sources.warehouse import ROLLUPS, control_totals
+from shoptally.streaming import batches
 from shoptally.streaming.alerts import ALERTS, raise_error_alerts
 from shoptally.streaming.backfill import REJECTED_REQUESTS, backfill
 from shoptally.streaming.batches import checkpoint_of, commit_batches
@@ -44,7 +45,7 @@ class Inbox:
 
 def forget_last_batch(checkpoint: Path) -> None:
     """Leave a checkpoint as a stop between writing a batch and marking it done would."""
-    last = max((path for path in (checkpoint / "commits").iterdir() if path.name.isdigit()), key=lambda path: int(path.name))
+    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
@@ -79,7 +80,11 @@ STREAMS = {
         {streams_sql.STREAM_CLICK_PURCHASE_MATCHES: click_outcomes},
     ),
     "visits": (["view_events"], track_visits, {streams_sql.STREAM_USER_VISITS: current_visits}),
-    "alerts": (["request_log"], raise_error_alerts, {streams_sql.STREAM_ERROR_ALERTS: lambda store: store.read(ALERTS)}),
+    "alerts": (
+        ["request_log"],
+        raise_error_alerts,
+        {streams_sql.STREAM_ERROR_ALERTS: lambda store: store.read(ALERTS)},
+    ),
 }
 
 
@@ -118,7 +123,9 @@ def test_intake_neither_loses_nor_doubles_a_request_across_a_stop(spark, tmp_pat
     assert rows(log.read(), "record_offset", "topic") == list(enumerate(["events.views", "requests.rejected"] * 2))
 
 
-@pytest.mark.parametrize(("first", "second", "expected"), [("latest", "earliest", [1, 2]), ("earliest", "latest", [0, 1, 2])])
+@pytest.mark.parametrize(
+    ("first", "second", "expected"), [("latest", "earliest", [1, 2]), ("earliest", "latest", [0, 1, 2])]
+)
 def test_saved_progress_overrides_where_a_consumer_starts(spark, store, tmp_path, first, second, expected):
     inbox, offsets = Inbox(spark, tmp_path, "topic_records"), Table("offsets", {"record_offset": "bigint"})
     for offset, start in enumerate([first, first, second]):
@@ -128,11 +135,25 @@ def test_saved_progress_overrides_where_a_consumer_starts(spark, store, tmp_path
     assert rows(store.read(offsets)) == [(offset,) for offset in expected]
 
 
+def test_a_job_with_fresh_progress_is_not_mistaken_for_a_repeat(spark, store, tmp_path, monkeypatch):
+    inbox, offsets = Inbox(spark, tmp_path, "topic_records"), Table("offsets", {"record_offset": "bigint"})
+    inbox.receive([{}])
+    for progress in ("first", "second"):
+        monkeypatch.setattr(batches, "checkpoint_of", lambda *_, name=progress: str(tmp_path / name))
+        commit_batches(inbox.stream, store, "reader", lambda batch: [Change(offsets, batch)]).awaitTermination()
+    assert store.read(offsets).count() == 2
+
+
 def test_backfill_loads_each_file_once_and_quarantines_damaged_lines(store, tmp_path):
     archive = tmp_path / "archive"
     archive.mkdir()
     line = json.dumps(
-        {"request_id": 1, "received_at": f"{NOW.isoformat()}Z", "url_path": VIEW.url_path, "body": json.dumps(posted(VIEW))}
+        {
+            "request_id": 1,
+            "received_at": f"{NOW.isoformat()}Z",
+            "url_path": VIEW.url_path,
+            "body": json.dumps(posted(VIEW)),
+        }
     )
     # The second line is cut short on purpose.
     (archive / "first.json").write_text(f"{line}\n{line[:60]}\n")
