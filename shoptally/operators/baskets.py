@@ -30,24 +30,24 @@ def frequent_product_sets(
     popular = lines.groupBy("product_id").count().where(f"count >= {needed}")
     lines = lookup(lines, popular, ["product_id"], "semi")
     large_orders = materialize(lines.groupBy("order_id").count().where(f"count > {small_products}"))
-    large_lines = None if large_orders.isEmpty() else materialize(lookup(lines, large_orders, ["order_id"], "semi"))
-
+    has_large = not large_orders.isEmpty()
+    large_lines = lookup(lines, large_orders, ["order_id"], "semi")
     baskets = lookup(lines, large_orders, ["order_id"], "anti").groupBy("order_id")
+
+    # One row per basket and set that it holds, starting with the single products.
     small = _extend(baskets.agg(*exprs("string(NULL) AS product_ids", "sort_array(collect_list(product_id)) AS rest")))
-    large = large_lines and large_lines.withColumnRenamed("product_id", "product_ids")
+    large = large_lines.withColumnRenamed("product_id", "product_ids")
     found = []
     for size in count(2):
-        small = _extend(materialize(small.where("size(rest) > 0").select("product_ids", "rest")))
-        holders = small
-        if large:
+        holders = small = _extend(materialize(small.where("size(rest) > 0").select("product_ids", "rest")))
+        if has_large:
             large = materialize(_extend_large(large, large_lines, small, needed))
             holders = stack([small, large])
         frequent = materialize(holders.groupBy("product_ids").count().where(f"count >= {needed}"))
         found.append(frequent.selectExpr("product_ids", f"{size} AS set_size", "count AS order_count"))
         if frequent.isEmpty():
             return stack(found).selectExpr("*", f"order_count / {max(orders, 1)} AS support")
-        small = lookup(small, frequent, ["product_ids"], "semi")
-        large = large and lookup(large, frequent, ["product_ids"], "semi")
+        small, large = (lookup(sets, frequent, ["product_ids"], "semi") for sets in (small, large))
 
 
 def _extend(sets: DataFrame) -> DataFrame:

@@ -15,12 +15,17 @@ REQUEST_LABELS = ("job", "instance", "endpoint", "http_method", "status")
 SERIES_LABELS = ("metric", *REQUEST_LABELS, "le")
 
 # A series is rated in stretches of this many ranges, which overlap by one range.
-RANGES_PER_STRETCH = 48
+RANGES_PER_STRETCH = 12
 
 # A counter that drops has restarted from zero.
 _GAIN = "coalesce(IF(sample_value < previous_value, sample_value, sample_value - previous_value), 0)"
 
 
+def real_samples(samples: DataFrame) -> DataFrame:
+    """Each sample once, without the null values that mark a vanished series."""
+    return samples.where("sample_value IS NOT NULL").select(*SERIES_LABELS, "scraped_at", "sample_value").distinct()
+
+
 def sample_counters(
     events: DataFrame, labels: Sequence[str], time: str, counts: Mapping[str, str], ticks: Ticks
 ) -> DataFrame:
@@ -51,14 +56,13 @@ def counter_rates(samples: DataFrame, range_seconds: int, ticks: Ticks | int) ->
     Its increase is extrapolated to the range's edges, but only by half a scrape interval where the
     series starts or ends inside it, and never to before the counter was zero.
     """
-    samples = samples.where("sample_value IS NOT NULL")
     step, wanted = ticks, "true"
     if isinstance(ticks, Ticks):
         step, wanted = ticks.step, f"tick BETWEEN {ticks.first} AND {ticks.last}"
         start, end = ticks.time(ticks.first) - timedelta(seconds=range_seconds), ticks.time(ticks.last)
         samples = samples.where(f"scraped_at > {instant(start)} AND scraped_at <= {instant(end)}")
     ranges = (
-        _range_ends(samples, range_seconds * MICROS, step * MICROS)
+        _range_ends(real_samples(samples), range_seconds * MICROS, step * MICROS)
         .where(wanted)
         .groupBy(*SERIES_LABELS, "stretch", "tick")
         .agg(
@@ -92,10 +96,9 @@ def downsample_counters(samples: DataFrame, interval_seconds: int) -> DataFrame:
     """
     inside = over([*SERIES_LABELS, "interval_start"], "scraped_at")
     intervals = (
-        samples.where("sample_value IS NOT NULL")
+        real_samples(samples)
         .selectExpr("*", f"{floor_time('scraped_at', interval_seconds)} AS interval_start")
-        .selectExpr("*", f"lag(sample_value) {inside} AS previous_value", f"lag(scraped_at) {inside} AS previous_at")
-        .where("NOT scraped_at <=> previous_at")
+        .selectExpr("*", f"lag(sample_value) {inside} AS previous_value")
         .groupBy(*SERIES_LABELS, "interval_start")
         .agg(
             *exprs(
@@ -132,8 +135,7 @@ def _range_ends(samples: DataFrame, width: int, step: int) -> DataFrame:
         .selectExpr("*", f"{ceil_div('at', step)} AS enters", f"{ceil_div(f'at + {width}', step)} AS leaves")
         .where("enters < leaves")
         .selectExpr("*", f"explode({stretches}) AS stretch")
-        .selectExpr("*", f"lag(sample_value) {in_order} AS previous_value", f"lag(at) {in_order} AS previous_at")
-        .where("NOT at <=> previous_at")
+        .selectExpr("*", f"lag(sample_value) {in_order} AS previous_value")
         .selectExpr(
             "*",
             f"row_number() {in_order} AS position",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.functions.sql import exprs, one_of, text
 from shoptally.functions.times import DAY, MINUTE, Ticks, floor_time, slot
-from shoptally.operators.counters import REQUEST_LABELS, SERIES_LABELS, counter_rates
+from shoptally.operators.counters import REQUEST_LABELS, SERIES_LABELS, counter_rates, real_samples
 from shoptally.operators.latency import bucket_quantiles
 from shoptally.operators.relational import stack, with_previous, with_running_total
 
@@ -67,7 +67,7 @@ def latency_p95(samples: DataFrame, jobs: Sequence[str] = SERVICES, as_of: datet
 def lifetime_quantiles(samples: DataFrame) -> DataFrame:
     """Median, p95 and p99 request time since server start, from every scraped histogram."""
     return bucket_quantiles(
-        samples_of(samples, DURATION_BUCKET_METRIC),
+        real_samples(samples_of(samples, DURATION_BUCKET_METRIC)),
         [*REQUEST_LABELS, "scraped_at"],
         "sample_value",
         {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99},
@@ -104,7 +104,7 @@ def server_health(samples: DataFrame) -> DataFrame:
         .groupBy(*server, "running_total")
         .agg(*exprs("count(*) AS scrapes", "count_if(worked = 0) AS failures"))
     )
-    counters = samples.where(one_of("metric", (REQUESTS_METRIC, PROCESSED_METRIC))).distinct()
+    counters = real_samples(samples.where(one_of("metric", (REQUESTS_METRIC, PROCESSED_METRIC))))
     restarts = (
         with_previous(counters, SERIES_LABELS, "scraped_at", day, ["sample_value"])
         .where("sample_value < previous_sample_value")

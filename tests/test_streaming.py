@@ -10,6 +10,7 @@ import pytest
 from shoptally.events import CLICK, PURCHASE, VIEW
 from shoptally.operators.rollups import minute_overview
 from shoptally.plans import log_sql, streams_sql
+from shoptally.sources.replay import Replay
 from shoptally.sources.store import Change, Store, Table
 from shoptally.sources.tables import SCHEMAS
 from shoptally.sources.topics import FileLog, subscribe
@@ -26,7 +27,7 @@ from shoptally.streaming.rollups import maintain_rollups, track_late_views, view
 from shoptally.streaming.visits import VISITS, current_visits, track_visits
 from shoptally.streaming.worker import DEAD_LETTERS, LEADERBOARD, consume_with_leaderboard, views_processed
 from tests.compare import assert_matches_sql, checked_together, rows
-from tests.samples import NOW, ago, arrow_table, awkward_tables, posted, uid
+from tests.samples import NOW, ago, arrow_table, awkward_tables, frame, posted, uid
 
 
 class Inbox:
@@ -144,6 +145,19 @@ def test_a_job_with_fresh_progress_is_not_mistaken_for_a_repeat(spark, store, tm
     assert store.read(offsets).count() == 2
 
 
+def test_a_replay_keeps_arrival_order_and_fills_every_delivery_despite_a_hot_time(spark, tmp_path):
+    times = [ago(seconds=2), ago(seconds=1), NOW]
+    views = frame(spark, "view_events", [{"stored_at": time} for time in times + [NOW] * 200])
+    delivered = []
+
+    def start(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: delivered.append(set(rows(batch, "stored_at"))))
+        return batches.start_query(writer, str(tmp_path))
+
+    Replay.in_parts([views], "stored_at", 3).run(start)
+    assert delivered == [{(time,)} for time in times]
+
+
 def test_backfill_loads_each_file_once_and_quarantines_damaged_lines(store, tmp_path):
     archive = tmp_path / "archive"
     archive.mkdir()
