@@ -9,16 +9,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptally.events import CLICK, PURCHASE, VIEW
 from shoptally.operators import monitoring, rankings
 from shoptally.operators.ranking_calls import render_response
+from shoptally.operators.records import records_as_facts
 from shoptally.plans.catalogue import all_jobs
 from shoptally.session import build_session
 from shoptally.sources import upkeep
 from shoptally.sources.archive import stream_archive
+from shoptally.sources.files import file_stream
 from shoptally.sources.store import Store
 from shoptally.sources.tables import SCHEMAS
 from shoptally.sources.topics import STARTS, FileLog, KafkaLog
 from shoptally.sources.warehouse import FACT_TABLES, ROLLUPS, VIEW_ROLLUP, open_warehouse
+from shoptally.streaming import alerts, billing, matches, rollups, visits
 from shoptally.streaming.backfill import REJECTED_REQUESTS, backfill
 from shoptally.streaming.batches import checkpoint_of
 from shoptally.streaming.intake import publish_requests
@@ -27,7 +31,29 @@ from shoptally.streaming.worker import DEAD_LETTERS, PROCESSED_VIEWS, WORKER, co
 KAFKA_PREFIX = "kafka://"
 
 TABLES = {
-    table.name: table for table in (*FACT_TABLES.values(), *ROLLUPS, DEAD_LETTERS, PROCESSED_VIEWS, REJECTED_REQUESTS)
+    table.name: table
+    for table in (
+        *FACT_TABLES.values(),
+        *ROLLUPS,
+        DEAD_LETTERS,
+        PROCESSED_VIEWS,
+        REJECTED_REQUESTS,
+        alerts.ALERTS,
+        alerts.ENDPOINT_MINUTES,
+        billing.UNIQUE_PURCHASES,
+        matches.CLICK_OUTCOMES,
+        matches.MATCH_EVENTS,
+        rollups.VIEW_REVISIONS,
+        visits.VISITS,
+    )
+}
+
+# Streaming jobs that can follow the log beside the worker, and the kinds of event that they take.
+_FOLLOWERS = {
+    "billing": (billing.keep_unique_purchases, PURCHASE),
+    "late-views": (rollups.track_late_views, VIEW),
+    "matches": (matches.match_clicks, CLICK, PURCHASE),
+    "visits": (visits.track_visits, VIEW),
 }
 
 _TIME = {"type": datetime.fromisoformat, "help": "an ISO time, in UTC unless it has an offset"}
@@ -36,6 +62,8 @@ _ARGUMENTS = {
     "log": {"help": f"the log's folder, or {KAFKA_PREFIX}host:port"},
     "checkpoint": {"help": "folder for the job's progress"},
     "store": {"help": "the store's root folder"},
+    "follower": {"choices": sorted(_FOLLOWERS)},
+    "request_log": {"help": "folder of Parquet files with one row per request served"},
     "samples": {"help": "Parquet file or folder of scraped metric samples"},
     "data_dir": {"help": "folder of captured tables"},
     "statement": {"help": "a query on the tables " + ", ".join(TABLES)},
@@ -67,6 +95,20 @@ def _consume(spark: SparkSession, log: str, store: str, position: str, every: st
     consume_records(records, warehouse, every=every).awaitTermination()
 
 
+def _follow(spark: SparkSession, follower: str, log: str, store: str, every: str | None) -> None:
+    """Keep one of the derived tables current from the log."""
+    start, *kinds = _FOLLOWERS[follower]
+    warehouse = Store(spark, store)
+    records = _open_log(spark, log).stream(checkpoint_of(warehouse, follower), topics=[kind.topic for kind in kinds])
+    start(*(records_as_facts(records, kind) for kind in kinds), warehouse, every=every).awaitTermination()
+
+
+def _alerts(spark: SparkSession, request_log: str, store: str, every: str | None) -> None:
+    """Keep the table of error alerts current from the services' request log."""
+    requests = file_stream(spark, SCHEMAS["request_log"]).parquet(request_log)
+    alerts.raise_error_alerts(requests, Store(spark, store), every=every).awaitTermination()
+
+
 def _backfill(spark: SparkSession, requests: str, store: str) -> None:
     """Load archived requests straight into the store."""
     backfill(requests, open_warehouse(spark, store))
@@ -91,7 +133,8 @@ def _compact(spark: SparkSession, store: str, as_of: datetime | None) -> None:
     warehouse = _existing_store(spark, store)
     upkeep.compact_rollups(warehouse, as_of)
     for table in TABLES.values():
-        upkeep.compact_files(warehouse, table)
+        if table.day_of:
+            upkeep.compact_files(warehouse, table)
 
 
 def _rebuild(spark: SparkSession, store: str, start: datetime, end: datetime) -> None:
@@ -132,6 +175,8 @@ def _run(spark: SparkSession, name: str, data_dir: str, to: str | None) -> None:
 _COMMANDS = {
     "intake": (_intake, "requests", "log", "checkpoint", "--every"),
     "consume": (_consume, "log", "store", "--from", "--every"),
+    "follow": (_follow, "follower", "log", "store", "--every"),
+    "alerts": (_alerts, "request_log", "store", "--every"),
     "backfill": (_backfill, "requests", "store"),
     "top-products": (_top_products, "store", "--limit", "--period", "--metric", "--as-of"),
     "sql": (_sql, "store", "statement", "--to"),

@@ -82,6 +82,11 @@ def day_key(time: str) -> str:
     return date_key(utc_date(time))
 
 
+def day_keys(start: str, end: str) -> str:
+    """The UTC days from one time's through another's, as an array of numbers yyyymmdd."""
+    return f"transform(sequence({slot(start, DAY)}, {slot(end, DAY)}), n -> {date_key('date_from_unix_date(int(n))')})"
+
+
 def storage_time(seconds: str) -> str:
     """Epoch seconds as facts keep them: 32 unsigned bits, so times outside 1970 to 2106 wrap."""
     return f"timestamp_seconds(pmod({seconds}, {2**32}))"

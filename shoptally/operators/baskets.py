@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
-from shoptally.operators.relational import lookup, stack
+from shoptally.operators.relational import lookup, split_large_groups, stack
 from shoptally.session import materialize
 
 SMALL_BASKET_PRODUCTS = 64
@@ -29,25 +29,25 @@ def frequent_product_sets(
     needed = max(2, -(-orders // one_in))
     popular = lines.groupBy("product_id").count().where(f"count >= {needed}")
     lines = lookup(lines, popular, ["product_id"], "semi")
-    large_orders = materialize(lines.groupBy("order_id").count().where(f"count > {small_products}"))
-    has_large = not large_orders.isEmpty()
-    large_lines = lookup(lines, large_orders, ["order_id"], "semi")
-    baskets = lookup(lines, large_orders, ["order_id"], "anti").groupBy("order_id")
+    small_lines, large_lines = split_large_groups(lines, "order_id", small_products)
+    baskets = small_lines.groupBy("order_id").agg(*exprs("sort_array(collect_list(product_id)) AS rest"))
 
     # One row per basket and set that it holds, starting with the single products.
-    small = _extend(baskets.agg(*exprs("string(NULL) AS product_ids", "sort_array(collect_list(product_id)) AS rest")))
-    large = large_lines.withColumnRenamed("product_id", "product_ids")
+    small = _extend(baskets.selectExpr("string(NULL) AS product_ids", "rest"))
+    large = None if large_lines is None else large_lines.selectExpr("order_id", "product_id AS product_ids")
     found = []
     for size in count(2):
         holders = small = _extend(materialize(small.where("size(rest) > 0").select("product_ids", "rest")))
-        if has_large:
+        if large is not None:
             large = materialize(_extend_large(large, large_lines, small, needed))
             holders = stack([small, large])
         frequent = materialize(holders.groupBy("product_ids").count().where(f"count >= {needed}"))
         found.append(frequent.selectExpr("product_ids", f"{size} AS set_size", "count AS order_count"))
         if frequent.isEmpty():
             return stack(found).selectExpr("*", f"order_count / {max(orders, 1)} AS support")
-        small, large = (lookup(sets, frequent, ["product_ids"], "semi") for sets in (small, large))
+        small = lookup(small, frequent, ["product_ids"], "semi")
+        if large is not None:
+            large = lookup(large, frequent, ["product_ids"], "semi")
 
 
 def _extend(sets: DataFrame) -> DataFrame:

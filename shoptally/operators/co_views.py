@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
-from shoptally.operators.relational import broadcast_if_small, lookup, over, stack, top_rows
+from shoptally.operators.relational import lookup, over, split_large_groups, stack, top_rows
 from shoptally.session import materialize
 
 SHORT_SESSION_VIEWS = 256
@@ -30,16 +30,10 @@ def co_viewed_products(views: DataFrame, limit: int = 10, short_views: int = SHO
     ``short_views`` only divides the work; the result is the same for any value.
     """
     members = views.where(known("session_id", "product_id")).select("session_id", "product_id")
-    long_sessions = materialize(
-        members.groupBy("session_id").agg(*exprs("count(*) AS size")).where(f"size > {short_views}")
-    )
-    if long_sessions.isEmpty():
-        shared = _short_overlaps(members)
-    else:
-        long_sessions = broadcast_if_small(long_sessions)
-        short = _short_overlaps(lookup(members, long_sessions, ["session_id"], "anti"))
-        long_members = materialize(lookup(members, long_sessions, ["session_id"]).distinct())
-        shared = _add_long_overlaps(short, long_members, limit + 1)
+    short, long = split_large_groups(members, "session_id", short_views)
+    shared = _short_overlaps(short)
+    if long is not None:
+        shared = _add_long_overlaps(shared, materialize(long.distinct()), limit + 1)
     # A product shares all its sessions with itself, so the highest count is its own number of sessions.
     by_product = over(["product_id"], "place")
     return (

@@ -21,9 +21,15 @@ RANGES_PER_STRETCH = 12
 _GAIN = "coalesce(IF(sample_value < previous_value, sample_value, sample_value - previous_value), 0)"
 
 
-def real_samples(samples: DataFrame) -> DataFrame:
-    """Each sample once, without the null values that mark a vanished series."""
-    return samples.where("sample_value IS NOT NULL").select(*SERIES_LABELS, "scraped_at", "sample_value").distinct()
+def real_samples(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each sample once, without the null values that mark a vanished series.
+
+    Copies merge before the shuffle, and the rows stay partitioned by ``keys`` for the windows that
+    follow. The keys must bound a group, as a series and a span of time do with one sample per scrape.
+    """
+    others = ", ".join(column for column in samples.columns if column not in keys)
+    groups = samples.where("sample_value IS NOT NULL").groupBy(*keys)
+    return groups.agg(*exprs(f"collect_set(struct({others})) AS samples")).selectExpr(*keys, "inline(samples)")
 
 
 def sample_counters(
@@ -62,7 +68,7 @@ def counter_rates(samples: DataFrame, range_seconds: int, ticks: Ticks | int) ->
         start, end = ticks.time(ticks.first) - timedelta(seconds=range_seconds), ticks.time(ticks.last)
         samples = samples.where(f"scraped_at > {instant(start)} AND scraped_at <= {instant(end)}")
     ranges = (
-        _range_ends(real_samples(samples), range_seconds * MICROS, step * MICROS)
+        _range_ends(samples, range_seconds * MICROS, step * MICROS)
         .where(wanted)
         .groupBy(*SERIES_LABELS, "stretch", "tick")
         .agg(
@@ -96,8 +102,8 @@ def downsample_counters(samples: DataFrame, interval_seconds: int) -> DataFrame:
     """
     inside = over([*SERIES_LABELS, "interval_start"], "scraped_at")
     intervals = (
-        real_samples(samples)
-        .selectExpr("*", f"{floor_time('scraped_at', interval_seconds)} AS interval_start")
+        samples.selectExpr("*", f"{floor_time('scraped_at', interval_seconds)} AS interval_start")
+        .transform(real_samples, [*SERIES_LABELS, "interval_start"])
         .selectExpr("*", f"lag(sample_value) {inside} AS previous_value")
         .groupBy(*SERIES_LABELS, "interval_start")
         .agg(
@@ -135,6 +141,7 @@ def _range_ends(samples: DataFrame, width: int, step: int) -> DataFrame:
         .selectExpr("*", f"{ceil_div('at', step)} AS enters", f"{ceil_div(f'at + {width}', step)} AS leaves")
         .where("enters < leaves")
         .selectExpr("*", f"explode({stretches}) AS stretch")
+        .transform(real_samples, [*SERIES_LABELS, "stretch"])
         .selectExpr("*", f"lag(sample_value) {in_order} AS previous_value")
         .selectExpr(
             "*",

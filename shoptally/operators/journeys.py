@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from shoptally.events import LINE_REVENUE, EventKind
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs, text
-from shoptally.functions.times import DAY, MINUTE, slot, utc_date
-from shoptally.operators.relational import VALUES_PER_CHUNK, lookup, over, stack, with_previous, with_running_total
+from shoptally.functions.times import DAY, slot, utc_date
+from shoptally.operators.relational import VALUES_PER_CHUNK, lookup, over, stack, with_running_total
 
 _PAIR = ["session_id", "product_id"]
 
@@ -20,17 +20,6 @@ def all_events(facts: Mapping[EventKind, DataFrame]) -> DataFrame:
     return stack(rows.selectExpr(f"{text(kind.name)} AS kind", "*") for kind, rows in facts.items())
 
 
-def browsing_steps(views: DataFrame) -> DataFrame:
-    """Each session's views in order, with ``previous_product_id`` and ``is_last``.
-
-    Views within one second are ordered by product. Copies count once, and nil ids are left out.
-    """
-    steps = views.where(known(*_PAIR)).select(*_PAIR, "event_time").distinct()
-    return with_previous(
-        steps, ["session_id"], "event_time, product_id", slot("event_time", 5 * MINUTE), ["product_id"]
-    )
-
-
 def product_funnel(views: DataFrame, clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per product, the sessions that viewed it, then clicked it, then bought it."""
     ends = stack(

@@ -66,12 +66,9 @@ def latency_p95(samples: DataFrame, jobs: Sequence[str] = SERVICES, as_of: datet
 
 def lifetime_quantiles(samples: DataFrame) -> DataFrame:
     """Median, p95 and p99 request time since server start, from every scraped histogram."""
-    return bucket_quantiles(
-        real_samples(samples_of(samples, DURATION_BUCKET_METRIC)),
-        [*REQUEST_LABELS, "scraped_at"],
-        "sample_value",
-        {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99},
-    )
+    scrape = [*REQUEST_LABELS, "scraped_at"]
+    buckets = real_samples(samples_of(samples, DURATION_BUCKET_METRIC).drop("metric"), scrape)
+    return bucket_quantiles(buckets, scrape, "sample_value", {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99})
 
 
 def error_shares(samples: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -104,7 +101,7 @@ def server_health(samples: DataFrame) -> DataFrame:
         .groupBy(*server, "running_total")
         .agg(*exprs("count(*) AS scrapes", "count_if(worked = 0) AS failures"))
     )
-    counters = real_samples(samples.where(one_of("metric", (REQUESTS_METRIC, PROCESSED_METRIC))))
+    counters = samples.where(one_of("metric", (REQUESTS_METRIC, PROCESSED_METRIC))).distinct()
     restarts = (
         with_previous(counters, SERIES_LABELS, "scraped_at", day, ["sample_value"])
         .where("sample_value < previous_sample_value")

@@ -4,12 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
+from shoptally.functions.times import MINUTE, slot
 from shoptally.operators.fixed_point import solve
-from shoptally.operators.journeys import browsing_steps
-from shoptally.operators.relational import lookup, stack
+from shoptally.operators.relational import lookup, over, split_large_groups, stack, with_previous
 from shoptally.session import materialize
 
+# A session with more views than this is put in order minute by minute instead of in one task.
+SORTED_WHOLE_VIEWS = 10_000
+
+
+def browsing_steps(views: DataFrame, sorted_whole: int = SORTED_WHOLE_VIEWS) -> DataFrame:
+    """Each session's views in order, with ``previous_product_id`` and ``is_last``.
+
+    Views within one second are ordered by product, and nil ids are left out. Copies of a view either
+    follow each other or are merged, so they never add a move between products.
+    """
+    order = "event_time, product_id"
+    views = views.where(known("session_id", "product_id")).select("session_id", "product_id", "event_time")
+    usual, huge = split_large_groups(views, "session_id", sorted_whole)
+    in_order = over(["session_id"], order)
+    steps = usual.selectExpr(
+        "*", f"lag(product_id) {in_order} AS previous_product_id", f"lead(false, 1, true) {in_order} AS is_last"
+    )
+    if huge is None:
+        return steps
+    distinct = huge.select(*views.columns).distinct()
+    return stack([steps, with_previous(distinct, ["session_id"], order, slot("event_time", MINUTE), ["product_id"])])
+
 
 def product_moves(views: DataFrame) -> DataFrame:
     """How often sessions move from one product straight to another, as ``moves``."""

@@ -128,6 +128,11 @@ def flatten_records(records: DataFrame, kind: EventKind) -> DataFrame:
     return facts_of(with_readable_ids(decode_records(records, [kind])), kind, "partition_no", "record_offset")
 
 
+def records_as_facts(records: DataFrame, kind: EventKind) -> DataFrame:
+    """One kind's storable records in the shape of its fact table, stored when the log took them."""
+    return facts_of(with_readable_ids(decode_records(records, [kind])), kind, "appended_at AS stored_at")
+
+
 def _message(kind: EventKind) -> str:
     parts = {field.number: field.column for field in kind.ids}
     parts |= {kind.timestamp_number: "timestamp", kind.metadata_number: "metadata"}

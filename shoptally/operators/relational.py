@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.sql import exprs
+from shoptally.session import materialize
 
 # Where a key's rows are ordered by a distinct integer, at most this many are sorted together.
 VALUES_PER_CHUNK = 2**18
@@ -47,6 +48,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if rows.count() <= BROADCAST_ROWS else rows
 
 
+def split_large_groups(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that have at most ``limit`` rows, and those of the others, if any, with their ``size``.
+
+    This counts the keys now, which reads only their column, so that the usual groups can take a cheaper way.
+    """
+    large = materialize(rows.groupBy(key).agg(*exprs("count(*) AS size")).where(f"size > {limit}"))
+    if large.isEmpty():
+        return rows, None
+    large = broadcast_if_small(large)
+    return lookup(rows, large, [key], "anti"), lookup(rows, large, [key])
+
+
 def top_rows(rows: DataFrame, measure: str, tie_break: str, limit: int, per: Sequence[str] = ()) -> DataFrame:
     """The ``limit`` rows with the highest measure, overall or per group, numbered in ``place``.
 

@@ -33,13 +33,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On one machine, the default way of writing stream progress starts several processes per file.
-LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for this library; without ``master``, the one given to spark-submit applies."""
@@ -60,21 +53,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a running session. ANSI mode is always switched on: a total must fail, never wrap."""
     spark.conf.set("spark.sql.ansi.enabled", "true")
-    for key, value in (DEFAULT_SETTINGS | (LOCAL_SETTINGS if _is_local(spark) else {})).items():
+    for key, value in (DEFAULT_SETTINGS | (_local_settings(spark) if _is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """The folder that all executors can reach. Only a local session may leave it unset, and gets a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not _is_local(spark):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shoptally-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="shoptally-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -97,3 +92,14 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # Cached and stateful steps run all their partitions, and 200 is too many for one machine.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # On a local disk, the default way of writing stream progress starts several processes per file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }

@@ -75,6 +75,8 @@ def compact_files(store: Store, table: Table, rows_per_file: int = ROWS_PER_FILE
     Partial rows are added up on the way; the rows of other tables stay exactly as they are.
     """
     fragmented = store.folders(table, {day for day, files in files_per_day(store, table).items() if files > 1})
+    if not fragmented:
+        return set()
     loads = Counter(map(day_of_folder, fragmented))
     sizes = dict(store.read(table, fragmented).groupBy("day_key").count().collect())
     small = {day for day, rows in sizes.items() if rows <= rows_per_file}

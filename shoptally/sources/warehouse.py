@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.events import CLICK, KINDS, PURCHASE, VIEW, EventKind
 from shoptally.functions.sql import exprs, text
-from shoptally.functions.times import day_key
+from shoptally.functions.times import DAY, EPOCH, day_key_of, slot
 from shoptally.operators import rollups
 from shoptally.operators.relational import stack
 from shoptally.sources.store import Change, Load, Store, Table
@@ -75,18 +76,20 @@ def load_facts(store: Store, facts: Mapping[EventKind, DataFrame], load: Load |
     return store.commit([*fact_changes(facts), *rollup_changes(facts)], load)
 
 
-def read_summed(store: Store, table: Table, days: set[int] | None = None) -> DataFrame:
-    """A table of partial rows, or some of its days, as one row per key."""
-    return rollups.sum_partials(store.read(table, store.folders(table, days)), table.keys, table.measures)
+def read_summed(store: Store, table: Table) -> DataFrame:
+    """A table of partial rows as one row per key."""
+    return rollups.sum_partials(store.read(table), table.keys, table.measures)
 
 
 def days_around(rows: DataFrame, time: str, seconds: int = 0) -> set[int]:
-    """The UTC days within some seconds, at most half a day, of the rows' times.
+    """The UTC days that lie within some seconds of the rows' times."""
+    return days_spanned(rows, *(f"{time} {sign} INTERVAL {seconds} SECOND" for sign in "-+"))
 
-    Stored times span fewer than 50,000 days, which bounds the result.
-    """
-    edges = (day_key(f"{time} {sign} INTERVAL {seconds} SECOND") for sign in "-+")
-    return {row.day for row in rows.selectExpr(f"explode(array({', '.join(edges)})) AS day").distinct().collect()}
+
+def days_spanned(rows: DataFrame, start: str, end: str) -> set[int]:
+    """The UTC days that the rows' time spans touch. Stored times cover fewer than 50,000 days in all."""
+    days = rows.selectExpr(f"explode(sequence({slot(start, DAY)}, {slot(end, DAY)})) AS day").distinct()
+    return {day_key_of(EPOCH + timedelta(days=row.day)) for row in days.collect()}
 
 
 def fact_amounts(store: Store) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.functions.sql import exprs
-from shoptally.functions.times import MINUTE, floor_time, slot
+from shoptally.functions.times import MINUTE, day_keys, floor_time, slot
 from shoptally.operators.relational import over, stack
 from shoptally.operators.rollups import sum_partials
 from shoptally.sources.store import Change, Store, Table
-from shoptally.sources.warehouse import minute_rollup
+from shoptally.sources.warehouse import days_around, days_spanned, minute_rollup
 from shoptally.streaming.batches import commit_batches
 
 _ENDPOINT = ("job", "endpoint")
@@ -31,17 +31,22 @@ ALERTS = Table(
 def raise_error_alerts(requests: DataFrame, store: Store, percent: int = 5, every: str | None = None) -> StreamingQuery:
     """Keep one alert per run of minutes in which more than ``percent`` of an endpoint's requests failed.
 
-    Late requests may merge, split or withdraw alerts, so each batch derives them afresh from the
-    per-minute counts, whose number does not grow with traffic.
+    Late requests may merge, split or withdraw alerts. So each batch derives the alerts that reach
+    into its days afresh, from per-minute counts whose number does not grow with traffic.
     """
 
     def changes_of(batch: DataFrame) -> list[Change]:
         counted = batch.groupBy(*ENDPOINT_MINUTES.keys).agg(
             *exprs("count(*) AS request_count", "count_if(status >= 500) AS failed_count")
         )
-        partials = stack([store.read(ENDPOINT_MINUTES), counted])
+        days = days_around(batch, "minute_start", MINUTE)
+        affected = f"arrays_overlap({day_keys('first_minute', 'last_minute')}, array({', '.join(map(str, days))}))"
+        standing = store.read(ALERTS)
+        days |= days_spanned(standing.where(affected), "first_minute", "last_minute")
+        partials = stack([store.read(ENDPOINT_MINUTES, store.folders(ENDPOINT_MINUTES, days)), counted])
         minutes = sum_partials(partials, ENDPOINT_MINUTES.keys, ENDPOINT_MINUTES.measures)
-        return [Change(ENDPOINT_MINUTES, counted), Change(ALERTS, _bad_runs(minutes, percent), store.folders(ALERTS))]
+        alerts = stack([standing.where(f"NOT {affected}"), _bad_runs(minutes, percent).where(affected)])
+        return [Change(ENDPOINT_MINUTES, counted), Change(ALERTS, alerts, store.folders(ALERTS))]
 
     outcomes = requests.selectExpr(f"{floor_time('finished_at', MINUTE)} AS minute_start", *_ENDPOINT, "status")
     return commit_batches(outcomes, store, "alerts", changes_of, every)

@@ -3,8 +3,9 @@ import json
 import pytest
 
 from shoptally.cli import main
-from shoptally.events import VIEW
-from tests.samples import NOW, ago, posted, uid
+from shoptally.events import KINDS, VIEW
+from shoptally.sources.topics import FileLog
+from tests.samples import NOW, ago, frame, payload, posted, uid
 
 FIRST, SECOND = uid(10), uid(11)
 
@@ -54,6 +55,17 @@ def test_posted_views_become_the_top_products_even_when_they_come_late(run, tmp_
     assert answers() == expected
 
 
+def test_derived_tables_follow_their_logs(run, spark, tmp_path):
+    log, store = FileLog(spark, tmp_path / "log"), tmp_path / "store"
+    log.append(frame(spark, "topic_records", [{"topic": kind.topic, "payload": payload(kind)} for kind in KINDS] * 2))
+    frame(spark, "request_log", [{"status": 500}]).write.parquet(str(tmp_path / "served"))
+    run("alerts", tmp_path / "served", store)
+    for follower in ("billing", "matches"):
+        run("follow", follower, log.path, store)
+    totals = "(SELECT count(*) FROM error_alerts), (SELECT count(*) FROM unique_purchases), sum(copies)"
+    assert "1 1 4" in run("sql", store, f"SELECT concat_ws(' ', {totals}) AS totals FROM click_outcomes")
+
+
 def test_a_missing_store_is_an_error_and_not_an_empty_answer(run, tmp_path):
     with pytest.raises(SystemExit):
         run("top-products", tmp_path / "nowhere")

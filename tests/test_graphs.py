@@ -13,6 +13,7 @@ from shoptally.operators.baskets import frequent_product_sets
 from shoptally.operators.co_views import co_viewed_products
 from shoptally.operators.fixed_point import solve
 from shoptally.operators.identities import connected_components
+from shoptally.operators.paths import browsing_steps
 from shoptally.plans import products, products_sql
 from shoptally.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same, rows
@@ -37,6 +38,16 @@ def move_matrix(sessions) -> tuple[list[str], np.ndarray]:
     return list(number), moves
 
 
+@pytest.mark.parametrize("sorted_whole", [0, 40])
+def test_huge_sessions_give_the_same_paths(spark, awkward_dir, sorted_whole):
+    sessions = stops_by_session(spark, awkward_dir)
+    steps = browsing_steps(read_table(spark, awkward_dir, "view_events"), sorted_whole)
+    moves = rows(steps.where("previous_product_id != product_id"), "session_id", "previous_product_id", "product_id")
+    assert moves == sorted((session, *move) for session, stops in sessions.items() for move in pairwise(stops))
+    exits = rows(steps.where("is_last"), "session_id", "product_id")
+    assert exits == sorted((session, stops[-1]) for session, stops in sessions.items())
+
+
 def test_pagerank_is_the_fixed_point(spark, tables):
     names, moves = move_matrix(stops_by_session(spark, tables))
     out, size = moves.sum(axis=1, keepdims=True), len(names)

@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -206,3 +207,11 @@ def test_late_requests_split_and_withdraw_alerts(spark, store, tmp_path):
         inbox.receive(requests)
         raise_error_alerts(inbox.stream, store).awaitTermination()
         assert [count for (count,) in rows(store.read(ALERTS), "failed_count")] == failures
+
+
+def test_an_alert_that_spans_days_is_extended_while_others_stay(spark, store, tmp_path):
+    inbox, midnight = Inbox(spark, tmp_path, "request_log"), ago(hours=12, seconds=30)
+    for minutes in ([*range(-3000, 0), -3002, -9000], [0]):
+        inbox.receive([{"finished_at": midnight + timedelta(minutes=minute), "status": 500} for minute in minutes])
+        raise_error_alerts(inbox.stream, store).awaitTermination()
+    assert rows(store.read(ALERTS), "failed_count") == [(1,), (1,), (3001,)]
