@@ -130,18 +130,21 @@ def downsample_counters(samples: DataFrame, interval_seconds: int) -> DataFrame:
 def _range_ends(samples: DataFrame, width: int, step: int) -> DataFrame:
     """The first and the last sample of each ``tick``'s range, with their position and running gain.
 
-    Width and step are in microseconds. Emitting only the two ends keeps the work the same however
-    many ranges hold a sample.
+    Width and step are in microseconds. A sample is in the ranges of the ticks from ``enters`` up to,
+    not including, ``leaves``. Emitting only the two ends keeps the work the same however many those are.
     """
     per_stretch = max(1, RANGES_PER_STRETCH * width // step)
     in_order = over([*SERIES_LABELS, "stretch"], "at")
+    enters, leaves = ceil_div("at", step), ceil_div(f"at + {width}", step)
+    with_ticks = "*", f"{enters} AS enters", f"{leaves} AS leaves"
     stretches = f"sequence({floor_div('enters', per_stretch)}, {floor_div('leaves - 1', per_stretch)})"
     numbered = (
         samples.selectExpr(*SERIES_LABELS, "sample_value", "unix_micros(scraped_at) AS at")
-        .selectExpr("*", f"{ceil_div('at', step)} AS enters", f"{ceil_div(f'at + {width}', step)} AS leaves")
+        .selectExpr(*with_ticks)
         .where("enters < leaves")
-        .selectExpr("*", f"explode({stretches}) AS stretch")
+        .selectExpr("* EXCEPT (enters, leaves)", f"explode({stretches}) AS stretch")
         .transform(real_samples, [*SERIES_LABELS, "stretch"])
+        .selectExpr(*with_ticks)
         .selectExpr("*", f"lag(sample_value) {in_order} AS previous_value")
         .selectExpr(
             "*",

@@ -22,9 +22,13 @@ from shoptally.functions.sql import choose, matches, one_of, pinned, text
 from shoptally.functions.times import exact_time, rfc3339_nanos, rfc3339_seconds
 
 _SPACE = r"[ \t\r\n]*"
+
+# JSON's string and number tokens. An unclosed string matches too and a number only from its first digit,
+# so no text is scanned twice. A number in the place of a name is left alone, and so stays an error.
 _STRING_TOKEN = r'"((?:[^"\\]+|\\.)*+)"?'
 _NUMBER_TOKEN = rf"(-?+(?:0|[1-9](?<![0-9].)[0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!{_SPACE}:)"
 _SCALAR_TOKEN = rf"(?s){_STRING_TOKEN}|{_NUMBER_TOKEN}"
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
 # Half of a surrogate pair has no UTF-8 form, so a body that escapes one cannot be stored faithfully.

@@ -98,6 +98,8 @@ def _local_settings(spark: SparkSession) -> dict[str, str]:
     return {
         # Cached and stateful steps run all their partitions, and 200 is too many for one machine.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Opening a local file is cheap, so even one of a few megabytes is worth sharing between cores.
+        "spark.sql.files.openCostInBytes": str(2**20),
         # On a local disk, the default way of writing stream progress starts several processes per file.
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

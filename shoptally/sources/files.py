@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import threading
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,9 +13,6 @@ from shoptally.session import configure
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
-# A local rename replaces its target, so threads of one process take turns.
-_RENAME_LOCK = threading.Lock()
-
 
 def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A reader that works off a backlog of files in batches sized to the cluster."""
@@ -48,14 +45,10 @@ class Folder:
         """Create a subfolder if it is absent."""
         self._files.mkdirs(self._at(name))
 
-    def move(self, name: str, target: str) -> bool:
-        """Rename a file or folder unless the target exists, and tell whether that happened."""
-        with _RENAME_LOCK:
-            if not self.exists(target) and self._files.rename(self._at(name), self._at(target)):
-                return True
-        if not self.exists(target):
+    def move(self, name: str, target: str) -> None:
+        """Rename a subfolder, or move it into the target if that exists."""
+        if not self._files.rename(self._at(name), self._at(target)):
             raise OSError(f"cannot move {name} to {target} in {self.path}")
-        return False
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -65,14 +58,22 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> bool:
-        """Make a file appear whole unless it exists, and tell whether this call made it."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._files.create(self._at(draft), False)
+        """Make a file appear whole in a new subfolder of its own; false if that subfolder exists.
+
+        Renaming a file may replace another. Renaming a folder never does, on a local disk or on
+        HDFS: of two racing drafts, the later one ends up inside the earlier.
+        """
+        folder, file = posixpath.split(name)
+        draft = f"{folder}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._at(f"{draft}/{file}"), False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        return self.move(draft, name)
+        if self.exists(folder):
+            return False
+        self.move(draft, folder)
+        return not self.exists(f"{folder}/{posixpath.basename(draft)}")
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -74,8 +74,8 @@ def day_of_folder(folder: str) -> int:
 class Store:
     """The tables below one root folder.
 
-    Several processes may write at once where a rename is atomic and never replaces its target, as
-    on HDFS. Elsewhere one process should do all the writing.
+    Several processes may write at once where renaming a folder is atomic, as on HDFS or a local
+    disk. On S3 one process should do all the writing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -125,9 +125,9 @@ class Store:
         for table, folders in self.snapshot(tables).items():
             self.read(table, folders).createOrReplaceTempView(table.name)
 
-    def replace(self, table: Table, rows: DataFrame | None, load: Load | None = None) -> bool:
+    def replace(self, table: Table, rows: DataFrame | None) -> None:
         """Make ``rows`` the table's whole content."""
-        return self.commit([Change(table, rows, self.folders(table))], load)
+        self.commit([Change(table, rows, self.folders(table))])
 
     def truncate(self, table: Table) -> None:
         """Empty one table. Its schema stays, and so do the rollups that it has fed."""
@@ -192,7 +192,7 @@ class Store:
 
 
 def _manifest_name(version: int) -> str:
-    return f"_manifests/{version:012d}.json"
+    return f"_manifests/{version:012d}/manifest.json"
 
 
 def _holds(manifest: dict, load: Load | None) -> bool:

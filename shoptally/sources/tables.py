@@ -32,7 +32,7 @@ SCHEMAS = {
     ),
 }
 
-# Spark gives a task at least a few megabytes of Parquet, but costly work is worth splitting finer.
+# A small table has too few row groups to occupy the cores.
 _SPREAD_BYTES_PER_TASK = 400_000
 _SPREAD_BELOW_BYTES_PER_CORE = 2_000_000
 

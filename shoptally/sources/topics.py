@@ -17,7 +17,7 @@ EVENT_TOPICS = tuple(kind.topic for kind in KINDS)
 STARTS = ("earliest", "latest")
 
 _RECORD = ("topic", "partition_no", "record_offset", "record_key", "payload", "record_time")
-_ATTACHED_MARKER = "attached"
+_ATTACHED_MARKER = "attached/start"
 
 
 class FileLog:

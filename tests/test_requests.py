@@ -57,6 +57,9 @@ MALFORMED = [
     *(changed("duration_ms", raw) for raw in ("01", "+1", "1.", ".5", "1 2", "NaN", "-Infinity", "0x1")),
     *(changed("source", raw) for raw in ('"a\tb"', r'"\x"', r'"\ud800"', "web")),
     changed("extra", "{12:1}"),
+    changed("extra", "[" * 100_000),
+    changed("extra", '"' + '\\"' * 200_000),
+    changed("extra", "{" + "1" * 200_000 + ":1}"),
 ]
 FAULTY = [
     ("{}", "metadata,product_id,session_id,timestamp,user_id"),

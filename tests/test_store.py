@@ -1,5 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
-from itertools import pairwise
+from itertools import compress, pairwise
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -79,6 +79,14 @@ def test_concurrent_writers_all_get_their_rows_in_once(spark, tmp_path):
     assert rows(Store(spark, tmp_path).read(NUMBERS)) == [(0,), (1,), (2,), (3,)]
 
 
+def test_exactly_one_of_several_racing_files_is_created(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    with ThreadPoolExecutor(8) as pool:
+        for name in (f"{race}/winner" for race in range(30)):
+            won = list(pool.map(folder.create_text, [name] * 8, "abcdefgh"))
+            assert list(compress("abcdefgh", won)) == [folder.read_text(name)]
+
+
 def test_two_rewrites_of_the_same_folders_conflict(spark, store):
     store.replace(NUMBERS, spark.range(1))
     stale = store.folders(NUMBERS)
