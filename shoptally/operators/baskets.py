@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
 from shoptally.operators.relational import lookup, split_large_groups, stack
-from shoptally.session import materialize
+from shoptally.session import carry_over, materialize
 
 SMALL_BASKET_PRODUCTS = 64
 
@@ -36,10 +36,10 @@ def frequent_product_sets(
     small = _extend(baskets.selectExpr("string(NULL) AS product_ids", "rest"))
     large = None if large_lines is None else large_lines.selectExpr("order_id", "product_id AS product_ids")
     found = []
-    for size in count(2):
-        holders = small = _extend(materialize(small.where("size(rest) > 0").select("product_ids", "rest")))
+    for step, size in enumerate(count(2)):
+        holders = small = _extend(carry_over(small.where("size(rest) > 0").select("product_ids", "rest"), step))
         if large is not None:
-            large = materialize(_extend_large(large, large_lines, small, needed))
+            large = carry_over(_extend_large(large, large_lines, small, needed), step)
             holders = stack([small, large])
         frequent = materialize(holders.groupBy("product_ids").count().where(f"count >= {needed}"))
         found.append(frequent.selectExpr("product_ids", f"{size} AS set_size", "count AS order_count"))

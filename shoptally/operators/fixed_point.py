@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.functions.sql import exprs
 from shoptally.operators.relational import lookup, stack
-from shoptally.session import materialize
+from shoptally.session import carry_over, materialize
 
 STEPS_PER_PASS = 8
 
@@ -44,8 +44,8 @@ def solve(nodes: DataFrame, key: str, terms: DataFrame, tolerance: float, hub_te
     own = numbered.selectExpr("node AS source", "node AS target", "double(constant) AS constant")
     equations = stack([own, terms.select("source", "target", "weight")])
     values = own.selectExpr("source", "constant AS value")
-    for passes in PASS_SCHEDULE:
-        equations = materialize(equations)
+    for shortenings, passes in enumerate(PASS_SCHEDULE):
+        equations = carry_over(equations, shortenings)
         with _sharded(equations, hub_terms) as (sharded, shards):
             for _ in range(passes):
                 values, change = _extrapolate(materialize(_take_steps(sharded, shards, values)), tolerance)

@@ -12,7 +12,7 @@ from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
 from shoptally.operators.journeys import all_events
 from shoptally.operators.relational import lookup
-from shoptally.session import materialize
+from shoptally.session import carry_over, materialize
 
 
 def linked_user_groups(facts: Mapping[EventKind, DataFrame]) -> DataFrame:
@@ -43,15 +43,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
     into whichever of itself and its neighbours hashes lowest. That removes a constant share of the
     nodes whatever the graph's shape, so even a long chain takes only logarithmically many passes.
+    Every other pass considers the neighbours alone, which folds all the spokes of a hub at once.
     """
     levels = []
-    for seed in count():
+    for step in count():
         both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-        links = materialize(both_ways.where("node != neighbour").distinct())
+        links = carry_over(both_ways.where("node != neighbour").distinct(), step)
         if links.isEmpty():
             break
-        ranks = (f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})" for end in ("node", "neighbour"))
-        merged = links.groupBy("node").agg(*exprs(f"min(least({', '.join(ranks)})).node AS component"))
+        own, other = (f"named_struct('rank', xxhash64({step}, {end}), 'node', {end})" for end in ("node", "neighbour"))
+        choice = other if step % 2 else f"least({own}, {other})"
+        merged = links.groupBy("node").agg(*exprs(f"min({choice}).node AS component"))
         levels.append(merged)
         for _ in range(2):
             links = lookup(links, merged, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")

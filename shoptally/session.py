@@ -83,6 +83,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def carry_over(rows: DataFrame, step: int) -> DataFrame:
+    """``materialize`` for a loop that joins its rows with something derived from them.
+
+    A checkpoint inherits the planner's size estimate and each join multiplies it, until arithmetic on
+    that number alone stalls the planner. So every third step writes a table, whose size is measured.
+    """
+    if step % 3 < 2:
+        return materialize(rows)
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item at the same time, so that small jobs share the cluster."""
     with ThreadPoolExecutor() as pool:

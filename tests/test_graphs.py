@@ -13,7 +13,7 @@ from shoptally.operators.baskets import frequent_product_sets
 from shoptally.operators.co_views import co_viewed_products
 from shoptally.operators.fixed_point import solve
 from shoptally.operators.identities import connected_components
-from shoptally.operators.paths import browsing_steps
+from shoptally.operators.paths import browsing_steps, purchase_reach
 from shoptally.plans import products, products_sql
 from shoptally.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same, rows
@@ -71,6 +71,14 @@ def test_purchase_reach_solves_its_equations_with_exact_zeros(spark, tables):
     assert_same(rows(products.purchase_reach_probability(spark, tables)), expected, tolerance=1e-4)
 
 
+def test_every_page_of_one_endless_buying_session_leads_to_the_purchase(spark):
+    views = spark.range(50_000).selectExpr(
+        f"'{uid(1)}' AS session_id", "string(hash(id) % 40) AS product_id", "timestamp_seconds(id) AS event_time"
+    )
+    found = rows(purchase_reach(views, frame(spark, "purchase_events", [{}])), "probability")
+    assert_same(found, [(1.0,)] * 79, tolerance=1e-4)
+
+
 def test_the_solver_copes_with_a_long_chain_a_slow_loop_and_a_hub(spark):
     constants = {"chain 0": 1.0, "loop a": 1e-4, "hub": 1.0}
     terms = [(f"chain {at}", f"chain {at + 1}", 0.99) for at in range(400)]
