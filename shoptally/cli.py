@@ -79,6 +79,7 @@ _ARGUMENTS = {
     "--period": {"default": "1h"},
     "--metric": {"default": "views"},
     "--job": {"dest": "jobs", "action": "append", "help": "the service to show; by default both"},
+    "--output": {"help": "where a job that writes keeps its tables; by default a scratch folder"},
     "--to": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 
@@ -167,9 +168,12 @@ def _panel(
         _deliver(compute(rows, jobs or monitoring.SERVICES, as_of), to)
 
 
-def _run(spark: SparkSession, name: str, data_dir: str, to: str | None) -> None:
+def _run(spark: SparkSession, name: str, data_dir: str, to: str | None, **options: datetime | str | None) -> None:
     """Run a ready-made job over a folder of captured tables."""
-    _deliver(all_jobs()[name](spark, data_dir), to)
+    job, given = all_jobs()[name], {option: value for option, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{name} takes no {' or '.join(sorted(unknown))}")
+    _deliver(job(spark, data_dir, **given), to)
 
 
 _COMMANDS = {
@@ -185,11 +189,12 @@ _COMMANDS = {
     "truncate": (_truncate, "store", "table"),
     "unused": (_unused, "store"),
     "panel": (_panel, "panel", "samples", "--job", "--as-of", "--to"),
-    "run": (_run, "name", "data_dir", "--to"),
+    "run": (_run, "name", "data_dir", "--as-of", "--output", "--to"),
 }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command; without ``arguments``, that of the command line."""
     parser = argparse.ArgumentParser(prog="shoptally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, *parameters) in _COMMANDS.items():

@@ -11,7 +11,7 @@ from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
 from shoptally.functions.times import HOUR, slot
 from shoptally.operators.journeys import all_events
-from shoptally.operators.relational import lookup, stack
+from shoptally.operators.relational import lookup, union_all
 
 GLANCE_MS = 1000
 
@@ -44,7 +44,7 @@ def automation_scores(facts: Mapping[EventKind, DataFrame]) -> DataFrame:
     )
     sessions = events.where("kind = 'view'").select("user_id", "session_id").distinct()
     users = (
-        stack([hours, sessions])
+        union_all([hours, sessions])
         .groupBy("user_id")
         .agg(
             *exprs(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
 from shoptally.operators.paths import product_neighbours
-from shoptally.operators.relational import lookup, stack
+from shoptally.operators.relational import lookup, union_all
 from shoptally.session import materialize
 
 # How much of its own vector a product keeps in each step; its neighbours together add about 1.
@@ -24,7 +24,7 @@ def product_embeddings(views: DataFrame, dimensions: int = 32, steps: int = 4) -
     axes = [f"axis_{number}" for number in range(dimensions)]
     products = views.where(known("product_id")).select("product_id").distinct()
     own = products.selectExpr("product_id", "product_id AS neighbour_id", f"{OWN_WEIGHT}D AS weight")
-    links = materialize(stack([own, _link_weights(views)]))
+    links = materialize(union_all([own, _link_weights(views)]))
     signs = (
         f"getbit(xxhash64(neighbour_id, {number // 64}), {number % 64}) - 0.5D AS {axis}"
         for number, axis in enumerate(axes)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
-from shoptally.operators.relational import stack
+from shoptally.operators.relational import union_all
 
 FEATURES = (
     "ln(1 + click_count)",
@@ -24,7 +24,7 @@ _MARGIN = 1e-6
 
 def session_features(views: DataFrame, clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each session with a view: ``first_view_at``, ``click_count``, its ``features`` and whether it ``purchased``."""
-    events = stack(
+    events = union_all(
         [
             views.selectExpr("session_id", "event_time AS viewed_at", "duration_ms"),
             clicks.selectExpr("session_id", "true AS clicked"),
@@ -60,7 +60,7 @@ def fit_propensity(sessions: DataFrame, model_path: str) -> None:
     prior = sessions.sparkSession.range(2, numPartitions=1).selectExpr(
         "id = 1 AS purchased", f"array_repeat(0D, {len(FEATURES)}) AS features"
     )
-    examples = stack([sessions, prior]).select(
+    examples = union_all([sessions, prior]).select(
         array_to_vector("features").alias("features"), *exprs("double(purchased) AS label")
     )
     LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples).save(model_path)

@@ -16,7 +16,7 @@ from shoptally.functions.ids import known
 from shoptally.functions.sql import choose, exprs
 from shoptally.operators.journeys import all_events
 from shoptally.operators.paths import product_neighbours
-from shoptally.operators.relational import lookup, repeat_rows, stack, top_rows, with_running_total
+from shoptally.operators.relational import lookup, repeat_rows, top_rows, union_all, with_running_total
 from shoptally.session import materialize
 
 INTEREST_BY_KIND = {"view": 1, "click": 2, "purchase": 4}
@@ -47,7 +47,7 @@ def recommend_products(facts: Mapping[EventKind, DataFrame], limit: int = 10, ne
     ranks = repeat_rows(users.selectExpr("user_id", f"products_met + {limit} AS depth"), "depth", number="rank")
     by_popularity = lookup(ranks, popular, ["rank"])
     scored = (
-        stack([by_taste, by_popularity, met])
+        union_all([by_taste, by_popularity, met])
         .groupBy("user_id", "product_id")
         .agg(*exprs("round(max(popularity) + coalesce(sum(taste), 0), 12) AS score", "count(interest) > 0 AS is_met"))
         .where("NOT is_met")

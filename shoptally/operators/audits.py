@@ -12,10 +12,12 @@ from shoptally.functions.sql import exprs, text
 from shoptally.functions.times import HOUR, MINUTE, day_key, storage_time, utc_date
 from shoptally.operators.journeys import all_events
 from shoptally.operators.records import decode_records, with_readable_ids
-from shoptally.operators.relational import VALUES_PER_CHUNK, over, stack
+from shoptally.operators.relational import VALUES_PER_CHUNK, over, union_all
 from shoptally.operators.requests import check_requests
 from shoptally.operators.rollups import RETENTION_HOURS
 
+_PARTITION = ("topic", "partition_no")
+
 
 def delivery_losses(requests: DataFrame, records: DataFrame, facts: Mapping[EventKind, DataFrame]) -> DataFrame:
     """Reconcile accepted requests, storable log records and facts per kind and day.
@@ -26,7 +28,7 @@ def delivery_losses(requests: DataFrame, records: DataFrame, facts: Mapping[Even
     stored_time = f"{storage_time('coalesce(event_seconds, 0)')} AS event_time"
     accepted = check_requests(requests).where("reason IS NULL")
     logged = with_readable_ids(decode_records(records)).where("reason IS NULL")
-    stages = stack(
+    stages = union_all(
         [
             accepted.selectExpr(*signature, stored_time, "true AS accepted"),
             logged.selectExpr(*signature, stored_time, "true AS logged"),
@@ -57,42 +59,13 @@ def log_partitions(records: DataFrame) -> DataFrame:
     A topic has only a few partitions, so each is examined in blocks of offsets, and the seams are
     then checked between the blocks' summaries.
     """
-    partition = ["topic", "partition_no"]
-    inside, across = over([*partition, "block"], "record_offset"), over(partition, "block")
-    blocks = (
-        records.selectExpr(
-            *partition,
-            "record_offset",
-            "record_time",
-            "octet_length(payload) AS bytes",
-            f"record_offset DIV {VALUES_PER_CHUNK} AS block",
-        )
-        .selectExpr(
-            "*",
-            f"record_offset - lag(record_offset) {inside} > 1 AS after_gap",
-            f"record_time < lag(record_time) {inside} AS out_of_order",
-        )
-        .groupBy(*partition, "block")
-        .agg(
-            *exprs(
-                "count(*) AS records",
-                "min(record_offset) AS first_offset",
-                "max(record_offset) AS last_offset",
-                "min_by(record_time, record_offset) AS first_time",
-                "max_by(record_time, record_offset) AS last_time",
-                "count_if(after_gap) AS gaps",
-                "count_if(out_of_order) AS disorders",
-                "count_if(bytes IS NULL) AS null_payloads",
-                "sum(bytes) AS bytes",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"first_offset - lag(last_offset) {across} > 1 AS after_gap",
-            f"first_time < lag(last_time) {across} AS out_of_order",
-        )
+    across = over(_PARTITION, "block")
+    blocks = _offset_blocks(records).selectExpr(
+        "*",
+        f"first_offset - lag(last_offset) {across} > 1 AS after_gap",
+        f"first_time < lag(last_time) {across} AS out_of_order",
     )
-    partitions = blocks.groupBy(*partition).agg(
+    partitions = blocks.groupBy(*_PARTITION).agg(
         *exprs(
             "sum(records) AS record_count",
             "min(first_offset) AS first_offset",
@@ -105,7 +78,7 @@ def log_partitions(records: DataFrame) -> DataFrame:
         )
     )
     return partitions.selectExpr(
-        *partition,
+        *_PARTITION,
         "record_count",
         f"record_count / sum(record_count) {over(['topic'])} AS topic_share",
         "* EXCEPT (topic, partition_no, record_count)",
@@ -114,7 +87,7 @@ def log_partitions(records: DataFrame) -> DataFrame:
 
 def resent_events(facts: Mapping[EventKind, DataFrame]) -> DataFrame:
     """How much copies of the same event inflate each kind's daily counts and revenue."""
-    events = stack(
+    events = union_all(
         rows.groupBy(*kind.columns)
         .agg(*exprs("count(*) AS copies", "unix_seconds(max(stored_at)) - unix_seconds(min(stored_at)) AS gap"))
         .selectExpr(
@@ -141,7 +114,7 @@ def resent_events(facts: Mapping[EventKind, DataFrame]) -> DataFrame:
 def fact_quality(facts: Mapping[EventKind, DataFrame]) -> DataFrame:
     """Per kind and day of arrival, how timely the facts were and how many hold default values."""
     retention = RETENTION_HOURS * HOUR
-    flagged = stack(
+    flagged = union_all(
         rows.selectExpr(
             f"{text(kind.name)} AS kind",
             f"{utc_date('stored_at')} AS stored_day",
@@ -163,3 +136,36 @@ def fact_quality(facts: Mapping[EventKind, DataFrame]) -> DataFrame:
             "count_if(has_empty_text) AS empty_text",
         )
     )
+
+
+def _offset_blocks(records: DataFrame) -> DataFrame:
+    """Each block of a partition's offsets with its ends, and the gaps and disorder inside it."""
+    inside = over([*_PARTITION, "block"], "record_offset")
+    return (
+        records.selectExpr(
+            *_PARTITION,
+            "record_offset",
+            "record_time",
+            "octet_length(payload) AS bytes",
+            f"record_offset DIV {VALUES_PER_CHUNK} AS block",
+        )
+        .selectExpr(
+            "*",
+            f"record_offset - lag(record_offset) {inside} > 1 AS after_gap",
+            f"record_time < lag(record_time) {inside} AS out_of_order",
+        )
+        .groupBy(*_PARTITION, "block")
+        .agg(
+            *exprs(
+                "count(*) AS records",
+                "min(record_offset) AS first_offset",
+                "max(record_offset) AS last_offset",
+                "min_by(record_time, record_offset) AS first_time",
+                "max_by(record_time, record_offset) AS last_time",
+                "count_if(after_gap) AS gaps",
+                "count_if(out_of_order) AS disorders",
+                "count_if(bytes IS NULL) AS null_payloads",
+                "sum(bytes) AS bytes",
+            )
+        )
+    )

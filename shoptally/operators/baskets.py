@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
-from shoptally.operators.relational import lookup, split_large_groups, stack
+from shoptally.operators.relational import lookup, split_large_groups, union_all
 from shoptally.session import carry_over, materialize
 
 SMALL_BASKET_PRODUCTS = 64
@@ -40,11 +40,11 @@ def frequent_product_sets(
         holders = small = _extend(carry_over(small.where("size(rest) > 0").select("product_ids", "rest"), step))
         if large is not None:
             large = carry_over(_extend_large(large, large_lines, small, needed), step)
-            holders = stack([small, large])
+            holders = union_all([small, large])
         frequent = materialize(holders.groupBy("product_ids").count().where(f"count >= {needed}"))
         found.append(frequent.selectExpr("product_ids", f"{size} AS set_size", "count AS order_count"))
         if frequent.isEmpty():
-            return stack(found).selectExpr("*", f"order_count / {max(orders, 1)} AS support")
+            return union_all(found).selectExpr("*", f"order_count / {max(orders, 1)} AS support")
         small = lookup(small, frequent, ["product_ids"], "semi")
         if large is not None:
             large = lookup(large, frequent, ["product_ids"], "semi")
@@ -71,4 +71,4 @@ def _extend_large(sets: DataFrame, lines: DataFrame, proposed: DataFrame, needed
         own.where("product_id > substring_index(stem, ',', -1)"),
         asked.where(f"small_orders + large_orders >= {needed}").join(lines, ["order_id", "product_id"], "semi"),
     ]
-    return stack(extensions).selectExpr("order_id", "concat_ws(',', stem, product_id) AS product_ids")
+    return union_all(extensions).selectExpr("order_id", "concat_ws(',', stem, product_id) AS product_ids")

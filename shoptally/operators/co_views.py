@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
-from shoptally.operators.relational import lookup, over, split_large_groups, stack, top_rows
+from shoptally.operators.relational import lookup, over, split_large_groups, top_rows, union_all
 from shoptally.session import materialize
 
 SHORT_SESSION_VIEWS = 256
@@ -84,7 +84,7 @@ def _add_long_overlaps(short: DataFrame, members: DataFrame, places: int) -> Dat
         lookup(classes, _smallest_ids(by_session, "longest", places), ["longest"]),
     ]
     return (
-        stack(candidates)
+        union_all(candidates)
         .groupBy(*_PAIR)
         .agg(*exprs("sum(shared_sessions) AS short"))
         .transform(lookup, classes, ["product_id"], "left")

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shoptally.functions.sql import exprs
-from shoptally.operators.relational import lookup, stack
+from shoptally.operators.relational import lookup, union_all
 from shoptally.session import carry_over, materialize
 
 STEPS_PER_PASS = 8
@@ -42,7 +42,7 @@ def solve(nodes: DataFrame, key: str, terms: DataFrame, tolerance: float, hub_te
         terms = lookup(terms, numbered.selectExpr(f"{key} AS {end}", "node"), [end])
         terms = terms.drop(end).withColumnRenamed("node", end)
     own = numbered.selectExpr("node AS source", "node AS target", "double(constant) AS constant")
-    equations = stack([own, terms.select("source", "target", "weight")])
+    equations = union_all([own, terms.select("source", "target", "weight")])
     values = own.selectExpr("source", "constant AS value")
     for shortenings, passes in enumerate(PASS_SCHEDULE):
         equations = carry_over(equations, shortenings)
@@ -138,7 +138,7 @@ def _skip_links(equations: DataFrame) -> DataFrame:
         ) AS (source, weight, constant)""",
     )
     return (
-        stack([equations.where("weight IS NULL"), substituted])
+        union_all([equations.where("weight IS NULL"), substituted])
         .groupBy(*exprs("source", "target", "weight IS NULL"))
         .agg(*exprs("sum(constant) AS constant", "sum(weight) AS weight"))
         .select(*equations.columns)

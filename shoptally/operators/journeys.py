@@ -10,19 +10,19 @@ from shoptally.events import LINE_REVENUE, EventKind
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs, text
 from shoptally.functions.times import DAY, slot, utc_date
-from shoptally.operators.relational import VALUES_PER_CHUNK, lookup, over, stack, with_running_total
+from shoptally.operators.relational import VALUES_PER_CHUNK, lookup, over, union_all, with_running_total
 
 _PAIR = ["session_id", "product_id"]
 
 
 def all_events(facts: Mapping[EventKind, DataFrame]) -> DataFrame:
     """The facts of all kinds in one frame with a ``kind`` column; Spark reads only the columns used."""
-    return stack(rows.selectExpr(f"{text(kind.name)} AS kind", "*") for kind, rows in facts.items())
+    return union_all(rows.selectExpr(f"{text(kind.name)} AS kind", "*") for kind, rows in facts.items())
 
 
 def product_funnel(views: DataFrame, clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per product, the sessions that viewed it, then clicked it, then bought it."""
-    ends = stack(
+    ends = union_all(
         [views.selectExpr(*_PAIR, "event_time AS viewed_at"), purchases.selectExpr(*_PAIR, "event_time AS bought_at")]
     )
     pairs = (
@@ -59,7 +59,7 @@ def last_click_attribution(purchases: DataFrame, clicks: DataFrame, lookback_sec
     block = slot("event_time", lookback_seconds)
     click = "struct(event_time AS click_time, list_position, source, category) AS click"
     moments = (
-        stack([clicks.selectExpr(*buyer, "event_time", click), purchases.select(*buyer, "event_time")])
+        union_all([clicks.selectExpr(*buyer, "event_time", click), purchases.select(*buyer, "event_time")])
         .where(known(*buyer))
         .groupBy(*buyer, "event_time")
         .agg(*exprs("min(click) AS click", "any(click IS NULL) AS bought"))

@@ -17,6 +17,7 @@ BUCKET_BOUNDS = ("0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1", "2
 UNBOUNDED = "+Inf"
 
 _ENDPOINT = ("job", "endpoint")
+_RANGE = (*_ENDPOINT, "tick")
 
 
 def latency_histogram(requests: DataFrame, ticks: Ticks, bounds: Sequence[str] = BUCKET_BOUNDS) -> DataFrame:
@@ -62,7 +63,6 @@ def sliding_p95(requests: DataFrame, minutes: int = 5, bounds: Sequence[str] = B
     Durations are first counted in bands about 1.6% wide. That locates the one band holding each
     range's p95, and only the distinct durations of that band are then sorted.
     """
-    window = [*_ENDPOINT, "tick"]
     timed = requests.where("duration_s IS NOT NULL").selectExpr(
         *_ENDPOINT,
         f"{next_tick('finished_at', MINUTE)} AS minute",
@@ -70,14 +70,27 @@ def sliding_p95(requests: DataFrame, minutes: int = 5, bounds: Sequence[str] = B
         f"{' + '.join(f'int(duration_s > {bound}D)' for bound in bounds)} AS bucket",
         "duration_s",
     )
+    durations = timed.groupBy(*_ENDPOINT, "minute", "band", "duration_s").count()
+    return (
+        lookup(durations, _p95_bands(timed, minutes, bounds), [*_ENDPOINT, "minute", "band"])
+        .selectExpr("*", f"sum(count) {over(_RANGE, 'duration_s')} AS through")
+        .where("through >= rank_in_band")
+        .groupBy(*_RANGE, "request_count")
+        .agg(*exprs("min(duration_s) AS exact_p95_s", "min(bucket_p95_s) AS bucket_p95_s"))
+        .selectExpr(*_ENDPOINT, f"{slot_start('tick', MINUTE)} AS tick_time", f"* EXCEPT ({', '.join(_RANGE)})")
+    )
+
+
+def _p95_bands(timed: DataFrame, minutes: int, bounds: Sequence[str]) -> DataFrame:
+    """For each range, the ``band`` that holds its p95 and the rank within it, repeated for each of its minutes."""
     reached = [f"reached_{number}" for number in range(len(bounds))]
-    targets = (
+    return (
         timed.groupBy(*_ENDPOINT, "minute", "band", "bucket")
         .count()
         .selectExpr("*", f"explode(sequence(minute, minute + {minutes - 1})) AS tick")
-        .selectExpr("*", f"sum(count) {over(window, 'band')} AS through", f"sum(count) {over(window)} AS request_count")
+        .selectExpr("*", f"sum(count) {over(_RANGE, 'band')} AS through", f"sum(count) {over(_RANGE)} AS request_count")
         .selectExpr("*", "(95 * request_count + 99) DIV 100 AS rank")
-        .groupBy(*window, "request_count", "rank")
+        .groupBy(*_RANGE, "request_count", "rank")
         .agg(
             *exprs(
                 "min(band) FILTER (WHERE through >= rank) AS band",
@@ -86,7 +99,7 @@ def sliding_p95(requests: DataFrame, minutes: int = 5, bounds: Sequence[str] = B
             )
         )
         .selectExpr(
-            *window,
+            *_RANGE,
             "request_count",
             "band",
             "rank_in_band",
@@ -94,15 +107,6 @@ def sliding_p95(requests: DataFrame, minutes: int = 5, bounds: Sequence[str] = B
             f"explode(sequence(tick - {minutes - 1}, tick)) AS minute",
         )
     )
-    durations = timed.groupBy(*_ENDPOINT, "minute", "band", "duration_s").count()
-    return (
-        lookup(durations, targets, [*_ENDPOINT, "minute", "band"])
-        .selectExpr("*", f"sum(count) {over(window, 'duration_s')} AS through")
-        .where("through >= rank_in_band")
-        .groupBy(*window, "request_count")
-        .agg(*exprs("min(duration_s) AS exact_p95_s", "min(bucket_p95_s) AS bucket_p95_s"))
-        .selectExpr(*_ENDPOINT, f"{slot_start('tick', MINUTE)} AS tick_time", f"* EXCEPT ({', '.join(window)})")
-    )
 
 
 def _bucket_p95(bounds: Sequence[str], reached: Sequence[str]) -> str:

@@ -11,7 +11,7 @@ from shoptally.functions.sql import exprs, one_of, text
 from shoptally.functions.times import DAY, MINUTE, Ticks, floor_time, slot
 from shoptally.operators.counters import REQUEST_LABELS, SERIES_LABELS, counter_rates, real_samples
 from shoptally.operators.latency import bucket_quantiles
-from shoptally.operators.relational import stack, with_previous, with_running_total
+from shoptally.operators.relational import union_all, with_previous, with_running_total
 
 # Job and metric names under which the services report.
 INTAKE_JOB = "ingestion-api"
@@ -109,7 +109,7 @@ def server_health(samples: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        stack([samples.select(*server), runs, restarts])
+        union_all([samples.select(*server), runs, restarts])
         .groupBy(*server)
         .agg(
             *exprs(

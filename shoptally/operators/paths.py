@@ -8,7 +8,7 @@ from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
 from shoptally.functions.times import MINUTE, slot
 from shoptally.operators.fixed_point import solve
-from shoptally.operators.relational import lookup, over, split_large_groups, stack, with_previous
+from shoptally.operators.relational import lookup, over, split_large_groups, union_all, with_previous
 from shoptally.session import materialize
 
 # A session with more views than this is put in order minute by minute instead of in one task.
@@ -32,8 +32,8 @@ def browsing_steps(views: DataFrame, sorted_whole: int = SORTED_WHOLE_VIEWS) ->
     )
     if huge is None:
         return steps
-    distinct = huge.select(*views.columns).distinct()
-    return stack([steps, with_previous(distinct, ["session_id"], order, slot("event_time", MINUTE), ["product_id"])])
+    distinct, minute = huge.select(*views.columns).distinct(), slot("event_time", MINUTE)
+    return union_all([steps, with_previous(distinct, ["session_id"], order, minute, ["product_id"])])
 
 
 def product_moves(views: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def purchase_reach(views: DataFrame, purchases: DataFrame, tolerance: float = 1e
         departures.where("session_id IS NOT NULL"), purchases.select("session_id").distinct(), ["session_id"], "semi"
     )
     nodes = (
-        stack([departures, buying_exits.selectExpr("product_id", "count AS bought")])
+        union_all([departures, buying_exits.selectExpr("product_id", "count AS bought")])
         .groupBy("product_id")
         .agg(*exprs("sum(count) AS stop_count", "coalesce(sum(bought), 0) / sum(count) AS constant"))
     )

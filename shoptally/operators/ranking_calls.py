@@ -16,7 +16,7 @@ from shoptally.operators.rankings import (
     UNSIGNED_INTEGER,
     totals_since_each,
 )
-from shoptally.operators.relational import broadcast_if_small, lookup, stack, top_rows, top_rows_per_step
+from shoptally.operators.relational import broadcast_if_small, lookup, top_rows, top_rows_per_step, union_all
 from shoptally.operators.rollups import buckets_since
 from shoptally.session import materialize
 
@@ -89,7 +89,7 @@ def _leaderboards(starts: DataFrame, rollup: DataFrame) -> DataFrame:
     contenders = materialize(_contenders(rollup, hours))
     skipped = "aggregate(buckets, 0L, (sum, bucket) -> sum + IF(bucket.minute < first_minute, bucket.views, 0))"
     totals = (
-        stack([contenders, lookup(minutes, broadcast_if_small(contenders), ["product_id", "hour"])])
+        union_all([contenders, lookup(minutes, broadcast_if_small(contenders), ["product_id", "hour"])])
         .groupBy(*contenders.columns, "minute")
         .agg(*exprs("sum(views) AS views"))
         .groupBy(*contenders.columns)

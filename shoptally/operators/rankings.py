@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shoptally.events import CLICK, LINE_REVENUE, PURCHASE, VIEW, EventKind
 from shoptally.functions.sql import exprs
 from shoptally.functions.times import HOUR, MINUTE, as_utc, instant, slot, slot_start
-from shoptally.operators.relational import over, stack, top_rows, top_rows_per_step
+from shoptally.operators.relational import over, top_rows, top_rows_per_step, union_all
 from shoptally.operators.rollups import RETENTION_HOURS, buckets_since, period_cutoff
 
 MAX_LIMIT = 100
@@ -106,7 +106,7 @@ def top_products_by_metric(
         CLICK: "1, 'clicks', 1L",
         PURCHASE: f"2, 'purchases', 1L, 'revenue', {LINE_REVENUE}",
     }
-    amounts = stack(
+    amounts = union_all(
         _facts_in_period(rows, hours, as_of).selectExpr("product_id", f"stack({measures[kind]}) AS (metric, amount)")
         for kind, rows in facts.items()
     )

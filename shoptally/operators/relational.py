@@ -14,10 +14,11 @@ from shoptally.session import materialize
 # Where a key's rows are ordered by a distinct integer, at most this many are sorted together.
 VALUES_PER_CHUNK = 2**18
 
+# Some tens of megabytes, for rows of an id and a few numbers.
 BROADCAST_ROWS = 200_000
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
@@ -63,7 +64,8 @@ def split_large_groups(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame
 def top_rows(rows: DataFrame, measure: str, tie_break: str, limit: int, per: Sequence[str] = ()) -> DataFrame:
     """The ``limit`` rows with the highest measure, overall or per group, numbered in ``place``.
 
-    Either way each task trims its own rows first, so no group is shuffled whole.
+    Either way each task trims its own rows first, so no group is shuffled whole, and the overall
+    numbering sees only the ``limit`` rows that are left.
     """
     if not per:
         rows = rows.orderBy(F.desc(measure), tie_break).limit(limit)
@@ -135,7 +137,7 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, chunk:
     )
     inside = over([*keys, "chunk"], f"carried_total IS NULL, {order}", running=True)
     return (
-        stack([chunked, carried])
+        union_all([chunked, carried])
         .selectExpr("*", f"sum({amount}) {inside} AS running_total", f"max(carried_total) {inside} AS grand_total")
         .where("carried_total IS NULL")
         .drop("chunk", "carried_total")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from shoptally.events import LINE_REVENUE
 from shoptally.functions.sql import exprs
 from shoptally.functions.times import HOUR, MINUTE, as_utc, day_key_of, floor_time, instant
-from shoptally.operators.relational import over, stack
+from shoptally.operators.relational import over, union_all
 
 RETENTION_HOURS = 24
 MINUTE_START = f"{floor_time('event_time', MINUTE)} AS minute_start"
@@ -42,7 +42,7 @@ def purchases_per_minute(purchases: DataFrame) -> DataFrame:
 
 def conversions_per_minute(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     """Clicks and purchase lines side by side per minute, in a single shuffle."""
-    events = stack(
+    events = union_all(
         [clicks.selectExpr("event_time", "true AS is_click"), purchases.selectExpr("event_time", "false AS is_click")]
     )
     return events.groupBy(*exprs(MINUTE_START)).agg(
@@ -81,7 +81,7 @@ def minute_overview(views: DataFrame, revenue: DataFrame, conversions: DataFrame
     """The three rollups side by side, one row per minute."""
     products = sum_partials(views, ["minute_start", "product_id"], ["view_count"])
     return (
-        stack([products, revenue, conversions])
+        union_all([products, revenue, conversions])
         .groupBy("minute_start")
         .agg(
             *exprs(
@@ -96,7 +96,7 @@ def minute_overview(views: DataFrame, revenue: DataFrame, conversions: DataFrame
 def hourly_overview(views: DataFrame, revenue: DataFrame, conversions: DataFrame) -> DataFrame:
     """Traffic, conversion and revenue per hour. The running total sorts only one row per hour."""
     return (
-        stack([views, revenue, conversions])
+        union_all([views, revenue, conversions])
         .groupBy(*exprs(f"{floor_time('minute_start', HOUR)} AS hour_start"))
         .agg(*exprs(*map(_total, ("view_count", "click_count", "purchase_count", "revenue_cents"))))
         .selectExpr(

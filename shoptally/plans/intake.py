@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptally.events import CLICK, PURCHASE, VIEW
 from shoptally.functions.sql import exprs
 from shoptally.operators.rankings import top_products_per_period
-from shoptally.operators.relational import stack
+from shoptally.operators.relational import union_all
 from shoptally.operators.requests import check_requests, parse_requests
 from shoptally.plans.defaults import AS_OF, LEADERBOARD_SIZE, output_folder
 from shoptally.plans.log import published_events
@@ -79,7 +79,7 @@ def backfill_store_from_requests(spark: SparkSession, data_dir: str, output: str
         "kind AS destination", "day_key", "fact_rows AS row_count", "amount", "rollup_events"
     )
     rejected = store.read(REJECTED_REQUESTS).groupBy("day_key")
-    return stack([loaded, rejected.agg(*exprs("'rejected' AS destination", "count(*) AS row_count"))])
+    return union_all([loaded, rejected.agg(*exprs("'rejected' AS destination", "count(*) AS row_count"))])
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

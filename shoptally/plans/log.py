@@ -16,7 +16,7 @@ from shoptally.operators.records import (
     route_events,
     with_unsigned_numbers,
 )
-from shoptally.operators.relational import stack
+from shoptally.operators.relational import union_all
 from shoptally.operators.requests import split_rejected
 from shoptally.plans.defaults import AS_OF, LEADERBOARD_SIZE, TODAY, output_folder, output_store
 from shoptally.session import scratch_folder
@@ -73,7 +73,7 @@ def flatten_purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_facts_to_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish all facts to a log again, to feed a new consumer, and read the records back."""
-    events = stack(facts_as_events(rows, kind) for kind, rows in read_facts(spark, data_dir, spread=True).items())
+    events = union_all(facts_as_events(rows, kind) for kind, rows in read_facts(spark, data_dir, spread=True).items())
     log = FileLog(spark, output_folder(spark, output))
     log.append(route_events(events, position="monotonically_increasing_id()"))
     return published_events(log)
@@ -107,7 +107,7 @@ def resume_consumer_after_stop(spark: SparkSession, data_dir: str, stop_at: date
     before_stop = fact_amounts(store).selectExpr("topic", "partition_no", "true AS first_run")
     replay.run(lambda records: consume_records(records, store))
     return (
-        stack([before_stop, fact_amounts(store)])
+        union_all([before_stop, fact_amounts(store)])
         .groupBy("topic", "partition_no")
         .agg(
             *exprs(

@@ -1,5 +1,6 @@
 """The ranking jobs' results in DuckDB's SQL."""
 
+from shoptally.plans.models_sql import AUTOMATED_VISITOR_SCORES
 from shoptally.plans.tables_sql import EVENTS, NOW, RANKING_CALLS, VIEW_PARTIALS, VIEWS
 
 _IN_LAST_DAY = f"date_trunc('minute', event_time) >= {NOW} - INTERVAL 24 HOUR"
@@ -21,6 +22,12 @@ SELECT product_id, sum(view_count)::BIGINT AS view_count
 FROM {VIEW_PARTIALS} WHERE minute_start >= {NOW} - INTERVAL 24 HOUR GROUP BY product_id
 """
 
+TOP_PRODUCTS_WITHOUT_CRAWLERS = f"""
+SELECT {place("count(*)")}, product_id, count(*) AS view_count FROM {VIEWS}
+WHERE {_IN_LAST_DAY} AND user_id NOT IN (SELECT user_id FROM ({AUTOMATED_VISITOR_SCORES}) WHERE automated)
+GROUP BY product_id QUALIFY place <= 20
+"""
+
 VALIDATE_RANKING_REQUESTS = f"""
 WITH numbers AS (
     SELECT *,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptally.functions.sql import exprs, text
 from shoptally.functions.times import within
 from shoptally.operators import rollups
-from shoptally.operators.relational import stack
+from shoptally.operators.relational import union_all
 from shoptally.plans.defaults import AS_OF, TODAY, output_store
 from shoptally.sources.store import Change, Load, Store, Table
 from shoptally.sources.tables import read_facts, read_table, read_tables
@@ -65,7 +65,7 @@ def merge_views_into_rollup(spark: SparkSession, data_dir: str, output: str | No
         ELSE 'updated'
     END AS outcome"""
     return (
-        stack([previous, store.read(VIEW_ROLLUP)])
+        union_all([previous, store.read(VIEW_ROLLUP)])
         .groupBy(*VIEW_ROLLUP.keys)
         .agg(*exprs("coalesce(sum(previous_count), 0) AS previous_count", "sum(view_count) AS view_count", outcome))
     )
@@ -77,7 +77,7 @@ def compact_and_expire_rollups(
     """The three captured rollups after folding them to one row per key and expiring old buckets."""
     store = _store_with_rollups(spark, data_dir, output, *ROLLUPS)
     compact_rollups(store, as_of)
-    return stack(
+    return union_all(
         store.read(table).selectExpr(f"{text(table.name)} AS rollup_name", *table.columns) for table in ROLLUPS
     )
 

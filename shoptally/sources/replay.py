@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.functions.times import EPOCH, instant
-from shoptally.operators.relational import stack
+from shoptally.operators.relational import union_all
 from shoptally.session import run_together, scratch_folder
 from shoptally.sources.files import Folder, file_stream
 
@@ -41,7 +41,7 @@ class Replay:
     @classmethod
     def in_parts(cls, tables: Sequence[DataFrame], arrival: str, parts: int) -> Replay:
         """A replay whose deliveries hold about equally many of the distinct arrival times."""
-        times = stack(rows.selectExpr(f"unix_micros({arrival}) AS micros") for rows in tables).distinct()
+        times = union_all(rows.selectExpr(f"unix_micros({arrival}) AS micros") for rows in tables).distinct()
         ends = times.approxQuantile("micros", [part / parts for part in range(1, parts)], 0.001)
         return cls(tables, arrival, [EPOCH + timedelta(microseconds=int(end) + 1) for end in ends])
 

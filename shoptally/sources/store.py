@@ -93,9 +93,11 @@ class Store:
         self.commit([Change(table) for table in tables if table.name not in existing])
 
     def table_names(self) -> list[str]:
+        """The tables that exist."""
         return sorted(self._latest()[1]["schemas"])
 
     def has_applied(self, load: Load) -> bool:
+        """Whether this load, or a later one of its writer, has been committed."""
         return _holds(self._latest()[1], load)
 
     def folders(self, table: Table, days: Container[int] | None = None) -> list[str]:

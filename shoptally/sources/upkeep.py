@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.events import EventKind
 from shoptally.functions.times import as_utc, day_key_of, within
-from shoptally.operators.relational import stack
+from shoptally.operators.relational import union_all
 from shoptally.operators.rollups import expire, sum_partials
 from shoptally.sources.store import Change, Load, Store, Table, day_of_folder
 from shoptally.sources.warehouse import FACT_TABLES, ROLLUPS, days_around, rollup_changes
@@ -29,7 +29,7 @@ def merge_into_rollup(store: Store, table: Table, partials: DataFrame, load: Loa
     if store.has_applied(load):
         return False
     folders = store.folders(table, days_around(partials, table.day_of))
-    merged = sum_partials(stack([store.read(table, folders), partials]), table.keys, table.measures)
+    merged = sum_partials(union_all([store.read(table, folders), partials]), table.keys, table.measures)
     return store.commit([Change(table, merged, folders)], load)
 
 
@@ -58,7 +58,7 @@ def rebuild_rollups(
     changes = []
     for table, rebuilt, *_ in rollup_changes(in_range):
         kept = store.read(table, folders[table]).where(f"NOT {within('minute_start', start, end)}")
-        changes.append(Change(table, stack([kept, rebuilt]), folders[table]))
+        changes.append(Change(table, union_all([kept, rebuilt]), folders[table]))
     store.commit(changes)
 
 

@@ -11,7 +11,7 @@ from shoptally.events import CLICK, KINDS, PURCHASE, VIEW, EventKind
 from shoptally.functions.sql import exprs, text
 from shoptally.functions.times import DAY, EPOCH, day_key_of, slot
 from shoptally.operators import rollups
-from shoptally.operators.relational import stack
+from shoptally.operators.relational import union_all
 from shoptally.sources.store import Change, Load, Store, Table
 
 # Where in the log a fact came from; null for facts that were loaded directly.
@@ -65,7 +65,7 @@ def fact_changes(facts: Mapping[EventKind, DataFrame]) -> list[Change]:
 def rollup_changes(facts: Mapping[EventKind, DataFrame]) -> list[Change]:
     """The partial rows that facts add to the rollups."""
     return [
-        Change(table, stack(feed(facts[kind]) for kind, feed in feeds.items() if kind in facts))
+        Change(table, union_all(feed(facts[kind]) for kind, feed in feeds.items() if kind in facts))
         for table, feeds in _FEEDS.items()
         if feeds.keys() & facts.keys()
     ]
@@ -94,7 +94,7 @@ def days_spanned(rows: DataFrame, start: str, end: str) -> set[int]:
 
 def fact_amounts(store: Store) -> DataFrame:
     """Every stored fact's kind, day, time, user, log position and control amount."""
-    return stack(
+    return union_all(
         store.read(table).selectExpr(
             f"{text(kind.name)} AS kind", "day_key", "event_time", "user_id", *LOG_POSITION, f"{kind.amount} AS amount"
         )
@@ -112,7 +112,7 @@ def control_totals(store: Store) -> DataFrame:
         store.read(REVENUE_ROLLUP).selectExpr("'purchase' AS kind", "day_key", "revenue_cents"),
     ]
     return (
-        stack(sides)
+        union_all(sides)
         .groupBy("kind", "day_key")
         .agg(
             *exprs(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.functions.sql import exprs
 from shoptally.functions.times import MINUTE, day_keys, floor_time, slot
-from shoptally.operators.relational import over, stack
+from shoptally.operators.relational import over, union_all
 from shoptally.operators.rollups import sum_partials
 from shoptally.sources.store import Change, Store, Table
 from shoptally.sources.warehouse import days_around, days_spanned, minute_rollup
@@ -43,9 +43,9 @@ def raise_error_alerts(requests: DataFrame, store: Store, percent: int = 5, ever
         affected = f"arrays_overlap({day_keys('first_minute', 'last_minute')}, array({', '.join(map(str, days))}))"
         standing = store.read(ALERTS)
         days |= days_spanned(standing.where(affected), "first_minute", "last_minute")
-        partials = stack([store.read(ENDPOINT_MINUTES, store.folders(ENDPOINT_MINUTES, days)), counted])
+        partials = union_all([store.read(ENDPOINT_MINUTES, store.folders(ENDPOINT_MINUTES, days)), counted])
         minutes = sum_partials(partials, ENDPOINT_MINUTES.keys, ENDPOINT_MINUTES.measures)
-        alerts = stack([standing.where(f"NOT {affected}"), _bad_runs(minutes, percent).where(affected)])
+        alerts = union_all([standing.where(f"NOT {affected}"), _bad_runs(minutes, percent).where(affected)])
         return [Change(ENDPOINT_MINUTES, counted), Change(ALERTS, alerts, store.folders(ALERTS))]
 
     outcomes = requests.selectExpr(f"{floor_time('finished_at', MINUTE)} AS minute_start", *_ENDPOINT, "status")

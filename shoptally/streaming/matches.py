@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptally.events import LINE_REVENUE
 from shoptally.functions.ids import known
 from shoptally.functions.times import MINUTE, slot
-from shoptally.operators.relational import lookup, over, repeat_rows, stack
+from shoptally.operators.relational import lookup, over, repeat_rows, union_all
 from shoptally.sources.store import Change, Store, Table
 from shoptally.sources.warehouse import days_around, read_summed
 from shoptally.streaming.batches import commit_batches
@@ -54,7 +54,7 @@ _SCOPE = ["user_id", "product_id", "slot"]
 def match_clicks(clicks: DataFrame, purchases: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the outcome of every click: its user's purchases of the product in the next 30 minutes, or none."""
     lines = purchases.selectExpr("*", f"{LINE_REVENUE} AS revenue_cents")
-    events = stack([clicks, lines]).select(*MATCH_EVENTS.columns)
+    events = union_all([clicks, lines]).select(*MATCH_EVENTS.columns)
 
     def changes_of(batch: DataFrame) -> list[Change]:
         earlier = store.read(MATCH_EVENTS, store.folders(MATCH_EVENTS, days_around(batch, "event_time", MATCH_SECONDS)))
@@ -79,7 +79,7 @@ def _outcome_changes(earlier: DataFrame, batch: DataFrame) -> DataFrame:
 
     def side(condition: str, touched_by: str) -> DataFrame:
         touched = batch.where(touched_by).select(*_SCOPE).distinct()
-        return stack([batch, lookup(earlier, touched, _SCOPE, "semi")]).where(condition)
+        return union_all([batch, lookup(earlier, touched, _SCOPE, "semi")]).where(condition)
 
     clicks = side(is_click, touched_by=is_purchase).selectExpr(
         *_SCOPE, "event_time AS click_time", "list_position", "is_new AS new_click"

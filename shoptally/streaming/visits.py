@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
 from shoptally.functions.times import DAY, MINUTE, slot, slot_start
-from shoptally.operators.relational import lookup, over, stack
+from shoptally.operators.relational import lookup, over, union_all
 from shoptally.operators.rollups import sum_partials
 from shoptally.sources.store import Change, Store, Table
 from shoptally.sources.warehouse import days_around, read_summed
@@ -81,7 +81,7 @@ def _visit_changes(stored: DataFrame, views: DataFrame) -> DataFrame:
         sum(view_count) {whole} AS view_count, sum(view_ms) {whole} AS view_ms, 1 AS copies
     )"""
     return (
-        stack([stored, pieces])
+        union_all([stored, pieces])
         .selectExpr("*", f"max(ended_at) {so_far} AS reach")
         .selectExpr("*", f"coalesce({pause} > {GAP_SECONDS}, true) AS opens")
         .selectExpr("*", f"count_if(opens) {so_far} AS visit_no")

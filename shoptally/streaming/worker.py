@@ -14,7 +14,7 @@ from shoptally.functions.times import SCRAPE_SECONDS, Ticks, next_tick, slot_sta
 from shoptally.operators.counters import sample_counters
 from shoptally.operators.rankings import top_products
 from shoptally.operators.records import decode_records, facts_of, with_readable_ids
-from shoptally.operators.relational import stack
+from shoptally.operators.relational import union_all
 from shoptally.sources.store import Change, Load, Store, Table
 from shoptally.sources.warehouse import LOG_POSITION, VIEW_ROLLUP, fact_changes, rollup_changes
 from shoptally.streaming.batches import commit_batches
@@ -83,5 +83,5 @@ def consume_with_leaderboard(
 def views_processed(store: Store, as_of: datetime | None = None) -> DataFrame:
     """The count of views stored so far at each dashboard tick, dated by their arrival in the log."""
     origin = store.spark.range(1).selectExpr("timestamp_seconds(0) AS counted_at", "0L AS views")
-    counts = stack([origin, store.read(PROCESSED_VIEWS)])
+    counts = union_all([origin, store.read(PROCESSED_VIEWS)])
     return sample_counters(counts, [], "counted_at", {"views_processed_total": "sum(views)"}, Ticks.trailing(as_of))

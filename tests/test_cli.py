@@ -73,5 +73,8 @@ def test_a_missing_store_is_an_error_and_not_an_empty_answer(run, tmp_path):
 
 def test_jobs_and_panels_are_shown_or_written(run, spark, data_dir, tmp_path):
     assert "revenue_cents" in run("run", "revenue_by_minute", data_dir)
+    assert "2025" not in run("run", "processed_rate_panel", data_dir, "--as-of", "2020-01-01")
+    with pytest.raises(SystemExit):
+        run("run", "revenue_by_minute", data_dir, "--as-of", NOW)
     run("panel", "processed-rate", f"{data_dir}/metric_samples.parquet", "--as-of", NOW, "--to", tmp_path / "panel")
     assert spark.read.parquet(str(tmp_path / "panel")).select("tick_time").distinct().count() == 60

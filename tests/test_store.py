@@ -107,8 +107,13 @@ def test_truncating_keeps_the_schema_the_rollup_and_earlier_reads(store):
     assert rows(read_summed(store, VIEW_ROLLUP), "view_count") == [(3,)]
 
 
-def test_files_are_sorted_by_their_tables_key(spark, store):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_files_are_sorted_by_their_tables_key(spark, store, compacted):
     load_facts(store, {kind: frame(spark, f"{kind.name}_events", awkward_facts(200, 1)) for kind in KINDS})
+    if compacted:
+        load(store, VIEW, *awkward_facts(200, 2))
+        compact_files(store, VIEWS)
+        compact_rollups(store, NOW)
     for table in (*FACT_TABLES.values(), *ROLLUPS):
         files = file_keys(store, table)
         assert files
@@ -188,6 +193,7 @@ def test_file_compaction_cuts_large_days_into_ranges_and_leaves_tidy_days_alone(
     assert files_per_day(store, VIEWS)[20250316] == 1
     ranges = sorted(file_keys(store, VIEWS, {20250317}))
     assert max(map(len, ranges)) < 130
+    assert all(keys == sorted(keys) for keys in ranges)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(ranges))
     assert compact_files(store, VIEWS, rows_per_file=100) == set()
 
