@@ -28,6 +28,11 @@ class Folder:
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._at(".").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path with its file system, the same however the folder was spelt."""
+        return self._files.makeQualified(self._at(".")).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -57,6 +62,14 @@ class Folder:
         finally:
             stream.close()
 
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """Write a file that does not exist yet."""
+        stream = self._files.create(self._at(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_text(self, name: str, content: str) -> bool:
         """Make a file appear whole in a new subfolder of its own; false if that subfolder exists.
 
@@ -65,11 +78,7 @@ class Folder:
         """
         folder, file = posixpath.split(name)
         draft = f"{folder}.{uuid.uuid4().hex}.draft"
-        stream = self._files.create(self._at(f"{draft}/{file}"), False)
-        try:
-            stream.write(content.encode())
-        finally:
-            stream.close()
+        self.create_bytes(f"{draft}/{file}", content.encode())
         if self.exists(folder):
             return False
         self.move(draft, folder)
