@@ -11,7 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ITERATIONS = 300
+_ITERATIONS = 100
+# The fitted repeats are tried at these shares. Holding some back leaves best fit short pieces to fill its gaps with.
+_SHARES = (1.0, 0.9, 0.8)
 
 
 class Pattern(NamedTuple):
@@ -25,6 +27,12 @@ def plan_packing(histogram: np.ndarray) -> list[Pattern]:
     """Patterns that hold exactly ``histogram[length]`` pieces of each length; the last length fills a sequence."""
     candidates = _exact_fits(histogram)
     fitted = _fit_repeats(candidates, histogram)
+    plans = (_round(candidates, share * fitted, histogram) for share in _SHARES)
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
+
+
+def _round(candidates: np.ndarray, fitted: np.ndarray, histogram: np.ndarray) -> list[Pattern]:
+    """Whole repeats, as far as there are pieces for them, followed by the best fit of the residual pieces."""
     # Rounding the running total keeps the many small fractions from all vanishing.
     rounded = np.diff(np.round(np.cumsum(fitted)), prepend=0).astype(np.int64)
     left, patterns = histogram.tolist(), []
@@ -52,10 +60,9 @@ def _exact_fits(histogram: np.ndarray) -> np.ndarray:
 def _fit_repeats(candidates: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """Non-negative least squares by multiplicative updates (Daube-Witherspoon and Muehllehner, 1986).
 
-    A length's squared error is relative to its count and grows with the length: short pieces that are left over
-    still pack well, and long ones do not.
+    Each length's squared error is taken relative to its count.
     """
-    weights = np.arange(len(histogram)) ** 2 / np.maximum(histogram, 1)
+    weights = (histogram > 0) / np.maximum(histogram, 1)
     wanted = (weights * histogram)[candidates].sum(axis=0)
     repeats = np.ones(candidates.shape[1])
     for _ in range(_ITERATIONS):
