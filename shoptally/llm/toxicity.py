@@ -1,7 +1,9 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few abusive words hardly move a cosine over all words, whose nearest neighbours merely share a topic. The vectors
-therefore span only the terms that the examples show to go with toxicity. A term is a lower-cased word or its stem.
+therefore span only the terms that the examples show to go with toxicity. A term is a lower-cased word or one of
+its beginnings, so that inflected forms share their evidence, or the repetition of either. All other words make up
+one last component, which tells a stray match in a long text from abuse.
 """
 
 from __future__ import annotations
@@ -18,18 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.sql import exprs
-from shoptally.llm.arrays import bounds_of, from_lists, mix, owners_of, run_bounds, to_lists
+from shoptally.llm.arrays import bounds_of, from_lists, mix, owners_of, to_lists
 from shoptally.llm.block_max import BlockMaxIndex
 from shoptally.llm.runtime import save, texts_of
-from shoptally.llm.texts import Texts, blocks, byte_set, shingle_hashes
+from shoptally.llm.texts import Texts, blocks, byte_set, cells_of, shingle_hashes
 from shoptally.operators.relational import broadcast_if_small, over
 
 _WORD_BYTES = byte_set([*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)])
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 5, 6, 7)
 _COPY_HASHES = 4
 # A term's log-likelihood ratio statistic must reach this multiple of the logarithm of the number of examples.
-_EVIDENCE_PER_LOG_EXAMPLE = 2.5
+_EVIDENCE_PER_LOG_EXAMPLE = 2
+_LEAST_ODDS_RATIO = 8
 _LEAST_DISTANCE = 0.05
 
 
@@ -100,7 +103,7 @@ def fit_toxicity(
     # Alike examples end up in the same blocks, which keeps the blocks' maxima low.
     indexed = indexed.orderBy("terms", "counts", "doc_id").toArrow()
     (numbers, ends), (counts, _) = from_lists(indexed["terms"]), from_lists(indexed["counts"])
-    index = BlockMaxIndex(numbers, _unit_weights(numbers, counts, ends, idf), ends, len(terms))
+    index = BlockMaxIndex(numbers, _unit_weights(numbers, counts, ends, idf), ends, len(terms) + 1)
     model = ToxicityModel(terms, idf, index, np.asarray(indexed["doc_id"]), np.asarray(indexed["toxic"]), neighbours)
     return replace(model, curve=_calibrate(model, vectors))
 
@@ -128,20 +131,39 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and stem, and the row that it is in."""
+    """The even hash of every word and stem, and the row that it is in."""
     texts = Texts.of(pc.replace_substring_regex(pc.utf8_lower(column), _OTHER_SEPARATORS, " "))
     starts, ends, bounds = texts.words(_WORD_BYTES)
-    rows, long = owners_of(bounds), ends - starts > _STEM_BYTES
-    hashes = texts.hashes(np.append(starts, starts[long]), np.append(ends, starts[long] + _STEM_BYTES))
-    return hashes.view(np.int64), np.append(rows, rows[long])
+    rows, beginnings = owners_of(bounds), cells_of(texts.data)[starts]
+    terms = [(texts.hashes(starts, ends), rows)]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(ends - starts > size)
+        terms.append((mix(beginnings[long] << 64 - 8 * size), rows[long]))
+    hashes, rows = map(np.concatenate, zip(*terms, strict=True))
+    return hashes.view(np.int64) & ~1, rows
+
+
+def _tally(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A table of terms, and each row's distinct terms with their counts. An odd term is the even one's repetition."""
+    distinct = pc.dictionary_encode(hashes)
+    keys, counts = np.unique((rows << 32) + 2 * np.asarray(distinct.indices), return_counts=True)
+    keys, counts = np.append(keys, keys[counts > 1] + 1), np.append(counts, counts[counts > 1] - 1)
+    return (np.asarray(distinct.dictionary)[:, None] + [0, 1]).ravel(), keys >> 32, keys & 0xFFFFFFFF, counts
 
 
 def _term_counts(column: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of the ``terms`` each text has, how often, and the texts' bounds among them."""
-    hashes, rows = _terms_of(column)
-    numbers = np.asarray(pc.index_in(hashes, pa.array(terms)).fill_null(-1))
-    keys, counts = np.unique((rows[numbers >= 0] << 32) + numbers[numbers >= 0], return_counts=True)
-    return keys & 0xFFFFFFFF, counts, np.searchsorted(keys >> 32, np.arange(len(column) + 1))
+    """Which of the ``terms`` each text has, how often, and the texts' bounds among them.
+
+    A text that has any also has its whole size counted, under the number after the last term.
+    """
+    hashes, all_rows = _terms_of(column)
+    wanted = np.asarray(pc.is_in(hashes, pa.array(terms & ~1)))
+    table, rows, places, counts = _tally(hashes[wanted], all_rows[wanted])
+    numbers = np.asarray(pc.index_in(table, pa.array(terms)).fill_null(-1))[places]
+    holders = np.unique(rows[numbers >= 0])
+    keys = np.append(((rows << 32) + numbers)[numbers >= 0], (holders << 32) + len(terms))
+    counts, order = np.append(counts[numbers >= 0], np.bincount(all_rows)[holders]), np.argsort(keys)
+    return keys[order] & 0xFFFFFFFF, counts[order], np.searchsorted(keys[order] >> 32, np.arange(len(column) + 1))
 
 
 def _unit_weights(terms: np.ndarray, counts: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -168,20 +190,17 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The terms that toxic examples hold far more often than chance allows, by the G-test, strongest first."""
+    """The terms that multiply the odds of toxicity, beyond chance by the G-test, strongest first."""
     total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
     if not 0 < toxic < total:
         return np.zeros(0, np.int64)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, 2 * 2**20):
-            hashes, rows = _terms_of(block["text"])
-            distinct = pc.dictionary_encode(hashes)
-            keys = np.sort((rows << 32) + np.asarray(distinct.indices))
-            rows, numbers = np.divmod(keys[run_bounds(keys)[:-1]], 2**32)
-            holders = np.bincount(numbers)
-            hits = np.bincount(numbers[np.asarray(block["toxic"])[rows] == 1], minlength=len(holders))
-            yield pa.record_batch({"term": distinct.dictionary, "holders": holders, "hits": hits})
+            table, rows, places, _ = _tally(*_terms_of(block["text"]))
+            holders = np.bincount(places, minlength=len(table))
+            hits = np.bincount(places[np.asarray(block["toxic"])[rows] == 1], minlength=len(table))
+            yield pa.record_batch({"term": table, "holders": holders, "hits": hits}).filter(holders > 0)
 
     def log_likelihood(hits: str, trials: str) -> str:
         return " + ".join(f"IF({n} > 0, {n} * ln({n} / ({trials})), 0)" for n in (f"({hits})", f"({trials} - ({hits}))"))
@@ -192,7 +211,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
         .groupBy("term")
         .agg(*exprs("sum(holders) AS holders", "sum(hits) AS hits"))
         .selectExpr("*", f"2 * ({apart} - ({log_likelihood(str(toxic), str(total))})) AS evidence")
-        .where(f"hits * {total} > holders * {toxic} AND evidence >= {_EVIDENCE_PER_LOG_EXAMPLE * math.log(total)}")
+        .where(f"evidence >= {_EVIDENCE_PER_LOG_EXAMPLE * math.log(total)}")
+        .where(f"hits * ({total - toxic} - holders + hits) > {_LEAST_ODDS_RATIO} * (holders - hits) * ({toxic} - hits)")
         .orderBy(F.desc("evidence"), "term")
         .limit(limit)
     )
@@ -205,13 +225,14 @@ def _inverse_document_frequencies(texts: DataFrame, terms: np.ndarray) -> np.nda
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(len(terms) + 1, np.int64)
         for block in blocks(batches):
-            holders += np.append(np.bincount(_term_counts(block["text"], terms)[0], minlength=len(terms)), len(block))
+            holders[:-1] += np.bincount(_term_counts(block["text"], terms)[0], minlength=len(holders))[:-1]
+            holders[-1] += len(block)
         yield pa.record_batch({"term": np.arange(len(holders)), "holders": holders})
 
     holders = np.zeros(len(terms) + 1)
     for term, total in texts.mapInArrow(count, "term bigint, holders bigint").groupBy("term").sum("holders").collect():
         holders[term] = total
-    return np.log((1 + holders[-1]) / (1 + holders[:-1])) + 1
+    return np.log((1 + holders[-1]) / (1 + holders)) + 1
 
 
 def _calibrate(model: ToxicityModel, vectors: DataFrame) -> tuple[float, float]:
