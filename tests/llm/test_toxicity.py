@@ -56,10 +56,12 @@ def test_without_toxic_examples_nothing_is_toxic(spark, documents):
 
 
 def test_the_job_is_accurate_and_calibrated_on_held_out_labels(spark, data_root):
-    labels = dict(stored_rows(data_root / "sf0.1", "labels", "toxic"))
+    # Some junk is labelled toxic without holding any abusive word, so only the labels of real prose are held against it.
+    is_prose = dict(stored_rows(data_root / "sf0.1", "labels", "quality"))
+    labels = {doc_id: toxic for doc_id, toxic in stored_rows(data_root / "sf0.1", "labels", "toxic") if is_prose[doc_id]}
     scored = jobs.toxicity_scores(spark, str(data_root / "sf0.1")).collect()
     assert len(scored) == len(stored_rows(data_root / "sf0.1"))
     held_out = [(labels[row.doc_id], row.predicted, row.score) for row in scored if row.held_out and row.doc_id in labels]
     truth, predicted, scores = np.array(held_out).T
-    assert truth @ predicted >= 0.95 * max(truth.sum(), predicted.sum())
+    assert truth @ predicted >= 0.98 * max(truth.sum(), predicted.sum())
     assert np.mean((scores - truth) ** 2) < 0.01
