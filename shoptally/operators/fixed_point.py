@@ -1,41 +1,49 @@
 """Sparse linear equations over a graph, solved by repeated joins.
 
 Each node's value is a constant plus a weighted sum of other nodes' values. Equations and values stay
-distributed throughout; only a handful of sums per pass come back to decide how to go on.
+distributed throughout; only one small matrix per task and pass comes back to decide how to go on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import pairwise, product
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptally.functions.sql import exprs
 from shoptally.operators.relational import lookup, union_all
 from shoptally.session import carry_over, materialize
 
+Steps = Callable[[DataFrame], DataFrame]
+
 STEPS_PER_PASS = 8
 
-# Passes to try on the equations as given, and then after each shortening of their chains.
-PASS_SCHEDULE = (4, *[1] * 40, 200)
+# Passes to try on the equations as given, and then after their chains have been shortened.
+PASSES = (6, 400)
+
+# How many passes' results are mixed at most.
+MEMORY = 40
 
 # A node is a hub if it feeds more terms than this and more than one task's share of them.
 HUB_TERMS = 100_000
 
-_ITERATES = ("third_last", "second_last", "last", "value")
+# The residual first aimed for, as a share of the tolerance; it suffices where walks take up to fifty steps.
+_FIRST_AIM = 0.01
+_ROUNDING_NOISE = 1e-14
 
 
 def solve(nodes: DataFrame, key: str, terms: DataFrame, tolerance: float, hub_terms: int = HUB_TERMS) -> DataFrame:
-    """Add each node's ``value``, given its ``constant`` and the terms ``target += weight * source``.
+    """Add each node's ``value``, given its ``constant`` and the terms ``target += weight * source``, all non-negative.
 
-    It stops once a further step changes no value by more than ``tolerance`` of itself, and raises
-    rather than return an unsettled result. A node that no constant reaches stays exactly 0.
+    Every value is proven to be within ``tolerance`` of the solution, relatively; rather than return anything less,
+    it raises. A node that no constant reaches stays exactly 0.
 
-    Each pass takes a few plain steps and then mixes their results so as to cancel the slowly fading
-    part of the error (reduced rank extrapolation), which saves about half of the steps.
+    Each pass takes a few plain steps and then goes on from the mix of all recent results that leaves the least
+    residual. For linear equations that is GMRES (Walker and Ni, 2011), so it cancels many slow loops at once.
     """
     numbered = materialize(nodes.selectExpr("*", "monotonically_increasing_id() AS node"))
     for end in ("source", "target"):
@@ -43,16 +51,75 @@ def solve(nodes: DataFrame, key: str, terms: DataFrame, tolerance: float, hub_te
         terms = terms.drop(end).withColumnRenamed("node", end)
     own = numbered.selectExpr("node AS source", "node AS target", "double(constant) AS constant")
     equations = union_all([own, terms.select("source", "target", "weight")])
-    values = own.selectExpr("source", "constant AS value")
-    for shortenings, passes in enumerate(PASS_SCHEDULE):
-        equations = carry_over(equations, shortenings)
+    values, equations = own.selectExpr("source", "constant AS value"), materialize(equations)
+    for attempt, passes in enumerate(PASSES):
+        equations = _without_chains(equations) if attempt else equations
         with _sharded(equations, hub_terms) as (sharded, shards):
-            for _ in range(passes):
-                values, change = _extrapolate(materialize(_take_steps(sharded, shards, values)), tolerance)
-                if change <= tolerance:
-                    return numbered.join(values.withColumnRenamed("source", "node"), "node").drop("node")
-        equations = _skip_links(equations)
-    raise RuntimeError(f"values still change by {change:.1e} after {sum(PASS_SCHEDULE) * STEPS_PER_PASS} steps")
+            values, proven = _solve_within(partial(_take_steps, sharded, shards), values, tolerance, passes)
+        if proven:
+            return numbered.join(values.withColumnRenamed("source", "node"), "node").drop("node")
+    raise RuntimeError(f"the values are not within {tolerance:.0e} after {sum(PASSES) * STEPS_PER_PASS} steps")
+
+
+def _solve_within(steps: Steps, values: DataFrame, tolerance: float, passes: int) -> tuple[DataFrame, bool]:
+    """Better values, and whether their error is proven to be within the tolerance.
+
+    If no residual exceeds a share of its value, no error exceeds that share of what the same equations give with the
+    values as their constants. Solving those until each residual is half its constant bounds that within a factor of 2.
+    """
+    aim = tolerance * _FIRST_AIM
+    while True:
+        values, residual = _iterate(steps, values.selectExpr("*", "double(NULL) AS given"), aim, passes)
+        if residual > aim:
+            return values, False
+        sums, rough = _iterate(steps, values.selectExpr("*", "value AS given"), 0.5, passes, "given")
+        if rough > 0.5:
+            return values, False
+        growth = sums.selectExpr("coalesce(max(try_divide(value, given)), 1)").first()[0] / (1 - rough)
+        if residual * growth <= tolerance or aim == _ROUNDING_NOISE:
+            return values, residual * growth <= tolerance
+        aim = max(tolerance / growth / 3, _ROUNDING_NOISE)
+
+
+def _iterate(steps: Steps, values: DataFrame, aim: float, passes: int, *kept: str) -> tuple[DataFrame, float]:
+    """Run passes until the largest relative residual is within the aim; returns the values and that residual."""
+    history = None
+    for number in range(passes):
+        results = steps(values).selectExpr("*", "array(value) AS results", "array(value - start) AS changes")
+        if history is not None:
+            longer = (f"slice({name} || past_{name}, 1, {MEMORY}) AS {name}" for name in ("results", "changes"))
+            results = results.join(history.hint("shuffle_hash"), "source")
+            results = results.selectExpr("source", "given", "start", "last", "value", *longer)
+        results = carry_over(results, number)
+        relative = "abs(value - last) / greatest(coalesce(given, last), 1e-300D)"
+        (residual,) = results.selectExpr(f"coalesce(max({relative}), 0)").first()
+        if residual <= aim:
+            break
+        mixed = "aggregate(zip_with(results, weights, (result, weight) -> result * weight), 0D, (sum, x) -> sum + x)"
+        weights = ", ".join(f"{weight:.17e}D" for weight in (_best_mix(results) if number else [1]))
+        values = results.selectExpr("*", f"array({weights}) AS weights").selectExpr("source", "given", f"{mixed} value")
+        history = results.selectExpr("source", "results AS past_results", "changes AS past_changes")
+    return results.select("source", "value", *kept), residual
+
+
+def _best_mix(results: DataFrame) -> np.ndarray:
+    """Weights that add up to 1 and minimise the mixed relative changes, by a QR decomposition in each task."""
+
+    def triangle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            rows = [np.linalg.qr(np.vstack([*rows, np.asarray(batch[0].flatten()).reshape(len(batch), -1)]), "r")]
+        yield from (pa.record_batch({"row": factor.tolist()}) for factor in rows)
+
+    scale = "greatest(coalesce(given, greatest(abs(start), abs(value))), 1e-100D)"
+    relative = results.selectExpr(f"transform(changes, change -> change / {scale}) AS changes")
+    changes = np.array(relative.mapInArrow(triangle, "row array<double>").toArrow()["row"].to_pylist())
+    latest, alternatives = changes[:, 0], changes[:, :1] - changes[:, 1:]
+    lengths = np.maximum(np.linalg.norm(alternatives, axis=0), 1e-300)
+    shares = np.linalg.lstsq(alternatives / lengths, latest, rcond=1e-12)[0] / lengths
+    # A mix that hardly helps would only hold back values that are still spreading through the graph.
+    shares *= np.linalg.norm(latest - alternatives @ shares) < 0.99 * np.linalg.norm(latest)
+    return np.append(1 - shares.sum(), shares)
 
 
 @contextmanager
@@ -82,10 +149,14 @@ def _join_keys(shards: str | None) -> list[str]:
 
 
 def _take_steps(equations: DataFrame, shards: str | None, values: DataFrame) -> DataFrame:
-    """The last few iterates of every node. A node's own row supplies its constant and carries its history."""
-    shifted = (f"max(IF(constant IS NULL, NULL, {newer})) AS {older}" for older, newer in pairwise(_ITERATES))
-    sums = exprs(*shifted, "sum(coalesce(constant, weight * value)) AS value")
-    values = values.selectExpr("source", *(f"value AS {name}" for name in _ITERATES))
+    """Every node's ``start``, ``last`` but one and new ``value``; one that is ``given`` a constant uses that instead.
+
+    A node's own row supplies its constant and carries its other columns along.
+    """
+    carried = {"given": "given", "start": "start", "last": "value"}
+    own = (f"max(IF(constant IS NULL, NULL, {column})) AS {name}" for name, column in carried.items())
+    sums = exprs(*own, "sum(IF(constant IS NULL, weight * value, coalesce(given, constant))) AS value")
+    values = values.selectExpr("source", "given", "value AS start", "value")
     for _ in range(STEPS_PER_PASS):
         if shards:
             values = values.selectExpr("*", f"explode(sequence(0, {shards} - 1)) AS shard")
@@ -94,29 +165,19 @@ def _take_steps(equations: DataFrame, shards: str | None, values: DataFrame) ->
     return values
 
 
-def _extrapolate(iterates: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
-    """The values to go on from, and the largest relative change of the last step.
+def _without_chains(equations: DataFrame) -> DataFrame:
+    """Substitute the nodes that depend on just one other, which halves all chains, until none is left."""
+    for step in range(equations.count().bit_length()):
+        links = _links(equations)
+        onward = links.where("link_source != source").selectExpr("link_source AS source")
+        if lookup(onward, links.where("link_source != source"), ["source"], "semi").isEmpty():
+            break
+        equations = carry_over(_skip_links(equations, links), step)
+    return equations
 
-    The mix of iterates with the least squared change is used only where it clearly beats the last one.
-    """
-    scale = f"greatest({', '.join(f'abs({name})' for name in _ITERATES)}, 1e-300D)"
-    changes = [f"(({newer} - {older}) / {scale})" for older, newer in pairwise(_ITERATES)]
-    products = ", ".join(f"sum({left} * {right})" for left, right in product(changes, repeat=2))
-    change, sums = iterates.selectExpr(f"coalesce(max(abs({changes[-1]})), 0)", f"array({products})").first()
-    mix = np.eye(len(changes))[-1]
-    if change > tolerance:
-        gram = np.reshape(sums, (len(changes), -1)) / sums[-1]
-        best = np.linalg.solve(gram + 1e-14 * np.trace(gram) * np.eye(len(gram)), np.ones(len(gram)))
-        best /= best.sum()
-        if best @ gram @ best < 0.1:
-            mix = best
-    mixed = " + ".join(f"{weight:.17e}D * {name}" for weight, name in zip(mix, _ITERATES[1:], strict=True))
-    return iterates.selectExpr("source", f"{mixed} AS value"), change
-
-
-def _skip_links(equations: DataFrame) -> DataFrame:
-    """Substitute every node that depends on just one other, which halves the length of all chains."""
-    links = (
+
+def _links(equations: DataFrame) -> DataFrame:
+    return (
         equations.groupBy("target")
         .agg(
             *exprs(
@@ -129,6 +190,9 @@ def _skip_links(equations: DataFrame) -> DataFrame:
         .where("link_terms = 1")
         .withColumnRenamed("target", "source")
     )
+
+
+def _skip_links(equations: DataFrame, links: DataFrame) -> DataFrame:
     substituted = lookup(equations.where("weight IS NOT NULL"), links, ["source"], "left").selectExpr(
         "target",
         """stack(

@@ -14,8 +14,6 @@ from shoptally.session import materialize
 # A session with more views than this is put in order minute by minute instead of in one task.
 SORTED_WHOLE_VIEWS = 10_000
 
-_ROUNDING_NOISE = 1e-13
-
 
 def browsing_steps(views: DataFrame, sorted_whole: int = SORTED_WHOLE_VIEWS) -> DataFrame:
     """Each session's views in order, with ``previous_product_id`` and ``is_last``.
@@ -57,7 +55,7 @@ def product_neighbours(views: DataFrame) -> DataFrame:
     )
 
 
-def product_pagerank(views: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+def product_pagerank(views: DataFrame, damping: float = 0.85, tolerance: float = 2e-4) -> DataFrame:
     """Weighted PageRank of every viewed product; the scores add up to 1.
 
     Dead ends hand their score to all products alike, just as a restart does. That only scales the
@@ -75,15 +73,12 @@ def product_pagerank(views: DataFrame, damping: float = 0.85, tolerance: float =
     return solved.selectExpr("product_id", "out_weight", f"value / {total!r}D AS score")
 
 
-def purchase_reach(views: DataFrame, purchases: DataFrame, tolerance: float = 1e-7) -> DataFrame:
+def purchase_reach(views: DataFrame, purchases: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """The chance that a shopper who browses on from a product as others did ends in a buying session.
 
-    The relative error is about ``tolerance`` times the number of stops on such a walk, so it is
-    tightened where sessions average more than a hundred stops.
+    The relative error is at most ``tolerance``, and the chance is exactly 0 where no purchase can be reached.
     """
     departures = materialize(_departures(views))
-    (mean_stops,) = departures.selectExpr("coalesce(try_divide(sum(count), count(session_id)), 1)").first()
-    tolerance = max(tolerance * min(1, 100 / mean_stops), _ROUNDING_NOISE)
     buying_exits = lookup(
         departures.where("session_id IS NOT NULL"), purchases.select("session_id").distinct(), ["session_id"], "semi"
     )
