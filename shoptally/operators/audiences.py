@@ -2,13 +2,13 @@
 
 Two audiences can be similar only if they overlap in many users, so they still meet when each sets
 fewer users than that aside (prefix filtering; Bayardo, Ma and Srikant, 2007). Each product sets aside
-its most active viewers. Crawlers, who would connect everything, thus propose no pairs, and yet no
+its most active viewers, and the more of them the larger its partners are, so sizes are part of the join
+key (Xiao et al., 2008). Crawlers thus propose a pair only where they alone could make it similar, and no
 similar pair is missed.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -36,18 +36,21 @@ def similar_products(
     def enough(overlap: str) -> str:
         return f"({overlap}) * {ratio.numerator + ratio.denominator} >= (size_a + size_b) * {ratio.numerator}"
 
-    members = materialize(_ranked_members(views, ratio, min_viewers, heavy_products))
+    members = views.where(known("user_id", "product_id")).select("user_id", "product_id").distinct()
+    members = materialize(lookup(members, members.groupBy("user_id").agg(*exprs("count(*) AS activity")), ["user_id"]))
+    proposers = materialize(_proposers(members, ratio, min_viewers, heavy_products))
     side_a, side_b = (
-        members.where("remaining > set_aside").selectExpr(
+        proposers.where(role).selectExpr(
             "user_id",
+            "band",
             f"product_id AS product_{side}",
             *(f"{column} AS {column}_{side}" for column in ("size", "set_aside", "remaining")),
         )
-        for side in "ab"
+        for side, role in (("a", "is_smaller"), ("b", "NOT is_smaller"))
     )
     candidates = (
-        lookup(side_a, side_b, ["user_id"])
-        .where(f"product_a < product_b AND {enough('least(size_a, size_b)')}")
+        lookup(side_a, side_b, ["user_id", "band"])
+        .where(f"(size_a < size_b OR size_a = size_b AND product_a < product_b) AND {enough('size_a')}")
         .groupBy(*_PAIR)
         .agg(
             *exprs(
@@ -65,32 +68,40 @@ def similar_products(
         .groupBy(*_PAIR)
         .agg(*exprs("count(*) AS shared_viewers"))
         .where(enough("shared_viewers"))
-        .selectExpr(*_PAIR[:2], "shared_viewers", "shared_viewers / (size_a + size_b - shared_viewers) AS similarity")
+        .selectExpr(
+            "least(product_a, product_b) AS product_a",
+            "greatest(product_a, product_b) AS product_b",
+            "shared_viewers",
+            "shared_viewers / (size_a + size_b - shared_viewers) AS similarity",
+        )
     )
 
 
-def _ranked_members(views: DataFrame, ratio: Fraction, min_viewers: int, heavy_products: int) -> DataFrame:
-    """The viewers of each large enough product, with three counts of its audience.
+def _proposers(members: DataFrame, ratio: Fraction, min_viewers: int, heavy_products: int) -> DataFrame:
+    """The viewers who may propose partners for each large enough product, as the smaller or the larger of a pair.
 
-    ``size`` counts them all, ``remaining`` those at least as active as this one, and ``set_aside``
-    the most active ones, who propose no pairs. Equally active users stay or go together.
+    ``band`` is the binary logarithm of the smaller one's size. ``size`` counts the product's viewers,
+    ``remaining`` those at least as active as this one, and ``set_aside`` the most active ones, who
+    propose nothing in that role and band. Equally active users stay or go together.
     """
-    members = views.where(known("user_id", "product_id")).select("user_id", "product_id").distinct()
-    members = lookup(members, members.groupBy("user_id").agg(*exprs("count(*) AS activity")), ["user_id"])
-    least_overlap = (
-        f"greatest({ceil_div(f'size * {ratio.numerator}', ratio.denominator)}, "
-        f"{math.ceil(2 * min_viewers * ratio / (1 + ratio))})"
-    )
-    spare = f"remaining * IF(activity > {heavy_products}, 1, 2) < {least_overlap}"
+    top, bottom = ratio.as_integer_ratio()
+    smallest = f"greatest({ceil_div(f'size * {top}', bottom)}, {min_viewers})"
+    partner = f"IF(is_smaller, size, greatest({smallest}, shiftleft(1L, band)))"
+    spare = f"remaining * IF(activity > {heavy_products}, 1, 2) < {ceil_div(f'(size + {partner}) * {top}', top + bottom)}"
+    bands = f"sequence(length(bin(IF(is_smaller, size, {smallest}))) - 1, length(bin(size)) - 1)"
+    role = over(["product_id", "is_smaller", "band"])
     levels = (
         members.groupBy("product_id", "activity")
         .count()
         .selectExpr(
-            "*",
+            "* EXCEPT (count)",
             f"sum(count) {over(['product_id'])} AS size",
             f"sum(count) {over(['product_id'], 'activity DESC')} AS remaining",
         )
         .where(f"size >= {min_viewers}")
-        .selectExpr("* EXCEPT (count)", f"max(IF({spare}, remaining, 0)) {over(['product_id'])} AS set_aside")
+        .selectExpr("*", "explode(array(true, false)) AS is_smaller")
+        .selectExpr("*", f"explode({bands}) AS band")
+        .selectExpr("*", f"max(IF({spare}, remaining, 0)) {role} AS set_aside")
+        .where("remaining > set_aside")
     )
     return lookup(members, levels, ["product_id", "activity"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
+from shoptally.operators.overlaps import count_overlaps
 from shoptally.operators.relational import lookup, split_large_groups, union_all
 from shoptally.session import carry_over, materialize
 
@@ -22,7 +23,7 @@ def frequent_product_sets(
     Sets grow one product at a time, in id order, and only while they stay frequent. A small basket
     carries its remaining products along and proposes the extensions itself. A large basket stays in
     rows and is only asked about the proposals, unless enough large baskets hold a set to make an
-    extension frequent on their own. ``small_products`` only divides the work.
+    extension frequent on their own; those extensions are counted in tiles. ``small_products`` only divides the work.
     """
     lines = materialize(purchases.where(known("order_id", "product_id")).select("order_id", "product_id").distinct())
     orders = lines.select("order_id").distinct().count()
@@ -63,12 +64,22 @@ def _extend(sets: DataFrame) -> DataFrame:
 def _extend_large(sets: DataFrame, lines: DataFrame, proposed: DataFrame, needed: int) -> DataFrame:
     """The extensions of the large baskets' sets that can turn out frequent."""
     stems = sets.selectExpr("order_id", "product_ids AS stem")
-    stems = lookup(stems, stems.groupBy("stem").agg(*exprs("count(*) AS large_orders")), ["stem"])
-    own = lookup(stems.where(f"large_orders >= {needed}"), lines, ["order_id"])
+    holders = materialize(stems.groupBy("stem").agg(*exprs("count(*) AS large_orders")))
     proposals = proposed.groupBy("stem", "product_id").agg(*exprs("count(*) AS small_orders"))
-    asked = lookup(stems.where(f"large_orders < {needed}"), proposals, ["stem"])
-    extensions = [
-        own.where("product_id > substring_index(stem, ',', -1)"),
-        asked.where(f"small_orders + large_orders >= {needed}").join(lines, ["order_id", "product_id"], "semi"),
-    ]
-    return union_all(extensions).selectExpr("order_id", "concat_ws(',', stem, product_id) AS product_ids")
+    proposals = lookup(proposals, holders, ["stem"])
+    possible = proposals.where(f"large_orders < {needed} AND small_orders + large_orders >= {needed}")
+    common = holders.where(f"large_orders >= {needed}")
+    if not common.isEmpty():
+        proposals = proposals.where(f"large_orders >= {needed}")
+        counted = count_overlaps(
+            lookup(stems, common, ["stem"], "semi").selectExpr("stem AS item", "order_id AS group"),
+            lines.selectExpr("product_id AS other", "order_id AS group"),
+            asked=proposals.selectExpr("stem AS item", "product_id AS other"),
+            at_least=needed,
+        ).selectExpr("item AS stem", "other AS product_id", "overlap")
+        frequent = counted.join(proposals, ["stem", "product_id"], "left").where(
+            f"product_id > substring_index(stem, ',', -1) AND overlap + zeroifnull(small_orders) >= {needed}"
+        )
+        possible = union_all([possible, frequent])
+    held = lookup(stems, possible.select("stem", "product_id"), ["stem"]).join(lines, ["order_id", "product_id"], "semi")
+    return held.selectExpr("order_id", "concat_ws(',', stem, product_id) AS product_ids")

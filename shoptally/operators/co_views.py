@@ -2,12 +2,13 @@
 
 A product's count with another is their shared short sessions plus their shared long ones. A short
 session gives each of its views a bounded number of companions, so that part is counted outright. A
-long session is never spelt out in pairs; it is handled by two facts:
+long session is never spelt out in pairs; it is handled by three facts:
 
 * Products in exactly the same long sessions form a class and are interchangeable there, so
   overlaps are counted between classes, and only a class's smallest ids can win a tie.
-* A companion that shares no long session with a product but the product's longest has an overlap of
-  exactly one. Only that session's smallest ids can win such a tie, so it is merely looked up.
+* Where one session outweighs all of a product's others, a companion that shares only that one has an
+  overlap of exactly one. Only its smallest ids can win such a tie, so it is merely looked up.
+* The other sessions are counted in tiles, which drop every class that cannot catch up with the leaders.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
+from shoptally.operators.overlaps import count_overlaps
 from shoptally.operators.relational import lookup, over, split_large_groups, top_rows, union_all
 from shoptally.session import materialize
 
@@ -60,19 +62,25 @@ def _add_long_overlaps(short: DataFrame, members: DataFrame, places: int) -> Dat
     """Full counts for the pairs seen in short sessions and for all others that can reach one of the places."""
     classes = materialize(_classes(members))
     others = classes.selectExpr("product_id AS other_product_id", "class AS other_class")
-    class_sessions = lookup(members, classes, ["product_id"]).select("class", "longest", "session_id").distinct()
+    class_sessions = lookup(members, classes, ["product_id"]).select("class", "longest", "session_id")
+    short, class_sessions = materialize(short), materialize(class_sessions.distinct())
     other_sessions = class_sessions.selectExpr("class AS other_class", "session_id")
 
     # Two classes overlap in the first one's longest session, or elsewhere.
     in_longest = other_sessions.selectExpr("other_class", "session_id AS longest", "1 AS in_longest")
-    elsewhere = materialize(
-        lookup(class_sessions.where("session_id != longest"), other_sessions, ["session_id"])
-        .groupBy("class", "longest", "other_class")
-        .agg(*exprs("count(*) AS elsewhere"))
+    short_classes = lookup(lookup(short, classes, ["product_id"]), others, ["other_product_id"])
+    counted = class_sessions.where("NOT session_id <=> longest")
+    overlaps = count_overlaps(
+        counted.selectExpr("class AS item", "session_id AS group", "int(longest IS NOT NULL) AS slack"),
+        class_sessions.selectExpr("class AS other", "session_id AS group"),
+        asked=short_classes.selectExpr("class AS item", "other_class AS other").distinct(),
+        near_best=places,
     )
+    elsewhere = materialize(overlaps.selectExpr("item AS class", "other AS other_class", "overlap AS elsewhere"))
 
     strongest = (
-        elsewhere.transform(lookup, in_longest, ["other_class", "longest"], "left")
+        lookup(elsewhere, classes.select("class", "longest").distinct(), ["class"])
+        .transform(lookup, in_longest, ["other_class", "longest"], "left")
         .transform(lookup, _smallest_ids(others, "other_class", places), ["other_class"])
         .selectExpr("class", "other_product_id", "elsewhere + zeroifnull(in_longest) AS overlap")
         .transform(top_rows, "overlap", "other_product_id", places, per=["class"])
@@ -89,18 +97,17 @@ def _add_long_overlaps(short: DataFrame, members: DataFrame, places: int) -> Dat
         .agg(*exprs("sum(shared_sessions) AS short"))
         .transform(lookup, classes, ["product_id"], "left")
         .transform(lookup, others, ["other_product_id"], "left")
-        .transform(lookup, elsewhere, ["class", "longest", "other_class"], "left")
+        .transform(lookup, elsewhere, ["class", "other_class"], "left")
         .transform(lookup, in_longest, ["other_class", "longest"], "left")
         .selectExpr(*_PAIR, "zeroifnull(short) + zeroifnull(elsewhere) + zeroifnull(in_longest) AS shared_sessions")
     )
 
 
 def _classes(members: DataFrame) -> DataFrame:
-    """Each product's ``longest`` session, and its ``class``: a 128-bit fingerprint of all its long sessions."""
+    """Each product's ``class``, a 128-bit fingerprint of its long sessions, and the ``longest`` if that dominates."""
     fingerprint = ", ".join(f"bit_xor(xxhash64({seed}, session_id))" for seed in (1, 2))
-    return members.groupBy("product_id").agg(
-        *exprs(f"concat_ws(':', {fingerprint}) AS class", "max(struct(size, session_id)).session_id AS longest")
-    )
+    longest = "IF(2 * max(size) > sum(size), max_by(session_id, size), NULL) AS longest"
+    return members.groupBy("product_id").agg(*exprs(f"concat_ws(':', {fingerprint}) AS class", longest))
 
 
 def _smallest_ids(products: DataFrame, group: str, places: int) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -56,6 +58,21 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
         assert_same(rows(frame), expected.fetchall())
 
 
+@contextmanager
+def shuffle_sizes(spark) -> Iterator[list[int]]:
+    """Fills a list with the number of rows that each stage run inside the block has shuffled."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    sizes += [history.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def checked_together(request, check: Callable[..., None]) -> Iterator[dict]:
     """For a fixture: run the checks of all selected tests that use it side by side, keyed by test.
 

@@ -13,11 +13,12 @@ from shoptally.operators.baskets import frequent_product_sets
 from shoptally.operators.co_views import co_viewed_products
 from shoptally.operators.fixed_point import solve
 from shoptally.operators.identities import connected_components
+from shoptally.operators.overlaps import count_overlaps
 from shoptally.operators.paths import browsing_steps, purchase_reach
 from shoptally.plans import products, products_sql
 from shoptally.sources.tables import read_table
-from tests.compare import assert_matches_sql, assert_same, rows
-from tests.samples import frame, uid, write_tables
+from tests.compare import assert_matches_sql, assert_same, rows, shuffle_sizes
+from tests.samples import ago, frame, uid, write_tables
 
 
 def stops_by_session(spark, data_dir) -> dict[str, list[str]]:
@@ -79,6 +80,25 @@ def test_every_page_of_one_endless_buying_session_leads_to_the_purchase(spark):
     assert_same(found, [(1.0,)] * 79, tolerance=1e-4)
 
 
+@pytest.mark.parametrize("linked", [False, True])
+def test_several_slow_loops_at_once(spark, tmp_path, linked):
+    chance = random.Random(1)
+    walks = [chance.choices(range(10 * at, 10 * at + 10), k=500 << at) for at in range(5)]
+    walks += [[3, 13, 23], [43, 33, 5], chance.choices(range(18, 24), k=700), [60, 61]] if linked else []
+    views = [
+        {"session_id": uid(session), "product_id": uid(product), "event_time": ago(seconds=-second)}
+        for session, walk in enumerate(walks)
+        for second, product in enumerate(walk)
+    ]
+    purchases = [{"session_id": uid(session)} for session in range(5)]
+    data_dir = write_tables(tmp_path, {"view_events": views, "purchase_events": purchases})
+    sessions = stops_by_session(spark, data_dir)
+    names, moves = move_matrix(sessions)
+    stops = [sum(path.count(name) for path in sessions.values()) for name in names]
+    values = np.linalg.solve(np.diag(stops) - moves, [sum(uid(w[-1]) == name for w in walks[:5]) for name in names])
+    assert_same(rows(products.purchase_reach_probability(spark, data_dir)), zip(names, stops, values, strict=True), 1e-4)
+
+
 def test_the_solver_copes_with_a_long_chain_a_slow_loop_and_a_hub(spark):
     constants = {"chain 0": 1.0, "loop a": 1e-4, "hub": 1.0}
     terms = [(f"chain {at}", f"chain {at + 1}", 0.99) for at in range(400)]
@@ -142,3 +162,39 @@ def test_frequent_sets_are_exact_however_baskets_are_divided(spark, small_produc
     found = frequent_product_sets(frame(spark, "purchase_events", lines * 2), one_in=10, small_products=small_products)
     assert max(size for _, size, _, _ in expected) >= 3
     assert_same(rows(found), expected)
+
+
+def test_overlaps_are_exact_across_tiles_and_keep_all_that_could_lead(spark):
+    chance = random.Random(4)
+    groups = {f"item {at}": set(chance.sample("abcdefghijklmnopqrst", chance.randint(1, 14))) for at in range(120)}
+    listed = [(name, name, group, 1) for name in groups for group in groups[name]]
+    members = spark.createDataFrame(listed, ["item", "other", "group", "slack"])
+    asked = [(name, "item 7") for name in groups]
+    counted = count_overlaps(members, members, spark.createDataFrame(asked, ["item", "other"]), 2, 3, pairs_per_tile=3000)
+    found = {(item, other): overlap for item, other, overlap in rows(counted)}
+    exact = {(item, other): len(groups[item] & groups[other]) for item in groups for other in groups}
+    assert found.items() <= exact.items() and len(found) < len(exact) / 2
+    for (item, other), overlap in exact.items():
+        could_lead = overlap >= 2 and sum(exact[item, rival] >= overlap + 2 for rival in groups) < 3
+        assert (item, other) in found or not (could_lead or overlap and (item, other) in asked)
+
+
+def test_crawlers_alone_propose_no_pairs(spark):
+    views = spark.range(7 * 2000).selectExpr("string(id DIV 7) AS product_id", "string(IF(id % 7 < 3, -(id % 7), id)) user_id")
+    with shuffle_sizes(spark) as shuffled:
+        assert similar_products(views).count() == 0
+    assert max(shuffled) <= 3 * views.count()
+
+
+def test_long_sessions_that_all_overlap_differently_shuffle_few_of_their_pairs(spark):
+    views = spark.range(20 * 2000).where("hash(id) > 0").selectExpr("string(id % 20) session_id", "string(id DIV 20) product_id")
+    with shuffle_sizes(spark) as shuffled:
+        assert co_viewed_products(views).count() == 10 * 2000
+    assert max(shuffled) <= 150 * 2000
+
+
+def test_large_baskets_shuffle_only_the_sets_that_are_frequent(spark):
+    lines = spark.range(40 * 300).where("hash(id) > 0").selectExpr("string(id % 40) order_id", "string(id DIV 40) product_id")
+    with shuffle_sizes(spark) as shuffled:
+        found = rows(frequent_product_sets(lines, one_in=2), "order_count")
+    assert found and max(shuffled) <= 3 * lines.count()
