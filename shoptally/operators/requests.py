@@ -31,8 +31,10 @@ _SCALAR_TOKEN = rf"(?s){_STRING_TOKEN}|{_NUMBER_TOKEN}"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
-# Half of a surrogate pair has no UTF-8 form, so a body that escapes one cannot be stored faithfully.
-_PAIRED_SURROGATES = r"(?s)(?:[^\\]+|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+"
+# Half of a surrogate pair has no UTF-8 form, so a text that escapes one cannot be stored. Moved to the front
+# of its string, it reads as a question mark where the type mark should be, and matters in stored texts alone.
+_PAIRED = r"""(?:[^"\\]+|\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w|\\(?!u[dD][89a-fA-F]).)*+"""
+_STRING_WITH_HALF = rf'(?s)"({_PAIRED})(\\u\w{{4}})?((?:[^"\\]+|\\.)*+"?)'
 _UNICODE_ESCAPE = r"\u"
 
 # The order of the values taken from a plain body.
@@ -48,11 +50,12 @@ def check_requests(requests: DataFrame) -> DataFrame:
     given = requests.columns
     top_repeats = _repeats("top", lambda kind: (*(field.name for field in kind.ids), "timestamp", "metadata"))
     metadata_repeats = _repeats("metadata", lambda kind: (field.name for field in kind.metadata))
+    halves = choose("kind", {kind.name: _holds_half_pair(kind) for kind in KINDS})
     sent = _with_members(requests).selectExpr("*", *(f"{_string('top', name)} AS sent_{name}" for name in ID_COLUMNS))
     fields = sent.selectExpr(
         *given,
         "kind",
-        f"plain IS NULL AND (top IS NULL OR {top_repeats} OR {metadata_repeats}) AS malformed",
+        f"plain IS NULL AND (top IS NULL OR {top_repeats} OR {metadata_repeats} OR {halves} IS TRUE) AS malformed",
         "plain IS NOT NULL OR metadata IS NOT NULL AS has_metadata",
         f"coalesce({_plain('timestamp')}, {_string('top', 'timestamp')}) AS timestamp",
         *(_if_listed(name, f"coalesce({_plain(name)}, {canonical_id(f'sent_{name}')})") for name in ID_COLUMNS),
@@ -91,13 +94,13 @@ def _with_members(requests: DataFrame) -> DataFrame:
     """
     values = choose("kind", {kind.name: _plain_values(kind) for kind in KINDS})
     marked = f"""regexp_replace(IF(plain IS NULL, body, NULL), {text(_SCALAR_TOKEN)}, '"$2|$1"')"""
-    wrapped = f"""concat('{{"items":[', {marked}, ',{{"end":""}}]}}')"""
-    one_object = f"""document.broken IS NULL
-        AND size(document.items) = 2 AND map_contains_key(get(document.items, 1), 'end')
-        AND (NOT contains(body, {text(_UNICODE_ESCAPE)}) OR {matches("body", _PAIRED_SURROGATES)})"""
+    moved = f"""regexp_replace(marked, {text(_STRING_WITH_HALF)}, '"$2$1$3')"""
+    wrapped = f"""concat('{{"items":[', IF(contains(marked, {text(_UNICODE_ESCAPE)}), {moved}, marked), ',{{"end":""}}]}}')"""
+    one_object = "document.broken IS NULL AND size(document.items) = 2 AND map_contains_key(get(document.items, 1), 'end')"
     steps = {
         "kind": choose("url_path", {kind.url_path: text(kind.name) for kind in KINDS}),
         "plain": f"""split(nullif({values}, repeat('"', {len(_PLAIN_COLUMNS) - 1})), '"')""",
+        "marked": marked,
         "document": f"from_json({wrapped}, 'items array<map<string, string>>, broken string', {_STRICT})",
         "top": f"IF(document IS NOT NULL AND {one_object}, get(document.items, 0), NULL)",
         "metadata": "from_json(IF(top['|metadata'] LIKE '{%', top['|metadata'], NULL), 'map<string, string>')",
@@ -157,6 +160,10 @@ def _repeats(members: str, names_of: Callable[[EventKind], Iterable[str]]) -> st
     return f"({members} IS NOT NULL AND size({listed}) > size(array_distinct({listed})))"
 
 
+def _holds_half_pair(kind: EventKind) -> str:
+    return " OR ".join(f"startswith(metadata['|{field.name}'], '?')" for field in kind.metadata if not field.is_number)
+
+
 def _faults(kind: EventKind) -> str:
     """The sorted names of the kind's faulty fields, joined by commas."""
     faulty = {

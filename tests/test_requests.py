@@ -30,6 +30,10 @@ ACCEPTED = [
     VIEW_BODY[:-1] + ',"x":1,"x":{"a":1,"a":[null,-0,1e999]},"order_id":5,"order_id":6}',
     VIEW_BODY[:-2] + ',"quantity":9223372036854775807,"price_cents":9,"position":1,"position":2}}',
     changed("extra", "9" * 2000),
+    changed("note", r'"\ud83d"'),
+    VIEW_BODY[:-2] + r',"\udc00":["a\"\ud83d\ud83d"]}}',
+    changed("source", r'"?\u003f"'),
+    changed("extra", "[" * 900 + "]" * 900),
     changed("source", '" "'),
     changed("source", '"|"'),
     changed("source", r'"12|\":-0,\\"'),
@@ -55,7 +59,8 @@ MALFORMED = [
     VIEW_BODY[:-1] + ',"metadata":null}',
     VIEW_BODY[:-2] + ',"source":"web"}}',
     *(changed("duration_ms", raw) for raw in ("01", "+1", "1.", ".5", "1 2", "NaN", "-Infinity", "0x1")),
-    *(changed("source", raw) for raw in ('"a\tb"', r'"\x"', r'"\ud800"', "web")),
+    *(changed("source", raw) for raw in ('"a\tb"', r'"\x"', r'"\ud800"', r'"|a\udc00b"', "web")),
+    changed("note", r'"\ud8zz"'),
     changed("extra", "{12:1}"),
     changed("extra", "[" * 100_000),
     changed("extra", '"' + '\\"' * 200_000),
