@@ -1,8 +1,9 @@
 """Products to show a user next.
 
-The model is item to item. A product's score for a user is its overall popularity plus how often the
-products that the user has met lead to it in browsing paths. Only a user's neighbours and the most
-popular products can score highest, so the best ones are found exactly without scoring the catalogue.
+Every move between two products in a browsing path votes them into the same cluster. A product's score
+for a user is its overall popularity plus the user's interest in its cluster times its popularity there.
+Within a cluster all users thus share one order, so the best products are found exactly, without
+scoring the catalogue, and the work is linear in the events.
 """
 
 from __future__ import annotations
@@ -17,59 +18,78 @@ from shoptally.functions.sql import choose, exprs
 from shoptally.operators.journeys import all_events
 from shoptally.operators.paths import product_neighbours
 from shoptally.operators.relational import lookup, repeat_rows, top_rows, union_all, with_running_total
-from shoptally.session import materialize
+from shoptally.session import carry_over, materialize
 
 INTEREST_BY_KIND = {"view": 1, "click": 2, "purchase": 4}
+CLUSTERING_PASSES = 4
 
-# Moves added to each product's total, so that a single observed move is not taken for a rule.
-_SHRINKAGE = 5
+# Users added to each cluster's total, so that a product does not shine merely for being in a tiny one.
+_SHRINKAGE = 50
+# Stands for the whole catalogue where a cluster is expected.
+_CATALOGUE = "''"
+# Every user asks for the catalogue's first ranks, so each of those is offered this many times over.
+_SALTS = 256
 
 
-def recommend_products(facts: Mapping[EventKind, DataFrame], limit: int = 10, neighbours: int = 10) -> DataFrame:
-    """Each user's ``limit`` best products among those they have no event with, by ``place`` and ``score``.
-
-    ``neighbours`` is the size of the model: how many related products it keeps for each product.
-    """
+def recommend_products(facts: Mapping[EventKind, DataFrame], limit: int = 10) -> DataFrame:
+    """Each user's ``limit`` best products among those they have no event with, by ``place`` and ``score``."""
     facts = {kind: rows.where(known("user_id", "product_id")) for kind, rows in facts.items()}
     interest = choose("kind", {kind: str(weight) for kind, weight in INTEREST_BY_KIND.items()})
-    met = materialize(
-        all_events(facts).groupBy("user_id", "product_id").agg(*exprs(f"sqrt(sum({interest})) AS interest"))
-    )
-    users = met.groupBy("user_id").agg(*exprs("count(*) AS products_met"))
-    popular = materialize(_by_popularity(met))
-    related = _related_products(facts[VIEW], neighbours).transform(
-        lookup, popular.selectExpr("product_id AS neighbour_id", "popularity"), ["neighbour_id"]
-    )
-    by_taste = lookup(lookup(met, users, ["user_id"]), related, ["product_id"]).selectExpr(
-        "user_id", "neighbour_id AS product_id", "popularity", "interest * affinity / products_met AS taste"
-    )
-    # However many of the most popular products a user has met, this many leave enough new ones.
-    ranks = repeat_rows(users.selectExpr("user_id", f"products_met + {limit} AS depth"), "depth", number="rank")
-    by_popularity = lookup(ranks, popular, ["rank"])
+    pairs = all_events(facts).groupBy("user_id", "product_id").agg(*exprs(f"sqrt(sum({interest})) AS interest"))
+    clustered = lookup(pairs, product_clusters(facts[VIEW]), ["product_id"], "left")
+    scopes = f"explode(array_compact(array({_CATALOGUE}, cluster))) AS scope"
+    met = materialize(clustered.selectExpr("user_id", "product_id", "interest", scopes))
+
+    # However many of a scope's most popular products a user has met, this depth leaves enough new ones.
+    tastes = met.groupBy("user_id", "scope").agg(*exprs("sum(interest) AS taste", f"count(*) + {limit} AS depth"))
+    sizes = tastes.where(f"scope = {_CATALOGUE}").selectExpr("user_id", f"depth - {limit} AS products_met")
+    salts = f"IF(scope = {_CATALOGUE} AND rank <= {100 * limit}, {_SALTS}, 1)"
+    wanted = repeat_rows(lookup(tastes, sizes, ["user_id"]), "depth", number="rank")
+    offered = _ranked_products(met).selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+    candidates = lookup(wanted.selectExpr("*", f"pmod(hash(user_id), {salts}) AS salt"), offered, ["scope", "rank", "salt"])
+    score = "round(popularity + taste / products_met * share, 12) AS score"
     scored = (
-        union_all([by_taste, by_popularity, met])
+        union_all([candidates.selectExpr("user_id", "product_id", score), met.where(f"scope = {_CATALOGUE}")])
         .groupBy("user_id", "product_id")
-        .agg(*exprs("round(max(popularity) + coalesce(sum(taste), 0), 12) AS score", "count(interest) > 0 AS is_met"))
+        .agg(*exprs("max(score) AS score", "count(interest) > 0 AS is_met"))
         .where("NOT is_met")
     )
     return top_rows(scored, "score", "product_id", limit, ["user_id"]).select("user_id", "place", "product_id", "score")
 
 
-def _by_popularity(met: DataFrame) -> DataFrame:
-    """Each product's share of all user and product pairs, and its ``rank`` by that share."""
-    products = met.groupBy("product_id").agg(*exprs("count(*) AS users", "1L AS one"))
-    chunk = "struct(-users, left(product_id, 2))"
-    return with_running_total(products, [], "product_id", chunk, "one").selectExpr(
-        "product_id", "running_total AS rank", f"users / {max(met.count(), 1)} AS popularity"
-    )
+def product_clusters(views: DataFrame, passes: int = CLUSTERING_PASSES) -> DataFrame:
+    """A ``cluster``, named after some product, for every product that shoppers move to or from.
+
+    This is label propagation for modularity (Barber and Clark, 2009): a product joins the cluster with which it has
+    the most moves beyond what their sizes would give by chance, so the hottest product does not swallow all others.
+    A third of the products sit each pass out, which keeps neighbours from swapping labels for ever.
+    """
+    moves = materialize(product_neighbours(views))
+    labels = moves.groupBy("product_id").agg(*exprs("sum(moves) AS degree", "product_id AS cluster"))
+    (total,) = moves.selectExpr("greatest(sum(moves), 1)").first()
+    for step in range(passes):
+        volumes = labels.groupBy("cluster").agg(*exprs("sum(degree) AS volume"))
+        sized = lookup(labels, volumes, ["cluster"])
+        votes = lookup(moves, sized.selectExpr("product_id AS neighbour_id", "cluster", "volume"), ["neighbour_id"])
+        options = union_all([votes, sized]).groupBy("product_id", "cluster", "volume").agg(*exprs("sum(moves) AS moves"))
+        gain = f"zeroifnull(moves) - degree / {total} * (volume - IF(cluster = present, degree, 0))"
+        stays = f"cluster = present AND pmod(xxhash64(product_id, {step}), 3) = 0"
+        labels = carry_over(
+            lookup(options, labels.withColumnRenamed("cluster", "present"), ["product_id"])
+            .groupBy("product_id", "degree")
+            .agg(*exprs(f"max(struct({stays}, {gain}, cluster)).cluster AS cluster")),
+            step,
+        )
+    return labels.drop("degree")
 
 
-def _related_products(views: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's closest neighbours, with their share of its moves as ``affinity``."""
-    moves = product_neighbours(views)
-    totals = moves.groupBy("product_id").agg(*exprs("sum(moves) AS all_moves"))
-    return (
-        top_rows(moves, "moves", "neighbour_id", neighbours, per=["product_id"])
-        .join(totals, "product_id")
-        .selectExpr("product_id", "neighbour_id", f"moves / (all_moves + {_SHRINKAGE}) AS affinity")
+def _ranked_products(met: DataFrame) -> DataFrame:
+    """Each product's ``rank`` by users in each of its scopes, its ``popularity``, and its ``share`` of a cluster."""
+    products = met.groupBy("scope", "product_id").agg(*exprs("count(*) AS users", "1L AS one"))
+    totals = products.groupBy("scope").agg(*exprs("sum(users) AS scope_users"))
+    ranked = with_running_total(products, ["scope"], "product_id", "struct(-users, left(product_id, 2))", "one")
+    pairs = max(met.where(f"scope = {_CATALOGUE}").count(), 1)
+    share = f"IF(scope = {_CATALOGUE}, 0, users / (scope_users + {_SHRINKAGE})) AS share"
+    return lookup(ranked, totals, ["scope"]).selectExpr(
+        "scope", "product_id", "running_total AS rank", f"users / {pairs} AS popularity", share
     )

@@ -86,11 +86,12 @@ def top_rows_per_step(spans: DataFrame, measure: str, tie_break: str, limit: int
 def repeat_rows(rows: DataFrame, count: str, number: str | None = None) -> DataFrame:
     """Each row as often as its positive ``count`` says, optionally numbered from 1.
 
-    Copies are made in runs, so that no array grows with the count.
+    Copies are made in runs, so that no array grows with the count, and a row's runs go to different tasks.
     """
     run = f"sequence(run_start, least(run_start + {VALUES_PER_CHUNK - 1}, {count}))"
     runs = rows.selectExpr("*", f"explode(sequence(1, {count}, {VALUES_PER_CHUNK})) AS run_start")
-    copies = runs.selectExpr("*", f"explode({run}) AS copy_no").drop(count, "run_start")
+    spread = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *runs.columns)
+    copies = spread.selectExpr("*", f"explode({run}) AS copy_no").drop(count, "run_start")
     return copies.withColumnRenamed("copy_no", number) if number else copies.drop("copy_no")
 
 
