@@ -25,6 +25,7 @@ LAST_SECOND = datetime(2106, 2, 7, 6, 28, 15)
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
