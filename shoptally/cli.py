@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,8 @@ from shoptally.sources.files import file_stream
 from shoptally.sources.store import Store
 from shoptally.sources.tables import SCHEMAS
 from shoptally.sources.topics import STARTS, FileLog, KafkaLog
-from shoptally.sources.warehouse import FACT_TABLES, ROLLUPS, VIEW_ROLLUP, open_warehouse
-from shoptally.streaming import alerts, billing, matches, rollups, visits
+from shoptally.sources.warehouse import FACT_TABLES, ROLLUPS, open_warehouse, recent_views
+from shoptally.streaming import alerts, backlog, billing, matches, metrics, rollups, unattended, visits
 from shoptally.streaming.backfill import REJECTED_REQUESTS, backfill
 from shoptally.streaming.batches import checkpoint_of
 from shoptally.streaming.intake import publish_requests
@@ -40,9 +41,11 @@ TABLES = {
         REJECTED_REQUESTS,
         alerts.ALERTS,
         alerts.ENDPOINT_MINUTES,
+        backlog.PROGRESS,
         billing.UNIQUE_PURCHASES,
         matches.CLICK_OUTCOMES,
         matches.MATCH_EVENTS,
+        metrics.METRIC_SAMPLES,
         rollups.VIEW_REVISIONS,
         visits.VISITS,
     )
@@ -59,12 +62,13 @@ _FOLLOWERS = {
 _TIME = {"type": datetime.fromisoformat, "help": "an ISO time, in UTC unless it has an offset"}
 _ARGUMENTS = {
     "requests": {"help": "folder of JSON lines with request_id, received_at, url_path and body"},
-    "log": {"help": f"the log's folder, or {KAFKA_PREFIX}host:port"},
+    "log": {"help": f"the log's folder, or {KAFKA_PREFIX}host:port?connector-option=value"},
     "checkpoint": {"help": "folder for the job's progress"},
     "store": {"help": "the store's root folder"},
     "follower": {"choices": sorted(_FOLLOWERS)},
     "request_log": {"help": "folder of Parquet files with one row per request served"},
-    "samples": {"help": "Parquet file or folder of scraped metric samples"},
+    "samples": {"help": "Parquet file or folder of scraped metric samples, or a store that holds some"},
+    "users": {"help": "Parquet file or folder with a user_id column"},
     "data_dir": {"help": "folder of captured tables"},
     "statement": {"help": "a query on the tables " + ", ".join(TABLES)},
     "table": {"choices": sorted(TABLES)},
@@ -75,6 +79,14 @@ _ARGUMENTS = {
     "--as-of": _TIME,
     "--every": {"help": "keep running at this interval, such as '10 seconds'; otherwise catch up and stop"},
     "--from": {"dest": "position", "choices": STARTS, "default": "earliest", "help": "where a new worker starts"},
+    "--upkeep": {
+        "dest": "batches",
+        "type": int,
+        "help": f"fold and expire the rollups after this many batches; {unattended.UPKEEP_BATCHES} with --every",
+    },
+    "--fetch": {"type": int, "default": backlog.FETCH_RECORDS, "help": "records per partition and batch"},
+    "--instance": {"default": "worker", "help": "the name under which the worker's counter is charted"},
+    "--request-log": {"help": "folder of Parquet files with one row per request served"},
     "--limit": {"type": int, "default": 20},
     "--period": {"default": "1h"},
     "--metric": {"default": "views"},
@@ -89,11 +101,31 @@ def _intake(spark: SparkSession, requests: str, log: str, checkpoint: str, every
     publish_requests(stream_archive(spark, requests), _open_log(spark, log), checkpoint, every).awaitTermination()
 
 
-def _consume(spark: SparkSession, log: str, store: str, position: str, every: str | None) -> None:
+def _consume(spark: SparkSession, log: str, store: str, position: str, every: str | None, batches: int | None) -> None:
     """Turn the log's records into facts and rollups."""
-    warehouse = open_warehouse(spark, store)
-    records = _open_log(spark, log).stream(checkpoint_of(warehouse, WORKER), position)
-    consume_records(records, warehouse, every=every).awaitTermination()
+    source, warehouse = _open_log(spark, log), open_warehouse(spark, store)
+    if every or batches:
+        unattended.run_unattended(source, warehouse, batches or unattended.UPKEEP_BATCHES, position, every)
+    else:
+        consume_records(source.stream(checkpoint_of(warehouse, WORKER), position), warehouse).awaitTermination()
+
+
+def _drain(spark: SparkSession, log: str, store: str, fetch: int) -> None:
+    """Catch up on a log's folder with a bounded fetch per partition, recording progress and lag."""
+    backlog.drain_backlog(FileLog(spark, log), open_warehouse(spark, store), fetch)
+
+
+def _sample(spark: SparkSession, store: str, instance: str, request_log: str | None, as_of: datetime | None) -> None:
+    """Store the last hour of the worker's counter, and of a request log's, as metric samples for the panels."""
+    warehouse = Store(spark, store)
+    metrics.record_worker_metrics(warehouse, instance, as_of)
+    if request_log:
+        metrics.record_request_metrics(spark.read.schema(SCHEMAS["request_log"]).parquet(request_log), warehouse, as_of)
+
+
+def _purge(spark: SparkSession, store: str, users: str) -> None:
+    """Delete the listed users' facts and take them out of the rollups."""
+    upkeep.purge_users(_existing_store(spark, store), spark.read.parquet(users))
 
 
 def _follow(spark: SparkSession, follower: str, log: str, store: str, every: str | None) -> None:
@@ -119,7 +151,8 @@ def _top_products(
     spark: SparkSession, store: str, limit: int, period: str, metric: str, as_of: datetime | None
 ) -> None:
     """Print the most-viewed products of a trailing period as JSON."""
-    board = rankings.top_products(_existing_store(spark, store).read(VIEW_ROLLUP), limit, period, metric, as_of)
+    buckets = recent_views(_existing_store(spark, store), rankings.parse_period(period), as_of)
+    board = rankings.top_products(buckets, limit, period, metric, as_of)
     print(render_response(board).first().response)
 
 
@@ -160,7 +193,8 @@ def _panel(
     spark: SparkSession, panel: str, samples: str, jobs: list[str] | None, as_of: datetime | None, to: str | None
 ) -> None:
     """Compute a dashboard panel for the last 15 minutes."""
-    rows = spark.read.schema(SCHEMAS["metric_samples"]).parquet(samples)
+    store, files = Store(spark, samples), spark.read.schema(SCHEMAS["metric_samples"])
+    rows = store.read(metrics.METRIC_SAMPLES) if store.table_names() else files.parquet(samples)
     if panel == "processed-rate":
         _deliver(monitoring.processed_rate(rows, as_of), to)
     else:
@@ -178,7 +212,8 @@ def _run(spark: SparkSession, name: str, data_dir: str, to: str | None, **option
 
 _COMMANDS = {
     "intake": (_intake, "requests", "log", "checkpoint", "--every"),
-    "consume": (_consume, "log", "store", "--from", "--every"),
+    "consume": (_consume, "log", "store", "--from", "--every", "--upkeep"),
+    "drain": (_drain, "log", "store", "--fetch"),
     "follow": (_follow, "follower", "log", "store", "--every"),
     "alerts": (_alerts, "request_log", "store", "--every"),
     "backfill": (_backfill, "requests", "store"),
@@ -187,7 +222,9 @@ _COMMANDS = {
     "compact": (_compact, "store", "--as-of"),
     "rebuild": (_rebuild, "store", "start", "end"),
     "truncate": (_truncate, "store", "table"),
+    "purge": (_purge, "store", "users"),
     "unused": (_unused, "store"),
+    "sample": (_sample, "store", "--instance", "--request-log", "--as-of"),
     "panel": (_panel, "panel", "samples", "--job", "--as-of", "--to"),
     "run": (_run, "name", "data_dir", "--as-of", "--output", "--to"),
 }
@@ -211,7 +248,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _open_log(spark: SparkSession, location: str) -> FileLog | KafkaLog:
     if location.startswith(KAFKA_PREFIX):
-        return KafkaLog(spark, location.removeprefix(KAFKA_PREFIX))
+        servers, _, options = location.removeprefix(KAFKA_PREFIX).partition("?")
+        return KafkaLog(spark, servers, dict(parse_qsl(options)))
     return FileLog(spark, location)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else scratch_folder(spark, "output")
 
 
+def run_folder(spark: SparkSession, output: str | None) -> str:
+    """A new subfolder of the output for one run's plain files. Their names sort by time, and earlier runs stay."""
+    return f"{output_folder(spark, output)}/run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def output_store(spark: SparkSession, output: str | None) -> Store:
     """The store in a job's output folder."""
     return Store(spark, output_folder(spark, output))

@@ -1,6 +1,15 @@
 """The fact table jobs' results in DuckDB's SQL."""
 
-from shoptally.plans.tables_sql import EVENTS, MIDNIGHT, VIEWS, day_key
+from shoptally.plans.tables_sql import (
+    EVENTS,
+    GATEWAY_CLICKS,
+    GATEWAY_PURCHASES,
+    GATEWAY_VIEWS,
+    MIDNIGHT,
+    NIL,
+    VIEWS,
+    day_key,
+)
 
 WRITE_FACT_TABLES = f"""
 SELECT kind, {day_key("event_time")} AS day_key, count(*) AS fact_rows,
@@ -14,3 +23,21 @@ SELECT {day_key("event_time")} AS day_key,
     count(*) FILTER (stored_at >= {MIDNIGHT} - INTERVAL 1 DAY) AS fact_rows, count(*) AS rollup_views
 FROM {VIEWS} GROUP BY ALL
 """
+
+PURGE_USERS_FROM_STORE = f"""
+WITH facts AS (
+    FROM {EVENTS}
+    UNION ALL BY NAME SELECT 'view' AS kind, * FROM {GATEWAY_VIEWS}
+    UNION ALL BY NAME SELECT 'click' AS kind, * FROM {GATEWAY_CLICKS}
+    UNION ALL BY NAME SELECT 'purchase' AS kind, quantity * price_cents AS amount, * FROM {GATEWAY_PURCHASES}
+), verdicts AS (
+    SELECT user_id, last(looks_automated ORDER BY reviewed_at, review_id) AS purged
+    FROM visitor_reviews WHERE looks_automated IS NOT NULL AND user_id <> {NIL} GROUP BY user_id
+)
+SELECT kind, {day_key("event_time")} AS day_key, count(*) FILTER (purged) AS removed_rows,
+    count(*) FILTER (purged IS NOT TRUE) AS fact_rows, count(*) FILTER (purged IS NOT TRUE) AS rollup_events,
+    count(DISTINCT (date_trunc('minute', event_time), CASE WHEN kind = 'view' THEN product_id END))
+        FILTER (purged IS NOT TRUE) AS rollup_keys,
+    sum(CASE WHEN purged THEN 0 ELSE amount END) FILTER (kind = 'purchase')::BIGINT AS rollup_revenue_cents
+FROM facts LEFT JOIN verdicts USING (user_id) GROUP BY ALL
+"""

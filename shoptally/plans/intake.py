@@ -11,13 +11,13 @@ from shoptally.functions.sql import exprs
 from shoptally.operators.rankings import top_products_per_period
 from shoptally.operators.relational import union_all
 from shoptally.operators.requests import check_requests, parse_requests
-from shoptally.plans.defaults import AS_OF, LEADERBOARD_SIZE, output_folder
+from shoptally.plans.defaults import AS_OF, LEADERBOARD_SIZE, output_folder, run_folder
 from shoptally.plans.log import published_events
 from shoptally.sources.archive import write_archive
 from shoptally.sources.files import Folder
 from shoptally.sources.tables import read_table, stream_table
 from shoptally.sources.topics import FileLog
-from shoptally.sources.warehouse import VIEW_ROLLUP, control_totals, open_warehouse
+from shoptally.sources.warehouse import control_totals, open_warehouse, recent_views
 from shoptally.streaming.backfill import REJECTED_REQUESTS, backfill
 from shoptally.streaming.batches import checkpoint_of
 from shoptally.streaming.intake import publish_requests
@@ -30,7 +30,7 @@ def validate_requests(spark: SparkSession, data_dir: str, output: str | None = N
     judged = check_requests(requests).selectExpr(
         *requests.columns, "kind", "reason", "faults", "reason IS NULL AS accepted"
     )
-    folder = output_folder(spark, output)
+    folder = run_folder(spark, output)
     judged.write.partitionBy("accepted").parquet(folder)
     return spark.read.schema(judged.schema).parquet(folder).select("request_id", "kind", "accepted", "reason", "faults")
 
@@ -64,7 +64,7 @@ def requests_to_top_products(
     store = open_warehouse(spark, f"{folder}/store")
     log = _run_intake(spark, data_dir, folder)
     consume_records(log.stream(checkpoint_of(store, WORKER)), store).awaitTermination()
-    return top_products_per_period(store.read(VIEW_ROLLUP), LEADERBOARD_SIZE, [1, 2, 24], as_of)
+    return top_products_per_period(recent_views(store, 24, as_of), LEADERBOARD_SIZE, [1, 2, 24], as_of)
 
 
 def backfill_store_from_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,11 +83,11 @@ def backfill_store_from_requests(spark: SparkSession, data_dir: str, output: str
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ingest_requests", spread=True)
+    return read_table(spark, data_dir, "ingest_requests")
 
 
 def _run_intake(spark: SparkSession, data_dir: str, folder: str) -> FileLog:
     log = FileLog(spark, f"{folder}/log")
-    requests = stream_table(spark, data_dir, "ingest_requests", spread=True)
+    requests = stream_table(spark, data_dir, "ingest_requests")
     publish_requests(requests, log, f"{folder}/intake").awaitTermination()
     return log

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.events import CLICK, EVENT_COLUMNS, LINE_REVENUE, PURCHASE, VIEW
 from shoptally.functions.sql import exprs, lower_hex, one_of
+from shoptally.functions.times import instant
+from shoptally.operators.monitoring import processed_rate
 from shoptally.operators.records import (
     decode_records,
     facts_as_events,
@@ -24,15 +26,13 @@ from shoptally.sources.replay import Replay
 from shoptally.sources.store import Change, Load, Store, Table
 from shoptally.sources.tables import read_facts, read_table, stream_table
 from shoptally.sources.topics import EVENT_TOPICS, FileLog, subscribe
-from shoptally.sources.warehouse import LOG_POSITION, control_totals, fact_amounts, open_warehouse
+from shoptally.sources.warehouse import LOG_POSITION, control_totals, fact_amounts, open_warehouse, stored_rollups
+from shoptally.streaming.backlog import FETCH_RECORDS, PROGRESS, drain_backlog
 from shoptally.streaming.batches import checkpoint_of, commit_batches
-from shoptally.streaming.worker import (
-    DEAD_LETTERS,
-    LEADERBOARD,
-    consume_records,
-    consume_with_leaderboard,
-    views_processed,
-)
+from shoptally.streaming.leaderboard import LEADERBOARD, consume_with_leaderboard
+from shoptally.streaming.metrics import METRIC_SAMPLES, chart_worker
+from shoptally.streaming.unattended import consume_with_upkeep, tidy_store
+from shoptally.streaming.worker import DEAD_LETTERS, consume_records, views_processed
 
 
 class PlannedStop(Exception):
@@ -72,11 +72,12 @@ def flatten_purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_facts_to_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish all facts to a log again, to feed a new consumer, and read the records back."""
-    events = union_all(facts_as_events(rows, kind) for kind, rows in read_facts(spark, data_dir, spread=True).items())
+    """Publish all facts again, after whatever the log holds, to feed a new consumer; and read them back."""
+    events = union_all(facts_as_events(rows, kind) for kind, rows in read_facts(spark, data_dir).items())
     log = FileLog(spark, output_folder(spark, output))
-    log.append(route_events(events, position="monotonically_increasing_id()"))
-    return published_events(log)
+    first = log.next_offset()
+    log.append(route_events(events, position=f"{first} + monotonically_increasing_id()"))
+    return published_events(log, "record_offset").where(f"record_offset >= {first}").drop("record_offset")
 
 
 def consume_topics_to_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,18 +87,52 @@ def consume_topics_to_store(spark: SparkSession, data_dir: str, output: str | No
     return control_totals(store)
 
 
+def consume_with_rollup_upkeep(
+    spark: SparkSession, data_dir: str, deliveries: int = 8, upkeep_batches: int = 3
+) -> DataFrame:
+    """The rollups as stored by a worker that folds and expires them by itself while the log is played to it."""
+    store = open_warehouse(spark, scratch_folder(spark, "store"))
+    replay = Replay.in_parts([read_table(spark, data_dir, "topic_records")], "appended_at", deliveries)
+    replay.run(lambda records: consume_with_upkeep(records, store, upkeep_batches))
+    tidy_store(store)
+    return stored_rollups(store)
+
+
+def drain_backlog_in_bounded_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, fetch: int = FETCH_RECORDS
+) -> DataFrame:
+    """Catch up on the whole log with a bounded fetch, and list what each batch took and left in each partition."""
+    store = open_warehouse(spark, output_folder(spark, output))
+    drain_backlog(FileLog(spark, f"{data_dir}/topic_records.parquet"), store, fetch)
+    return store.read(PROGRESS)
+
+
+def topics_to_processed_rate(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF, instance: str = "worker:9091"
+) -> DataFrame:
+    """The processed-rate panel of a worker that has consumed the log, beside the samples that it was read from."""
+    store = open_warehouse(spark, output_folder(spark, output))
+    chart_worker(stream_table(spark, data_dir, "topic_records"), store, instance, as_of)
+    samples, key = store.read(METRIC_SAMPLES), ["job", "instance", "tick_time"]
+    values = samples.selectExpr("job", "instance", "scraped_at AS tick_time", "sample_value")
+    return values.join(processed_rate(samples, as_of).select(*key, "rate"), key)
+
+
 def resume_consumer_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = TODAY) -> DataFrame:
     """A recovery drill, with the facts of each log partition counted after the stop and at the end.
 
-    The worker stops at the worst moment, with a batch written but not marked done. It is restarted
+    The worker stops at the worst moment, with its last batch written but not marked done. It is restarted
     once the records from ``stop_at`` on have arrived.
     """
+    store, log = open_warehouse(spark, scratch_folder(spark, "drill")), read_table(spark, data_dir, "topic_records")
+    early = f"appended_at < {instant(stop_at)} AND payload IS NOT NULL AND {one_of('topic', EVENT_TOPICS)}"
+    waiting = log.where(early).count()
 
     def stop(load: Load) -> None:
-        raise PlannedStop(f"after writing batch {load.number}")
+        if union_all([fact_amounts(store), store.read(DEAD_LETTERS)]).count() == waiting:
+            raise PlannedStop(f"after writing batch {load.number}")
 
-    store = open_warehouse(spark, scratch_folder(spark, "drill"))
-    replay = Replay([read_table(spark, data_dir, "topic_records")], "appended_at", [stop_at], bounded_batches=False)
+    replay = Replay([log], "appended_at", [stop_at])
     replay.deliver()
     try:
         consume_records(*replay.streams, store, after_commit=stop).awaitTermination()

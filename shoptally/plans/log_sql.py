@@ -102,6 +102,7 @@ def _flattened(kind: EventKind, extra: str = "") -> str:
 
 
 _DECODED = f"({' UNION ALL BY NAME '.join(map(_decoded, KINDS))})"
+_TOPICS = tuple(kind.topic for kind in KINDS)
 _UNSIGNED = ("list_position", "duration_ms", "quantity", "price_cents")
 
 STORED_RECORDS = f"({' UNION ALL BY NAME '.join(map(_stored, KINDS))})"
@@ -134,7 +135,7 @@ FROM {STORED_RECORDS} GROUP BY ALL
 
 STREAM_TOPICS_FROM_LATEST = f"""
 SELECT {_POSITION}, record_time, lower(hex(record_key)) AS key_hex, octet_length(payload)::INTEGER AS payload_bytes
-FROM {RECORDS} WHERE appended_at >= {MIDNIGHT} AND topic IN {tuple(kind.topic for kind in KINDS)}
+FROM {RECORDS} WHERE appended_at >= {MIDNIGHT} AND topic IN {_TOPICS}
 """
 
 STREAM_VIEWS_PROCESSED_COUNTER = f"""
@@ -147,3 +148,43 @@ SELECT {place("count(*)")}, product_id, count(*) AS view_count
 FROM {_stored(VIEW)} WHERE date_trunc('minute', event_time) >= {NOW} - INTERVAL 24 HOUR
 GROUP BY product_id QUALIFY place <= 20
 """
+
+CONSUME_WITH_ROLLUP_UPKEEP = f"""
+WITH kept AS (
+    SELECT *, date_trunc('minute', event_time) AS minute_start FROM {STORED_RECORDS}
+    WHERE minute_start >= (
+        SELECT date_trunc('second', max(appended_at)) - INTERVAL 24 HOUR FROM {RECORDS} WHERE topic IN {_TOPICS}
+    )
+)
+SELECT 'views_per_minute' AS rollup_name, minute_start, product_id, count(*) AS view_count
+FROM kept WHERE kind = 'view' GROUP BY ALL
+UNION ALL BY NAME
+SELECT 'revenue_by_minute' AS rollup_name, minute_start, sum(amount)::BIGINT AS revenue_cents
+FROM kept WHERE kind = 'purchase' AND amount > 0 GROUP BY ALL
+UNION ALL BY NAME
+SELECT 'conversions_per_minute' AS rollup_name, minute_start,
+    count(list_position) AS click_count, count(order_id) AS purchase_count
+FROM kept WHERE kind <> 'view' GROUP BY ALL
+"""
+
+DRAIN_BACKLOG_IN_BOUNDED_BATCHES = f"""
+SELECT ((number + 999) // 1000)::INTEGER AS batch_no, topic, partition_no,
+    min(record_offset) AS first_offset, max(record_offset) AS last_offset,
+    count(*) AS record_count, count(kind) AS stored_count, min(total - number) AS lag_records
+FROM (
+    SELECT {_POSITION}, row_number() OVER (PARTITION BY topic, partition_no ORDER BY record_offset) AS number,
+        count(*) OVER (PARTITION BY topic, partition_no) AS total
+    FROM topic_records WHERE topic IN {_TOPICS}
+) LEFT JOIN {STORED_RECORDS} USING ({_POSITION}) GROUP BY ALL
+"""
+
+# A minute holds four samples, which span 45 seconds. The rate looks back 15 more, unless the counter was 0 by then.
+TOPICS_TO_PROCESSED_RATE = f"""
+SELECT 'worker' AS job, 'worker:9091' AS instance, tick_time, sample_value,
+    (sample_value - opening + least((sample_value - opening) / 3, opening)) / 60 AS rate
+FROM (
+    SELECT tick_time, count(appended_at)::DOUBLE AS sample_value,
+        count(appended_at) FILTER (appended_at <= tick_time - INTERVAL 45 SECOND) AS opening
+    FROM {ticks(60)} LEFT JOIN {_stored(VIEW)} ON appended_at <= tick_time GROUP BY tick_time
+)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.functions.times import instant
 from shoptally.models import automation, embeddings, forecast, propensity, recommendations, segments
-from shoptally.plans.defaults import TODAY, output_folder, output_store
+from shoptally.plans.defaults import TODAY, output_store, run_folder
 from shoptally.session import materialize
 from shoptally.sources.store import Table
 from shoptally.sources.tables import read_facts, read_table, read_tables
@@ -30,7 +30,7 @@ def purchase_propensity(
     facts = read_tables(spark, data_dir, "view_events", "click_events", "purchase_events")
     sessions = materialize(propensity.session_features(*facts))
     is_earlier = f"first_view_at < {instant(train_until)}"
-    model_path = output_folder(spark, output)
+    model_path = run_folder(spark, output)
     propensity.fit_propensity(sessions.where(is_earlier), model_path)
     return propensity.score_propensity(sessions.where(f"NOT {is_earlier}"), model_path).drop("first_view_at")
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.functions.times import DAY, MINUTE, Ticks
 from shoptally.operators import counters, latency, monitoring, sketches
+from shoptally.operators.relational import union_all
 from shoptally.plans.defaults import AS_OF, output_store
 from shoptally.sources.store import Table
 from shoptally.sources.tables import read_table
+from shoptally.streaming.metrics import METRIC_SAMPLES, record_request_metrics
 
 COUNTER_INTERVALS = Table(
     "counter_intervals",
@@ -91,6 +93,21 @@ def latency_histogram(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return latency.latency_histogram(read_table(spark, data_dir, "request_log"), Ticks.trailing(as_of))
 
 
+def request_log_to_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Store the request log as metric samples, and answer the request-rate and p95 panels from those alone."""
+    store = output_store(spark, output)
+    record_request_metrics(read_table(spark, data_dir, "request_log"), store, as_of)
+    samples = store.read(METRIC_SAMPLES)
+    rates, p95 = monitoring.request_rate(samples, as_of=as_of), monitoring.latency_p95(samples, as_of=as_of)
+    panels = [
+        rates.selectExpr("'request_rate' AS panel", "* EXCEPT (rate)", "rate AS panel_value"),
+        p95.selectExpr("'latency_p95' AS panel", "* EXCEPT (p95_s)", "p95_s AS panel_value"),
+    ]
+    return union_all(panels)
+
+
 def latency_p95_from_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's exact sliding p95 beside the estimate that its histogram gives."""
     return latency.sliding_p95(read_table(spark, data_dir, "request_log"))

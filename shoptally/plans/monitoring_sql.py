@@ -152,6 +152,18 @@ FROM (SELECT *, unnest({[*BUCKET_BOUNDS, "+Inf"]}) AS le FROM {REQUEST_LOG} WHER
 JOIN {ticks(60)} ON finished_at <= tick_time GROUP BY ALL
 """
 
+# The panels' own statements, over samples that stand in for the scraped ones.
+REQUEST_LOG_TO_DASHBOARD = f"""
+WITH metric_samples AS (
+    SELECT CASE WHEN le IS NULL THEN '{REQUESTS_METRIC}' ELSE '{DURATION_BUCKET_METRIC}' END AS metric, {_LABELS}, le,
+        tick_time AS scraped_at, count(*) FILTER (le IS NULL OR duration_s <= le::DOUBLE)::DOUBLE AS sample_value
+    FROM (SELECT *, unnest({[*BUCKET_BOUNDS, "+Inf"]} || [NULL]) AS le FROM {REQUEST_LOG})
+    JOIN {ticks(80)} ON finished_at <= tick_time WHERE le IS NULL OR duration_s IS NOT NULL GROUP BY ALL
+)
+SELECT 'request_rate' AS panel, * RENAME (rate AS panel_value) FROM ({REQUEST_RATE_PANEL})
+UNION ALL BY NAME SELECT 'latency_p95' AS panel, * RENAME (p95_s AS panel_value) FROM ({LATENCY_P95_PANEL})
+"""
+
 LATENCY_P95_FROM_REQUEST_LOG = f"""
 WITH ranges AS (
     SELECT job, endpoint, tick_time, count(*) AS n, list(duration_s ORDER BY duration_s) AS durations

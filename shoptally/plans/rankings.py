@@ -11,7 +11,7 @@ from shoptally.models.automation import automation_scores, without_automated
 from shoptally.operators import rankings
 from shoptally.operators.ranking_calls import answer_calls, check_calls, render_response
 from shoptally.operators.rollups import expire
-from shoptally.plans.defaults import AS_OF, LEADERBOARD_SIZE, output_folder, output_store
+from shoptally.plans.defaults import AS_OF, LEADERBOARD_SIZE, output_store, run_folder
 from shoptally.sources.store import Table
 from shoptally.sources.tables import read_facts, read_table, read_tables
 
@@ -32,7 +32,7 @@ def top_products(
 ) -> DataFrame:
     """The most-viewed products of a trailing period, exported as a JSON response and read back from it."""
     board = rankings.top_products(read_table(spark, data_dir, "view_partials"), limit, period, metric, as_of)
-    folder = output_folder(spark, output)
+    folder = run_folder(spark, output)
     render_response(board).write.text(folder)
     entries = "posexplode(from_json(value, 'array<struct<product_id string, count bigint>>')) AS (position, entry)"
     exported = spark.read.text(folder).selectExpr(entries)
@@ -61,7 +61,7 @@ def validate_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_ranking_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the status and response of every logged top-products call as JSON lines."""
     answers = answer_calls(*read_tables(spark, data_dir, "ranking_requests", "view_partials"))
-    folder = output_folder(spark, output)
+    folder = run_folder(spark, output)
     answers.write.json(folder)
     return spark.read.schema(answers.schema).json(folder)
 

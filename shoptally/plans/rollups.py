@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.functions.sql import exprs, text
+from shoptally.functions.sql import exprs
 from shoptally.functions.times import within
 from shoptally.operators import rollups
 from shoptally.operators.relational import union_all
@@ -14,7 +14,7 @@ from shoptally.plans.defaults import AS_OF, TODAY, output_store
 from shoptally.sources.store import Change, Load, Store, Table
 from shoptally.sources.tables import read_facts, read_table, read_tables
 from shoptally.sources.upkeep import compact_rollups, merge_into_rollup, rebuild_rollups
-from shoptally.sources.warehouse import CONVERSION_ROLLUP, REVENUE_ROLLUP, ROLLUPS, VIEW_ROLLUP
+from shoptally.sources.warehouse import CONVERSION_ROLLUP, REVENUE_ROLLUP, ROLLUPS, VIEW_ROLLUP, stored_rollups
 
 CAPTURED_ROLLUPS = {
     VIEW_ROLLUP: "view_partials",
@@ -77,9 +77,7 @@ def compact_and_expire_rollups(
     """The three captured rollups after folding them to one row per key and expiring old buckets."""
     store = _store_with_rollups(spark, data_dir, output, *ROLLUPS)
     compact_rollups(store, as_of)
-    return union_all(
-        store.read(table).selectExpr(f"{text(table.name)} AS rollup_name", *table.columns) for table in ROLLUPS
-    )
+    return stored_rollups(store)
 
 
 def rebuild_rollups_from_facts(

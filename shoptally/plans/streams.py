@@ -46,7 +46,7 @@ def stream_late_views(spark: SparkSession, data_dir: str, deliveries: int = 3) -
 def stream_unique_purchases(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Each purchase event once, however often and however much later it was sent again."""
     purchases = read_table(spark, data_dir, "purchase_events")
-    return _play(keep_unique_purchases, [purchases], "stored_at", deliveries).read(UNIQUE_PURCHASES)
+    return _play(keep_unique_purchases, [purchases], "stored_at", deliveries).read(UNIQUE_PURCHASES).drop("day_key")
 
 
 def stream_click_purchase_matches(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

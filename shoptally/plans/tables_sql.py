@@ -35,6 +35,9 @@ RECORDS = _in_utc("topic_records", "record_time", "appended_at")
 VIEWS = _in_utc("view_events", "event_time", "stored_at")
 CLICKS = _in_utc("click_events", "event_time", "stored_at")
 PURCHASES = _in_utc("purchase_events", "event_time", "stored_at")
+GATEWAY_VIEWS = _in_utc("gateway_views", "event_time", "stored_at")
+GATEWAY_CLICKS = _in_utc("gateway_clicks", "event_time", "stored_at")
+GATEWAY_PURCHASES = _in_utc("gateway_purchases", "event_time", "stored_at")
 VIEW_PARTIALS = _in_utc("view_partials", "minute_start")
 REVENUE_PARTIALS = _in_utc("revenue_partials", "minute_start")
 CONVERSION_PARTIALS = _in_utc("conversion_partials", "minute_start")

@@ -42,9 +42,9 @@ class Folder:
         found = (status.getPath().toString() for status in self._files.globStatus(self._at(pattern)) or [])
         return ["/".join(path.split("/")[-depth:]) for path in found]
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or below a subfolder."""
-        return self._files.getContentSummary(self._at(name)).getLength()
+    def file_count(self, name: str) -> int:
+        """How many files lie below a subfolder, without fetching their names."""
+        return self._files.getContentSummary(self._at(name)).getFileCount()
 
     def make(self, name: str) -> None:
         """Create a subfolder if it is absent."""

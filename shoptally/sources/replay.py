@@ -15,14 +15,9 @@ from shoptally.sources.files import Folder, file_stream
 
 
 class Replay:
-    """Cuts tables into deliveries at the given arrival times; ``streams`` sees each once it is delivered.
+    """Cuts tables into deliveries at the given arrival times; ``streams`` sees each once it is delivered."""
 
-    Without ``bounded_batches``, a delivery is one batch whatever its size.
-    """
-
-    def __init__(
-        self, tables: Sequence[DataFrame], arrival: str, cuts: Sequence[datetime], bounded_batches: bool = True
-    ):
+    def __init__(self, tables: Sequence[DataFrame], arrival: str, cuts: Sequence[datetime]):
         spark = tables[0].sparkSession
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._waiting = list(range(len(cuts) + 1))
@@ -32,8 +27,7 @@ class Replay:
             rows = tables[number].selectExpr("*", f"{delivery} AS delivery")
             rows.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting/{number}")
             self._folder.make(f"delivered/{number}")
-            schema = tables[number].schema
-            reader = file_stream(spark, schema) if bounded_batches else spark.readStream.schema(schema)
+            reader = file_stream(spark, tables[number].schema)
             return reader.parquet(f"{self._folder.path}/delivered/{number}", recursiveFileLookup=True)
 
         self.streams = run_together(spark, stage, range(len(tables)))

@@ -122,6 +122,10 @@ class Store:
         reader = self.spark.read.schema(f"{ddl(columns)}, write_id string, part_no int")
         return reader.option("basePath", self.path(table.name)).parquet(*map(self.path, folders)).select(*columns)
 
+    def file_count(self, folder: str) -> int:
+        """How many data files a folder of a partitioned table has."""
+        return self._root.file_count(folder)
+
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make the tables, all as of the same commit, available to ``spark.sql`` under their names."""
         for table, folders in self.snapshot(tables).items():

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptally.events import KINDS, EventKind
 from shoptally.functions.sql import ddl
 from shoptally.session import configure
-from shoptally.sources.files import Folder, file_stream
+from shoptally.sources.files import file_stream
 
 SCHEMAS = {
     "ingest_requests": "request_id bigint, received_at timestamp, url_path string, body string",
@@ -16,6 +16,8 @@ SCHEMAS = {
         "record_time timestamp, appended_at timestamp"
     ),
     **{f"{kind.name}_events": f"{ddl(kind.columns)}, stored_at timestamp" for kind in KINDS},
+    **{f"gateway_{kind.name}s": f"{ddl(kind.columns)}, stored_at timestamp" for kind in KINDS},
+    "visitor_reviews": "review_id bigint, user_id string, reviewed_at timestamp, looks_automated boolean",
     "view_partials": "minute_start timestamp, product_id string, view_count bigint",
     "revenue_partials": "minute_start timestamp, revenue_cents bigint",
     "conversion_partials": "minute_start timestamp, click_count bigint, purchase_count bigint",
@@ -32,18 +34,10 @@ SCHEMAS = {
     ),
 }
 
-# A small table has too few row groups to occupy the cores.
-_SPREAD_BYTES_PER_TASK = 400_000
-_SPREAD_BELOW_BYTES_PER_CORE = 2_000_000
 
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """A captured table with its declared schema.
-
-    Ask for ``spread`` before costly work per row: a table too small to be split is then shuffled.
-    """
-    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return _spread(rows, folder, name) if spread else rows
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A captured table with its declared schema."""
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -51,19 +45,17 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_facts(spark: SparkSession, folder: str, spread: bool = False) -> dict[EventKind, DataFrame]:
+def read_facts(spark: SparkSession, folder: str) -> dict[EventKind, DataFrame]:
     """The click, view and purchase tables by kind."""
-    return {kind: read_table(spark, folder, f"{kind.name}_events", spread) for kind in KINDS}
+    return {kind: read_table(spark, folder, f"{kind.name}_events") for kind in KINDS}
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """A captured table as a stream, read in place. The braces let the path be a single file."""
-    rows = file_stream(spark, SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
-    return _spread(rows, folder, name) if spread else rows
+def read_facts_of_both_gateways(spark: SparkSession, folder: str) -> dict[EventKind, DataFrame]:
+    """The fact tables together with the facts that came through the shop's second gateway."""
+    facts = read_facts(spark, folder)
+    return {kind: rows.unionByName(read_table(spark, folder, f"gateway_{kind.name}s")) for kind, rows in facts.items()}
 
 
-def _spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Folder(rows.sparkSession, folder).size(f"{name}.parquet")
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPREAD_BELOW_BYTES_PER_CORE else rows
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A captured table as a stream, read in place. The braces let the path be a single file."""
+    return file_stream(spark, SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")

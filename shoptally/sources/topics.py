@@ -15,6 +15,7 @@ from shoptally.sources.tables import SCHEMAS
 
 EVENT_TOPICS = tuple(kind.topic for kind in KINDS)
 STARTS = ("earliest", "latest")
+KAFKA_RECORDS_PER_CORE = 1_000_000
 
 _RECORD = ("topic", "partition_no", "record_offset", "record_key", "payload", "record_time")
 _ATTACHED_MARKER = "attached/start"
@@ -31,6 +32,12 @@ class FileLog:
         """Everything published so far."""
         return self.spark.read.schema(SCHEMAS["topic_records"]).parquet(self.path)
 
+    def next_offset(self) -> int:
+        """An offset beyond all that any partition holds."""
+        if not Folder(self.spark, self.path).exists("."):
+            return 0
+        return self.read().selectExpr("coalesce(max(record_offset) + 1, 0)").first()[0]
+
     def stream(self, checkpoint: str, start: str = "earliest", topics: Sequence[str] = EVENT_TOPICS) -> DataFrame:
         """The records for the consumer whose progress is kept in ``checkpoint``."""
         files = file_stream(self.spark, SCHEMAS["topic_records"]).parquet(self.path)
@@ -61,8 +68,14 @@ class KafkaLog:
 
     def stream(self, checkpoint: str, start: str = "earliest", topics: Sequence[str] = EVENT_TOPICS) -> DataFrame:
         """The records for a consumer. The connector itself prefers the checkpoint's offsets to ``start``."""
-        reader = self.spark.readStream.format("kafka").options(subscribe=",".join(topics), startingOffsets=start)
-        return from_kafka_rows(reader.options(**self.options).load())
+        reader = self.spark.readStream.format("kafka").options(**self.reader_options(start, topics))
+        return from_kafka_rows(reader.load())
+
+    def reader_options(self, start: str, topics: Sequence[str]) -> dict[str, str]:
+        """The connector's settings for a consumer. Unless the options say otherwise, a batch is sized to the cluster."""
+        fetch = KAFKA_RECORDS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        own = {"subscribe": ",".join(topics), "startingOffsets": start, "maxOffsetsPerTrigger": str(fetch)}
+        return own | self.options
 
     def append(self, records: DataFrame) -> None:
         """Publish a batch."""

@@ -7,19 +7,20 @@ leaves the old content, and rows that a loader appends meanwhile are kept.
 from __future__ import annotations
 
 import math
-import posixpath
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from shoptally.events import EventKind
+from shoptally.functions.ids import known
 from shoptally.functions.times import as_utc, day_key_of, within
-from shoptally.operators.relational import union_all
-from shoptally.operators.rollups import expire, sum_partials
+from shoptally.operators.relational import broadcast_if_small, lookup, union_all
+from shoptally.operators.rollups import RETENTION_HOURS, buckets_since, period_cutoff, sum_partials
+from shoptally.session import materialize
 from shoptally.sources.store import Change, Load, Store, Table, day_of_folder
-from shoptally.sources.warehouse import FACT_TABLES, ROLLUPS, days_around, rollup_changes
+from shoptally.sources.warehouse import FACT_TABLES, ROLLUPS, days_around, days_from, rollup_changes
 
 ROWS_PER_FILE = 2_000_000
 
@@ -35,10 +36,10 @@ def merge_into_rollup(store: Store, table: Table, partials: DataFrame, load: Loa
 
 def compact_rollups(store: Store, as_of: datetime | None = None) -> None:
     """Fold the three rollups to one row per key, without all-zero rows and buckets past retention."""
-    changes = []
-    for table in ROLLUPS:
-        folders = store.folders(table)
-        kept = expire(store.read(table, folders), as_of)
+    cutoff, changes = period_cutoff(RETENTION_HOURS, as_of), []
+    for table, folders in store.snapshot(ROLLUPS).items():
+        recent = [folder for folder in folders if day_of_folder(folder) in days_from(cutoff)]
+        kept = buckets_since(store.read(table, recent), cutoff)
         changes.append(Change(table, sum_partials(kept, table.keys, table.measures), folders))
     store.commit(changes)
 
@@ -62,37 +63,70 @@ def rebuild_rollups(
     store.commit(changes)
 
 
-def files_per_day(store: Store, table: Table) -> Counter[int]:
+def purge_users(store: Store, users: DataFrame) -> None:
+    """Delete every fact of the listed ``user_id`` values and take what those facts added out of the rollups.
+
+    Facts and rollups change in one commit, so a second run finds nothing more to subtract. A bucket that has
+    expired meanwhile stays away. The nil id stands for many people and is never purged.
+    """
+    listed = broadcast_if_small(materialize(users.where(known("user_id")).select("user_id").distinct()))
+    folders = store.snapshot([*FACT_TABLES.values(), *ROLLUPS])
+
+    def holding(rows: DataFrame, table: Table) -> list[str]:
+        days = days_around(rows, table.day_of)
+        return [folder for folder in folders[table] if day_of_folder(folder) in days]
+
+    changes, purged = [], {}
+    for kind, table in FACT_TABLES.items():
+        if touched := holding(lookup(store.read(table, folders[table]), listed, ["user_id"], "semi"), table):
+            facts = store.read(table, touched)
+            purged[kind] = lookup(facts, listed, ["user_id"], "semi")
+            changes.append(Change(table, lookup(facts, listed, ["user_id"], "anti"), touched))
+    for table, added, *_ in rollup_changes(purged):
+        touched = holding(added, table)
+        taken = added.selectExpr(*table.keys, *(f"-{measure} AS {measure}" for measure in table.measures))
+        left = sum_partials(union_all([store.read(table, touched), taken]), table.keys, table.measures)
+        left = left.selectExpr(*table.keys, *(f"greatest({measure}, 0) AS {measure}" for measure in table.measures))
+        changes.append(Change(table, left.where(" OR ".join(f"{measure} > 0" for measure in table.measures)), touched))
+    store.commit(changes)
+
+
+def files_per_day(store: Store, table: Table, days: Container[int] | None = None) -> Counter[int]:
     """How many data files each day has."""
-    return Counter(day_of_folder(posixpath.dirname(path)) for path in store.read(table).inputFiles())
+    files = Counter()
+    for folder in store.folders(table, days):
+        files[day_of_folder(folder)] += store.file_count(folder)
+    return files
 
 
-def compact_files(store: Store, table: Table, rows_per_file: int = ROWS_PER_FILE) -> set[int]:
-    """Rewrite fragmented days into few sorted files, and return those days.
+def compact_files(
+    store: Store, table: Table, rows_per_file: int = ROWS_PER_FILE, days: Container[int] | None = None
+) -> set[int]:
+    """Rewrite the days that have at least twice the files that their rows need, and return those days.
 
-    A day that fits one file gets exactly one. Larger days are rewritten only if several loads have
-    added to them, and are cut into ranges of the sort key, with a salt in case one key is hot.
-    Partial rows are added up on the way; the rows of other tables stay exactly as they are.
+    So a day that fits one file gets exactly one, and a late row does not make a large day be written again.
+    A large day is cut into ranges of the sort key, with a salt in case one key is hot. Partial rows are added up
+    on the way; the rows of other tables stay exactly as they are.
     """
-    fragmented = store.folders(table, {day for day, files in files_per_day(store, table).items() if files > 1})
-    if not fragmented:
+    files = files_per_day(store, table, days)
+    several = store.folders(table, {day for day in files if files[day] > 1})
+    if not several:
         return set()
-    loads = Counter(map(day_of_folder, fragmented))
-    sizes = dict(store.read(table, fragmented).groupBy("day_key").count().collect())
-    small = {day for day, rows in sizes.items() if rows <= rows_per_file}
-    large = {day for day in sizes.keys() - small if loads[day] > 1}
+    sizes = store.read(table, several).groupBy("day_key").count().collect()
+    needs = {day: math.ceil(rows / rows_per_file) for day, rows in sizes}
+    fragmented = {day for day in needs if files[day] >= 2 * needs[day]}
+    whole = {day for day in fragmented if needs[day] == 1}
     changes = []
-    for days in filter(None, (small, large)):
-        folders = [folder for folder in fragmented if day_of_folder(folder) in days]
+    for group in filter(None, (whole, fragmented - whole)):
+        folders = [folder for folder in several if day_of_folder(folder) in group]
         rows = store.read(table, folders)
         if table.measures:
             rows = sum_partials(rows, ["day_key", *table.keys], table.measures)
-        if days is small:
-            rows = rows.repartition(len(days), "day_key")
+        if group is whole:
+            rows = rows.repartition(len(group), "day_key")
         else:
-            files = math.ceil(sum(sizes[day] for day in days) / rows_per_file)
             salted = rows.selectExpr("*", f"{0 if table.measures else 'rand(0)'} AS salt")
-            rows = salted.repartitionByRange(files, "day_key", *table.sort_by, "salt")
+            rows = salted.repartitionByRange(sum(needs[day] for day in group), "day_key", *table.sort_by, "salt")
         changes.append(Change(table, rows, folders, arranged=True))
     store.commit(changes)
-    return small | large
+    return fragmented

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.events import CLICK, KINDS, PURCHASE, VIEW, EventKind
 from shoptally.functions.sql import exprs, text
-from shoptally.functions.times import DAY, EPOCH, day_key_of, slot
+from shoptally.functions.times import DAY, EPOCH, MINUTE, day_key_of, instant, slot
 from shoptally.operators import rollups
 from shoptally.operators.relational import union_all
 from shoptally.sources.store import Change, Load, Store, Table
@@ -39,6 +40,9 @@ REVENUE_ROLLUP = minute_rollup("revenue_by_minute", (), ("revenue_cents",))
 CONVERSION_ROLLUP = minute_rollup("conversions_per_minute", (), ("click_count", "purchase_count"))
 ROLLUPS = (VIEW_ROLLUP, REVENUE_ROLLUP, CONVERSION_ROLLUP)
 
+_SLOT_SECONDS = 10 * MINUTE
+_PUSHED_RANGES = 32
+
 _FEEDS = {
     VIEW_ROLLUP: {VIEW: rollups.views_per_minute},
     REVENUE_ROLLUP: {PURCHASE: rollups.revenue_by_minute},
@@ -63,9 +67,9 @@ def fact_changes(facts: Mapping[EventKind, DataFrame]) -> list[Change]:
 
 
 def rollup_changes(facts: Mapping[EventKind, DataFrame]) -> list[Change]:
-    """The partial rows that facts add to the rollups."""
+    """The partial rows that facts add to the rollups. They are written as their aggregation leaves them."""
     return [
-        Change(table, union_all(feed(facts[kind]) for kind, feed in feeds.items() if kind in facts))
+        Change(table, union_all(feed(facts[kind]) for kind, feed in feeds.items() if kind in facts), arranged=True)
         for table, feeds in _FEEDS.items()
         if feeds.keys() & facts.keys()
     ]
@@ -81,6 +85,45 @@ def read_summed(store: Store, table: Table) -> DataFrame:
     return rollups.sum_partials(store.read(table), table.keys, table.measures)
 
 
+def stored_rollups(store: Store) -> DataFrame:
+    """The rows of all three rollups exactly as they are stored, under their ``rollup_name``."""
+    return union_all(
+        store.read(table, folders).selectExpr(f"{text(table.name)} AS rollup_name", *table.columns)
+        for table, folders in store.snapshot(ROLLUPS).items()
+    )
+
+
+def recent_views(store: Store, hours: int, as_of: datetime | None = None) -> DataFrame:
+    """The view rollup's buckets of a trailing period. The folders of earlier days are not even listed."""
+    cutoff = rollups.period_cutoff(hours, as_of)
+    return rollups.buckets_since(store.read(VIEW_ROLLUP, store.folders(VIEW_ROLLUP, days_from(cutoff))), cutoff)
+
+
+def days_from(start: datetime) -> range:
+    """The keys of all days from that of ``start`` on."""
+    return range(day_key_of(start), day_key_of(datetime.max) + 1)
+
+
+def read_near(store: Store, table: Table, events: DataFrame, seconds: int, start: str, end: str) -> DataFrame:
+    """At least the rows whose time from ``start`` to ``end`` comes within some seconds of an ``event_time``.
+
+    The events' times reach the scan as a few ranges, so it skips the other days, files and row groups.
+    """
+    first, last = (slot(f"event_time {sign} INTERVAL {seconds} SECOND", _SLOT_SECONDS) for sign in "-+")
+    touched = events.selectExpr(f"explode(sequence({first}, {last})) AS slot").distinct()
+    slots = sorted(touched.toArrow()["slot"].to_pylist())
+    gaps = sorted((gap for gap in pairwise(slots) if gap[1] > gap[0] + 1), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([*slots[:1], *(edge for gap in gaps[: _PUSHED_RANGES - 1] for edge in gap), *slots[-1:]])
+
+    def time(number: int) -> datetime:
+        return EPOCH + timedelta(seconds=number * _SLOT_SECONDS)
+
+    ranges = zip(edges[::2], edges[1::2], strict=True)
+    meets = (f"{end} >= {instant(time(low))} AND {start} < {instant(time(high + 1))}" for low, high in ranges)
+    days = {day_key_of(time(number)) for number in slots}
+    return store.read(table, store.folders(table, days)).where(" OR ".join(meets) or "false")
+
+
 def days_around(rows: DataFrame, time: str, seconds: int = 0) -> set[int]:
     """The UTC days that lie within some seconds of the rows' times."""
     return days_spanned(rows, *(f"{time} {sign} INTERVAL {seconds} SECOND" for sign in "-+"))

@@ -10,6 +10,7 @@ from shoptally.events import KINDS
 from shoptally.operators.records import facts_of
 from shoptally.operators.requests import check_requests
 from shoptally.sources.archive import stream_archive
+from shoptally.sources.files import Folder
 from shoptally.sources.store import Change, Store, Table
 from shoptally.sources.warehouse import fact_changes, rollup_changes
 from shoptally.streaming.batches import commit_batches
@@ -29,8 +30,9 @@ def backfill(archive: str, store: Store) -> None:
     """Load an archive's valid requests as facts and rollup rows, and quarantine the others.
 
     The archive is worked off in bounded batches with saved progress, so a second run loads only the
-    files that the first did not reach or that were added since.
+    files that the first did not reach or that were added since, however the archive's path is spelt.
     """
+    archive = Folder(store.spark, archive).qualified_path
     checked = check_requests(stream_archive(store.spark, archive)).selectExpr(
         "* EXCEPT (body)", "IF(reason IS NULL, NULL, body) AS body"
     )
@@ -40,5 +42,5 @@ def backfill(archive: str, store: Store) -> None:
         rejected = Change(REJECTED_REQUESTS, batch.where("reason IS NOT NULL"))
         return [*fact_changes(facts), *rollup_changes(facts), rejected]
 
-    job = f"backfill-{hashlib.sha256(str(archive).rstrip('/').encode()).hexdigest()[:16]}"
+    job = f"backfill-{hashlib.sha256(archive.encode()).hexdigest()[:16]}"
     commit_batches(checked, store, job, changes_of).awaitTermination()

@@ -10,7 +10,7 @@ from shoptally.functions.sql import exprs
 from shoptally.sources.store import Change, Store, Table
 from shoptally.streaming.batches import commit_batches
 
-UNIQUE_PURCHASES = Table("unique_purchases", PURCHASE.columns, sort_by=("event_time", "order_id"))
+UNIQUE_PURCHASES = Table("unique_purchases", PURCHASE.columns, day_of="event_time", sort_by=("event_time", "order_id"))
 
 
 def keep_unique_purchases(purchases: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.events import LINE_REVENUE
 from shoptally.functions.ids import known
+from shoptally.functions.sql import exprs
 from shoptally.functions.times import MINUTE, slot
 from shoptally.operators.relational import lookup, over, repeat_rows, union_all
 from shoptally.sources.store import Change, Store, Table
-from shoptally.sources.warehouse import days_around, read_summed
+from shoptally.sources.warehouse import read_near, read_summed
 from shoptally.streaming.batches import commit_batches
 
 MATCH_SECONDS = 30 * MINUTE
@@ -31,6 +32,7 @@ MATCH_EVENTS = Table(
         "revenue_cents": "bigint",
     },
     day_of="event_time",
+    sort_by=("event_time",),
 )
 CLICK_OUTCOMES = Table(
     "click_outcomes",
@@ -57,7 +59,7 @@ def match_clicks(clicks: DataFrame, purchases: DataFrame, store: Store, every: s
     events = union_all([clicks, lines]).select(*MATCH_EVENTS.columns)
 
     def changes_of(batch: DataFrame) -> list[Change]:
-        earlier = store.read(MATCH_EVENTS, store.folders(MATCH_EVENTS, days_around(batch, "event_time", MATCH_SECONDS)))
+        earlier = read_near(store, MATCH_EVENTS, batch, MATCH_SECONDS, "event_time", "event_time")
         return [Change(MATCH_EVENTS, batch), Change(CLICK_OUTCOMES, _outcome_changes(earlier, batch))]
 
     return commit_batches(events, store, "matches", changes_of, every)
@@ -81,8 +83,10 @@ def _outcome_changes(earlier: DataFrame, batch: DataFrame) -> DataFrame:
         touched = batch.where(touched_by).select(*_SCOPE).distinct()
         return union_all([batch, lookup(earlier, touched, _SCOPE, "semi")]).where(condition)
 
-    clicks = side(is_click, touched_by=is_purchase).selectExpr(
-        *_SCOPE, "event_time AS click_time", "list_position", "is_new AS new_click"
+    clicks = (
+        side(is_click, touched_by=is_purchase)
+        .groupBy(*_SCOPE, *exprs("event_time AS click_time", "list_position", "is_new AS new_click"))
+        .agg(*exprs("count(*) AS clicks"))
     )
     # Lines of the same second need some fixed order, so that exactly one of them is a click's first match.
     latest_first = "event_time DESC, order_id, revenue_cents, is_new"
@@ -108,8 +112,9 @@ def _outcome_changes(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     ) AS (order_id, purchase_time, revenue_cents, copies)"""
     return (
         lookup(clicks, purchases, _SCOPE, "left", where=f"purchase_time BETWEEN click_time AND {deadline}")
-        .selectExpr("user_id", "product_id", "click_time", "list_position", outcomes)
+        .selectExpr("user_id", "product_id", "click_time", "list_position", "clicks", outcomes)
         .where("copies != 0")
+        .selectExpr("* EXCEPT (clicks, copies)", "clicks * copies AS copies")
     )
 
 

@@ -16,7 +16,7 @@ from shoptally.functions.times import DAY, MINUTE, slot, slot_start
 from shoptally.operators.relational import lookup, over, union_all
 from shoptally.operators.rollups import sum_partials
 from shoptally.sources.store import Change, Store, Table
-from shoptally.sources.warehouse import days_around, read_summed
+from shoptally.sources.warehouse import read_near, read_summed
 from shoptally.streaming.batches import commit_batches
 
 GAP_SECONDS = 30 * MINUTE
@@ -29,12 +29,12 @@ _VISIT = {
     "view_ms": "bigint",
 }
 
-# A visit is filed under every day that it spans, so a batch reads only the days around its own views.
+# A visit is filed under every day that it spans, so a batch reads only the times around its own views.
 VISITS = Table(
     "visits",
     {**_VISIT, "filed_under": "timestamp", "copies": "bigint"},
     day_of="filed_under",
-    sort_by=("user_id", "started_at"),
+    sort_by=("ended_at", "user_id"),
     measures=("copies",),
 )
 
@@ -43,7 +43,7 @@ def track_visits(views: DataFrame, store: Store, every: str | None = None) -> St
     """Keep the table of visits current."""
 
     def changes_of(batch: DataFrame) -> list[Change]:
-        nearby = store.read(VISITS, store.folders(VISITS, days_around(batch, "event_time", GAP_SECONDS)))
+        nearby = read_near(store, VISITS, batch, GAP_SECONDS, "started_at", "ended_at")
         theirs = lookup(nearby, batch.select("user_id").distinct(), ["user_id"], "left_semi")
         stored = sum_partials(theirs, VISITS.keys, VISITS.measures).select(*_VISIT).distinct()
         days = f"sequence({slot('started_at', DAY)}, {slot('ended_at', DAY)})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.events import KINDS, VIEW, EventKind
 from shoptally.functions.sql import exprs
-from shoptally.functions.times import SCRAPE_SECONDS, Ticks, next_tick, slot_start
+from shoptally.functions.times import MINUTE, SCRAPE_SECONDS, Ticks, next_tick, slot_start
 from shoptally.operators.counters import sample_counters
-from shoptally.operators.rankings import top_products
 from shoptally.operators.records import decode_records, facts_of, with_readable_ids
 from shoptally.operators.relational import union_all
 from shoptally.sources.store import Change, Load, Store, Table
-from shoptally.sources.warehouse import LOG_POSITION, VIEW_ROLLUP, fact_changes, rollup_changes
+from shoptally.sources.warehouse import LOG_POSITION, fact_changes, rollup_changes
 from shoptally.streaming.batches import commit_batches
 
 WORKER = "worker"
@@ -29,7 +28,6 @@ DEAD_LETTERS = Table(
 PROCESSED_VIEWS = Table(
     "processed_views", {"counted_at": "timestamp", "views": "bigint"}, day_of="counted_at", measures=("views",)
 )
-LEADERBOARD = Table("leaderboard", {"place": "int", "product_id": "string", "view_count": "bigint"})
 
 
 def consume_records(
@@ -38,50 +36,39 @@ def consume_records(
     kinds: Sequence[EventKind] = KINDS,
     every: str | None = None,
     after_commit: Callable[[Load], None] | None = None,
+    bookkeeping: Callable[[DataFrame], Iterable[Change]] = lambda batch: (),
+    job: str = WORKER,
 ) -> StreamingQuery:
     """Store a stream of records.
 
     Each batch is decoded once. Its facts, rollup rows, dead letters and count of stored views then
-    appear in a single commit, so they agree at all times and a bad record stops nothing.
+    appear in a single commit, so they agree at all times and a bad record stops nothing. ``bookkeeping``
+    may add to that commit; it sees every record of the batch, with a ``reason`` unless it became a fact.
     """
-    events = with_readable_ids(decode_records(records, kinds)).selectExpr(
-        "* EXCEPT (record_key, payload)",
+    filled = records.selectExpr("* EXCEPT (payload)", "payload IS NULL AS is_blank", "coalesce(payload, X'') AS payload")
+    events = with_readable_ids(decode_records(filled, kinds)).selectExpr(
+        "* EXCEPT (record_key, payload, reason)",
+        "IF(is_blank, 'blank', reason) AS reason",
         "IF(reason IS NULL, NULL, record_key) AS record_key",
         "IF(reason IS NULL, NULL, payload) AS payload",
     )
 
     def changes_of(batch: DataFrame) -> list[Change]:
         facts = {kind: facts_of(batch, kind, *LOG_POSITION, "appended_at AS stored_at") for kind in kinds}
-        dead_letters = Change(DEAD_LETTERS, batch.where("reason IS NOT NULL"))
-        changes = [*fact_changes(facts), *rollup_changes(facts), dead_letters]
+        dead_letters = Change(DEAD_LETTERS, batch.where("reason IS NOT NULL AND NOT is_blank"))
+        changes = [*fact_changes(facts), *rollup_changes(facts), dead_letters, *bookkeeping(batch)]
         if VIEW in facts:
             tick = slot_start(next_tick("stored_at", SCRAPE_SECONDS), SCRAPE_SECONDS)
             counted = facts[VIEW].groupBy(*exprs(f"{tick} AS counted_at")).agg(*exprs("count(*) AS views"))
             changes.append(Change(PROCESSED_VIEWS, counted))
         return changes
 
-    return commit_batches(events, store, WORKER, changes_of, every, after_commit)
+    return commit_batches(events, store, job, changes_of, every, after_commit)
 
 
-def consume_with_leaderboard(
-    records: DataFrame,
-    store: Store,
-    limit: int = 20,
-    period: str = "24h",
-    as_of: datetime | None = None,
-    kinds: Sequence[EventKind] = KINDS,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Store records and replace the leaderboard table after every batch, from the whole view rollup."""
-
-    def refresh(_: Load) -> None:
-        store.replace(LEADERBOARD, top_products(store.read(VIEW_ROLLUP), limit, period, as_of=as_of))
-
-    return consume_records(records, store, kinds, every, refresh)
-
-
-def views_processed(store: Store, as_of: datetime | None = None) -> DataFrame:
-    """The count of views stored so far at each dashboard tick, dated by their arrival in the log."""
+def views_processed(store: Store, as_of: datetime | None = None, span: int = 15 * MINUTE) -> DataFrame:
+    """The count of views stored so far at each tick of the last ``span`` seconds, dated by their arrival in the log."""
     origin = store.spark.range(1).selectExpr("timestamp_seconds(0) AS counted_at", "0L AS views")
     counts = union_all([origin, store.read(PROCESSED_VIEWS)])
-    return sample_counters(counts, [], "counted_at", {"views_processed_total": "sum(views)"}, Ticks.trailing(as_of))
+    total = {"views_processed_total": "sum(views)"}
+    return sample_counters(counts, [], "counted_at", total, Ticks.trailing(as_of, span))

@@ -44,10 +44,12 @@ def test_the_served_query_prunes_days_and_never_sorts_all_products(spark, store,
         (monitoring.histogram_quantiles, 1),
         (rankings.validate_ranking_requests, 0),
         (log.flatten_view_records, 0),
+        (intake.parse_view_requests, 0),
     ],
 )
-def test_shuffle_counts(spark, data_dir, plan_of, job, shuffles):
-    assert steps(plan_of(job(spark, data_dir)), "Exchange") == shuffles
+def test_shuffle_counts(spark, data_root, plan_of, job, shuffles):
+    for size in ("sf0.01", "sf0.1"):
+        assert steps(plan_of(job(spark, str(data_root / size))), "Exchange") == shuffles
 
 
 def test_the_intake_is_one_narrow_stage_without_python(spark, data_dir, plan_of):

@@ -7,20 +7,31 @@ import pytest
 from pyspark.errors import ArithmeticException
 
 from shoptally.events import CLICK, KINDS, PURCHASE, VIEW
+from shoptally.functions.ids import NIL_ID
 from shoptally.plans import tables_sql
 from shoptally.plans.facts import compact_fact_files
 from shoptally.sources.files import Folder
 from shoptally.sources.store import Change, ConflictError, Load, Store, Table
-from shoptally.sources.upkeep import compact_files, compact_rollups, files_per_day, merge_into_rollup, rebuild_rollups
+from shoptally.sources.upkeep import (
+    compact_files,
+    compact_rollups,
+    files_per_day,
+    merge_into_rollup,
+    purge_users,
+    rebuild_rollups,
+)
 from shoptally.sources.warehouse import (
     CONVERSION_ROLLUP,
     FACT_TABLES,
     REVENUE_ROLLUP,
     ROLLUPS,
     VIEW_ROLLUP,
+    fact_changes,
     load_facts,
     open_warehouse,
+    read_near,
     read_summed,
+    recent_views,
 )
 from tests.compare import assert_matches_sql, rows
 from tests.samples import NOW, ago, awkward_facts, frame, uid
@@ -198,6 +209,40 @@ def test_file_compaction_cuts_large_days_into_ranges_and_leaves_tidy_days_alone(
     assert compact_files(store, VIEWS, rows_per_file=100) == set()
 
 
+def test_a_large_day_is_compacted_by_its_files_and_not_by_its_loads(spark, store):
+    (views,) = fact_changes({VIEW: frame(spark, "view_events", [{"event_time": ago(seconds=n)} for n in range(101)])})
+    store.commit([Change(VIEWS, views.rows.repartition(20), arranged=True)])
+    assert compact_files(store, VIEWS, rows_per_file=100) == {20250317}
+    load(store, VIEW, {})
+    assert compact_files(store, VIEWS, rows_per_file=100) == set()
+    assert (files_per_day(store, VIEWS), store.read(VIEWS).count()) == ({20250317: 3}, 102)
+
+
+def test_a_purge_subtracts_once_spares_other_days_and_revives_no_expired_bucket(spark, store):
+    crawler, nobody = {"user_id": uid(9)}, {"user_id": NIL_ID}
+    load(store, VIEW, {}, nobody, crawler, crawler | {"product_id": uid(2)}, crawler | {"event_time": ago(days=2)})
+    load(store, VIEW, {"event_time": ago(days=4)})
+    load(store, PURCHASE, crawler, {"price_cents": 70})
+    compact_rollups(store, NOW)
+    untouched = store.folders(VIEWS, {20250313})
+    for _ in range(2):
+        purge_users(store, frame(spark, "visitor_reviews", [crawler, crawler, nobody]))
+        assert rows(store.read(VIEWS), "user_id") == [(NIL_ID,), (uid(1),), (uid(1),)]
+        stored = [rows(store.read(table), *table.columns) for table in ROLLUPS]
+        assert stored == [[(NOON, uid(1), 2)], [(NOON, 70)], [(NOON, 0, 1)]]
+    assert store.folders(VIEWS, {20250313}) == untouched
+
+
+def test_reads_around_a_time_open_only_its_days_and_miss_nothing_nearby(spark, store):
+    times = [ago(minutes=7 * step) for step in range(1500)]
+    load(store, VIEW, *({"event_time": time} for time in times))
+    assert {path.split("day_key=")[1][:8] for path in recent_views(store, 24, NOW).inputFiles()} == {"20250316", "20250317"}
+    events = frame(spark, "view_events", [{"event_time": time} for time in times[:800:20]])
+    near = read_near(store, VIEWS, events, 7 * 60, "event_time", "event_time")
+    assert {(time,) for at, time in enumerate(times[:790]) if at % 20 in (19, 0, 1)} <= set(rows(near, "event_time"))
+    assert near.count() < 400
+
+
 def test_daily_loads_end_in_one_file_per_day(spark, awkward_dir):
     statement = f"""
         SELECT {tables_sql.day_key("event_time")} AS day_key, count(*) AS fact_rows,

@@ -23,10 +23,11 @@ from shoptally.streaming.backfill import REJECTED_REQUESTS, backfill
 from shoptally.streaming.batches import checkpoint_of, commit_batches
 from shoptally.streaming.billing import UNIQUE_PURCHASES, keep_unique_purchases
 from shoptally.streaming.intake import publish_requests
+from shoptally.streaming.leaderboard import LEADERBOARD, consume_with_leaderboard
 from shoptally.streaming.matches import click_outcomes, match_clicks
 from shoptally.streaming.rollups import maintain_rollups, track_late_views, view_revisions
 from shoptally.streaming.visits import VISITS, current_visits, track_visits
-from shoptally.streaming.worker import DEAD_LETTERS, LEADERBOARD, consume_with_leaderboard, views_processed
+from shoptally.streaming.worker import DEAD_LETTERS, views_processed
 from tests.compare import assert_matches_sql, checked_together, rows
 from tests.samples import NOW, ago, arrow_table, awkward_tables, frame, posted, uid
 
@@ -176,6 +177,7 @@ def test_backfill_loads_each_file_once_and_quarantines_damaged_lines(store, tmp_
     forget_last_batch(*Path(store.path("_checkpoints")).iterdir())
     (archive / "second.json").write_text(line)
     backfill(f"{archive}/", store)
+    backfill(f"{archive.as_uri()}/../archive", store)
     assert rows(control_totals(store), "fact_rows", "rollup_events") == [(2, 2)]
     assert rows(store.read(REJECTED_REQUESTS), "body") == [(line[:60],)]
 
