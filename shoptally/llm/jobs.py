@@ -9,7 +9,7 @@ from shoptally.llm.inner_products import quantize, top_inner_products
 from shoptally.llm.jaccard_join import near_duplicate_classes
 from shoptally.llm.language_model import score_documents, train_language_model
 from shoptally.llm.packing import cut_pieces, pack_pieces
-from shoptally.llm.piece_encoding import decoder, encode_documents
+from shoptally.llm.piece_encoding import decode_ids, encode_documents
 from shoptally.llm.quality import judge_quality
 from shoptally.llm.runtime import tokenizer_file
 from shoptally.llm.sentence_spans import remove_repeated_spans
@@ -56,13 +56,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics, its robust distance from its language and source, and whether it is kept."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(read_corpus_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+    judged = judge_quality(read_corpus_table(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and the SHA-256 of the text that they decode to."""
     model_file = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    decoded = F.sha2(decoder(spark, model_file)("ids"), 256).alias("decoded_sha256")
+    decoded = F.sha2(decode_ids("ids", model_file), 256).alias("decoded_sha256")
     encoded = encode_documents(read_corpus_table(spark, data_dir), model_file)
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", decoded)
 

@@ -8,12 +8,11 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,13 +21,13 @@ from shoptally.functions.sql import exprs
 from shoptally.llm.arrays import bounds_of, owners_of, ranges
 from shoptally.llm.packing_plan import Pattern, plan_packing
 from shoptally.llm.runtime import prepare_workers, save, texts_of
-from shoptally.llm.texts import binary_column, blocks, flat_bytes
+from shoptally.llm.texts import binary_column, blocks
+from shoptally.llm.word_memo import WordMemo
 from shoptally.operators.relational import with_running_total
 
 SEQUENCE_TOKENS = 2048
 
 _BLOCK_BYTES = 2 * 2**20
-_REMEMBERED_WORDS = 900_000
 _PIECES_PER_LANE = 2**20
 _MIN_LANES = 256
 
@@ -125,24 +124,13 @@ def _tokenizer(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nda
     tokenizer, by_word = Tokenizer.from_str(definition), _keeps_words_apart(json.loads(definition))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    known: dict[str, bytes] = {}
-
-    def tokenize(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_bounds = flat_bytes(column)
-        word_bounds = np.sort(np.append(text_bounds, _word_ends(data)), kind="stable") if by_word else text_bounds
-        distinct = pc.dictionary_encode(binary_column(data, word_bounds))
-        words = distinct.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        if len(known) > _REMEMBERED_WORDS or not by_word:
-            known.clear()
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), 1024):
-            some = new[start : start + 1024]
-            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            known.update(zip(some, (array("I", encoding.ids).tobytes() for encoding in encodings), strict=True))
-        ids, id_bounds = flat_bytes(pa.array([known[word] for word in words], pa.binary()).take(distinct.indices))
-        return ids.view("<u4"), id_bounds[np.searchsorted(word_bounds, text_bounds)] // 4
-
-    return tokenize
+
+    def encode(words: list[str]) -> list[bytes]:
+        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    cuts_of = _word_ends if by_word else lambda data: np.zeros(0, np.int64)
+    return partial(WordMemo(encode).numbers, cuts_of=cuts_of)
 
 
 def _keeps_words_apart(definition: dict) -> bool:

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.sql import exprs
-from shoptally.llm.arrays import bounds_of, from_lists, to_lists
+from shoptally.llm.arrays import to_lists
 from shoptally.llm.max_plus import Transfer, best_reaches, transfer_of
-from shoptally.llm.pieces import SPACE_MARK, PieceModel, load_model, share_model, split_words
-from shoptally.llm.runtime import prepare_workers, save, texts_of
+from shoptally.llm.pieces import SPACE_MARK, PieceModel, load_model, share_model
+from shoptally.llm.runtime import save, texts_of
+from shoptally.llm.texts import blocks
+from shoptally.llm.word_lattice import lattice_of, normalized, word_starts
+from shoptally.llm.word_memo import WordMemo
 
 CHUNK_CHARS = 2**15
 
-_REMEMBERED_WORDS = 2**18
+# Pieces are spelt with one Latin-1 character per byte, so the next character can separate them.
+_SEPARATOR = "\u0100"
 _CHUNK_FIELDS = pa.schema(
     {"doc_id": pa.int64(), "giant": pa.int64(), "chunk_no": pa.int32(), "before": "str", "chunk": "str", "after": "str"}
 )
@@ -46,37 +49,27 @@ def encode_documents(documents: DataFrame, model_file: str, chunk_chars: int = C
 
     def encode_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(shared.value)
-        encode = _encoder(model)
-        for batch in batches:
-            ids = encode(model.normalize(text.as_py()) for text in batch["text"])
-            yield batch.select(["doc_id"]).append_column("ids", ids)
+        for block in blocks(batches):
+            yield block.select(["doc_id"]).append_column("ids", _ids_of(model, normalized(model, block["text"])))
 
     texts, is_giant = texts_of(documents), F.length("text") > chunk_chars
     whole = texts.where(~is_giant).mapInArrow(encode_whole, "doc_id bigint, ids array<int>")
     return whole.unionByName(_encode_giants(texts.where(is_giant), shared, chunk_chars))
 
 
-def decoder(spark: SparkSession, model_file: str) -> Callable[[Column | str], Column]:
-    """A function from a column of id arrays to their texts.
+def decode_ids(ids: Column | str, model_file: str) -> Column:
+    """The texts of a column of id arrays, in built-in expressions.
 
     Null ids and control tokens are skipped, a null array is an empty text, bytes that are not UTF-8 become U+FFFD,
     and an id outside the vocabulary reads like the unknown token. Decoding undoes encoding, except for the model's
     normalisation and for U+2581, which stands for a space.
     """
-    prepare_workers(spark)
-    shared = share_model(spark, model_file)
-
-    @F.arrow_udf("string")
-    def decode(arrays: pa.Array) -> pa.Array:
-        model = load_model(shared.value)
-        surfaces, added = _surfaces(model), model.normalize("a").removesuffix("a").replace(SPACE_MARK, " ")
-        ids = pc.list_flatten(arrays)
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(surfaces)))
-        parts = surfaces.take(pc.if_else(is_known, ids, pa.scalar(model.library.unk_id(), ids.type))).fill_null(b"")
-        joined = pc.binary_join(to_lists(parts, from_lists(arrays)[1]), b"")
-        return pa.array([text.decode(errors="replace").removeprefix(added) for text in joined.to_pylist()], pa.string())
-
-    return decode
+    model = load_model(Path(model_file).read_bytes())
+    surfaces = [surface.decode("latin-1") for surface in _surfaces(model)]
+    table, unknown = F.split(F.lit(_SEPARATOR.join(surfaces)), _SEPARATOR), surfaces[model.library.unk_id()]
+    parts = F.transform(ids, lambda number: F.coalesce(F.get(table, number), F.when(number.isNotNull(), unknown)))
+    text = F.make_valid_utf8(F.encode(F.concat_ws("", parts), "ISO-8859-1").cast("string"))
+    return F.regexp_replace(text, r"\A ", "") if model.normalize("a").startswith(SPACE_MARK) else text
 
 
 def _encode_giants(texts: DataFrame, shared: Broadcast, chunk_chars: int) -> DataFrame:
@@ -101,9 +94,9 @@ def _encode_giants(texts: DataFrame, shared: Broadcast, chunk_chars: int) -> Dat
             yield batch.select(["giant"]).append_column("reaches", pa.array(reaches, pa.list_(pa.int32())))
 
     def trace_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(load_model(shared.value))
-        for batch in batches:
-            yield batch.drop_columns("settled").append_column("ids", encode(batch["settled"].to_pylist()))
+        model = load_model(shared.value)
+        for block in blocks(batches):
+            yield block.drop_columns("text").append_column("ids", _ids_of(model, block["text"]))
 
     # Numbers tell the giants apart even where ids do not. Once they are written, a retry cannot change them.
     chunks = save(texts.withColumn("giant", F.monotonically_increasing_id()).mapInArrow(cut, _CHUNKS), "chunks")
@@ -118,7 +111,7 @@ def _encode_giants(texts: DataFrame, shared: Broadcast, chunk_chars: int) -> Dat
     )
     return (
         spread.join(reaches, ["giant", "chunk_no"])
-        .selectExpr("doc_id", "giant", "chunk_no", "substring(chunk, reach + 1) || left(after, next_reach) AS settled")
+        .selectExpr("doc_id", "giant", "chunk_no", "substring(chunk, reach + 1) || left(after, next_reach) AS text")
         .mapInArrow(trace_back, "doc_id bigint, giant bigint, chunk_no int, ids array<int>")
         .groupBy("doc_id", "giant")
         .agg(*exprs("flatten(sort_array(collect_list(struct(chunk_no, ids))).ids) AS ids"))
@@ -134,29 +127,17 @@ def _chunks(text: str, chunk_chars: int, margin: int) -> Iterator[dict]:
         yield {"chunk_no": number, "before": before, "chunk": text[start:end], "after": after}
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: PieceModel) -> Callable[[Iterable[str]], pa.Array]:
-    """A function from normalised texts to a column of their ids."""
-
-    @lru_cache(_REMEMBERED_WORDS)
-    def encode_word(word: str) -> bytes:
-        ids = array("i")
-        for piece in model.sweep(word).path(len(word)):
-            if piece in model.ids:
-                ids.append(model.ids[piece])
-            else:
-                ids.extend(model.byte_ids[value] for value in piece.encode())
-        return ids.tobytes()
+def _ids_of(model: PieceModel, normalized_texts: pa.Array) -> pa.Array:
+    ids, bounds = _encoder(model).numbers(normalized_texts, word_starts)
+    return to_lists(ids.view(np.int32), bounds)
 
-    def encode(texts: Iterable[str]) -> pa.Array:
-        encoded = [b"".join(map(encode_word, split_words(text))) for text in texts]
-        return to_lists(np.frombuffer(b"".join(encoded), np.int32), bounds_of([len(ids) // 4 for ids in encoded]))
 
-    return encode
+@lru_cache(maxsize=1)
+def _encoder(model: PieceModel) -> WordMemo:
+    return WordMemo(lattice_of(model).encodings)
 
 
-@lru_cache(maxsize=1)
-def _surfaces(model: PieceModel) -> pa.Array:
+def _surfaces(model: PieceModel) -> list[bytes]:
     """The bytes that each id stands for."""
     surfaces = [b""] * model.library.get_piece_size()
     surfaces[model.library.unk_id()] = model.library.decode([model.library.unk_id()]).encode()
@@ -164,4 +145,4 @@ def _surfaces(model: PieceModel) -> pa.Array:
         surfaces[number] = piece.replace(SPACE_MARK, " ").encode()
     for value, number in enumerate(model.byte_ids):
         surfaces[number] = bytes([value])
-    return pa.array(surfaces, pa.binary())
+    return surfaces

@@ -26,7 +26,7 @@ from pyspark.sql import SparkSession
 
 SPACE_MARK = "▁"
 
-_REMEMBERED_PAIRS = 2**19
+_REMEMBERED_PAIRS = 2**16
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,8 @@ class PieceModel:
         numbers = range(library.get_piece_size())
         self.ids = {library.id_to_piece(n): n for n in numbers if not any(test(n) for test in special)}
         self.byte_ids = [library.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
+        # A character of one byte, such as the line feed, has an id even where it is no piece.
+        self.ids = {chr(value): self.byte_ids[value] for value in range(1, 128) if value != ord(" ")} | self.ids
         self.alphabet = frozenset(piece for piece in self.ids if len(piece) == 1)
         if not all(map(library.is_byte, self.byte_ids)):
             raise ValueError("the model must have byte fallback")
@@ -67,7 +69,7 @@ class PieceModel:
         for piece in self.ids:
             self._automaton.add_word(piece, (piece, len(piece), self.weight(piece)))
         self._automaton.make_automaton()
-        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
+        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self.judge_pair)
 
     def normalize(self, text: str) -> str:
         """The text under the model's own rules, with its spaces marked."""
@@ -97,7 +99,19 @@ class PieceModel:
                 scores[end], counts[end], last_pieces[end] = score, counts[start] + 1, piece
         return Sweep(scores, counts, last_pieces)
 
-    def _may_follow(self, left: str, right: str) -> bool:
+    def count(self, text: str) -> int:
+        """How many ids a normalised text has; an unknown character has one per byte."""
+        unknown = "".join(char for char in text if char not in self.alphabet)
+        return self.sweep(text).counts[-1] + len(unknown.encode()) - len(unknown)
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a normalised text."""
+        ids = []
+        for piece in self.sweep(text).path(len(text)):
+            ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[value] for value in piece.encode()]
+        return ids
+
+    def judge_pair(self, left: str, right: str) -> bool:
         """Whether two pieces can be neighbours; the empty piece stands for either end of the text."""
         if not self.merging:
             return True

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shoptally.llm.pieces import load_model, share_model, split_words
+from shoptally.llm.arrays import bounds_of
+from shoptally.llm.pieces import PieceModel, load_model, share_model
 from shoptally.llm.runtime import texts_of
-
-_REMEMBERED_WORDS = 2**19
+from shoptally.llm.texts import blocks
+from shoptally.llm.word_lattice import lattice_of, normalized, word_starts
+from shoptally.llm.word_memo import WordMemo
 
 
 def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
@@ -25,15 +28,15 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(shared.value)
-
-        @lru_cache(_REMEMBERED_WORDS)
-        def count_word(word: str) -> int:
-            unknown = "" if model.alphabet.issuperset(word) else "".join(c for c in word if c not in model.alphabet)
-            return model.sweep(word).counts[-1] + len(unknown.encode()) - len(unknown)
-
-        for batch in batches:
-            counts = [sum(map(count_word, split_words(model.normalize(text.as_py())))) for text in batch["text"]]
-            yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts, pa.int64()))
+        for block in blocks(batches):
+            counts, bounds = _counter(model).numbers(normalized(model, block["text"]), word_starts)
+            yield block.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds_of(counts)[bounds])))
 
     texts = texts_of(documents).selectExpr("*", "bigint(octet_length(text)) AS n_bytes")
     return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+
+
+@lru_cache(maxsize=1)
+def _counter(model: PieceModel) -> WordMemo:
+    lattice = lattice_of(model)
+    return WordMemo(lambda words: [count.to_bytes(4, "little") for count in lattice.counts(words)])

@@ -9,7 +9,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from shoptally.llm import jobs
 from shoptally.llm.max_plus import prefix_products
-from shoptally.llm.piece_encoding import decoder, encode_documents
+from shoptally.llm.piece_encoding import decode_ids, encode_documents
 from shoptally.llm.runtime import tokenizer_file
 from shoptally.llm.token_counts import count_tokens
 from tests.compare import assert_same, rows
@@ -40,7 +40,7 @@ def hard_rows():
     draw = random.Random(3)
     texts = [" " * 333, "=" * 401, "a" + " " * 170 + "b", "ab" * 200, prose(1, 400).replace(" ", ""), "🙂\n" * 90]
     texts += ["".join(draw.choices(letters, k=600)) for letters in ("ab", "et n", "-=_ .*", "in g\U0001f9a9漢") * 4]
-    return [(row, text if len(text or "") < 9000 else text[:9000]) for row, text in odd_rows()] + [*enumerate(texts, 100)]
+    return [(doc_id, text and text[:9000]) for doc_id, text in odd_rows()] + [*enumerate(texts, 100)]
 
 
 @pytest.mark.parametrize("chunk_chars", [32, 101])
@@ -57,15 +57,16 @@ def test_counts_equal_the_library(spark, model_file):
 
 
 def test_decoding_undoes_encoding(spark, model_file):
-    decoded = encode_documents(frame(spark, odd_rows()), model_file).select("doc_id", decoder(spark, model_file)("ids"))
+    decoded = encode_documents(frame(spark, odd_rows()), model_file).select("doc_id", decode_ids("ids", model_file))
     assert_same(rows(decoded), [(doc_id, text or "") for doc_id, text in odd_rows()])
 
 
 def test_decoding_ids_that_no_text_gives(spark):
     model_file = tokenizer_file(jobs.PIECE_MODEL)
     hello = library(model_file).encode("hello")
-    arrays = spark.createDataFrame(enumerate([None, [1, None, *hello, 2], [258], [*hello, 10**6]]), "n int, ids array<int>")
-    decoded = arrays.select("n", decoder(spark, model_file)("ids"))
+    odd_ids = [None, [1, None, *hello, 2], [258], [*hello, 10**6]]
+    arrays = spark.createDataFrame(enumerate(odd_ids), "n int, ids array<int>")
+    decoded = arrays.select("n", decode_ids("ids", model_file))
     assert rows(decoded) == [(0, ""), (1, "hello"), (2, "�"), (3, "hello ⁇ ")]
 
 
