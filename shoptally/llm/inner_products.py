@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from shoptally.functions.sql import exprs
 from shoptally.llm.arrays import from_lists, run_bounds
 from shoptally.llm.runtime import prepare_workers, save
-from shoptally.operators.relational import top_rows
+from shoptally.operators.relational import over, top_rows
 
 CELLS_PER_BLOCK = 2**21
 
@@ -65,7 +65,8 @@ def top_inner_products(
     prepare_workers(vectors.sparkSession)
     queries, vectors = (rows.groupBy("vec_id").agg(*exprs("min(vector) AS vector")) for rows in (queries, vectors))
     # Copies of a vector tie, so those beyond the first k and the query's own can never be returned.
-    vectors = top_rows(vectors, "~vec_id", "vec_id", k + 1, per=["vector"]).drop("place")
+    copies = vectors.selectExpr("*", f"row_number() {over(['vector'], 'vec_id')} AS copy")
+    vectors = copies.where(f"copy <= {k + 1}").drop("copy")
     queries, vectors = save(queries, "queries"), save(vectors, "vectors")
     query_count = queries.count()
     vector_count, width = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()

@@ -56,7 +56,7 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule(), kee
     A span's first occurrence, by ``doc_id`` and then by position, stays. Spans are judged on the input and compared
     word by word, so spacing does not matter. A sentence ends at a line break or at a word that ends in ``.``, ``!``
     or ``?``, and is removed with the space after it. Rows that share an id do not count against each other, and a
-    row without an id is compared only with itself. ``keep_columns`` adds all columns but the text as a struct ``other``.
+    row without an id is compared only with itself. ``keep_columns`` adds the further columns as a struct ``other``.
     """
 
     def hash_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

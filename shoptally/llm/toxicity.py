@@ -109,7 +109,7 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For every input row, ``doc_id``, the calibrated ``score`` from 0 to 1, and the examples behind it as ``evidence``.
+    """For every input row, ``doc_id``, the calibrated ``score`` from 0 to 1, and its examples as ``evidence``.
 
     The score depends on the whole text and nothing else. A text without any of the model's terms, such as an empty
     one, has no evidence and gets the score of the examples that were like it. Nothing is shuffled.
@@ -203,7 +203,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
             yield pa.record_batch({"term": table, "holders": holders, "hits": hits}).filter(holders > 0)
 
     def log_likelihood(hits: str, trials: str) -> str:
-        return " + ".join(f"IF({n} > 0, {n} * ln({n} / ({trials})), 0)" for n in (f"({hits})", f"({trials} - ({hits}))"))
+        outcomes = f"({hits})", f"({trials} - ({hits}))"
+        return " + ".join(f"IF({n} > 0, {n} * ln({n} / ({trials})), 0)" for n in outcomes)
 
     apart = f"{log_likelihood('hits', 'holders')} + {log_likelihood(f'{toxic} - hits', f'{total} - holders')}"
     strongest = (

@@ -26,7 +26,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, folder):
         docs, left = save(stage(spark, docs, folder), name), left - set(gone)
         assert docs.dtypes == schema and {doc_id for (doc_id,) in rows(docs, "doc_id")} == left
     expected = clean | {500: f"{prose(500, 200)}\n"}
-    assert rows(docs, "doc_id", "text", "n_chars", "other") == [(n, text, len(text), "clash") for n, text in expected.items()]
+    found = rows(docs, "doc_id", "text", "n_chars", "other")
+    assert found == [(n, text, len(text), "clash") for n, text in expected.items()]
     assert rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder), "doc_id") == [(n,) for n in expected]
 
 

@@ -60,8 +60,8 @@ def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
 def test_odd_rows(spark):
     found = rows(near_duplicate_classes(frame(spark, [*odd_rows(), (11, ""), (12, "ONE"), (13, "la " * 9)])))
     others = [row for row in odd_rows() if row[0] not in (None, 9, 10)] + [(11, ""), (12, "ONE"), (13, "la " * 9)]
-    choices = [sorted(plain_classes([*others, (9, prose(9, 80)), (10, text)])) for text in (prose(9, 80), prose(10, 70))]
-    assert found in choices
+    either = (prose(9, 80), prose(10, 70))
+    assert found in [sorted(plain_classes([*others, (9, prose(9, 80)), (10, text)])) for text in either]
 
 
 def test_an_empty_table(spark):

@@ -70,8 +70,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, name):
 
 
 def test_other_columns_are_kept_and_lengths_are_checked(spark):
-    pieces = spark.range(1, 5).selectExpr("id AS doc_id", "0 AS piece", "id AS length", "7 AS row", "8 AS chunk", "9 offset")
-    packed = pack_pieces(pieces, 5)
+    pieces = spark.range(1, 5).selectExpr("id AS doc_id", "0 AS piece", "id AS length")
+    packed = pack_pieces(pieces.selectExpr("*", "7 AS row", "8 AS chunk", "9 AS offset"), 5)
     assert sequence_lengths(packed) == [5, 5] and set(rows(packed, "row", "chunk")) == {(7, 8)}
     with pytest.raises(ValueError):
         pack_pieces(pieces, 3)
@@ -83,7 +83,8 @@ def test_an_empty_table(spark):
 
 def test_the_job_packs_all_tokens_tightly(spark, data_dir):
     packed = jobs.packed_sequences(spark, data_dir)
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in plain_pieces(stored_rows(data_dir), jobs.BYTE_TOKENIZER, 2048)]
+    pieces = plain_pieces(stored_rows(data_dir), jobs.BYTE_TOKENIZER, 2048)
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     assert_same(rows(packed, "doc_id", "piece", "start", "length", "ids_crc32"), expected)
     lengths = sequence_lengths(packed)
     assert max(lengths) <= 2048 and len(lengths) <= 1.005 * math.ceil(sum(lengths) / 2048)

@@ -48,7 +48,8 @@ def test_outliers_are_judged_within_their_own_language_and_source(spark):
 
 def test_the_fit_recovers_a_distribution_despite_a_fifth_of_outliers(spark):
     draw, covariance = np.random.default_rng(1), np.array([[2.0, 1.2, 0.0], [1.2, 1.0, 0.1], [0.0, 0.1, 0.5]])
-    vectors = np.concatenate([draw.multivariate_normal([1, 2, 3], covariance, 4000), draw.normal([4, -2, 3], 0.3, (1000, 3))])
+    sound = draw.multivariate_normal([1, 2, 3], covariance, 4000)
+    vectors = np.concatenate([sound, draw.normal([4, -2, 3], 0.3, (1000, 3))])
     points = spark.createDataFrame(pa.table({"cohort": ["all"] * len(vectors), "vector": vectors.tolist()}))
     (fit,) = fit_robust_covariance(points, [0.01] * 3, support=0.75, min_rows=10).collect()
     assert fit.centre == pytest.approx([1, 2, 3], abs=0.08)

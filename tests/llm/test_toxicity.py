@@ -37,31 +37,36 @@ def test_block_max_search_equals_brute_force():
 
 @pytest.mark.parametrize("bounds", [SampleBounds(), SampleBounds(examples=300, postings=100, terms=6)])
 def test_abuse_is_found_anywhere_in_a_text_and_copies_do_not_mislead(spark, bounds):
-    toxic = [(100 + n, insulting(n, 80)) for n in range(60)] + [(200 + n, f"harmless {insulting(77, 80)}") for n in range(40)]
+    toxic = [(100 + n, insulting(n, 80)) for n in range(60)]
+    toxic += [(200 + n, f"harmless {insulting(77, 80)}") for n in range(40)]
     clean = [(300 + n, prose(300 + n, 80)) for n in range(300)]
-    labels = [(row[0], 1) for row in toxic] + [(row[0], 0) for row in clean] + [(100, 0), (1, 0), (4, None), (None, 1), (99, 1)]
+    labels = [(row[0], 1) for row in toxic] + [(row[0], 0) for row in clean]
+    labels += [(100, 0), (1, 0), (4, None), (None, 1), (99, 1)]
     model = fit_toxicity(frame(spark, toxic + clean + odd_rows()), labels_of(spark, labels), bounds=bounds)
     assert len(model.terms) <= bounds.terms and len(model.example_ids) <= min(bounds.examples, bounds.postings)
     abusive = [(900, insulting(900, 20_000)), (901, "“SNARKLE”—œufpourri")]
     scored = score_toxicity(frame(spark, [*abusive, (902, "harmless"), *odd_rows()]), model).collect()
     assert len(scored) == 3 + len(odd_rows()) and all(0 < row.score < 1 for row in scored)
-    assert {row.doc_id for row in scored if row.score >= 0.5} == {row.doc_id for row in scored if row.evidence} == {900, 901}
+    assert {row.doc_id for row in scored if row.score >= 0.5} == {900, 901}
+    assert {row.doc_id for row in scored if row.evidence} == {900, 901}
     assert all(example.toxic == 1 and example.doc_id < 300 for row in scored for example in row.evidence)
 
 
 @pytest.mark.parametrize("documents", [[], [(1, None), (2, "fine words")]])
 def test_without_toxic_examples_nothing_is_toxic(spark, documents):
     model = fit_toxicity(frame(spark, documents), labels_of(spark, [(1, 0)]))
-    assert [score < 0.5 for (score,) in rows(score_toxicity(frame(spark, documents), model), "score")] == [True] * len(documents)
+    scores = rows(score_toxicity(frame(spark, documents), model), "score")
+    assert [score < 0.5 for (score,) in scores] == [True] * len(documents)
 
 
 def test_the_job_is_accurate_and_calibrated_on_held_out_labels(spark, data_root):
-    # Some junk is labelled toxic without holding any abusive word, so only the labels of real prose are held against it.
-    is_prose = dict(stored_rows(data_root / "sf0.1", "labels", "quality"))
-    labels = {doc_id: toxic for doc_id, toxic in stored_rows(data_root / "sf0.1", "labels", "toxic") if is_prose[doc_id]}
-    scored = jobs.toxicity_scores(spark, str(data_root / "sf0.1")).collect()
-    assert len(scored) == len(stored_rows(data_root / "sf0.1"))
-    held_out = [(labels[row.doc_id], row.predicted, row.score) for row in scored if row.held_out and row.doc_id in labels]
-    truth, predicted, scores = np.array(held_out).T
+    # Some junk is labelled toxic without holding any abusive word, so only the labels of prose count.
+    folder = str(data_root / "sf0.1")
+    is_prose = dict(stored_rows(folder, "labels", "quality"))
+    labels = {doc_id: toxic for doc_id, toxic in stored_rows(folder, "labels", "toxic") if is_prose[doc_id]}
+    scored = jobs.toxicity_scores(spark, folder).collect()
+    assert len(scored) == len(stored_rows(folder))
+    held_out = [row for row in scored if row.held_out and row.doc_id in labels]
+    truth, predicted, scores = np.array([(labels[row.doc_id], row.predicted, row.score) for row in held_out]).T
     assert truth @ predicted >= 0.98 * max(truth.sum(), predicted.sum())
     assert np.mean((scores - truth) ** 2) < 0.01
