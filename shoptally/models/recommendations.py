@@ -46,7 +46,8 @@ def recommend_products(facts: Mapping[EventKind, DataFrame], limit: int = 10) ->
     salts = f"IF(scope = {_CATALOGUE} AND rank <= {100 * limit}, {_SALTS}, 1)"
     wanted = repeat_rows(lookup(tastes, sizes, ["user_id"]), "depth", number="rank")
     offered = _ranked_products(met).selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    candidates = lookup(wanted.selectExpr("*", f"pmod(hash(user_id), {salts}) AS salt"), offered, ["scope", "rank", "salt"])
+    salted = wanted.selectExpr("*", f"pmod(hash(user_id), {salts}) AS salt")
+    candidates = lookup(salted, offered, ["scope", "rank", "salt"])
     score = "round(popularity + taste / products_met * share, 12) AS score"
     scored = (
         union_all([candidates.selectExpr("user_id", "product_id", score), met.where(f"scope = {_CATALOGUE}")])
@@ -71,7 +72,8 @@ def product_clusters(views: DataFrame, passes: int = CLUSTERING_PASSES) -> DataF
         volumes = labels.groupBy("cluster").agg(*exprs("sum(degree) AS volume"))
         sized = lookup(labels, volumes, ["cluster"])
         votes = lookup(moves, sized.selectExpr("product_id AS neighbour_id", "cluster", "volume"), ["neighbour_id"])
-        options = union_all([votes, sized]).groupBy("product_id", "cluster", "volume").agg(*exprs("sum(moves) AS moves"))
+        options = union_all([votes, sized]).groupBy("product_id", "cluster", "volume")
+        options = options.agg(*exprs("sum(moves) AS moves"))
         gain = f"zeroifnull(moves) - degree / {total} * (volume - IF(cluster = present, degree, 0))"
         stays = f"cluster = present AND pmod(xxhash64(product_id, {step}), 3) = 0"
         labels = carry_over(

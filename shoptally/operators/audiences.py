@@ -87,7 +87,8 @@ def _proposers(members: DataFrame, ratio: Fraction, min_viewers: int, heavy_prod
     top, bottom = ratio.as_integer_ratio()
     smallest = f"greatest({ceil_div(f'size * {top}', bottom)}, {min_viewers})"
     partner = f"IF(is_smaller, size, greatest({smallest}, shiftleft(1L, band)))"
-    spare = f"remaining * IF(activity > {heavy_products}, 1, 2) < {ceil_div(f'(size + {partner}) * {top}', top + bottom)}"
+    least_overlap = ceil_div(f"(size + {partner}) * {top}", top + bottom)
+    spare = f"remaining * IF(activity > {heavy_products}, 1, 2) < {least_overlap}"
     bands = f"sequence(length(bin(IF(is_smaller, size, {smallest}))) - 1, length(bin(size)) - 1)"
     role = over(["product_id", "is_smaller", "band"])
     levels = (

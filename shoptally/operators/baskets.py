@@ -81,5 +81,6 @@ def _extend_large(sets: DataFrame, lines: DataFrame, proposed: DataFrame, needed
             f"product_id > substring_index(stem, ',', -1) AND overlap + zeroifnull(small_orders) >= {needed}"
         )
         possible = union_all([possible, frequent])
-    held = lookup(stems, possible.select("stem", "product_id"), ["stem"]).join(lines, ["order_id", "product_id"], "semi")
+    asked = lookup(stems, possible.select("stem", "product_id"), ["stem"])
+    held = asked.join(lines, ["order_id", "product_id"], "semi")
     return held.selectExpr("order_id", "concat_ws(',', stem, product_id) AS product_ids")

@@ -22,8 +22,9 @@ Steps = Callable[[DataFrame], DataFrame]
 
 STEPS_PER_PASS = 8
 
-# Passes to try on the equations as given, and then after their chains have been shortened.
-PASSES = (6, 400)
+# Passes to try before chains are shortened, and once there are none.
+TRIAL_PASSES = 6
+MAX_PASSES = 400
 
 # How many passes' results are mixed at most.
 MEMORY = 40
@@ -52,13 +53,13 @@ def solve(nodes: DataFrame, key: str, terms: DataFrame, tolerance: float, hub_te
     own = numbered.selectExpr("node AS source", "node AS target", "double(constant) AS constant")
     equations = union_all([own, terms.select("source", "target", "weight")])
     values, equations = own.selectExpr("source", "constant AS value"), materialize(equations)
-    for attempt, passes in enumerate(PASSES):
+    for attempt, passes in enumerate([TRIAL_PASSES, MAX_PASSES] if _has_chains(equations) else [MAX_PASSES]):
         equations = _without_chains(equations) if attempt else equations
         with _sharded(equations, hub_terms) as (sharded, shards):
             values, proven = _solve_within(partial(_take_steps, sharded, shards), values, tolerance, passes)
         if proven:
             return numbered.join(values.withColumnRenamed("source", "node"), "node").drop("node")
-    raise RuntimeError(f"the values are not within {tolerance:.0e} after {sum(PASSES) * STEPS_PER_PASS} steps")
+    raise RuntimeError(f"the values are not within {tolerance:.0e} after {MAX_PASSES * STEPS_PER_PASS} steps")
 
 
 def _solve_within(steps: Steps, values: DataFrame, tolerance: float, passes: int) -> tuple[DataFrame, bool]:
@@ -168,14 +169,17 @@ def _take_steps(equations: DataFrame, shards: str | None, values: DataFrame) ->
 def _without_chains(equations: DataFrame) -> DataFrame:
     """Substitute the nodes that depend on just one other, which halves all chains, until none is left."""
     for step in range(equations.count().bit_length()):
-        links = _links(equations)
-        onward = links.where("link_source != source").selectExpr("link_source AS source")
-        if lookup(onward, links.where("link_source != source"), ["source"], "semi").isEmpty():
+        equations = carry_over(_skip_links(equations, _links(equations)), step)
+        if not _has_chains(equations):
             break
-        equations = carry_over(_skip_links(equations, links), step)
     return equations
 
 
+def _has_chains(equations: DataFrame) -> bool:
+    links = _links(equations).where("link_source != source")
+    return not lookup(links.selectExpr("link_source AS source"), links, ["source"], "semi").isEmpty()
+
+
 def _links(equations: DataFrame) -> DataFrame:
     return (
         equations.groupBy("target")

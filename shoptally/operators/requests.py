@@ -95,8 +95,10 @@ def _with_members(requests: DataFrame) -> DataFrame:
     values = choose("kind", {kind.name: _plain_values(kind) for kind in KINDS})
     marked = f"""regexp_replace(IF(plain IS NULL, body, NULL), {text(_SCALAR_TOKEN)}, '"$2|$1"')"""
     moved = f"""regexp_replace(marked, {text(_STRING_WITH_HALF)}, '"$2$1$3')"""
-    wrapped = f"""concat('{{"items":[', IF(contains(marked, {text(_UNICODE_ESCAPE)}), {moved}, marked), ',{{"end":""}}]}}')"""
-    one_object = "document.broken IS NULL AND size(document.items) = 2 AND map_contains_key(get(document.items, 1), 'end')"
+    prepared = f"IF(contains(marked, {text(_UNICODE_ESCAPE)}), {moved}, marked)"
+    wrapped = f"""concat('{{"items":[', {prepared}, ',{{"end":""}}]}}')"""
+    one_object = """document.broken IS NULL
+        AND size(document.items) = 2 AND map_contains_key(get(document.items, 1), 'end')"""
     steps = {
         "kind": choose("url_path", {kind.url_path: text(kind.name) for kind in KINDS}),
         "plain": f"""split(nullif({values}, repeat('"', {len(_PLAIN_COLUMNS) - 1})), '"')""",

@@ -97,8 +97,9 @@ def purge_users_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
         read_summed(store, VIEW_ROLLUP).selectExpr("minute_start", "'view' AS kind", "view_count AS key_events"),
         read_summed(store, CONVERSION_ROLLUP).selectExpr("minute_start", kinds).where("key_events > 0"),
     ]
+    dated_keys = union_all(keys).selectExpr("*", f"{day_key('minute_start')} AS day_key")
     return (
-        union_all([before, control_totals(store), union_all(keys).selectExpr("*", f"{day_key('minute_start')} AS day_key")])
+        union_all([before, control_totals(store), dated_keys])
         .groupBy("kind", "day_key")
         .agg(
             *exprs(

@@ -34,6 +34,8 @@ from shoptally.streaming.metrics import METRIC_SAMPLES, chart_worker
 from shoptally.streaming.unattended import consume_with_upkeep, tidy_store
 from shoptally.streaming.worker import DEAD_LETTERS, consume_records, views_processed
 
+INSTANCE = "worker:9091"
+
 
 class PlannedStop(Exception):
     """Ends a worker on purpose, to rehearse its recovery."""
@@ -108,7 +110,7 @@ def drain_backlog_in_bounded_batches(
 
 
 def topics_to_processed_rate(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF, instance: str = "worker:9091"
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF, instance: str = INSTANCE
 ) -> DataFrame:
     """The processed-rate panel of a worker that has consumed the log, beside the samples that it was read from."""
     store = open_warehouse(spark, output_folder(spark, output))

@@ -72,7 +72,7 @@ class KafkaLog:
         return from_kafka_rows(reader.load())
 
     def reader_options(self, start: str, topics: Sequence[str]) -> dict[str, str]:
-        """The connector's settings for a consumer. Unless the options say otherwise, a batch is sized to the cluster."""
+        """The connector's settings for a consumer. By default a batch is sized to the cluster."""
         fetch = KAFKA_RECORDS_PER_CORE * self.spark.sparkContext.defaultParallelism
         own = {"subscribe": ",".join(topics), "startingOffsets": start, "maxOffsetsPerTrigger": str(fetch)}
         return own | self.options

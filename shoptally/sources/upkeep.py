@@ -24,6 +24,8 @@ from shoptally.sources.warehouse import FACT_TABLES, ROLLUPS, days_around, days_
 
 ROWS_PER_FILE = 2_000_000
 
+_OVERFULL = 1.25
+
 
 def merge_into_rollup(store: Store, table: Table, partials: DataFrame, load: Load) -> bool:
     """Upsert: add to known keys and insert new ones; false if the load was applied before."""
@@ -102,7 +104,7 @@ def files_per_day(store: Store, table: Table, days: Container[int] | None = None
 def compact_files(
     store: Store, table: Table, rows_per_file: int = ROWS_PER_FILE, days: Container[int] | None = None
 ) -> set[int]:
-    """Rewrite the days that have at least twice the files that their rows need, and return those days.
+    """Rewrite the days whose several files are twice as many as their rows need, or clearly too few; return them.
 
     So a day that fits one file gets exactly one, and a late row does not make a large day be written again.
     A large day is cut into ranges of the sort key, with a salt in case one key is hot. Partial rows are added up
@@ -114,7 +116,8 @@ def compact_files(
         return set()
     sizes = store.read(table, several).groupBy("day_key").count().collect()
     needs = {day: math.ceil(rows / rows_per_file) for day, rows in sizes}
-    fragmented = {day for day in needs if files[day] >= 2 * needs[day]}
+    overfull = {day for day, rows in sizes if rows > _OVERFULL * rows_per_file * files[day]}
+    fragmented = {day for day in needs if files[day] >= 2 * needs[day]} | overfull
     whole = {day for day in fragmented if needs[day] == 1}
     changes = []
     for group in filter(None, (whole, fragmented - whole)):

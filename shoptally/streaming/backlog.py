@@ -31,7 +31,8 @@ _MEASURES = {
     "lag_records": "min(records_after)",
 }
 PROGRESS = Table(
-    "backlog_progress", {"batch_no": "int", "topic": "string", "partition_no": "int", **dict.fromkeys(_MEASURES, "bigint")}
+    "backlog_progress",
+    {"batch_no": "int", "topic": "string", "partition_no": "int", **dict.fromkeys(_MEASURES, "bigint")},
 )
 
 
@@ -55,7 +56,9 @@ def drain_backlog(
     staging.make("fetched")
     reader = store.spark.readStream.schema(f"{SCHEMAS['topic_records']}, batch_no int, records_after bigint")
     fetched = reader.parquet(f"{staging.path}/fetched", recursiveFileLookup=True)
-    worker = consume_records(fetched, store, every="0 seconds", after_commit=after_commit, bookkeeping=progress, job="drain")
+    worker = consume_records(
+        fetched, store, every="0 seconds", after_commit=after_commit, bookkeeping=progress, job="drain"
+    )
     try:
         worker.processAllAvailable()
         (done,), plan = store.read(PROGRESS).selectExpr("coalesce(max(batch_no), 0)").first(), uuid.uuid4().hex
@@ -78,6 +81,7 @@ def _unread_batches(records: DataFrame, progress: DataFrame, fetch: int, done: i
         .where("last_read IS NULL OR record_offset > last_read")
         .selectExpr(*records.columns, "1L AS one")
     )
-    numbered = with_running_total(unread, _PARTITION, "record_offset", floor_div("record_offset", VALUES_PER_CHUNK), "one")
+    chunk = floor_div("record_offset", VALUES_PER_CHUNK)
+    numbered = with_running_total(unread, _PARTITION, "record_offset", chunk, "one")
     batch_no = f"int({done + 1} + (running_total - 1) DIV {fetch}) AS batch_no"
     return numbered.selectExpr(*records.columns, batch_no, "grand_total - running_total AS records_after")

@@ -34,7 +34,8 @@ def consume_with_leaderboard(
     totals, hours = SlidingTotals(store), parse_period(period)
 
     def refresh(_: Load) -> None:
-        store.replace(LEADERBOARD, top_rows(totals.since(period_cutoff(hours, as_of)), "view_count", "product_id", limit))
+        current = totals.since(period_cutoff(hours, as_of))
+        store.replace(LEADERBOARD, top_rows(current, "view_count", "product_id", limit))
 
     return consume_records(records, store, kinds, every, refresh)
 

@@ -37,7 +37,8 @@ def run_unattended(
     every: str | None = None,
 ) -> None:
     """Consume a log until the worker ends, with upkeep every so many batches and after the last."""
-    consume_with_upkeep(log.stream(checkpoint_of(store, WORKER), start), store, upkeep_batches, every).awaitTermination()
+    records = log.stream(checkpoint_of(store, WORKER), start)
+    consume_with_upkeep(records, store, upkeep_batches, every).awaitTermination()
     tidy_store(store)
 
 

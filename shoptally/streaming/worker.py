@@ -45,7 +45,7 @@ def consume_records(
     appear in a single commit, so they agree at all times and a bad record stops nothing. ``bookkeeping``
     may add to that commit; it sees every record of the batch, with a ``reason`` unless it became a fact.
     """
-    filled = records.selectExpr("* EXCEPT (payload)", "payload IS NULL AS is_blank", "coalesce(payload, X'') AS payload")
+    filled = records.selectExpr("* EXCEPT (payload)", "payload IS NULL AS is_blank", "nvl(payload, X'') AS payload")
     events = with_readable_ids(decode_records(filled, kinds)).selectExpr(
         "* EXCEPT (record_key, payload, reason)",
         "IF(is_blank, 'blank', reason) AS reason",

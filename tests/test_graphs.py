@@ -96,7 +96,8 @@ def test_several_slow_loops_at_once(spark, tmp_path, linked):
     names, moves = move_matrix(sessions)
     stops = [sum(path.count(name) for path in sessions.values()) for name in names]
     values = np.linalg.solve(np.diag(stops) - moves, [sum(uid(w[-1]) == name for w in walks[:5]) for name in names])
-    assert_same(rows(products.purchase_reach_probability(spark, data_dir)), zip(names, stops, values, strict=True), 1e-4)
+    expected = zip(names, stops, values, strict=True)
+    assert_same(rows(products.purchase_reach_probability(spark, data_dir)), expected, tolerance=1e-4)
 
 
 def test_the_solver_copes_with_a_long_chain_a_slow_loop_and_a_hub(spark):
@@ -170,7 +171,8 @@ def test_overlaps_are_exact_across_tiles_and_keep_all_that_could_lead(spark):
     listed = [(name, name, group, 1) for name in groups for group in groups[name]]
     members = spark.createDataFrame(listed, ["item", "other", "group", "slack"])
     asked = [(name, "item 7") for name in groups]
-    counted = count_overlaps(members, members, spark.createDataFrame(asked, ["item", "other"]), 2, 3, pairs_per_tile=3000)
+    pairs = spark.createDataFrame(asked, ["item", "other"])
+    counted = count_overlaps(members, members, pairs, at_least=2, near_best=3, pairs_per_tile=3000)
     found = {(item, other): overlap for item, other, overlap in rows(counted)}
     exact = {(item, other): len(groups[item] & groups[other]) for item in groups for other in groups}
     assert found.items() <= exact.items() and len(found) < len(exact) / 2
@@ -180,21 +182,28 @@ def test_overlaps_are_exact_across_tiles_and_keep_all_that_could_lead(spark):
 
 
 def test_crawlers_alone_propose_no_pairs(spark):
-    views = spark.range(7 * 2000).selectExpr("string(id DIV 7) AS product_id", "string(IF(id % 7 < 3, -(id % 7), id)) user_id")
+    viewer = "string(IF(id % 7 < 3, -(id % 7), id)) AS user_id"
+    views = spark.range(7 * 2000).selectExpr("string(id DIV 7) AS product_id", viewer)
     with shuffle_sizes(spark) as shuffled:
         assert similar_products(views).count() == 0
     assert max(shuffled) <= 3 * views.count()
 
 
+def random_halves(spark, group: str, groups: int, products: int):
+    """Groups that each hold a random half of the products."""
+    cells = spark.range(groups * products).where("hash(id) > 0")
+    return cells.selectExpr(f"string(id % {groups}) AS {group}", f"string(id DIV {groups}) AS product_id")
+
+
 def test_long_sessions_that_all_overlap_differently_shuffle_few_of_their_pairs(spark):
-    views = spark.range(20 * 2000).where("hash(id) > 0").selectExpr("string(id % 20) session_id", "string(id DIV 20) product_id")
+    views = random_halves(spark, "session_id", 20, 2000)
     with shuffle_sizes(spark) as shuffled:
         assert co_viewed_products(views).count() == 10 * 2000
     assert max(shuffled) <= 150 * 2000
 
 
 def test_large_baskets_shuffle_only_the_sets_that_are_frequent(spark):
-    lines = spark.range(40 * 300).where("hash(id) > 0").selectExpr("string(id % 40) order_id", "string(id DIV 40) product_id")
+    lines = random_halves(spark, "order_id", 40, 300)
     with shuffle_sizes(spark) as shuffled:
         found = rows(frequent_product_sets(lines, one_in=2), "order_count")
     assert found and max(shuffled) <= 3 * lines.count()

@@ -146,7 +146,8 @@ def test_delivery_losses(run):
 
 
 def test_trending(run):
-    buckets = [(A, at(9, 59), 50), (A, at(10), 2), (A, at(11), 5), (B, at(11, 59), 3), (B, at(12), 50), (C, at(10, 59), 1)]
+    buckets = [(A, at(9, 59), 50), (A, at(10), 2), (A, at(11), 5)]
+    buckets += [(B, at(11, 59), 3), (B, at(12), 50), (C, at(10, 59), 1)]
     partials = [dict(zip(("product_id", "minute_start", "view_count"), bucket, strict=True)) for bucket in buckets]
     result = run(rankings.trending_products, view_partials=partials)
     assert rows(result) == [(1, A, 5, 2, 3, 1.5), (2, B, 3, 0, 3, None)]
@@ -190,7 +191,8 @@ def test_request_counters_and_histogram(run):
 def test_downsampling_outages_and_restarts(run):
     values = [(at(10), 100), (at(10, 4, 59), 130), (at(10, 5), None), (at(11), 140), (at(11, 1), 7), (at(11, 1), 7)]
     samples = [{"scraped_at": time, "sample_value": value} for time, value in values]
-    samples += [{"metric": "up", "scraped_at": at(hour), "sample_value": up} for hour, up in enumerate([0, None, 0, 1, 0])]
+    scrapes = enumerate([0, None, 0, 1, 0])
+    samples += [{"metric": "up", "scraped_at": at(hour), "sample_value": up} for hour, up in scrapes]
     intervals = run(monitoring.downsample_counters, metric_samples=samples)
     assert [row[-5:] for row in rows(intervals)] == [(at(10), 2, 0, 30.0, 130.0), (at(11), 2, 1, 17.0, 7.0)]
     servers = run(monitoring.server_outages_and_restarts, metric_samples=samples)

@@ -236,7 +236,8 @@ def test_a_purge_subtracts_once_spares_other_days_and_revives_no_expired_bucket(
 def test_reads_around_a_time_open_only_its_days_and_miss_nothing_nearby(spark, store):
     times = [ago(minutes=7 * step) for step in range(1500)]
     load(store, VIEW, *({"event_time": time} for time in times))
-    assert {path.split("day_key=")[1][:8] for path in recent_views(store, 24, NOW).inputFiles()} == {"20250316", "20250317"}
+    listed = recent_views(store, 24, NOW).inputFiles()
+    assert {path.split("day_key=")[1][:8] for path in listed} == {"20250316", "20250317"}
     events = frame(spark, "view_events", [{"event_time": time} for time in times[:800:20]])
     near = read_near(store, VIEWS, events, 7 * 60, "event_time", "event_time")
     assert {(time,) for at, time in enumerate(times[:790]) if at % 20 in (19, 0, 1)} <= set(rows(near, "event_time"))

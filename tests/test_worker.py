@@ -38,9 +38,11 @@ def test_upkeep_bounds_the_store_and_follows_the_logs_clock(spark, store, tmp_pa
     assert sizes[0] > sizes[1] == sizes[3]
     assert rows(store.read(VIEW_ROLLUP), "view_count") == [(4,)] * 3
     forget_last_batch(*Path(store.path("_checkpoints")).iterdir())
-    inbox.receive([{"record_offset": 99, "appended_at": ago(hours=-2)}, {"topic": "other", "appended_at": ago(days=-9)}])
+    blank = {"record_offset": 99, "appended_at": ago(hours=-2)}
+    inbox.receive([blank, {"topic": "other", "appended_at": ago(days=-9)}])
     run_unattended(FileLog(spark, inbox.folder), store, upkeep_batches=100)
-    assert rows(store.read(VIEW_ROLLUP), "minute_start", "view_count") == [(ago(seconds=30), 4), (ago(days=-400, seconds=30), 4)]
+    buckets = rows(store.read(VIEW_ROLLUP), "minute_start", "view_count")
+    assert buckets == [(ago(seconds=30), 4), (ago(days=-400, seconds=30), 4)]
     assert store.read(FACT_TABLES[VIEW]).count() == 16
 
 
