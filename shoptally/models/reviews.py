@@ -1,13 +1,68 @@
-"""What staff's reviews say about accounts."""
+"""What staff's reviews say about accounts, and a model that extends their verdicts to all users."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
+from shoptally.events import EventKind
+from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
+from shoptally.models.automation import SIGNS, automation_scores
+from shoptally.operators.journeys import all_events
+from shoptally.operators.relational import union_all
+
+_PER_PRODUCT = (
+    "count(*) AS events",
+    "count(duration_ms) AS views",
+    "count(list_position) AS clicks",
+    "sum(log1p(quantity)) AS bulk",
+    "sum(log1p(list_position)) AS depth",
+    "sum(log1p(duration_ms)) AS dwell",
+    "sum(pow(log1p(duration_ms), 2)) AS squared_dwell",
+)
+_HABITS = {
+    "products": "count(*)",
+    "events_per_product": "avg(events)",
+    "favourite_share": "max(events) / sum(events)",
+    "click_share": "sum(clicks) / sum(events)",
+    "bulk_per_event": "sum(bulk) / sum(events)",
+    "mean_depth": "try_divide(sum(depth), sum(clicks))",
+    "mean_dwell": "try_divide(sum(dwell), sum(views))",
+    "dwell_variance": "try_divide(sum(squared_dwell), sum(views)) - pow(try_divide(sum(dwell), sum(views)), 2)",
+}
+_FEATURES = ("view_count", *SIGNS, *_HABITS)
 
 
 def review_verdicts(reviews: DataFrame) -> DataFrame:
     """Each user's ``verdict``: their latest decided review, with ties going to the greater ``review_id``."""
     latest = "max(struct(reviewed_at, review_id, looks_automated)).looks_automated AS verdict"
     return reviews.where("looks_automated IS NOT NULL").groupBy("user_id").agg(*exprs(latest))
+
+
+def behaviour_features(facts: Mapping[EventKind, DataFrame]) -> DataFrame:
+    """Each known user's ``features``, and the ``rule_score`` that fixed rules give them."""
+    met = all_events(facts).where(known("user_id")).groupBy("user_id", "product_id").agg(*exprs(*_PER_PRODUCT))
+    habits = met.groupBy("user_id").agg(*exprs(*(f"{measure} AS {name}" for name, measure in _HABITS.items())))
+    features = ", ".join(f"double(zeroifnull({name}))" for name in _FEATURES)
+    measured = automation_scores(facts).join(habits, "user_id")
+    return measured.selectExpr("user_id", "score AS rule_score", f"array({features}) AS features")
+
+
+def learn_automation(users: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add to ``behaviour_features`` the ``probability`` that staff would call the user automated.
+
+    A forest can tell apart several kinds of script, such as price watchers and bulk buyers, which no single rule
+    does. One featureless user of each verdict is counted in, so that there is a model before the first review.
+    """
+    prior = users.sparkSession.range(2, numPartitions=1).selectExpr(
+        "id = 1 AS verdict", f"array_repeat(0D, {len(_FEATURES)}) AS features"
+    )
+    examples = union_all([users.join(verdicts, "user_id"), prior]).selectExpr("features", "double(verdict) AS label")
+    examples, vectors = (rows.withColumn("features", array_to_vector("features")) for rows in (examples, users))
+    forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=3, seed=0).fit(examples)
+    chance = vector_to_array("probability")[1].alias("probability")
+    return forest.transform(vectors).select("user_id", "rule_score", chance)

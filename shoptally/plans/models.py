@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.functions.times import instant
-from shoptally.models import automation, embeddings, forecast, propensity, recommendations, segments
+from shoptally.models import automation, embeddings, forecast, propensity, recommendations, reviews, segments
 from shoptally.plans.defaults import TODAY, output_store, run_folder
 from shoptally.session import materialize
 from shoptally.sources.store import Table
-from shoptally.sources.tables import read_facts, read_table, read_tables
+from shoptally.sources.tables import read_facts, read_facts_of_both_gateways, read_table, read_tables
 
 # The last days are held out of training, so that a model can be judged on them.
 TRAIN_UNTIL = TODAY - timedelta(days=3)
@@ -69,3 +69,12 @@ def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def automated_visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How automated each user's behaviour looks, with the measures behind the score."""
     return automation.automation_scores(read_facts(spark, data_dir))
+
+
+def learned_automation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's chance of being automated, learned from staff's verdicts; one user in five is ``held_out``."""
+    users = materialize(reviews.behaviour_features(read_facts_of_both_gateways(spark, data_dir)))
+    verdicts = reviews.review_verdicts(read_table(spark, data_dir, "visitor_reviews"))
+    held_out = "crc32(user_id) % 5 = 0"
+    scored = reviews.learn_automation(users, verdicts.where(f"NOT {held_out}"))
+    return scored.join(verdicts, "user_id", "left").selectExpr("*", f"{held_out} AS held_out")

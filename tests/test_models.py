@@ -172,3 +172,10 @@ def test_only_the_crawler_of_the_captured_tables_is_flagged(spark, data_dir):
     views = rows(read_table(spark, data_dir, "view_events"), "user_id", "session_id")
     [((crawler, _), _)] = Counter(views).most_common(1)
     assert rows(models.automated_visitor_scores(spark, data_dir).where("automated"), "user_id") == [(crawler,)]
+
+
+def test_learned_automation_beats_the_fixed_rules_on_held_out_verdicts(spark, data_root):
+    scored = models.learned_automation_scores(spark, str(data_root / "sf0.1"))
+    unseen = scored.where("held_out AND verdict IS NOT NULL").toPandas()
+    by_rules = area_under_curve(unseen.rule_score, unseen.verdict)
+    assert area_under_curve(unseen.probability, unseen.verdict) > max(by_rules, 0.8)
