@@ -27,7 +27,7 @@ from shoptally.streaming import alerts, backlog, billing, matches, metrics, roll
 from shoptally.streaming.backfill import REJECTED_REQUESTS, backfill
 from shoptally.streaming.batches import checkpoint_of
 from shoptally.streaming.intake import publish_requests
-from shoptally.streaming.worker import DEAD_LETTERS, PROCESSED_VIEWS, WORKER, consume_records
+from shoptally.streaming.worker import DEAD_LETTERS, PROCESSED_VIEWS, UPKEEP_BATCHES, WORKER, consume_records
 
 KAFKA_PREFIX = "kafka://"
 
@@ -82,7 +82,7 @@ _ARGUMENTS = {
     "--upkeep": {
         "dest": "batches",
         "type": int,
-        "help": f"fold and expire the rollups after this many batches; {unattended.UPKEEP_BATCHES} with --every",
+        "help": f"fold and expire the rollups after this many batches; {UPKEEP_BATCHES} with --every",
     },
     "--fetch": {"type": int, "default": backlog.FETCH_RECORDS, "help": "records per partition and batch"},
     "--instance": {"default": "worker", "help": "the name under which the worker's counter is charted"},
@@ -105,7 +105,7 @@ def _consume(spark: SparkSession, log: str, store: str, position: str, every: st
     """Turn the log's records into facts and rollups."""
     source, warehouse = _open_log(spark, log), open_warehouse(spark, store)
     if every or batches:
-        unattended.run_unattended(source, warehouse, batches or unattended.UPKEEP_BATCHES, position, every)
+        unattended.run_unattended(source, warehouse, batches or UPKEEP_BATCHES, position, every)
     else:
         consume_records(source.stream(checkpoint_of(warehouse, WORKER), position), warehouse).awaitTermination()
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Container, Mapping
+from collections.abc import Container, Iterable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from shoptally.functions.ids import known
 from shoptally.functions.times import as_utc, day_key_of, within
 from shoptally.operators.relational import broadcast_if_small, lookup, union_all
 from shoptally.operators.rollups import RETENTION_HOURS, buckets_since, period_cutoff, sum_partials
-from shoptally.session import materialize
+from shoptally.session import materialize, run_together
 from shoptally.sources.store import Change, Load, Store, Table, day_of_folder
 from shoptally.sources.warehouse import FACT_TABLES, ROLLUPS, days_around, days_from, rollup_changes
 
@@ -93,6 +93,20 @@ def purge_users(store: Store, users: DataFrame) -> None:
     store.commit(changes)
 
 
+def merge_recent_loads(store: Store, tables: Iterable[Table]) -> None:
+    """Compact what several loads have added to, without looking into the other days. Undated tables merge whole."""
+
+    def merge(table: Table) -> None:
+        folders = store.folders(table)
+        if table.day_of:
+            loads = Counter(map(day_of_folder, folders))
+            compact_files(store, table, days={day for day in loads if loads[day] > 1})
+        elif len(folders) > 1:
+            store.commit([Change(table, store.read(table, folders).hint("rebalance"), folders)])
+
+    run_together(store.spark, merge, tables)
+
+
 def files_per_day(store: Store, table: Table, days: Container[int] | None = None) -> Counter[int]:
     """How many data files each day has."""
     files = Counter()

@@ -18,7 +18,9 @@ from shoptally.sources.files import Folder
 from shoptally.sources.store import Change, Load, Store, Table
 from shoptally.sources.tables import SCHEMAS
 from shoptally.sources.topics import EVENT_TOPICS, FileLog
-from shoptally.streaming.worker import consume_records
+from shoptally.sources.upkeep import merge_recent_loads
+from shoptally.sources.warehouse import ROLLUPS
+from shoptally.streaming.worker import LASTING_TABLES, UPKEEP_BATCHES, consume_records
 
 FETCH_RECORDS = 1000
 
@@ -37,13 +39,18 @@ PROGRESS = Table(
 
 
 def drain_backlog(
-    log: FileLog, store: Store, fetch: int = FETCH_RECORDS, after_commit: Callable[[Load], None] | None = None
+    log: FileLog,
+    store: Store,
+    fetch: int = FETCH_RECORDS,
+    upkeep_batches: int = UPKEEP_BATCHES,
+    after_commit: Callable[[Load], None] | None = None,
 ) -> None:
     """Store the log's records in batches of each partition's next ``fetch`` records, until none is left.
 
     A batch's facts, rollup rows, dead letters and ``PROGRESS`` rows appear in one commit. A later run first finishes
     the batch that was under way and then goes on after the recorded offsets. That progress is this job's own, so a
-    store is fed from one log either by this job or by the plain worker.
+    store is fed from one log either by this job or by the plain worker. Small files are merged every so many
+    batches, but nothing expires.
     """
     if fetch < 1:
         raise ValueError("fetch must be at least 1")
@@ -69,6 +76,8 @@ def drain_backlog(
                 break
             staging.move(f"{plan}/batch={number}", f"fetched/{number}")
             worker.processAllAvailable()
+            if number % upkeep_batches == 0:
+                merge_recent_loads(store, [*LASTING_TABLES, *ROLLUPS, PROGRESS])
     finally:
         worker.stop()
 

@@ -6,7 +6,6 @@ catches up on an old log expires nothing too early.
 
 from __future__ import annotations
 
-from collections import Counter
 from contextlib import suppress
 from datetime import timedelta
 
@@ -14,15 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.functions.times import EPOCH
-from shoptally.session import run_together
-from shoptally.sources.store import Change, ConflictError, Load, Store, Table, day_of_folder
+from shoptally.sources.store import Change, ConflictError, Load, Store, Table
 from shoptally.sources.topics import FileLog, KafkaLog
-from shoptally.sources.upkeep import compact_files, compact_rollups
-from shoptally.sources.warehouse import FACT_TABLES
+from shoptally.sources.upkeep import compact_rollups, merge_recent_loads
 from shoptally.streaming.batches import checkpoint_of
-from shoptally.streaming.worker import DEAD_LETTERS, PROCESSED_VIEWS, WORKER, consume_records
-
-UPKEEP_BATCHES = 12
+from shoptally.streaming.worker import LASTING_TABLES, UPKEEP_BATCHES, WORKER, consume_records
 
 LOG_CLOCK = Table("log_clock", {"appended_at": "timestamp"})
 
@@ -63,15 +58,8 @@ def consume_with_upkeep(
 
 def tidy_store(store: Store) -> None:
     """Fold and expire the rollups by the worker's clock, and merge the small files of the days that it added to."""
-
-    def tidy(table: Table) -> None:
-        folders = store.folders(table)
-        if table != LOG_CLOCK:
-            loads = Counter(map(day_of_folder, folders))
-            compact_files(store, table, days={day for day in loads if loads[day] > 1})
-        elif folders:
-            clock = store.read(LOG_CLOCK, folders).selectExpr(_LATEST)
-            compact_rollups(store, EPOCH + timedelta(seconds=clock.selectExpr("unix_seconds(appended_at)").first()[0]))
-            store.commit([Change(LOG_CLOCK, clock, folders)])
-
-    run_together(store.spark, tidy, [LOG_CLOCK, *FACT_TABLES.values(), DEAD_LETTERS, PROCESSED_VIEWS])
+    if folders := store.folders(LOG_CLOCK):
+        clock = store.read(LOG_CLOCK, folders).selectExpr(_LATEST)
+        compact_rollups(store, EPOCH + timedelta(seconds=clock.selectExpr("unix_seconds(appended_at)").first()[0]))
+        store.commit([Change(LOG_CLOCK, clock, folders)])
+    merge_recent_loads(store, LASTING_TABLES)

@@ -15,7 +15,7 @@ from shoptally.operators.counters import sample_counters
 from shoptally.operators.records import decode_records, facts_of, with_readable_ids
 from shoptally.operators.relational import union_all
 from shoptally.sources.store import Change, Load, Store, Table
-from shoptally.sources.warehouse import LOG_POSITION, fact_changes, rollup_changes
+from shoptally.sources.warehouse import FACT_TABLES, LOG_POSITION, fact_changes, rollup_changes
 from shoptally.streaming.batches import commit_batches
 
 WORKER = "worker"
@@ -29,6 +29,10 @@ PROCESSED_VIEWS = Table(
     "processed_views", {"counted_at": "timestamp", "views": "bigint"}, day_of="counted_at", measures=("views",)
 )
 
+# What the worker writes besides the rollups, and how many batches it may add to them between merges.
+LASTING_TABLES = (*FACT_TABLES.values(), DEAD_LETTERS, PROCESSED_VIEWS)
+UPKEEP_BATCHES = 12
+
 
 def consume_records(
     records: DataFrame,

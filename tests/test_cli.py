@@ -66,6 +66,18 @@ def test_derived_tables_follow_their_logs(run, spark, tmp_path):
     assert "1 1 4" in run("sql", store, f"SELECT concat_ws(' ', {totals}) AS totals FROM click_outcomes")
 
 
+def test_a_drained_store_is_charted_and_purged(run, spark, tmp_path):
+    log, store = FileLog(spark, tmp_path / "log"), tmp_path / "store"
+    records = [{"record_offset": user, "payload": payload(VIEW, {"user_id": uid(user)})} for user in range(3)]
+    frame(spark, "topic_records", records).write.parquet(log.path)
+    frame(spark, "visitor_reviews", [{"user_id": uid(2)}]).write.parquet(str(tmp_path / "users"))
+    run("drain", log.path, store)
+    run("sample", store, "--instance", "first-worker", "--as-of", NOW)
+    assert "first-worker" in run("panel", "processed-rate", store, "--as-of", NOW)
+    run("purge", store, tmp_path / "users")
+    assert json.loads(run("top-products", store, "--as-of", NOW)) == [{"product_id": uid(1), "count": 2}]
+
+
 def test_a_missing_store_is_an_error_and_not_an_empty_answer(run, tmp_path):
     with pytest.raises(SystemExit):
         run("top-products", tmp_path / "nowhere")

@@ -56,7 +56,8 @@ def test_a_backlog_is_drained_in_fetches_across_a_stop(spark, store, tmp_path):
     backlog.append(frame(spark, "topic_records", [*records, view(0) | {"partition_no": 5}, {"topic": "other"}]))
     with pytest.raises(StreamingQueryException, match="stopped after batch 0"):
         drain_backlog(backlog, store, fetch=2, after_commit=stop)
-    drain_backlog(backlog, store, fetch=2)
+    drain_backlog(backlog, store, fetch=2, upkeep_batches=3)
+    assert len(store.folders(PROGRESS)) == len(store.folders(VIEW_ROLLUP)) == 1
     assert rows(store.read(PROGRESS).drop("topic")) == [
         (1, 0, 3, 4, 2, 1, 3),
         (1, 5, 0, 0, 1, 1, 0),
