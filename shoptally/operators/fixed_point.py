@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import count, islice
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,11 @@ MEMORY = 40
 # A node is a hub if it feeds more terms than this and more than one task's share of them.
 HUB_TERMS = 100_000
 
-# The residual first aimed for, as a share of the tolerance; it suffices where walks take up to fifty steps.
+# The residual at which the error is first bounded, as a share of the tolerance.
 _FIRST_AIM = 0.01
-_ROUNDING_NOISE = 1e-14
+
+# Values are mixed by their absolute changes until they exceed the largest change this many times.
+_RELATIVE_FROM = 1e6
 
 
 def solve(nodes: DataFrame, key: str, terms: DataFrame, tolerance: float, hub_terms: int = HUB_TERMS) -> DataFrame:
@@ -63,29 +67,35 @@ def solve(nodes: DataFrame, key: str, terms: DataFrame, tolerance: float, hub_te
 
 
 def _solve_within(steps: Steps, values: DataFrame, tolerance: float, passes: int) -> tuple[DataFrame, bool]:
-    """Better values, and whether their error is proven to be within the tolerance.
-
-    If no residual exceeds a share of its value, no error exceeds that share of what the same equations give with the
-    values as their constants. Solving those until each residual is half its constant bounds that within a factor of 2.
+    """Better values, and whether their error is proven to be within the tolerance."""
+    aim, growth = tolerance * _FIRST_AIM, inf
+    for results, residual in islice(_passes(steps, values.selectExpr("*", "double(NULL) AS given")), passes):
+        values = results.select("source", "value")
+        if residual <= aim and growth == inf:
+            if (estimate := _error_growth(steps, values, passes)) == inf:
+                break
+            # Once the values are within a third of the solution, twice the estimate holds for all later ones too.
+            aim, growth = 0.1 / estimate, 2 * estimate if 3 * residual * estimate <= 1 else inf
+        if residual * growth <= tolerance:
+            return values, True
+    return values, False
+
+
+def _error_growth(steps: Steps, values: DataFrame, passes: int) -> float:
+    """At most how many times the largest relative residual any relative error can be.
+
+    That is bounded by what the same equations give with the values as their constants, and a rough solution will do.
     """
-    aim = tolerance * _FIRST_AIM
-    while True:
-        values, residual = _iterate(steps, values.selectExpr("*", "double(NULL) AS given"), aim, passes)
-        if residual > aim:
-            return values, False
-        sums, rough = _iterate(steps, values.selectExpr("*", "value AS given"), 0.5, passes, "given")
-        if rough > 0.5:
-            return values, False
-        growth = sums.selectExpr("coalesce(max(try_divide(value, given)), 1)").first()[0] / (1 - rough)
-        if residual * growth <= tolerance or aim == _ROUNDING_NOISE:
-            return values, residual * growth <= tolerance
-        aim = max(tolerance / growth / 3, _ROUNDING_NOISE)
-
-
-def _iterate(steps: Steps, values: DataFrame, aim: float, passes: int, *kept: str) -> tuple[DataFrame, float]:
-    """Run passes until the largest relative residual is within the aim; returns the values and that residual."""
+    for sums, residual in islice(_passes(steps, values.selectExpr("*", "value AS given")), passes):
+        if residual <= 0.5:
+            return sums.selectExpr("coalesce(max(try_divide(value, given)), 1)").first()[0] / (1 - residual)
+    return inf
+
+
+def _passes(steps: Steps, values: DataFrame) -> Iterator[tuple[DataFrame, float]]:
+    """Ever better values, each time with their largest relative residual."""
     history = None
-    for number in range(passes):
+    for number in count():
         results = steps(values).selectExpr("*", "array(value) AS results", "array(value - start) AS changes")
         if history is not None:
             longer = (f"slice({name} || past_{name}, 1, {MEMORY}) AS {name}" for name in ("results", "changes"))
@@ -93,18 +103,17 @@ def _iterate(steps: Steps, values: DataFrame, aim: float, passes: int, *kept: st
             results = results.selectExpr("source", "given", "start", "last", "value", *longer)
         results = carry_over(results, number)
         relative = "abs(value - last) / greatest(coalesce(given, last), 1e-300D)"
-        (residual,) = results.selectExpr(f"coalesce(max({relative}), 0)").first()
-        if residual <= aim:
-            break
+        worst = (f"zeroifnull(max({measure}))" for measure in (relative, "abs(value - start)"))
+        residual, change = results.selectExpr(*worst).first()
+        yield results, residual
         mixed = "aggregate(zip_with(results, weights, (result, weight) -> result * weight), 0D, (sum, x) -> sum + x)"
-        weights = ", ".join(f"{weight:.17e}D" for weight in (_best_mix(results) if number else [1]))
+        weights = ", ".join(f"{weight:.17e}D" for weight in (_best_mix(results, change) if number else [1]))
         values = results.selectExpr("*", f"array({weights}) AS weights").selectExpr("source", "given", f"{mixed} value")
         history = results.selectExpr("source", "results AS past_results", "changes AS past_changes")
-    return results.select("source", "value", *kept), residual
 
 
-def _best_mix(results: DataFrame) -> np.ndarray:
-    """Weights that add up to 1 and minimise the mixed relative changes, by a QR decomposition in each task."""
+def _best_mix(results: DataFrame, largest_change: float) -> np.ndarray:
+    """Weights that add up to 1 and minimise the mixed changes, by a QR decomposition in each task."""
 
     def triangle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
@@ -112,7 +121,7 @@ def _best_mix(results: DataFrame) -> np.ndarray:
             rows = [np.linalg.qr(np.vstack([*rows, np.asarray(batch[0].flatten()).reshape(len(batch), -1)]), "r")]
         yield from (pa.record_batch({"row": factor.tolist()}) for factor in rows)
 
-    scale = "greatest(coalesce(given, greatest(abs(start), abs(value))), 1e-100D)"
+    scale = f"greatest(coalesce(given, greatest(abs(value), {_RELATIVE_FROM * largest_change:e}D)), 1e-100D)"
     relative = results.selectExpr(f"transform(changes, change -> change / {scale}) AS changes")
     changes = np.array(relative.mapInArrow(triangle, "row array<double>").toArrow()["row"].to_pylist())
     latest, alternatives = changes[:, 0], changes[:, :1] - changes[:, 1:]

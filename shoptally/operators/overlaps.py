@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from shoptally.functions.sql import exprs
 from shoptally.operators.relational import lookup, union_all
 from shoptally.session import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAIRS_PER_TILE = 2**22
 
 _PAIRS_PER_STRIP = 2**20
@@ -51,30 +56,7 @@ def count_overlaps(
         return lookup(rows.selectExpr("*", block(side)), met, ["group"])
 
     def count(tile: pa.Table) -> pa.Table:
-        coded = [pc.dictionary_encode(tile[name].combine_chunks()) for name in ("item", "other", "group")]
-        item, other, group = (np.asarray(column.indices.fill_null(-1), np.int64) for column in coded)
-        left, right = np.flatnonzero(other < 0), np.flatnonzero(item < 0)
-        left, right = left[np.argsort(item[left])], right[np.argsort(group[right])]
-        starts = np.searchsorted(group[right], group[left])
-        sizes = np.searchsorted(group[right], group[left], side="right") - starts
-        strips = (np.cumsum(sizes) // _PAIRS_PER_STRIP)[np.searchsorted(item[left], item[left])]
-        wanted, slack, found = pa.array((item << 32 | other)[group < 0]), np.zeros(len(tile), np.int64), []
-        slack[item[left]] = tile["slack"].take(left)
-        for strip in np.split(np.arange(len(left)), np.flatnonzero(np.diff(strips)) + 1):
-            counts = sizes[strip]
-            partners = np.repeat(starts[strip] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            met = np.repeat(item[left[strip]] << 32, counts) | other[right[partners]]
-            keys, overlaps = np.unique(met, return_counts=True)
-            kept = overlaps >= at_least
-            if near_best:
-                owners = keys >> 32
-                ranked = np.sort(owners << 32 | overlaps)
-                matched = np.searchsorted(ranked, owners << 32 | overlaps + slack[owners], side="right")
-                kept &= np.searchsorted(ranked, owners + 1 << 32) - matched < near_best
-            found.append(np.stack([keys, overlaps])[:, kept | np.asarray(pc.is_in(keys, wanted))])
-        keys, overlaps = np.concatenate(found, axis=1)
-        names = (column.dictionary.take(codes) for column, codes in zip(coded, np.divmod(keys, 2**32), strict=False))
-        return pa.table([*names, overlaps], ["item", "other", "overlap"])
+        return _count_tile(tile, at_least, near_best)
 
     tiles = [
         dealt(items, "item", others, "other"),
@@ -83,3 +65,40 @@ def count_overlaps(
     ]
     by_tile = union_all(tiles).groupBy("item_block", "other_block")
     return by_tile.applyInArrow(count, "item string, other string, overlap bigint")
+
+
+def _count_tile(tile: pa.Table, at_least: int, near_best: int | None) -> pa.Table:
+    """A tile's rows each lack one of item, other and group; a pair is coded as two numbers in one integer."""
+    coded = [pc.dictionary_encode(tile[name].combine_chunks()) for name in ("item", "other", "group")]
+    item, other, group = (np.asarray(column.indices.fill_null(-1), np.int64) for column in coded)
+    asked, slack, found = pa.array((item << 32 | other)[group < 0]), np.zeros(len(tile), np.int64), []
+    slack[item[other < 0]] = tile["slack"].filter(other < 0)
+    for met in _meetings(item[other < 0], group[other < 0], other[item < 0], group[item < 0]):
+        pairs, overlaps = np.unique(met, return_counts=True)
+        kept = overlaps >= at_least
+        if near_best:
+            kept &= _rivals_above(pairs >> 32, overlaps, overlaps + slack[pairs >> 32]) < near_best
+        found.append(np.stack([pairs, overlaps])[:, kept | np.asarray(pc.is_in(pairs, asked))])
+    pairs, overlaps = np.concatenate(found, axis=1)
+    names = (column.dictionary.take(codes) for column, codes in zip(coded, np.divmod(pairs, 2**32), strict=False))
+    return pa.table([*names, overlaps], ["item", "other", "overlap"])
+
+
+def _meetings(
+    items: np.ndarray, item_groups: np.ndarray, others: np.ndarray, other_groups: np.ndarray
+) -> Iterator[np.ndarray]:
+    """A pair for every group that holds both, in strips of bounded size that keep each item's pairs together."""
+    by_item, by_group = np.argsort(items), np.argsort(other_groups)
+    items, others = items[by_item], others[by_group]
+    starts, ends = (np.searchsorted(other_groups[by_group], item_groups[by_item], side) for side in ("left", "right"))
+    strips = (np.cumsum(ends - starts) // _PAIRS_PER_STRIP)[np.searchsorted(items, items)]
+    for strip in np.split(np.arange(len(items)), np.flatnonzero(np.diff(strips)) + 1):
+        sizes = ends[strip] - starts[strip]
+        partners = np.repeat(ends[strip] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        yield np.repeat(items[strip] << 32, sizes) | others[partners]
+
+
+def _rivals_above(items: np.ndarray, overlaps: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """For each pair, how many pairs of the same item have an overlap above its level."""
+    ranked = np.sort(items << 32 | overlaps)
+    return np.searchsorted(ranked, (items + 1) << 32) - np.searchsorted(ranked, items << 32 | levels, side="right")
