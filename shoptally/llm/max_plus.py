@@ -8,6 +8,7 @@ associative; once they have fixed the state at every cut, each chunk can be trac
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from math import inf
 from typing import NamedTuple
 
@@ -39,20 +40,18 @@ def transfer_of(model: PieceModel, before: str, chunk: str, after: str) -> Trans
     text = before + chunk + after
     entries = _states(model, text, len(before)) if before else [(0, "")]
     exits = _states(model, text, len(before + chunk)) if after else [(len(text), "")]
-    scores, lengths = np.full((len(entries), len(exits)), -inf), {}
-    for start in {end for end, _ in entries}:
-        sweep = model.sweep(text[start:])
-        for column, (end, last) in enumerate(exits):
-            inner = [*sweep.path(end - len(last) - start), last]
-            backwards = [len(piece) for piece in reversed(inner)]
-            for row, (entry_end, first) in enumerate(entries):
-                if entry_end == start:
-                    lengths[row, column] = np.array([*backwards, len(first)], ">u2").tobytes()
-                    if model.may_follow(first, inner[0]) and model.may_follow(*[first, *inner[-2:]][-2:]):
-                        scores[row, column] = sweep.scores[end - len(last) - start] + model.weight(last)
-    rows = range(len(entries))
-    orders = [sorted(rows, key=lambda row: lengths[row, column]) for column in range(len(exits))]
-    return Transfer(scores.tolist(), np.argsort(orders).T.tolist(), [end - len(before) for end, _ in entries])
+    sweeps = {start: model.sweep(text[start:]) for start in {end for end, _ in entries}}
+    scores, preferences = np.full((len(entries), len(exits)), -inf), np.zeros((len(entries), len(exits)), int)
+    for column, (end, last) in enumerate(exits):
+        paths = {start: [*sweep.path(end - len(last) - start), last] for start, sweep in sweeps.items()}
+        for row, (start, first) in enumerate(entries):
+            joints = [(first, paths[start][0]), *pairwise(paths[start][-2:])]
+            if all(model.may_follow(*joint) for joint in joints):
+                scores[row, column] = sweeps[start].scores[end - len(last) - start] + model.weight(last)
+        backwards = {start: [len(piece) for piece in reversed(path)] for start, path in paths.items()}
+        lengths = [[*backwards[start], len(first)] for start, first in entries]
+        preferences[sorted(range(len(entries)), key=lengths.__getitem__), column] = range(len(entries))
+    return Transfer(scores.tolist(), preferences.tolist(), [end - len(before) for end, _ in entries])
 
 
 def best_reaches(transfers: Sequence[Transfer]) -> list[int]:

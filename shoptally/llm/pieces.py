@@ -12,7 +12,8 @@ No piece crosses the start of a word, so words are solved on their own and remem
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -79,13 +80,12 @@ class PieceModel:
         """What a piece adds to a path. Every path holds the same unknown characters, so they add nothing."""
         return 0.0 if self.merging else self._priorities.get(piece, 0.0)
 
-    def matches(self, text: str) -> list[tuple[int, tuple[str, int, float]]]:
+    def matches(self, text: str) -> Iterator[tuple[int, tuple[str, int, float]]]:
         """Every piece and unknown character, with its length and weight, by last position and then longest first."""
-        found = list(self._automaton.iter(text))
         if self.alphabet.issuperset(text):
-            return found
-        unknown = [(place, (char, 1, 0.0)) for place, char in enumerate(text) if char not in self.alphabet]
-        return sorted(found + unknown, key=lambda match: match[0])
+            return self._automaton.iter(text)
+        unknown = ((place, (char, 1, 0.0)) for place, char in enumerate(text) if char not in self.alphabet)
+        return heapq.merge(self._automaton.iter(text), unknown, key=lambda match: match[0])
 
     def sweep(self, text: str) -> Sweep:
         """Viterbi's forward pass. Only a strictly better path replaces another, which is the model's tie rule."""
