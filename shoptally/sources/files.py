@@ -31,7 +31,7 @@ class Folder:
     @property
     def qualified_path(self) -> str:
         """The absolute path with its file system, the same however the folder was spelt."""
-        return self._files.makeQualified(self._at(".")).toString()
+        return self._files.makeQualified(self._at(".")).toString().rstrip("/")
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
