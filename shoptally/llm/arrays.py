@@ -42,6 +42,16 @@ def hash_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(values + places * GOLDEN), bounds_of(sizes)[:-1]))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned 64-bit keys that is quick where their high bits mostly decide.
+
+    Sorting values is several times faster than sorting positions, so positions ride along in the low bits.
+    """
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")]
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

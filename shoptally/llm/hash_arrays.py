@@ -34,13 +34,13 @@ class HashArray:
         shards = shard_of(hashes, self.shards)
         order = np.argsort(shards, kind="stable")
         bounds = run_bounds(shards[order])
-        found = np.zeros((len(hashes), self.width), np.int64)
+        hashes, found = hashes[order], np.zeros((len(hashes), self.width), np.int64)
         for shard, start, end in zip(shards[order[bounds[:-1]]].tolist(), bounds[:-1], bounds[1:], strict=True):
             if shard in self.files:
-                asked = order[start:end]
-                present, counters = _search(hashes[asked], **_mapped(self.folder, self.files[shard]))
-                found[asked[present]] = counters
-        return found.T
+                found[start:end] = _search(hashes[start:end], **_mapped(self.folder, self.files[shard]))
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return found.take(places, axis=0).T
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -56,7 +56,9 @@ def write_shard(folder: str, hashes: np.ndarray, counters: np.ndarray, whole_has
     """
     bits = max(len(hashes).bit_length() - 3, 1)
     buckets, tails = _split(hashes, bits, np.dtype(np.uint64 if whole_hashes else np.uint32))
-    _, examples, codes = np.unique(hash_columns(counters), return_index=True, return_inverse=True)
+    codes = np.asarray(pa.array(hash_columns(counters)).dictionary_encode().indices)
+    examples = np.zeros(codes.max() + 1, np.int64)
+    examples[codes] = np.arange(len(codes))
     arrays = {
         "directory": _narrow(np.searchsorted(buckets, np.arange(2**bits + 1))),
         "tails": tails,
@@ -91,8 +93,8 @@ def _mapped(folder: str, name: str) -> dict[str, np.ndarray]:
 
 def _search(
     hashes: np.ndarray, directory: np.ndarray, tails: np.ndarray, codes: np.ndarray, counters: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Bisect all the hashes' buckets in step; returns which hashes are present, and their counters."""
+) -> np.ndarray:
+    """The hashes' rows of counters, found by bisecting all their buckets in step."""
     buckets, wanted = _split(hashes, len(directory).bit_length() - 1, tails.dtype)
     first, last = directory[buckets].astype(np.int64), directory[buckets + 1].astype(np.int64) - 1
     place = np.minimum(first, last)
@@ -100,7 +102,7 @@ def _search(
         probe = np.minimum(place + 2**power, last)
         place = np.where(tails[probe] <= wanted, probe, place)
     present = (first <= last) & (tails[place] == wanted)
-    return present, counters.take(codes[place[present]], axis=0)
+    return counters.take(codes[place], axis=0) * present[:, None]
 
 
 def _split(hashes: np.ndarray, bits: int, tail_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -10,17 +10,16 @@ A text's tokens are its words, separated by ASCII white space and with A-Z lower
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 
-from shoptally.llm.arrays import hash_columns, owners_of, run_bounds
-from shoptally.llm.hash_arrays import HashArray, make_mappable, shard_of, write_shard
+from shoptally.llm.arrays import hash_columns, owners_of
+from shoptally.llm.hash_arrays import HashArray, make_mappable, write_shard
+from shoptally.llm.partial_counts import FAN_OUT, PARCELS, PartialCounts
 from shoptally.llm.runtime import save, text_bytes, texts_of
 from shoptally.llm.texts import Texts, blocks
 from shoptally.session import scratch_folder
@@ -33,8 +32,6 @@ _END_HASH = 0
 _TEXT_BYTES_PER_NEW_WORD = 32
 _BLOCK_BYTES = 3 * 2**20
 
-# A row is either a parcel of partial counts for a shard, or the receipt for a shard that was written.
-_PARCELS = "shard bigint, parcel binary, file string, tally array<bigint>"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -54,7 +51,8 @@ class Level:
     def discounts(self) -> np.ndarray:
         """What is taken from counts of 0, 1, 2 and more: half the count where too little data gives no estimate."""
         n = self.tally
-        estimates = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[1] and n[k] else 0 for k in (1, 2, 3)]
+        singletons = n[1] / max(n[1] + 2 * n[2], 1)
+        estimates = [k - (k + 1) * singletons * n[k + 1] / n[k] if n[k] else 0 for k in (1, 2, 3)]
         return np.array([0, *(value if 0 < value < k else k / 2 for k, value in enumerate(estimates, 1))])
 
 
@@ -68,27 +66,30 @@ class LanguageModel:
     levels: Sequence[Level]
 
 
-def train_language_model(documents: DataFrame, order: int = 3, grams_per_shard: int = GRAMS_PER_SHARD) -> LanguageModel:
+def train_language_model(
+    documents: DataFrame, order: int = 3, grams_per_shard: int = GRAMS_PER_SHARD, fan_out: int = FAN_OUT
+) -> LanguageModel:
     """Count all n-grams of all texts and store them in the shared folder.
 
     Every row counts, also a repeated one or one without ``doc_id``. An empty table gives a model that knows only
-    the unknown token. ``grams_per_shard`` bounds a task's memory and does not change the model.
+    the unknown token. The last two arguments divide the work and do not change the model.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     texts = texts_of(documents).select("text")
-    words = _count_words(texts, text_bytes(texts) // (_TEXT_BYTES_PER_NEW_WORD * grams_per_shard) + 1)
-    shards = words.tally[0] // grams_per_shard + 1
+    word_shards = text_bytes(texts) // (_TEXT_BYTES_PER_NEW_WORD * grams_per_shard) + 1
+    words = _count_words(texts, PartialCounts(word_shards, fan_out, length=1, width=1))
+    highest = PartialCounts(words.tally[0] // grams_per_shard + 1, fan_out, length=order, width=1)
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):
             ids, _, bounds = _token_ids(block, words.grams)
-            grams = _grams(ids, bounds, order)[:, ids != _START_ID]
-            yield _parcels(*_add_up(grams, np.ones_like(grams[:1])), shards)
+            grams = _grams(ids, bounds, order).compress(ids != _START_ID, axis=1)
+            yield highest.send(grams, [np.ones_like(grams[0])])
 
-    parcels, levels = texts.mapInArrow(count_grams, _PARCELS), []
+    parcels, levels = texts.mapInArrow(count_grams, PARCELS), []
     for length in range(order, 0, -1):
-        parcels, level = _store_level(parcels, length, 1 if length == order else 5, shards)
+        parcels, level = _store_level(parcels, highest if length == order else _lower(highest, length))
         levels.insert(0, level)
     return LanguageModel(words.grams, words.tally[0], sum(words.tally[1:]), levels)
 
@@ -144,7 +145,8 @@ def _token_ids(block: pa.RecordBatch, vocabulary: HashArray) -> tuple[np.ndarray
     """The ids and training counts of all tokens, with a start token before each text, and the texts' bounds."""
     hashes, bounds = _token_hashes(block)
     distinct = pc.dictionary_encode(hashes)
-    ids, counts = (column[np.asarray(distinct.indices)] for column in vocabulary.find(np.asarray(distinct.dictionary)))
+    found = vocabulary.find(hash_columns([np.asarray(distinct.dictionary)]))
+    ids, counts = (column[np.asarray(distinct.indices)] for column in found)
     ids = np.insert(np.where(counts > 0, ids, _UNKNOWN_ID), bounds[:-1], _START_ID).view(np.uint64)
     return ids, np.insert(counts, bounds[:-1], 0), bounds + np.arange(len(bounds))
 
@@ -155,45 +157,45 @@ def _grams(ids: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     return np.stack([ids[np.maximum(places - back, starts)] for back in reversed(range(order))])
 
 
-def _count_words(texts: DataFrame, shards: int) -> Level:
+def _count_words(texts: DataFrame, partials: PartialCounts) -> Level:
     folder = _new_folder(texts)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):
-            hashes, counts = (np.asarray(column) for column in pc.value_counts(_token_hashes(block)[0]).flatten())
-            yield _parcels(hashes, hashes[None], counts.view(np.uint64)[None], shards)
-
-    def store(parcels: pa.Table) -> pa.Table:
-        shard, (hashes, partial_counts) = parcels["shard"][0].as_py(), _unpack(parcels, 2)
-        hashes, places = np.unique(hashes, return_inverse=True)
-        counts = np.zeros_like(hashes)
-        np.add.at(counts, places, partial_counts)
+            words, counts = (np.asarray(column) for column in pc.value_counts(_token_hashes(block)[0]).flatten())
+            yield partials.send(words[None], [counts])
+
+    def store(received: pa.Table) -> pa.Table:
+        shard, (hashes, _, (counts,)) = received["shard"][0].as_py(), partials.receive(received)
         # Frequent words get small ids, which makes the n-grams compress well.
-        ids = np.argsort(np.argsort(counts, kind="stable")[::-1]) * shards + shard + _FIRST_WORD_ID
+        ids = np.argsort(np.argsort(counts, kind="stable")[::-1]) * partials.shards + shard + _FIRST_WORD_ID
         file = write_shard(folder, hashes, np.stack([ids.view(np.uint64), counts]), whole_hashes=True)
         return pa.Table.from_batches([_receipt(shard, file, counts)])
 
-    written = texts.mapInArrow(count, _PARCELS).groupBy("shard").applyInArrow(store, _PARCELS)
-    return _level(save(written, "word-counts"), folder, shards, width=2)
+    written = partials.by_shard(texts.mapInArrow(count, PARCELS)).applyInArrow(store, PARCELS)
+    return _level(save(written, "word-counts"), folder, partials.shards, width=2)
 
 
-def _store_level(parcels: DataFrame, length: int, width: int, shards: int) -> tuple[DataFrame, Level]:
+def _store_level(parcels: DataFrame, partials: PartialCounts) -> tuple[DataFrame, Level]:
     """Store the n-grams of one length, and pass what they add to their suffixes and contexts to the next level."""
-    folder = _new_folder(parcels)
+    folder, lower = _new_folder(parcels), _lower(partials, partials.length - 1)
 
     def store(received: pa.Table) -> pa.Table:
-        hashes, grams, counters = _add_up(*np.split(_unpack(received, length + width), [length]))
-        sent = [_receipt(received["shard"][0].as_py(), write_shard(folder, hashes, counters), counters[0])]
-        grams, counts = grams[:, counters[0] > 0], counters[0, counters[0] > 0]
-        if length > 1:
-            hashes, suffixes, predecessors = _add_up(grams[1:], np.ones_like(counts)[None])
-            sent.append(_parcels(hashes, suffixes, np.pad(predecessors, [(0, 4), (0, 0)]), shards))
-            hashes, contexts, extensions = _add_up(grams[:-1], np.stack([counts, counts == 1, counts == 2, counts > 2]))
-            sent.append(_parcels(hashes, contexts, np.pad(extensions, [(1, 0), (0, 0)]), shards))
+        shard, (hashes, grams, counters) = received["shard"][0].as_py(), partials.receive(received)
+        sent = [_receipt(shard, write_shard(folder, hashes, counters), counters[0])]
+        grams, counts = grams.compress(counters[0] > 0, axis=1), counters[0][counters[0] > 0]
+        if lower.length:
+            sent.append(lower.send(grams[1:], [np.ones_like(counts)], sender=shard))
+            extensions = [counts, counts == 1, counts == 2, counts > 2]
+            sent.append(lower.send(grams[:-1], extensions, first_counter=1, sender=shard))
         return pa.Table.from_batches(sent)
 
-    written = save(parcels.groupBy("shard").applyInArrow(store, _PARCELS), "gram-counts")
-    return written.where("parcel IS NOT NULL"), _level(written, folder, shards, width)
+    written = save(partials.by_shard(parcels).applyInArrow(store, PARCELS), "gram-counts")
+    return written.where("parcel IS NOT NULL"), _level(written, folder, partials.shards, partials.width)
+
+
+def _lower(partials: PartialCounts, length: int) -> PartialCounts:
+    return replace(partials, length=length, width=5)
 
 
 def _new_folder(rows: DataFrame) -> str:
@@ -207,42 +209,8 @@ def _level(written: DataFrame, folder: str, shards: int, width: int) -> Level:
     receipts = written.where("file IS NOT NULL").select("shard", "file", "tally").collect()
     make_mappable(written.sparkSession, folder)
     tally = [sum(receipt.tally[place] for receipt in receipts) for place in range(6)]
-    return Level(HashArray(folder, shards, {receipt.shard: receipt.file for receipt in receipts}, width), tally)
-
-
-def _add_up(grams: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ascending hashes of the distinct n-grams, those n-grams, and the sums of their counters."""
-    hashes = hash_columns(grams)
-    order = np.argsort(hashes)
-    bounds = run_bounds(hashes[order])
-    sums = np.stack([np.diff(np.cumsum(column[order])[bounds[1:] - 1], prepend=np.uint64(0)) for column in counters])
-    examples = order[bounds[:-1]]
-    return hashes[examples], grams.take(examples, axis=1), sums
-
-
-def _parcels(hashes: np.ndarray, grams: np.ndarray, counters: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row per shard. Sorted, delta-coded and compressed by byte plane, an n-gram takes about four bytes."""
-    targets = shard_of(hashes, shards)
-    order = np.argsort(grams[0])
-    order = order[np.argsort(targets[order], kind="stable")]
-    bounds, compressor, parcels = run_bounds(targets[order]), zstandard.ZstdCompressor(level=1), []
-    for start, end in pairwise(bounds):
-        columns = np.concatenate([part.take(order[start:end], axis=1) for part in (grams, counters)])
-        columns[0, 1:] = np.diff(columns[0])
-        parcels.append(compressor.compress(columns.view(np.uint8).reshape(-1, 8).T.tobytes()))
-    absent = (pa.nulls(len(parcels), kind) for kind in (pa.string(), pa.list_(pa.int64())))
-    columns = [targets[order[bounds[:-1]]].astype(np.int64), pa.array(parcels, pa.binary()), *absent]
-    return pa.record_batch(columns, names=["shard", "parcel", "file", "tally"])
-
-
-def _unpack(received: pa.Table, column_count: int) -> np.ndarray:
-    decompressor, parts = zstandard.ZstdDecompressor(), []
-    for parcel in received["parcel"].to_pylist():
-        planes = np.frombuffer(decompressor.decompress(parcel), np.uint8).reshape(8, -1)
-        columns = np.stack(planes, axis=1).view(np.uint64).reshape(column_count, -1)
-        columns[0] = np.cumsum(columns[0])
-        parts.append(columns)
-    return np.concatenate(parts, axis=1)
+    files = {receipt.shard: receipt.file for receipt in receipts}
+    return Level(HashArray(folder, shards, files, width), tally)
 
 
 def _receipt(shard: int, file: str, counts: np.ndarray) -> pa.RecordBatch:

@@ -68,7 +68,7 @@ def test_the_plain_model_is_a_distribution():
 @pytest.mark.parametrize("order", [1, 5])
 def test_sharded_models_score_odd_rows_like_the_plain_one(spark, order):
     training, scored = odd_rows(), [*odd_rows(), (20, prose(20, 200)), (21, "never seen ONE")]
-    model = train_language_model(frame(spark, training), order, grams_per_shard=1_000)
+    model = train_language_model(frame(spark, training), order, grams_per_shard=1_000, fan_out=3)
     assert model.vocabulary.shards > 1 and model.levels[-1].grams.shards > 1
     expected = PlainModel([text for _, text in training], order).scores(scored)
     assert_same(rows(score_documents(frame(spark, scored), model), *COLUMNS), expected)
