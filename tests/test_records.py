@@ -2,13 +2,16 @@
 
 import random
 import re
+import time
 from collections import Counter
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from shoptally.events import EVENT_COLUMNS, KINDS, PURCHASE, VIEW
 from shoptally.functions.ids import NIL_ID
+from shoptally.operators.payloads import decode_batch
 from shoptally.operators.records import (
     decode_records,
     encode_events,
@@ -82,6 +85,15 @@ def test_unusual_layouts(spark):
     assert dict(zip(cases, (row[1:] for row in found), strict=True)) == cases
 
 
+def test_one_payload_of_very_many_fields_does_not_hold_up_its_batch():
+    messages = pa.array([b"\x0a\x01a"] * 10_000 + [b"\x48\x01" * 50_000 + b"\x0a\x01b"])
+    layouts, result = {"view": {1: ("user_id", "string")}}, pa.struct({"user_id": pa.string()})
+    started = time.process_time()
+    decoded = decode_batch(pa.array(["view"] * len(messages)), messages, layouts, result)
+    assert time.process_time() - started < 1
+    assert decoded.field("user_id").to_pylist() == ["a"] * 10_000 + ["b"]
+
+
 def test_a_line_revenue_beyond_bigint_is_set_aside(spark):
     payloads = [payload(PURCHASE, {"quantity": 2**32, "price_cents": 2**31 - less}) for less in (0, 1)]
     decoded = decode_records(records_of(spark, payloads, [PURCHASE] * 2))
