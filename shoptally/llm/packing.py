@@ -5,24 +5,20 @@ Token ids travel as ``ids``, a binary column of little-endian unsigned 32-bit nu
 
 from __future__ import annotations
 
-import json
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache, partial
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shoptally.functions.sql import exprs
 from shoptally.llm.arrays import bounds_of, owners_of, ranges
 from shoptally.llm.packing_plan import Pattern, plan_packing
 from shoptally.llm.runtime import prepare_workers, save, texts_of
 from shoptally.llm.texts import binary_column, blocks
-from shoptally.llm.word_memo import WordMemo
+from shoptally.llm.word_tokenizer import WordTokenizer
 from shoptally.operators.relational import with_running_total
 
 SEQUENCE_TOKENS = 2048
@@ -40,12 +36,11 @@ def cut_pieces(
     Only a document of more than ``capacity`` tokens is cut, and its first piece takes the remainder. An empty text
     is just the end id. Every input row is cut on its own, whatever its ``doc_id``.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast(WordTokenizer(Path(tokenizer_file).read_text("utf-8")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = _tokenizer(shared.value)
         for block in blocks(batches, _BLOCK_BYTES):
-            ids, bounds = tokenize(block["text"])
+            ids, bounds = shared.value.encode(block["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // capacity)
             rows, pieces = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
@@ -116,35 +111,3 @@ def _slots(patterns: Sequence[Pattern]) -> tuple[np.ndarray, ...]:
         sequence += repeats
     _, sequences, offsets, copies, repeats = np.array(sorted(slots), np.int64).reshape(-1, 5).T
     return bounds_of(copies * repeats)[:-1], sequences, offsets, copies
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to their ids and bounds, which asks the tokenizer about each distinct word only once."""
-    tokenizer, by_word = Tokenizer.from_str(definition), _keeps_words_apart(json.loads(definition))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(words: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    cuts_of = _word_ends if by_word else lambda data: np.zeros(0, np.int64)
-    return partial(WordMemo(encode).numbers, cuts_of=cuts_of)
-
-
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether this is a byte-level tokenizer that never looks across the space after a word."""
-    split = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and (split.get("type"), split.get("add_prefix_space"), split.get("use_regex")) == ("ByteLevel", False, True)
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
-    )
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces after a visible ASCII character or a character from U+00C0 to U+07FF, none of which is blank."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]

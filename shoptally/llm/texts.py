@@ -75,6 +75,8 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Itera
     for batch in batches:
         for rows in portions(np.asarray(pc.binary_length(batch["text"])), limit):
             yield batch[rows]
+    # The worker outlives its task, and Arrow would keep what it has freed from the next one's NumPy arrays.
+    pa.default_memory_pool().release_unused()
 
 
 def shingle_hashes(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

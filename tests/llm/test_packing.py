@@ -1,8 +1,11 @@
 import math
 import zlib
 from collections import defaultdict
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,10 +15,21 @@ from shoptally.llm import jobs
 from shoptally.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from shoptally.llm.packing_plan import plan_packing
 from shoptally.llm.runtime import tokenizer_file
+from shoptally.llm.word_tokenizer import WordTokenizer
 from tests.compare import assert_same, rows
 from tests.llm.corpus import frame, odd_rows, stored_rows
 
 
+@pytest.fixture(scope="module")
+def by_word() -> WordTokenizer:
+    return WordTokenizer(Path(tokenizer_file(jobs.BYTE_TOKENIZER)).read_text("utf-8"))
+
+
+@pytest.fixture(scope="module")
+def library(by_word) -> Tokenizer:
+    return Tokenizer.from_str(by_word.definition)
+
+
 def plain_pieces(documents, name, capacity):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     for doc_id, text in documents:
@@ -49,6 +63,14 @@ def test_a_plan_holds_exactly_the_histogram(counts):
     sequences_planned(np.array([0, *counts]))
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.lists(st.sampled_from([*"   \n\n\t.,!'séЯ漢7\xa0\x85", "the", "<|endoftext|>"])).map("".join)))
+def test_tokenizing_by_the_word_equals_tokenizing_whole_texts(by_word, library, texts):
+    ids, bounds = by_word.encode(pa.array(texts, pa.string()))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
 @pytest.mark.parametrize("scale", [1, 10**6])
 def test_a_plan_is_nearly_full(scale):
     lengths = np.random.default_rng(0).lognormal(5.2, 1, 30_000).astype(int) % 512 + 1
