@@ -18,6 +18,10 @@ from shoptally.sources.files import Folder
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RETRY_ON_MISMATCH = (
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 
 _supplied_applications: set[str] = set()
 
@@ -50,14 +54,16 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
 
 
-def save(rows: DataFrame, purpose: str) -> DataFrame:
+def save(rows: DataFrame, purpose: str, batch_dependent: bool = False) -> DataFrame:
     """Write ``rows`` to a new table in the shared folder and read them from there.
 
-    The table outlives any executor, so Spark may release the shuffle files that led to it at once.
+    The table outlives any executor, so Spark may release the shuffle files that led to it at once. Say
+    ``batch_dependent`` if where a row is shuffled to depends on the rest of its batch: should a retried task then
+    see other batches, Spark repeats the next stage whole instead of mixing the two attempts.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+    with _switched_on(spark, _SHUFFLE_CLEANUP, *(_RETRY_ON_MISMATCH if batch_dependent else ())):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -68,11 +74,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _switched_on(spark: SparkSession, *keys: str) -> Iterator[None]:
+    changed = [key for key in keys if spark.conf.get(key) == "false"]
+    for key in changed:
+        spark.conf.set(key, "true")
     try:
         yield
     finally:
-        if before != value:
-            spark.conf.set(key, before)
+        for key in changed:
+            spark.conf.set(key, "false")

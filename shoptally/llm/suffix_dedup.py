@@ -35,18 +35,21 @@ from shoptally.llm.arrays import (
     portions,
     ranges,
     run_bounds,
+    sort_order,
     to_lists,
 )
 from shoptally.llm.hash_arrays import shard_of
 from shoptally.llm.runtime import save, text_bytes, texts_of
 from shoptally.llm.suffix_sort import suffix_ranks
-from shoptally.llm.texts import Texts, binary_column, blocks, cells_of, flat_bytes
+from shoptally.llm.texts import Texts, blocks, cells_of, flat_bytes
 from shoptally.operators.relational import broadcast_if_small, lookup, union_all
 
 BYTES_PER_SHARD = 8 * 2**20
-SUFFIXES_PER_BUCKET = 2**18
+SUFFIXES_PER_BUCKET = 2**19
 
 _SEGMENT_SUFFIXES = 1024
+_SALTS = 1024
+_SAMPLED_SUFFIXES_PER_BUCKET = 2**13
 _SUFFIXES_PER_SORT = 2**16
 _BYTES_PER_SCAN = 2**16
 _BLOCK_BYTES = 2 * 2**20
@@ -85,10 +88,9 @@ def remove_repeated_bytes(
     texts = texts_of(documents).selectExpr("*", "hash(text) AS version")
     known = texts.where("doc_id IS NOT NULL")
     shards = text_bytes(known) // bytes_per_shard + 16 * texts.sparkSession.sparkContext.defaultParallelism
-    anchors = save(_shared_anchors(known, window, shards, suffixes_per_bucket), "anchors")
-    segments = save(_sort_batches(known.join(anchors.drop("frequent"), "doc_id"), window), "segments")
-    frequent = anchors.where("doc_id IS NULL").selectExpr("frequent AS anchor", "true AS split")
-    open_segments = _split_frequent(segments.where("bytes IS NOT NULL"), broadcast_if_small(frequent), window)
+    anchors = save(_shared_anchors(known, window, shards), "anchors", batch_dependent=True)
+    segments = save(_sort_batches(known.join(anchors, "doc_id"), window), "segments")
+    open_segments = _split_frequent(segments.where("bytes IS NOT NULL"), window, suffixes_per_bucket)
     dealt = open_segments.selectExpr("*", f"int(pmod(anchor, {shards})) AS shard")
     waves = [save(_sort_shards(dealt.where(f"shard % {_WAVES} = {wave}"), window), "cuts") for wave in range(_WAVES)]
     cuts = (
@@ -104,40 +106,34 @@ def remove_repeated_bytes(
     return texts.join(cuts, ["doc_id", "version"], "left").mapInArrow(remove, schema)
 
 
-def _shared_anchors(texts: DataFrame, window: int, shards: int, suffixes_per_bucket: int) -> DataFrame:
-    """Per ``doc_id``, the ``anchors`` that other rows have too; and without an id, a row per ``frequent`` anchor."""
+def _shared_anchors(texts: DataFrame, window: int, shards: int) -> DataFrame:
+    """Per ``doc_id``, the ``anchors`` that other rows have too."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):
             found = _segments(Texts.of(block["text"]), window)
-            found = found.only(np.argsort(found.anchors, kind="stable"))
-            held = run_bounds(found.anchors, found.rows)[:-1]
-            anchors, rows, suffixes = found.anchors[held], found.rows[held], np.add.reduceat(found.counts, held)
-            bounds = run_bounds(anchors)
+            found = found.only(sort_order(found.anchors.view(np.uint64)))
+            rows, _, _, anchors = found.only(run_bounds(found.anchors, found.rows)[:-1])
+            doc_ids, bounds = np.asarray(block["doc_id"])[rows], run_bounds(anchors)
             # One holder speaks for the batch. The others know already that they share, and go to any shard.
-            loads = np.zeros(len(held), np.int32)
-            loads[bounds[:-1]] = np.add.reduceat(suffixes, bounds[:-1])
-            doc_ids, known = np.asarray(block["doc_id"])[rows], (np.diff(bounds) > 1)[owners_of(bounds)]
-            targets = shard_of(np.where(loads > 0, anchors, hash_pairs(doc_ids, anchors)).view(np.uint64), shards)
+            routes, known = hash_pairs(doc_ids, anchors), (np.diff(bounds) > 1)[owners_of(bounds)]
+            routes[bounds[:-1]] = anchors[bounds[:-1]]
+            targets = shard_of(routes.view(np.uint64), shards)
             order = np.argsort(targets, kind="stable")
-            bounds = run_bounds(targets[order])
-            columns = {"anchors": anchors, "doc_ids": doc_ids, "loads": loads, "known": known}
+            bounds, columns = run_bounds(targets[order]), {"anchors": anchors, "doc_ids": doc_ids, "known": known}
             lists = {name: to_lists(column[order], bounds) for name, column in columns.items()}
             yield pa.record_batch({"shard": targets[order[bounds[:-1]]].astype(np.int32), **lists})
 
     def answer(shard: pa.Table) -> pa.Table:
-        anchors, doc_ids, loads, known = (from_lists(column)[0] for column in shard.drop_columns("shard").columns)
-        distinct, numbers, holders = np.unique(anchors, return_inverse=True, return_counts=True)
-        shared, frequent = known | (holders[numbers] > 1), distinct[np.bincount(numbers, loads) > suffixes_per_bucket]
-        owners = pa.concat_arrays([pa.array(doc_ids[shared]), pa.nulls(len(frequent), pa.int64())])
-        return pa.table({"doc_id": owners, "anchor": np.append(anchors[shared], frequent)})
+        anchors, doc_ids, known = (from_lists(column)[0] for column in shard.drop_columns("shard").columns)
+        numbers = np.asarray(pc.dictionary_encode(anchors).indices)
+        return pa.table({"doc_id": doc_ids, "anchor": anchors}).filter(known | (np.bincount(numbers)[numbers] > 1))
 
-    schema = "shard int, anchors array<bigint>, doc_ids array<bigint>, loads array<int>, known array<boolean>"
     return (
-        texts.mapInArrow(deal, schema)
+        texts.mapInArrow(deal, "shard int, anchors array<bigint>, doc_ids array<bigint>, known array<boolean>")
         .groupBy("shard")
         .applyInArrow(answer, "doc_id bigint, anchor bigint")
-        .groupBy("doc_id", *exprs("IF(doc_id IS NULL, anchor, NULL) AS frequent"))
+        .groupBy("doc_id")
         .agg(*exprs("collect_set(anchor) AS anchors"))
     )
 
@@ -167,26 +163,46 @@ def _sort_batches(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(sort, "doc_id bigint, version int, start int, count int, anchor bigint, bytes binary")
 
 
-def _split_frequent(segments: DataFrame, frequent: DataFrame, window: int) -> DataFrame:
-    """Make each suffix under a frequent anchor a segment of its own, anchored by its whole window."""
-    marked = lookup(segments, frequent, ["anchor"], "left")
-    return marked.selectExpr("*", "explode(sequence(0, IF(split, count - 1, 0))) AS skipped").selectExpr(
-        "doc_id",
-        "version",
-        "start + skipped AS start",
-        f"IF(split, xxhash64(substring(bytes, skipped + 1, {window})), anchor) AS anchor",
-        f"IF(split, substring(bytes, skipped + 1, {window}), bytes) AS bytes",
+def _split_frequent(segments: DataFrame, window: int, suffixes_per_bucket: int) -> DataFrame:
+    """Make each suffix under a frequent anchor a segment of its own, anchored by its whole window and a salt.
+
+    Every salt of a window gets a copy of its earliest occurrence, which nothing can cut. Which anchors are frequent
+    only decides where suffixes are sorted, so an estimate will do.
+    """
+    one_in = suffixes_per_bucket // _SAMPLED_SUFFIXES_PER_BUCKET + 1
+    sizes = segments.where(f"pmod(hash(doc_id, start), {one_in}) = 0").groupBy("anchor").agg(*exprs("sum(count) size"))
+    frequent = broadcast_if_small(save(sizes.where(f"size * {one_in} > {suffixes_per_bucket}"), "anchors"))
+    own_window = f"substring(bytes, skipped + 1, {window}) AS bytes"
+    suffixes = (
+        lookup(segments, frequent, ["anchor"], "semi")
+        .selectExpr("*", "explode(sequence(0, count - 1)) AS skipped", f"pmod(hash(doc_id), {_SALTS}) AS salt")
+        .selectExpr("doc_id", "version", "salt", "start + skipped AS start", own_window)
     )
+    suffixes = save(suffixes, "suffixes")
+    earliest = suffixes.groupBy("bytes").agg(*exprs("min(doc_id) AS doc_id", "collect_set(salt) AS salts"))
+    copies = earliest.selectExpr("doc_id", "0 AS start", "bytes", "explode(salts) AS salt")
+    salted = union_all([suffixes, copies]).selectExpr("* EXCEPT (salt)", "xxhash64(bytes, salt) AS anchor")
+    return union_all([lookup(segments, frequent, ["anchor"], "anti").drop("count"), salted])
 
 
 def _sort_shards(segments: DataFrame, window: int) -> DataFrame:
+    """The cuts in each shard. Equal segments have equal suffixes, so only the earliest of them is sorted."""
+
     def sort(shard: pa.Table) -> pa.Table:
-        data, bounds = flat_bytes(shard["bytes"].combine_chunks())
-        found = _Segments(np.arange(len(shard)), bounds[:-1], np.diff(bounds) - window + 1, np.asarray(shard["anchor"]))
-        cuts = _cuts(data, found, np.asarray(shard["doc_id"]), window)
-        starts = np.asarray(shard["start"])[cuts.rows] + cuts.starts - bounds[cuts.rows]
-        owners = {name: shard[name].take(cuts.rows) for name in ("doc_id", "version")}
-        return pa.table(owners | {"start": starts.astype(np.int32), "count": cuts.counts.astype(np.int32)})
+        distinct, doc_ids = pc.dictionary_encode(shard["bytes"].combine_chunks()), np.asarray(shard["doc_id"])
+        (data, bounds), numbers = flat_bytes(distinct.dictionary), np.asarray(distinct.indices)
+        order = np.lexsort((doc_ids, numbers))
+        firsts = run_bounds(numbers[order])[:-1]
+        earliest, anchors = doc_ids[order[firsts]], np.asarray(shard["anchor"])[order[firsts]]
+        found = _Segments(np.arange(len(firsts)), bounds[:-1], np.diff(bounds) - window + 1, anchors)
+        cuts, is_later = _cuts(data, found, earliest, window), doc_ids > earliest[numbers]
+        repeats = np.bincount(numbers[~is_later])[cuts.rows]
+        rows = np.append(order[ranges(firsts[cuts.rows], repeats)], np.flatnonzero(is_later))
+        skipped = np.pad(np.repeat(cuts.starts - bounds[cuts.rows], repeats), (0, is_later.sum()))
+        counts = np.append(np.repeat(cuts.counts, repeats), found.counts[numbers[is_later]])
+        columns = {name: shard[name].take(rows) for name in ("doc_id", "version")}
+        starts = np.asarray(shard["start"])[rows] + skipped
+        return pa.table(columns | {"start": starts.astype(np.int32), "count": counts.astype(np.int32)})
 
     return segments.groupBy("shard").applyInArrow(sort, "doc_id bigint, version int, start int, count int")
 
