@@ -16,14 +16,15 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 # Each statistic, transformed towards a normal shape, with the least standard deviation that it is granted. The
-# floors keep a source in which nearly all documents lack, say, symbols from rejecting those that have a few.
+# floors keep a source in which nearly all documents lack, say, symbols from rejecting those that have a few. The
+# shares of repetition are damped for short texts, where a single repeated line would make them extreme.
 STATISTICS = {
     "ln(word_chars / n_words)": 0.08,
     "asin(sqrt(n_symbols / word_chars))": 0.04,
     "asin(sqrt(n_capitals / word_chars))": 0.06,
     "asin(sqrt(n_non_letters / word_chars))": 0.06,
-    "asin(sqrt(n_repeat_words / n_words))": 0.12,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.12,
+    "asin(sqrt(n_repeat_words / (n_words + 50)))": 0.12,
+    "asin(sqrt(n_dup_lines / (n_lines + 5)))": 0.12,
 }
 
 # A document is judged within the first of these cohorts that is large enough.
