@@ -12,6 +12,7 @@ from collections.abc import Container, Iterable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptally.events import EventKind
 from shoptally.functions.ids import known
@@ -140,7 +141,9 @@ def compact_files(
         if table.measures:
             rows = sum_partials(rows, ["day_key", *table.keys], table.measures)
         if group is whole:
-            rows = rows.repartition(len(group), "day_key")
+            # Hashing the days would send several to the same task and leave other tasks idle.
+            position = f"array_position(array({', '.join(map(str, sorted(group)))}), day_key)"
+            rows = rows.repartitionById(len(group), F.expr(f"int({position}) - 1"))
         else:
             salted = rows.selectExpr("*", f"{0 if table.measures else 'rand(0)'} AS salt")
             rows = salted.repartitionByRange(sum(needs[day] for day in group), "day_key", *table.sort_by, "salt")

@@ -209,6 +209,15 @@ def test_file_compaction_cuts_large_days_into_ranges_and_leaves_tidy_days_alone(
     assert compact_files(store, VIEWS, rows_per_file=100) == set()
 
 
+def test_every_compacted_day_is_written_by_a_task_of_its_own(store):
+    for _ in range(2):
+        load(store, VIEW, *({"event_time": ago(days=day)} for day in range(14)))
+    before = rows(store.read(VIEWS))
+    assert len(compact_files(store, VIEWS)) == 14
+    assert rows(store.read(VIEWS)) == before
+    assert len({path.rpartition("/part-")[2][:5] for path in store.read(VIEWS).inputFiles()}) == 14
+
+
 def test_a_large_day_is_compacted_by_its_files_and_not_by_its_loads(spark, store):
     (views,) = fact_changes({VIEW: frame(spark, "view_events", [{"event_time": ago(seconds=n)} for n in range(101)])})
     store.commit([Change(VIEWS, views.rows.repartition(20), arranged=True)])
