@@ -9,6 +9,8 @@ long session is never spelt out in pairs; it is handled by three facts:
 * Where one session outweighs all of a product's others, a companion that shares only that one has an
   overlap of exactly one. Only its smallest ids can win such a tie, so it is merely looked up.
 * The other sessions are counted in tiles, which drop every class that cannot catch up with the leaders.
+
+Pairs far outnumber views, so products go through all of this as numbers that sort as their ids do.
 """
 
 from __future__ import annotations
@@ -18,7 +20,17 @@ from pyspark.sql import DataFrame
 from shoptally.functions.ids import known
 from shoptally.functions.sql import exprs
 from shoptally.operators.overlaps import count_overlaps
-from shoptally.operators.relational import lookup, over, split_large_groups, top_rows, union_all
+from shoptally.operators.relational import (
+    broadcast_if_small,
+    lookup,
+    number_ids,
+    over,
+    split_large_groups,
+    to_ids,
+    to_numbers,
+    top_rows,
+    union_all,
+)
 from shoptally.session import materialize
 
 SHORT_SESSION_VIEWS = 256
@@ -33,9 +45,18 @@ def co_viewed_products(views: DataFrame, limit: int = 10, short_views: int = SHO
     """
     members = views.where(known("session_id", "product_id")).select("session_id", "product_id")
     short, long = split_large_groups(members, "session_id", short_views)
-    shared = _short_overlaps(short)
+    products = number_ids(members, "product_id")
+    shared = _short_overlaps(to_numbers(short, products, "product_id"))
     if long is not None:
-        shared = _add_long_overlaps(shared, materialize(long.distinct()), limit + 1)
+        # Long sessions only raise counts among their own products. Any other pair must lead already to get a place.
+        long = materialize(to_numbers(long, products, "product_id").distinct())
+        raised = materialize(lookup(products, long.selectExpr("product_id AS number"), ["number"], "semi"))
+        among_raised = _short_overlaps(to_numbers(short, broadcast_if_small(raised), "product_id"))
+        counts = [
+            top_rows(shared, "shared_sessions", "other_product_id", limit + 1, per=["product_id"]),
+            _add_long_overlaps(among_raised, long, limit + 1),
+        ]
+        shared = union_all(counts).groupBy(*_PAIR).agg(*exprs("max(shared_sessions) AS shared_sessions"))
     # A product shares all its sessions with itself, so the highest count is its own number of sessions.
     by_product = over(["product_id"], "place")
     return (
@@ -44,17 +65,24 @@ def co_viewed_products(views: DataFrame, limit: int = 10, short_views: int = SHO
         .where("other_product_id != product_id")
         .selectExpr("product_id", f"row_number() {by_product} AS place", *_PAIR[1:], "shared_sessions", "confidence")
         .where(f"place <= {limit}")
+        .transform(to_ids, products, "other_product_id", "product_id")
     )
 
 
 def _short_overlaps(members: DataFrame) -> DataFrame:
+    """The sessions that two products share, counted in one direction and then listed in both."""
+    mirrored = "other_product_id, nullif(product_id, other_product_id)"
+    both_ways = f"stack(2, product_id, other_product_id, {mirrored}) AS (product_id, other_product_id)"
     return (
         members.groupBy("session_id")
         .agg(*exprs("collect_set(product_id) AS products"))
         .selectExpr("explode(products) AS product_id", "products")
         .selectExpr("product_id", "explode(products) AS other_product_id")
+        .where("product_id <= other_product_id")
         .groupBy(*_PAIR)
         .agg(*exprs("count(*) AS shared_sessions"))
+        .selectExpr(both_ways, "shared_sessions")
+        .where("other_product_id IS NOT NULL")
     )
 
 

@@ -49,6 +49,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if rows.count() <= BROADCAST_ROWS else rows
 
 
+def number_ids(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct ``id`` in a column with a ``number`` of its own. The numbers sort as the ids do, and have gaps.
+
+    A step that multiplies its rows can shuffle and break ties on these, at a fraction of the size of the texts.
+    """
+    ids = rows.selectExpr(f"{column} AS id").distinct().orderBy("id")
+    return materialize(ids.selectExpr("id", "monotonically_increasing_id() AS number"))
+
+
+def to_numbers(rows: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """Replace the ids in the columns by what ``number_ids`` gave them, leaving out rows with other ids."""
+    return _translate(rows, numbers.select("id", "number"), columns)
+
+
+def to_ids(rows: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """The reverse of ``to_numbers``."""
+    return _translate(rows, numbers.select("number", "id"), columns)
+
+
 def split_large_groups(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys that have at most ``limit`` rows, and those of the others, if any, with their ``size``.
 
@@ -143,3 +162,10 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, chunk:
         .where("carried_total IS NULL")
         .drop("chunk", "carried_total")
     )
+
+
+def _translate(rows: DataFrame, translations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    for column in columns:
+        found = lookup(rows, translations.toDF(column, "translation"), [column])
+        rows = found.withColumn(column, F.col("translation")).drop("translation")
+    return rows

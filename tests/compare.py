@@ -59,8 +59,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
 
 
 @contextmanager
-def shuffle_sizes(spark) -> Iterator[list[int]]:
-    """Fills a list with the number of rows that each stage run inside the block has shuffled."""
+def shuffle_sizes(spark, in_bytes: bool = False) -> Iterator[list[int]]:
+    """Fills a list with the number of rows, or of bytes, that each stage run inside the block has shuffled."""
     context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
     context.setJobGroup(group, "measured")
     try:
@@ -70,7 +70,8 @@ def shuffle_sizes(spark) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    sizes += [history.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+    attempts = [history.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    sizes += [attempt.shuffleWriteBytes() if in_bytes else attempt.shuffleWriteRecords() for attempt in attempts]
 
 
 def checked_together(request, check: Callable[..., None]) -> Iterator[dict]:

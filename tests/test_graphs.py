@@ -202,6 +202,15 @@ def test_long_sessions_that_all_overlap_differently_shuffle_few_of_their_pairs(s
     assert max(shuffled) <= 150 * 2000
 
 
+@pytest.mark.parametrize("long_views", [0, 300])
+def test_pairs_from_short_sessions_are_shuffled_in_few_bytes(spark, long_views):
+    session = "string(least(id DIV 200, 10)) AS session_id"
+    views = spark.range(2000 + long_views).selectExpr(session, "md5(string(id % 2000)) AS product_id")
+    with shuffle_sizes(spark, in_bytes=True) as shuffled:
+        assert len(rows(co_viewed_products(views))) == 10 * 2000
+    assert sum(shuffled) <= 12 * 2000 * 200
+
+
 def test_large_baskets_shuffle_only_the_sets_that_are_frequent(spark):
     lines = random_halves(spark, "order_id", 40, 300)
     with shuffle_sizes(spark) as shuffled:
