@@ -3,7 +3,8 @@
 Every move between two products in a browsing path votes them into the same cluster. A product's score
 for a user is its overall popularity plus the user's interest in its cluster times its popularity there.
 Within a cluster all users thus share one order, so the best products are found exactly, without
-scoring the catalogue, and the work is linear in the events.
+scoring the catalogue, and the work is linear in the events. Votes and candidates outnumber the events,
+so users and products go through those steps as numbers that sort as their ids do.
 """
 
 from __future__ import annotations
@@ -16,8 +17,18 @@ from shoptally.events import VIEW, EventKind
 from shoptally.functions.ids import known
 from shoptally.functions.sql import choose, exprs
 from shoptally.operators.journeys import all_events
-from shoptally.operators.paths import product_neighbours
-from shoptally.operators.relational import lookup, repeat_rows, top_rows, union_all, with_running_total
+from shoptally.operators.paths import in_either_order, product_moves
+from shoptally.operators.relational import (
+    VALUES_PER_CHUNK,
+    lookup,
+    number_ids,
+    repeat_rows,
+    to_ids,
+    to_numbers,
+    top_rows,
+    union_all,
+    with_running_total,
+)
 from shoptally.session import carry_over, materialize
 
 INTEREST_BY_KIND = {"view": 1, "click": 2, "purchase": 4}
@@ -26,8 +37,10 @@ CLUSTERING_PASSES = 4
 # Users added to each cluster's total, so that a product does not shine merely for being in a tiny one.
 _SHRINKAGE = 50
 # Stands for the whole catalogue where a cluster is expected.
-_CATALOGUE = "''"
-# Every user asks for the catalogue's first ranks, so each of those is offered this many times over.
+_CATALOGUE = "-1L"
+# A scope's products are looked up in pages of this many ranks.
+_PAGE_RANKS = 16
+# Every user asks for the catalogue's first pages, so each of those is offered this many times over.
 _SALTS = 256
 
 
@@ -35,19 +48,29 @@ def recommend_products(facts: Mapping[EventKind, DataFrame], limit: int = 10) ->
     """Each user's ``limit`` best products among those they have no event with, by ``place`` and ``score``."""
     facts = {kind: rows.where(known("user_id", "product_id")) for kind, rows in facts.items()}
     interest = choose("kind", {kind: str(weight) for kind, weight in INTEREST_BY_KIND.items()})
-    pairs = all_events(facts).groupBy("user_id", "product_id").agg(*exprs(f"sqrt(sum({interest})) AS interest"))
-    clustered = lookup(pairs, product_clusters(facts[VIEW]), ["product_id"], "left")
+    events = all_events(facts).selectExpr("user_id", "product_id", f"{interest} AS interest")
+    users, products = number_ids(events, "user_id"), number_ids(events, "product_id")
+    pairs = to_numbers(events, users, "user_id").groupBy("user_id", "product_id")
+    pairs = pairs.agg(*exprs("sqrt(sum(interest)) AS interest"))
+    clusters = to_numbers(product_clusters(facts[VIEW]), products, "product_id")
+    clustered = lookup(to_numbers(pairs, products, "product_id"), clusters, ["product_id"], "left")
     scopes = f"explode(array_compact(array({_CATALOGUE}, cluster))) AS scope"
     met = materialize(clustered.selectExpr("user_id", "product_id", "interest", scopes))
 
     # However many of a scope's most popular products a user has met, this depth leaves enough new ones.
     tastes = met.groupBy("user_id", "scope").agg(*exprs("sum(interest) AS taste", f"count(*) + {limit} AS depth"))
     sizes = tastes.where(f"scope = {_CATALOGUE}").selectExpr("user_id", f"depth - {limit} AS products_met")
-    salts = f"IF(scope = {_CATALOGUE} AND rank <= {100 * limit}, {_SALTS}, 1)"
-    wanted = repeat_rows(lookup(tastes, sizes, ["user_id"]), "depth", number="rank")
-    offered = _ranked_products(met).selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    salted = wanted.selectExpr("*", f"pmod(hash(user_id), {salts}) AS salt")
-    candidates = lookup(salted, offered, ["scope", "rank", "salt"])
+    salts = f"IF(scope = {_CATALOGUE} AND page <= {_page(str(100 * limit))}, {_SALTS}, 1)"
+    paged = lookup(tastes, sizes, ["user_id"]).selectExpr("*", f"{_page('depth')} AS pages")
+    wanted = repeat_rows(paged, "pages", number="page").selectExpr("*", f"pmod(hash(user_id), {salts}) AS salt")
+    offered = (
+        _ranked_products(met)
+        .groupBy(*exprs("scope", f"{_page('rank')} AS page"))
+        .agg(*exprs("collect_list(struct(rank, product_id, popularity, share)) AS offers"))
+        .selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+    )
+    pages = lookup(wanted, offered, ["scope", "page", "salt"])
+    candidates = pages.selectExpr("*", "inline(offers)").where("rank <= depth")
     score = "round(popularity + taste / products_met * share, 12) AS score"
     scored = (
         union_all([candidates.selectExpr("user_id", "product_id", score), met.where(f"scope = {_CATALOGUE}")])
@@ -55,18 +78,21 @@ def recommend_products(facts: Mapping[EventKind, DataFrame], limit: int = 10) ->
         .agg(*exprs("max(score) AS score", "count(interest) > 0 AS is_met"))
         .where("NOT is_met")
     )
-    return top_rows(scored, "score", "product_id", limit, ["user_id"]).select("user_id", "place", "product_id", "score")
+    best = top_rows(scored, "score", "product_id", limit, ["user_id"]).select("user_id", "place", "product_id", "score")
+    return to_ids(to_ids(best, products, "product_id"), users, "user_id")
 
 
 def product_clusters(views: DataFrame, passes: int = CLUSTERING_PASSES) -> DataFrame:
-    """A ``cluster``, named after some product, for every product that shoppers move to or from.
+    """A ``cluster`` number for every product that shoppers move to or from.
 
     This is label propagation for modularity (Barber and Clark, 2009): a product joins the cluster with which it has
     the most moves beyond what their sizes would give by chance, so the hottest product does not swallow all others.
     A third of the products sit each pass out, which keeps neighbours from swapping labels for ever.
     """
-    moves = materialize(product_neighbours(views))
+    products = number_ids(views, "product_id")
+    moves = materialize(in_either_order(to_numbers(product_moves(views), products, "product_id", "next_product_id")))
     labels = moves.groupBy("product_id").agg(*exprs("sum(moves) AS degree", "product_id AS cluster"))
+    labels = lookup(labels, products.withColumnRenamed("number", "product_id"), ["product_id"])
     (total,) = moves.selectExpr("greatest(sum(moves), 1)").first()
     for step in range(passes):
         volumes = labels.groupBy("cluster").agg(*exprs("sum(degree) AS volume"))
@@ -75,21 +101,26 @@ def product_clusters(views: DataFrame, passes: int = CLUSTERING_PASSES) -> DataF
         options = union_all([votes, sized]).groupBy("product_id", "cluster", "volume")
         options = options.agg(*exprs("sum(moves) AS moves"))
         gain = f"zeroifnull(moves) - degree / {total} * (volume - IF(cluster = present, degree, 0))"
-        stays = f"cluster = present AND pmod(xxhash64(product_id, {step}), 3) = 0"
+        stays = f"cluster = present AND pmod(xxhash64(id, {step}), 3) = 0"
         labels = carry_over(
             lookup(options, labels.withColumnRenamed("cluster", "present"), ["product_id"])
-            .groupBy("product_id", "degree")
+            .groupBy("product_id", "id", "degree")
             .agg(*exprs(f"max(struct({stays}, {gain}, cluster)).cluster AS cluster")),
             step,
         )
-    return labels.drop("degree")
+    return labels.selectExpr("id AS product_id", "cluster")
+
+
+def _page(rank: str) -> str:
+    return f"({rank} + {_PAGE_RANKS - 1}) DIV {_PAGE_RANKS}"
 
 
 def _ranked_products(met: DataFrame) -> DataFrame:
     """Each product's ``rank`` by users in each of its scopes, its ``popularity``, and its ``share`` of a cluster."""
     products = met.groupBy("scope", "product_id").agg(*exprs("count(*) AS users", "1L AS one"))
     totals = products.groupBy("scope").agg(*exprs("sum(users) AS scope_users"))
-    ranked = with_running_total(products, ["scope"], "product_id", "struct(-users, left(product_id, 2))", "one")
+    chunk = f"struct(-users, product_id DIV {VALUES_PER_CHUNK})"
+    ranked = with_running_total(products, ["scope"], "product_id", chunk, "one")
     pairs = max(met.where(f"scope = {_CATALOGUE}").count(), 1)
     share = f"IF(scope = {_CATALOGUE}, 0, users / (scope_users + {_SHRINKAGE})) AS share"
     return lookup(ranked, totals, ["scope"]).selectExpr(

@@ -46,13 +46,13 @@ def product_moves(views: DataFrame) -> DataFrame:
 
 def product_neighbours(views: DataFrame) -> DataFrame:
     """How often two products are viewed one after the other in either order, listed both ways."""
+    return in_either_order(product_moves(views))
+
+
+def in_either_order(moves: DataFrame) -> DataFrame:
+    """The ``moves`` to and from each ``neighbour_id`` added together, listed both ways."""
     both_ways = "stack(2, product_id, next_product_id, next_product_id, product_id) AS (product_id, neighbour_id)"
-    return (
-        product_moves(views)
-        .selectExpr(both_ways, "moves")
-        .groupBy("product_id", "neighbour_id")
-        .agg(*exprs("sum(moves) AS moves"))
-    )
+    return moves.selectExpr(both_ways, "moves").groupBy("product_id", "neighbour_id").agg(*exprs("sum(moves) AS moves"))
 
 
 def product_pagerank(views: DataFrame, damping: float = 0.85, tolerance: float = 2e-4) -> DataFrame:

@@ -19,7 +19,7 @@ from shoptally.plans import models, rankings
 from shoptally.plans.tables_sql import EVENTS, NIL
 from shoptally.sources.store import Store
 from shoptally.sources.tables import read_facts, read_table
-from tests.compare import assert_matches_sql, assert_same, duck, rows
+from tests.compare import assert_matches_sql, assert_same, duck, rows, shuffle_sizes
 from tests.samples import ago, awkward_facts, frame, uid, write_tables
 
 TRAIN_UNTIL = models.TRAIN_UNTIL.replace(tzinfo=None)
@@ -88,6 +88,18 @@ def test_a_user_who_has_met_nearly_everything_gets_what_is_left(spark):
     assert rows(found, "user_id", "place", "product_id") == [(uid(2), 1, uid(28)), (uid(2), 2, uid(29))]
 
 
+def test_recommending_shuffles_few_bytes_per_event(spark):
+    views = spark.range(20_000).selectExpr(
+        "md5(string(id DIV 10)) AS user_id",
+        "md5(string(id DIV 5)) AS session_id",
+        "md5(string(pmod(hash(id), 2000))) AS product_id",
+        "timestamp_seconds(id) AS event_time",
+    )
+    with shuffle_sizes(spark, in_bytes=True) as shuffled:
+        assert len(rows(recommend_products({VIEW: views}))) == 10 * 2000
+    assert sum(shuffled) <= 800 * views.count()
+
+
 def test_segments_are_tighter_than_bands_of_views_and_serve_new_users(spark, data_dir, tmp_path):
     result = models.user_segments(spark, data_dir, str(tmp_path))
     activity = f"""
