@@ -89,7 +89,7 @@ def compact_fact_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_users_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all facts, purge the users whom staff found automated, and reconcile each day's facts and rollups."""
     store = open_warehouse(spark, scratch_folder(spark, "store"))
-    load_facts(store, read_facts_of_both_gateways(spark, data_dir))
+    load_facts(store, read_facts_of_both_gateways(spark, data_dir), bulk=True)
     before = fact_amounts(store).selectExpr("kind", "day_key", "true AS loaded")
     purge_users(store, review_verdicts(read_table(spark, data_dir, "visitor_reviews")).where("verdict"))
     kinds = "stack(2, 'click', click_count, 'purchase', purchase_count) AS (kind, key_events)"

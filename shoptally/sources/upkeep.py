@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shoptally.events import EventKind
 from shoptally.functions.ids import known
+from shoptally.functions.sql import exprs
 from shoptally.functions.times import as_utc, day_key_of, within
-from shoptally.operators.relational import broadcast_if_small, lookup, union_all
+from shoptally.operators.relational import BROADCAST_ROWS, broadcast_if_small, lookup, union_all
 from shoptally.operators.rollups import RETENTION_HOURS, buckets_since, period_cutoff, sum_partials
 from shoptally.session import materialize, run_together
 from shoptally.sources.store import Change, Load, Store, Table, day_of_folder
@@ -27,6 +28,10 @@ ROWS_PER_FILE = 2_000_000
 
 _OVERFULL = 1.25
 
+# A Bloom filter as a table that always fits a broadcast: each user sets three bits in one of its words.
+_USER_WORD = f"pmod(xxhash64(user_id), {BROADCAST_ROWS}) AS word"
+_USER_BITS = " | ".join(f"shiftleft(1L, pmod(hash({seed}, user_id), 64))" for seed in range(3))
+
 
 def merge_into_rollup(store: Store, table: Table, partials: DataFrame, load: Load) -> bool:
     """Upsert: add to known keys and insert new ones; false if the load was applied before."""
@@ -71,26 +76,41 @@ def purge_users(store: Store, users: DataFrame) -> None:
 
     Facts and rollups change in one commit, so a second run finds nothing more to subtract. A bucket that has
     expired meanwhile stays away. The nil id stands for many people and is never purged.
+
+    However long the list, only the facts that its Bloom filter lets through are joined with it. All others are
+    written again by the task that read them.
     """
-    listed = broadcast_if_small(materialize(users.where(known("user_id")).select("user_id").distinct()))
+    users = materialize(users.where(known("user_id")).select("user_id").distinct())
+    words = materialize(users.groupBy(*exprs(_USER_WORD)).agg(*exprs(f"bit_or({_USER_BITS}) AS bits")))
+    listed = broadcast_if_small(users)
     folders = store.snapshot([*FACT_TABLES.values(), *ROLLUPS])
 
+    def sifted(facts: DataFrame, suspect: bool) -> DataFrame:
+        marked = lookup(facts.selectExpr("*", _USER_WORD), words.hint("broadcast"), ["word"], "left")
+        return marked.where(f"coalesce((bits | {_USER_BITS}) = bits, false) = {suspect}").select(*facts.columns)
+
+    def of_listed(facts: DataFrame) -> DataFrame:
+        return lookup(sifted(facts, suspect=True), listed, ["user_id"], "semi")
+
     def holding(rows: DataFrame, table: Table) -> list[str]:
         days = days_around(rows, table.day_of)
         return [folder for folder in folders[table] if day_of_folder(folder) in days]
 
     changes, purged = [], {}
     for kind, table in FACT_TABLES.items():
-        if touched := holding(lookup(store.read(table, folders[table]), listed, ["user_id"], "semi"), table):
+        if touched := holding(of_listed(store.read(table, folders[table])), table):
             facts = store.read(table, touched)
-            purged[kind] = lookup(facts, listed, ["user_id"], "semi")
-            changes.append(Change(table, lookup(facts, listed, ["user_id"], "anti"), touched))
+            purged[kind] = of_listed(facts)
+            spared = lookup(sifted(facts, suspect=True), listed, ["user_id"], "anti").hint("rebalance", "day_key")
+            changes.append(Change(table, union_all([sifted(facts, suspect=False), spared]), touched, arranged=True))
     for table, added, *_ in rollup_changes(purged):
         touched = holding(added, table)
         taken = added.selectExpr(*table.keys, *(f"-{measure} AS {measure}" for measure in table.measures))
-        left = sum_partials(union_all([store.read(table, touched), taken]), table.keys, table.measures)
+        partials = union_all([store.read(table, touched), taken]).repartitionByRange(*table.keys)
+        left = sum_partials(partials, table.keys, table.measures)
         left = left.selectExpr(*table.keys, *(f"greatest({measure}, 0) AS {measure}" for measure in table.measures))
-        changes.append(Change(table, left.where(" OR ".join(f"{measure} > 0" for measure in table.measures)), touched))
+        left = left.where(" OR ".join(f"{measure} > 0" for measure in table.measures))
+        changes.append(Change(table, left, touched, arranged=True))
     store.commit(changes)
 
 

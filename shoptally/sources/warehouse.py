@@ -42,6 +42,7 @@ ROLLUPS = (VIEW_ROLLUP, REVENUE_ROLLUP, CONVERSION_ROLLUP)
 
 _SLOT_SECONDS = 10 * MINUTE
 _PUSHED_RANGES = 32
+_FILES_PER_TASK = 32
 
 _FEEDS = {
     VIEW_ROLLUP: {VIEW: rollups.views_per_minute},
@@ -75,9 +76,16 @@ def rollup_changes(facts: Mapping[EventKind, DataFrame]) -> list[Change]:
     ]
 
 
-def load_facts(store: Store, facts: Mapping[EventKind, DataFrame], load: Load | None = None) -> bool:
-    """Append facts and their rollup rows in one commit; false if the load was applied before."""
-    return store.commit([*fact_changes(facts), *rollup_changes(facts)], load)
+def load_facts(
+    store: Store, facts: Mapping[EventKind, DataFrame], load: Load | None = None, bulk: bool = False
+) -> bool:
+    """Append facts and their rollup rows in one commit; false if the load was applied before.
+
+    A ``bulk`` load first looks at how its input is laid out. Where each task reads only a few days, as from files
+    in order of arrival, it sorts and writes them itself. Otherwise the facts are shuffled by day as usual.
+    """
+    appends = [change._replace(arranged=bulk and _has_few_days_per_task(change.rows)) for change in fact_changes(facts)]
+    return store.commit([*appends, *rollup_changes(facts)], load)
 
 
 def read_summed(store: Store, table: Table) -> DataFrame:
@@ -166,3 +174,8 @@ def control_totals(store: Store) -> DataFrame:
             )
         )
     )
+
+
+def _has_few_days_per_task(facts: DataFrame) -> bool:
+    files = facts.selectExpr("spark_partition_id() AS task", f"{slot('event_time', DAY)} AS day").distinct()
+    return files.groupBy("task").count().where(f"count > {_FILES_PER_TASK}").isEmpty()

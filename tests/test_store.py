@@ -33,7 +33,7 @@ from shoptally.sources.warehouse import (
     read_summed,
     recent_views,
 )
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, rows, shuffle_sizes
 from tests.samples import NOW, ago, awkward_facts, frame, uid
 
 NUMBERS = Table("numbers", {"id": "bigint"})
@@ -242,6 +242,33 @@ def test_a_purge_subtracts_once_spares_other_days_and_revives_no_expired_bucket(
     assert store.folders(VIEWS, {20250313}) == untouched
 
 
+@pytest.mark.parametrize("strangers", [0, 1_000_000])
+def test_a_purge_shuffles_few_of_the_facts_that_stay_however_long_its_list(spark, store, monkeypatch, strangers):
+    template = frame(spark, "view_events", [{}]).drop("user_id")
+    views = template.selectExpr("*", "explode(sequence(0, 19999)) AS user_id")
+    load_facts(store, {VIEW: views})
+    users = spark.range(-strangers, 100).selectExpr("string(id) AS user_id")
+    changes = []
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "commit", changes.extend)
+        purge_users(store, users)
+    with shuffle_sizes(spark) as shuffled:
+        store.commit(changes)
+    assert rows(store.read(VIEWS), "user_id") == sorted((str(user),) for user in range(100, 20_000))
+    assert rows(store.read(VIEW_ROLLUP), "view_count") == [(19_900,)]
+    assert max(set(shuffled) - {users.count()}) < 1000
+
+
+@pytest.mark.parametrize(("days", "files"), [(2, 4), (50, 1)])
+def test_a_bulk_load_shuffles_its_facts_only_if_tasks_hold_many_days(spark, store, days, files):
+    template = frame(spark, "view_events", [{}]).drop("event_time").hint("broadcast")
+    times = spark.range(0, 400, 1, 4).selectExpr(f"timestamp_seconds(id % {days} * 86400 + 400 - id) AS event_time")
+    load_facts(store, {VIEW: times.crossJoin(template)}, bulk=True)
+    assert list(files_per_day(store, VIEWS).values()) == [files] * days
+    assert rows(store.read(VIEWS), "event_time") == rows(times)
+    assert all(keys == sorted(keys) for keys in file_keys(store, VIEWS))
+
+
 def test_reads_around_a_time_open_only_its_days_and_miss_nothing_nearby(spark, store):
     times = [ago(minutes=7 * step) for step in range(1500)]
     load(store, VIEW, *({"event_time": time} for time in times))
