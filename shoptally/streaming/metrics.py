@@ -25,6 +25,9 @@ METRIC_SAMPLES = Table(
     sort_by=("metric", "scraped_at"),
 )
 
+# Repeated labels shrink about twentyfold in a shuffle, so tasks sized by shuffled bytes would each sort gigabytes.
+SAMPLES_PER_TASK = 500_000
+
 
 def chart_worker(records: DataFrame, store: Store, instance: str, as_of: datetime | None = None) -> None:
     """Let the worker catch up on a stream of records, and store the last hour of its count of written views."""
@@ -56,5 +59,7 @@ def _upsert(store: Store, samples: DataFrame) -> None:
     """A series has one value per scrape, so new samples replace the stored ones of the same series and time."""
     samples, key = materialize(samples.withColumnRenamed("tick_time", "scraped_at")), [*SERIES_LABELS, "scraped_at"]
     folders = store.folders(METRIC_SAMPLES, days_around(samples, "scraped_at"))
-    others = lookup(store.read(METRIC_SAMPLES, folders), samples.select(*key), key, "anti")
-    store.commit([Change(METRIC_SAMPLES, union_all([others, samples]), folders)])
+    stored = store.read(METRIC_SAMPLES, folders)
+    tasks = (stored.count() + samples.count()) // SAMPLES_PER_TASK + 1
+    merged = union_all([lookup(stored, samples.select(*key), key, "anti"), samples])
+    store.commit([Change(METRIC_SAMPLES, merged.repartition(tasks, *SERIES_LABELS), folders, arranged=True)])

@@ -15,7 +15,7 @@ from shoptally.sources.upkeep import compact_rollups
 from shoptally.sources.warehouse import FACT_TABLES, VIEW_ROLLUP, load_facts, read_summed
 from shoptally.streaming.backlog import PROGRESS, drain_backlog
 from shoptally.streaming.leaderboard import SlidingTotals
-from shoptally.streaming.metrics import METRIC_SAMPLES
+from shoptally.streaming.metrics import METRIC_SAMPLES, record_request_metrics
 from shoptally.streaming.unattended import consume_with_upkeep, run_unattended
 from shoptally.streaming.worker import DEAD_LETTERS
 from tests.compare import assert_same, rows
@@ -121,3 +121,13 @@ def test_a_second_run_into_the_same_output_gives_the_same(spark, data_dir, tmp_p
     if job is monitoring.request_log_to_dashboard:
         samples = Store(spark, tmp_path).read(METRIC_SAMPLES).drop("sample_value")
         assert samples.count() == samples.distinct().count()
+
+
+def test_the_samples_of_many_servers_are_not_sorted_by_one_task(spark, store):
+    request = frame(spark, "request_log", [{"finished_at": ago(hours=2), "duration_s": 0.2}]).drop("instance")
+    requests = request.selectExpr("*", "explode(transform(sequence(1, 200), server -> string(server))) AS instance")
+    record_request_metrics(requests, store, NOW)
+    files = store.read(METRIC_SAMPLES).selectExpr("input_file_name() AS file")
+    sizes = [size for _, size in rows(files.groupBy("file").count())]
+    assert sum(sizes) == 200 * 13 * 240
+    assert max(sizes) <= 500_000
