@@ -18,15 +18,12 @@ from shoptally.sources.store import Load, Store
 from shoptally.sources.tables import read_facts, read_facts_of_both_gateways, read_table
 from shoptally.sources.upkeep import compact_files, files_per_day, purge_users
 from shoptally.sources.warehouse import (
-    CONVERSION_ROLLUP,
     FACT_TABLES,
-    VIEW_ROLLUP,
     control_totals,
     fact_amounts,
     fact_changes,
     load_facts,
     open_warehouse,
-    read_summed,
 )
 
 YESTERDAY = TODAY - timedelta(days=1)
@@ -92,21 +89,15 @@ def purge_users_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     load_facts(store, read_facts_of_both_gateways(spark, data_dir), bulk=True)
     before = fact_amounts(store).selectExpr("kind", "day_key", "true AS loaded")
     purge_users(store, review_verdicts(read_table(spark, data_dir, "visitor_reviews")).where("verdict"))
-    kinds = "stack(2, 'click', click_count, 'purchase', purchase_count) AS (kind, key_events)"
-    keys = [
-        read_summed(store, VIEW_ROLLUP).selectExpr("minute_start", "'view' AS kind", "view_count AS key_events"),
-        read_summed(store, CONVERSION_ROLLUP).selectExpr("minute_start", kinds).where("key_events > 0"),
-    ]
-    dated_keys = union_all(keys).selectExpr("*", f"{day_key('minute_start')} AS day_key")
     return (
-        union_all([before, control_totals(store), dated_keys])
+        union_all([before, control_totals(store, count_keys=True)])
         .groupBy("kind", "day_key")
         .agg(
             *exprs(
                 "count(loaded) - zeroifnull(sum(fact_rows)) AS removed_rows",
                 "zeroifnull(sum(fact_rows)) AS fact_rows",
                 "zeroifnull(sum(rollup_events)) AS rollup_events",
-                "count(key_events) AS rollup_keys",
+                "zeroifnull(sum(rollup_keys)) AS rollup_keys",
                 "IF(kind = 'purchase', zeroifnull(sum(rollup_revenue_cents)), NULL) AS rollup_revenue_cents",
             )
         )

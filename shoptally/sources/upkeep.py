@@ -7,9 +7,10 @@ leaves the old content, and rows that a loader appends meanwhile are kept.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Container, Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Container, Iterable, Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,35 +78,28 @@ def purge_users(store: Store, users: DataFrame) -> None:
     Facts and rollups change in one commit, so a second run finds nothing more to subtract. A bucket that has
     expired meanwhile stays away. The nil id stands for many people and is never purged.
 
-    However long the list, only the facts that its Bloom filter lets through are joined with it. All others are
-    written again by the task that read them.
+    What the users' facts added to the rollups is summed up first. Those sums say both which days have to be written
+    again and what to subtract, so the facts are not searched anew for either.
     """
-    users = materialize(users.where(known("user_id")).select("user_id").distinct())
-    words = materialize(users.groupBy(*exprs(_USER_WORD)).agg(*exprs(f"bit_or({_USER_BITS}) AS bits")))
-    listed = broadcast_if_small(users)
+    of_listed, of_others = _user_filters(users)
     folders = store.snapshot([*FACT_TABLES.values(), *ROLLUPS])
 
-    def sifted(facts: DataFrame, suspect: bool) -> DataFrame:
-        marked = lookup(facts.selectExpr("*", _USER_WORD), words.hint("broadcast"), ["word"], "left")
-        return marked.where(f"coalesce((bits | {_USER_BITS}) = bits, false) = {suspect}").select(*facts.columns)
-
-    def of_listed(facts: DataFrame) -> DataFrame:
-        return lookup(sifted(facts, suspect=True), listed, ["user_id"], "semi")
-
-    def holding(rows: DataFrame, table: Table) -> list[str]:
-        days = days_around(rows, table.day_of)
+    def holding(days: set[int], table: Table) -> list[str]:
         return [folder for folder in folders[table] if day_of_folder(folder) in days]
 
-    changes, purged = [], {}
+    changes, added, added_days = [], defaultdict(list), defaultdict(set)
     for kind, table in FACT_TABLES.items():
-        if touched := holding(of_listed(store.read(table, folders[table])), table):
-            facts = store.read(table, touched)
-            purged[kind] = of_listed(facts)
-            spared = lookup(sifted(facts, suspect=True), listed, ["user_id"], "anti").hint("rebalance", "day_key")
-            changes.append(Change(table, union_all([sifted(facts, suspect=False), spared]), touched, arranged=True))
-    for table, added, *_ in rollup_changes(purged):
-        touched = holding(added, table)
-        taken = added.selectExpr(*table.keys, *(f"-{measure} AS {measure}" for measure in table.measures))
+        purged = of_listed(store.read(table, folders[table]))
+        sums = {rollup: materialize(rows) for rollup, rows, *_ in rollup_changes({kind: purged})}
+        days = days_around(union_all(sums.values()), "minute_start")
+        if touched := holding(days, table):
+            changes.append(Change(table, of_others(store.read(table, touched)), touched, arranged=True))
+            for rollup, rows in sums.items():
+                added[rollup].append(rows)
+                added_days[rollup] |= days
+    for table, parts in added.items():
+        touched = holding(added_days[table], table)
+        taken = union_all(parts).selectExpr(*table.keys, *(f"-{measure} AS {measure}" for measure in table.measures))
         partials = union_all([store.read(table, touched), taken]).repartitionByRange(*table.keys)
         left = sum_partials(partials, table.keys, table.measures)
         left = left.selectExpr(*table.keys, *(f"greatest({measure}, 0) AS {measure}" for measure in table.measures))
@@ -170,3 +164,32 @@ def compact_files(
         changes.append(Change(table, rows, folders, arranged=True))
     store.commit(changes)
     return fragmented
+
+
+def _user_filters(users: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]:
+    """A filter that keeps the listed users' facts, and one that keeps all others, mostly in the task that read them.
+
+    A short list is broadcast. A longer one is joined only with the facts that its Bloom filter lets through, which
+    takes a second read of the facts that stay but spares them a shuffle.
+    """
+    users = materialize(users.where(known("user_id")).select("user_id").distinct())
+    listed = broadcast_if_small(users)
+    of_listed = partial(lookup, other=listed, keys=["user_id"], how="semi")
+    of_others = partial(lookup, other=listed, keys=["user_id"], how="anti")
+    is_broadcast = listed is not users
+    if is_broadcast:
+        return of_listed, of_others
+    words = materialize(users.groupBy(*exprs(_USER_WORD)).agg(*exprs(f"bit_or({_USER_BITS}) AS bits")))
+
+    def sifted(facts: DataFrame, suspect: bool) -> DataFrame:
+        marked = lookup(facts.selectExpr("*", _USER_WORD), words.hint("broadcast"), ["word"], "left")
+        return marked.where(f"coalesce((bits | {_USER_BITS}) = bits, false) = {suspect}").select(*facts.columns)
+
+    def sift_listed(facts: DataFrame) -> DataFrame:
+        return of_listed(sifted(facts, suspect=True))
+
+    def sift_others(facts: DataFrame) -> DataFrame:
+        spared = of_others(sifted(facts, suspect=True)).hint("rebalance", "day_key")
+        return union_all([sifted(facts, suspect=False), spared])
+
+    return sift_listed, sift_others

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.events import CLICK, KINDS, PURCHASE, VIEW, EventKind
 from shoptally.functions.sql import exprs, text
-from shoptally.functions.times import DAY, EPOCH, MINUTE, day_key_of, instant, slot
+from shoptally.functions.times import DAY, EPOCH, MINUTE, day_key, day_key_of, instant, slot
 from shoptally.operators import rollups
 from shoptally.operators.relational import union_all
 from shoptally.sources.store import Change, Load, Store, Table
@@ -153,13 +153,22 @@ def fact_amounts(store: Store) -> DataFrame:
     )
 
 
-def control_totals(store: Store) -> DataFrame:
-    """Per kind and day, what the fact tables hold beside what the rollups have counted."""
+def control_totals(store: Store, count_keys: bool = False) -> DataFrame:
+    """Per kind and day, what the fact tables hold beside what the rollups have counted.
+
+    ``count_keys`` adds the number of ``rollup_keys`` that have events. That takes a shuffle, but no further read.
+    """
+
+    def counts(table: Table) -> DataFrame:
+        if count_keys:
+            return read_summed(store, table).selectExpr("*", f"{day_key(table.day_of)} AS day_key")
+        return store.read(table)
+
     counted = "stack(2, 'click', click_count, 'purchase', purchase_count) AS (kind, events)"
     sides = [
         fact_amounts(store),
-        store.read(VIEW_ROLLUP).selectExpr("'view' AS kind", "day_key", "view_count AS events"),
-        store.read(CONVERSION_ROLLUP).selectExpr("day_key", counted).where("events > 0"),
+        counts(VIEW_ROLLUP).selectExpr("'view' AS kind", "day_key", "view_count AS events"),
+        counts(CONVERSION_ROLLUP).selectExpr("day_key", counted).where("events > 0"),
         store.read(REVENUE_ROLLUP).selectExpr("'purchase' AS kind", "day_key", "revenue_cents"),
     ]
     return (
@@ -171,6 +180,7 @@ def control_totals(store: Store) -> DataFrame:
                 "sum(amount) AS amount",
                 "coalesce(sum(events), 0) AS rollup_events",
                 "sum(revenue_cents) AS rollup_revenue_cents",
+                *(["count(events) AS rollup_keys"] if count_keys else []),
             )
         )
     )

@@ -74,6 +74,17 @@ def shuffle_sizes(spark, in_bytes: bool = False) -> Iterator[list[int]]:
     sizes += [attempt.shuffleWriteBytes() if in_bytes else attempt.shuffleWriteRecords() for attempt in attempts]
 
 
+@contextmanager
+def input_sizes(spark) -> Iterator[list[int]]:
+    """Fills a list with the number of stored rows that each stage run inside the block has read, in any thread."""
+    context, sizes = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield sizes
+    context.listenerBus().waitUntilEmpty()
+    stages, tracker = range(first, context.dagScheduler().nextStageId()), spark.sparkContext.statusTracker()
+    sizes += [context.statusStore().lastStageAttempt(at).inputRecords() for at in stages if tracker.getStageInfo(at)]
+
+
 def checked_together(request, check: Callable[..., None]) -> Iterator[dict]:
     """For a fixture: run the checks of all selected tests that use it side by side, keyed by test.
 

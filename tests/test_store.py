@@ -8,8 +8,9 @@ from pyspark.errors import ArithmeticException
 
 from shoptally.events import CLICK, KINDS, PURCHASE, VIEW
 from shoptally.functions.ids import NIL_ID
+from shoptally.operators.relational import BROADCAST_ROWS
 from shoptally.plans import tables_sql
-from shoptally.plans.facts import compact_fact_files
+from shoptally.plans.facts import compact_fact_files, purge_users_from_store
 from shoptally.sources.files import Folder
 from shoptally.sources.store import Change, ConflictError, Load, Store, Table
 from shoptally.sources.upkeep import (
@@ -33,8 +34,8 @@ from shoptally.sources.warehouse import (
     read_summed,
     recent_views,
 )
-from tests.compare import assert_matches_sql, rows, shuffle_sizes
-from tests.samples import NOW, ago, awkward_facts, frame, uid
+from tests.compare import assert_matches_sql, input_sizes, rows, shuffle_sizes
+from tests.samples import NOW, ago, awkward_facts, frame, uid, write_tables
 
 NUMBERS = Table("numbers", {"id": "bigint"})
 VIEWS = FACT_TABLES[VIEW]
@@ -259,6 +260,55 @@ def test_a_purge_shuffles_few_of_the_facts_that_stay_however_long_its_list(spark
     assert max(set(shuffled) - {users.count()}) < 1000
 
 
+def test_a_purge_reads_the_facts_once_to_find_the_users_and_once_to_rewrite_them(spark, store):
+    template = frame(spark, "view_events", [{}]).drop("user_id")
+    load_facts(store, {VIEW: template.selectExpr("*", "explode(sequence(1, 5000)) AS user_id")})
+    with input_sizes(spark) as read:
+        purge_users(store, spark.range(1, 11).selectExpr("string(id) AS user_id"))
+    assert sum(read) // 5000 == 2
+    assert rows(store.read(VIEW_ROLLUP), "view_count") == [(store.read(VIEWS).count(),)] == [(4990,)]
+
+
+@pytest.mark.parametrize("strangers", [0, BROADCAST_ROWS])
+def test_a_purge_copes_with_nulls_copies_and_kinds_on_different_days(spark, store, strangers):
+    crawler, unknown, earlier = {"user_id": uid(9)}, {"user_id": None}, {"event_time": ago(days=2)}
+    load(store, VIEW, crawler, crawler, unknown, crawler | {"product_id": None}, {"product_id": None})
+    load(store, CLICK, crawler | earlier, earlier, {})
+    load(store, PURCHASE, crawler | {"price_cents": 0}, crawler | {"price_cents": None}, {"price_cents": 70})
+    listed = frame(spark, "visitor_reviews", [crawler, crawler, unknown]).select("user_id")
+    purge_users(store, listed.union(spark.range(strangers).selectExpr("string(id)")))
+    left = [rows(store.read(FACT_TABLES[kind]), "user_id") for kind in (VIEW, CLICK, PURCHASE)]
+    assert left == [[(None,), (uid(1),)], [(uid(1),)] * 2, [(uid(1),)]]
+    assert [rows(store.read(table), *table.columns) for table in ROLLUPS] == [
+        [(NOON, None, 1), (NOON, uid(1), 1)],
+        [(NOON, 70)],
+        [(ago(days=2, seconds=30), 1, 0), (NOON, 1, 1)],
+    ]
+
+
+def test_the_purge_report_scans_each_rollup_once_and_lists_emptied_days(spark, tmp_path):
+    crawler = {"user_id": uid(9)}
+    tables = {
+        "view_events": [{}, {}, crawler, crawler | {"event_time": ago(days=1)}],
+        "gateway_views": [{"product_id": uid(2)}],
+        "click_events": [{}],
+        "gateway_clicks": [],
+        "purchase_events": [crawler],
+        "gateway_purchases": [],
+        "visitor_reviews": [crawler | {"looks_automated": True}],
+    }
+    report = purge_users_from_store(spark, write_tables(tmp_path, tables))
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert [sum(measure in scan for scan in scans) for measure in ("view_count", "click_count")] == [1, 1]
+    assert rows(report) == [
+        ("click", 20250317, 0, 1, 1, 1, None),
+        ("purchase", 20250317, 1, 0, 0, 0, 0),
+        ("view", 20250316, 1, 0, 0, 0, None),
+        ("view", 20250317, 1, 3, 3, 2, None),
+    ]
+
+
 @pytest.mark.parametrize(("days", "files"), [(2, 4), (50, 1)])
 def test_a_bulk_load_shuffles_its_facts_only_if_tasks_hold_many_days(spark, store, days, files):
     template = frame(spark, "view_events", [{}]).drop("event_time").hint("broadcast")
