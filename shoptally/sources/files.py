@@ -46,6 +46,10 @@ class Folder:
         """How many files lie below a subfolder, without fetching their names."""
         return self._files.getContentSummary(self._at(name)).getFileCount()
 
+    def byte_count(self, name: str) -> int:
+        """How many bytes the files below a subfolder take."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def make(self, name: str) -> None:
         """Create a subfolder if it is absent."""
         self._files.mkdirs(self._at(name))

@@ -126,6 +126,10 @@ class Store:
         """How many data files a folder of a partitioned table has."""
         return self._root.file_count(folder)
 
+    def byte_count(self, folder: str) -> int:
+        """How many bytes the data files in a folder of a table take."""
+        return self._root.byte_count(folder)
+
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make the tables, all as of the same commit, available to ``spark.sql`` under their names."""
         for table, folders in self.snapshot(tables).items():

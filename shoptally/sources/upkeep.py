@@ -28,6 +28,7 @@ from shoptally.sources.warehouse import FACT_TABLES, ROLLUPS, days_around, days_
 ROWS_PER_FILE = 2_000_000
 
 _OVERFULL = 1.25
+_SETTLED_RATIO = 2
 
 # A Bloom filter as a table that always fits a broadcast: each user sets three bits in one of its words.
 _USER_WORD = f"pmod(xxhash64(user_id), {BROADCAST_ROWS}) AS word"
@@ -109,38 +110,53 @@ def purge_users(store: Store, users: DataFrame) -> None:
 
 
 def merge_recent_loads(store: Store, tables: Iterable[Table]) -> None:
-    """Compact what several loads have added to, without looking into the other days. Undated tables merge whole."""
+    """Compact what several loads have added to, without looking into the other days. An undated table is one day.
+
+    A folder that dwarfs the rest of its day is left alone until the rest has caught up. So a row is not read again
+    at every turn, and a day keeps only about one more folder each time that its size triples.
+    """
 
     def merge(table: Table) -> None:
-        folders = store.folders(table)
+        folders, loads = store.folders(table), defaultdict(list)
+        for folder in folders:
+            loads[day_of_folder(folder) if table.day_of else None].append(folder)
+        days = {day for day in loads if len(loads[day]) > 1}
+        settled = {folder for day in days for folder in _settled_folders(store, loads[day])}
         if table.day_of:
-            loads = Counter(map(day_of_folder, folders))
-            compact_files(store, table, days={day for day in loads if loads[day] > 1})
-        elif len(folders) > 1:
-            store.commit([Change(table, store.read(table, folders).hint("rebalance"), folders)])
+            compact_files(store, table, days=days, skip=settled)
+        elif days and (recent := [folder for folder in folders if folder not in settled]):
+            store.commit([Change(table, store.read(table, recent).hint("rebalance"), recent)])
 
     run_together(store.spark, merge, tables)
 
 
-def files_per_day(store: Store, table: Table, days: Container[int] | None = None) -> Counter[int]:
-    """How many data files each day has."""
+def files_per_day(
+    store: Store, table: Table, days: Container[int] | None = None, skip: Container[str] = ()
+) -> Counter[int]:
+    """How many data files each day has outside the folders to ``skip``."""
     files = Counter()
     for folder in store.folders(table, days):
-        files[day_of_folder(folder)] += store.file_count(folder)
+        if folder not in skip:
+            files[day_of_folder(folder)] += store.file_count(folder)
     return files
 
 
 def compact_files(
-    store: Store, table: Table, rows_per_file: int = ROWS_PER_FILE, days: Container[int] | None = None
+    store: Store,
+    table: Table,
+    rows_per_file: int = ROWS_PER_FILE,
+    days: Container[int] | None = None,
+    skip: Container[str] = (),
 ) -> set[int]:
     """Rewrite the days whose several files are twice as many as their rows need, or clearly too few; return them.
 
     So a day that fits one file gets exactly one, and a late row does not make a large day be written again.
     A large day is cut into ranges of the sort key, with a salt in case one key is hot. Partial rows are added up
-    on the way; the rows of other tables stay exactly as they are.
+    on the way; the rows of other tables stay exactly as they are. Folders to ``skip`` are neither counted nor read.
     """
-    files = files_per_day(store, table, days)
-    several = store.folders(table, {day for day in files if files[day] > 1})
+    files = files_per_day(store, table, days, skip)
+    split_days = {day for day in files if files[day] > 1}
+    several = [folder for folder in store.folders(table, split_days) if folder not in skip]
     if not several:
         return set()
     sizes = store.read(table, several).groupBy("day_key").count().collect()
@@ -166,6 +182,18 @@ def compact_files(
     return fragmented
 
 
+def _settled_folders(store: Store, folders: Iterable[str]) -> list[str]:
+    """The largest folders, for as long as each is over ``_SETTLED_RATIO`` times all smaller ones together."""
+    sizes = {folder: store.byte_count(folder) for folder in folders}
+    settled, rest = [], sum(sizes.values())
+    for folder in sorted(sizes, key=sizes.get, reverse=True):
+        rest -= sizes[folder]
+        if sizes[folder] <= _SETTLED_RATIO * rest:
+            break
+        settled.append(folder)
+    return settled
+
+
 def _user_filters(users: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]:
     """A filter that keeps the listed users' facts, and one that keeps all others, mostly in the task that read them.
 

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptally.functions.times import EPOCH
+from shoptally.functions.times import EPOCH, instant
 from shoptally.sources.store import Change, ConflictError, Load, Store, Table
 from shoptally.sources.topics import FileLog, KafkaLog
 from shoptally.sources.upkeep import compact_rollups, merge_recent_loads
@@ -59,7 +59,8 @@ def consume_with_upkeep(
 def tidy_store(store: Store) -> None:
     """Fold and expire the rollups by the worker's clock, and merge the small files of the days that it added to."""
     if folders := store.folders(LOG_CLOCK):
-        clock = store.read(LOG_CLOCK, folders).selectExpr(_LATEST)
-        compact_rollups(store, EPOCH + timedelta(seconds=clock.selectExpr("unix_seconds(appended_at)").first()[0]))
-        store.commit([Change(LOG_CLOCK, clock, folders)])
+        (micros,) = store.read(LOG_CLOCK, folders).selectExpr(_LATEST).selectExpr("unix_micros(appended_at)").first()
+        clock = EPOCH + timedelta(microseconds=micros)
+        compact_rollups(store, clock)
+        store.commit([Change(LOG_CLOCK, store.spark.sql(f"SELECT {instant(clock)} AS appended_at"), folders)])
     merge_recent_loads(store, LASTING_TABLES)

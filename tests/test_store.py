@@ -18,6 +18,7 @@ from shoptally.sources.upkeep import (
     compact_rollups,
     files_per_day,
     merge_into_rollup,
+    merge_recent_loads,
     purge_users,
     rebuild_rollups,
 )
@@ -228,6 +229,29 @@ def test_a_large_day_is_compacted_by_its_files_and_not_by_its_loads(spark, store
     assert (files_per_day(store, VIEWS), store.read(VIEWS).count()) == ({20250317: 3}, 102)
 
 
+@pytest.mark.parametrize("day_of", ["time", None])
+def test_a_merge_reads_a_large_folder_only_once_the_other_loads_have_caught_up(spark, store, day_of):
+    table = Table("notes", {"time": "timestamp", "note": "string"}, day_of)
+
+    def add(count: int, note: str = "sha(string(id))") -> None:
+        store.commit([Change(table, spark.range(0, count, 1, 1).selectExpr("timestamp(0) AS time", f"{note} AS note"))])
+
+    add(5000)
+    (large,) = store.folders(table)
+    for _ in range(2):
+        add(2, "NULL")
+        add(2, "''")
+        before = rows(store.read(table))
+        with input_sizes(spark) as read:
+            merge_recent_loads(store, [table])
+        assert sum(read) < 100
+        assert large in store.folders(table) and len(store.folders(table)) == 2
+        assert rows(store.read(table)) == before
+    add(3000)
+    merge_recent_loads(store, [table])
+    assert (len(store.folders(table)), store.read(table).count()) == (1, 8008)
+
+
 def test_a_purge_subtracts_once_spares_other_days_and_revives_no_expired_bucket(spark, store):
     crawler, nobody = {"user_id": uid(9)}, {"user_id": NIL_ID}
     load(store, VIEW, {}, nobody, crawler, crawler | {"product_id": uid(2)}, crawler | {"event_time": ago(days=2)})

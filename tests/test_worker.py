@@ -16,9 +16,9 @@ from shoptally.sources.warehouse import FACT_TABLES, VIEW_ROLLUP, load_facts, re
 from shoptally.streaming.backlog import PROGRESS, drain_backlog
 from shoptally.streaming.leaderboard import SlidingTotals
 from shoptally.streaming.metrics import METRIC_SAMPLES, record_request_metrics
-from shoptally.streaming.unattended import consume_with_upkeep, run_unattended
+from shoptally.streaming.unattended import LOG_CLOCK, consume_with_upkeep, run_unattended, tidy_store
 from shoptally.streaming.worker import DEAD_LETTERS
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, input_sizes, rows
 from tests.samples import NOW, ago, frame, payload, uid, write_tables
 from tests.test_streaming import Inbox, forget_last_batch
 
@@ -46,6 +46,19 @@ def test_upkeep_bounds_the_store_and_follows_the_logs_clock(spark, store, tmp_pa
     assert store.read(FACT_TABLES[VIEW]).count() == 16
 
 
+def test_a_late_record_does_not_make_upkeep_read_its_whole_day_again(spark, store, tmp_path):
+    inbox, latest = Inbox(spark, tmp_path, "topic_records"), ago(seconds=29, microseconds=1)
+    oldest_kept = ago(hours=24, seconds=30)
+    for offsets in (range(3000), [3000]):
+        inbox.receive([view(at, latest, user_id=uid(at), event_time=oldest_kept) for at in offsets])
+        consume_with_upkeep(inbox.stream, store, upkeep_batches=100).awaitTermination()
+    with input_sizes(spark) as read:
+        tidy_store(store)
+    assert sum(read) < 100
+    assert rows(store.read(VIEW_ROLLUP), "minute_start", "view_count") == [(oldest_kept, 3001)]
+    assert (rows(store.read(LOG_CLOCK)), store.read(FACT_TABLES[VIEW]).count()) == ([(latest,)], 3001)
+
+
 def test_a_backlog_is_drained_in_fetches_across_a_stop(spark, store, tmp_path):
     def stop(load):
         raise OSError(f"stopped after batch {load.number}")
