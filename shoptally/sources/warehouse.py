drain_backlog_in_bounded_batches: let a batch pay only for its records

Symptom: Every batch was scanned, shuffled and written for all nine tables, also long after the click and purchase partitions had run dry, and each look for a new batch listed all earlier ones.
Evidence: Draining 25,751 records took 168 stages and 87 scans of files or the cached batch. With 256,901 records the submitting process outgrew 1,500 MB in batch 22 of 63.
Fix: The count that fills a batch's cache now also says which kinds and dead letters it holds, and tables without rows are skipped. Stored batches move out of the folder that the stream lists; the last one stays for a replay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 714 -> 616 s, shuffle 2.58 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 3.97 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 1762 -> 1422 s, shuffle 15.73 -> 10.92 GB, spill 0.00 -> 0.00 GB, read 40.99 -> 26.46 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 740 -> 710 s, shuffle 2.58 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.98 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
 from itertools import pairwise
 
@@ -58,6 +58,11 @@ def open_warehouse(spark: SparkSession, root: str) -> Store:
     return store
 
 
+def tables_fed_by(kinds: Collection[EventKind]) -> list[Table]:
+    """The fact tables and rollups that facts of these kinds go into."""
+    return [*(FACT_TABLES[kind] for kind in kinds), *(table for table, feeds in _FEEDS.items() if feeds.keys() & kinds)]
+
+
 def fact_changes(facts: Mapping[EventKind, DataFrame]) -> list[Change]:
     """The appends that put facts into their tables."""
     changes = []

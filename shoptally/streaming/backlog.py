@@ -59,12 +59,21 @@ def drain_backlog(
         measures = (f"{measure} AS {name}" for name, measure in _MEASURES.items())
         return [Change(PROGRESS, batch.groupBy("batch_no", *_PARTITION).agg(*exprs(*measures)))]
 
+    def file_away(load: Load) -> None:
+        # The worker lists every fetched folder whenever it looks for a batch, but can repeat only the last one.
+        # This runs in the worker's own turn, so no listing sees a folder vanish.
+        for folder in sorted(staging.glob("fetched/*"), key=lambda name: int(name.removeprefix("fetched/")))[:-1]:
+            staging.move(folder, f"stored/{uuid.uuid4().hex}")
+        if after_commit:
+            after_commit(load)
+
     staging = Folder(store.spark, store.path("_backlog"))
     staging.make("fetched")
+    staging.make("stored")
     reader = store.spark.readStream.schema(f"{SCHEMAS['topic_records']}, batch_no int, records_after bigint")
     fetched = reader.parquet(f"{staging.path}/fetched", recursiveFileLookup=True)
     worker = consume_records(
-        fetched, store, every="0 seconds", after_commit=after_commit, bookkeeping=progress, job="drain"
+        fetched, store, every="0 seconds", after_commit=file_away, bookkeeping=progress, job="drain"
     )
     try:
         worker.processAllAvailable()

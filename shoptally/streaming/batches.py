@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,15 +25,19 @@ def commit_batches(
     rows: DataFrame,
     store: Store,
     job: str,
-    changes_of: Callable[[DataFrame], Iterable[Change]],
+    changes_of: Callable[..., Iterable[Change]],
     every: str | None = None,
     after_commit: Callable[[Load], None] | None = None,
     output_mode: str = "append",
+    count_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Commit each batch's changes under the query's id and the batch's number.
 
     Spark repeats a batch that was written but not yet marked done; the store then skips it.
     ``after_commit`` runs for repeats too, as the stop may have come just before it.
+
+    ``changes_of`` gets the batch. If ``count_by`` names columns, which must have few values, it also gets one row
+    for each of their combinations in the batch, with its ``count``.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -41,8 +45,9 @@ def commit_batches(
         batch.persist()
         try:
             # Counting fills the cache that all writes share, and advances streaming state even on a repeat.
-            if batch.count() and not store.has_applied(load):
-                store.commit(changes_of(batch), load)
+            counts = batch.groupBy(*count_by).count().collect()
+            if any(row["count"] for row in counts) and not store.has_applied(load):
+                store.commit(changes_of(batch, counts) if count_by else changes_of(batch), load)
         finally:
             batch.unpersist()
         if after_commit:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.events import KINDS, VIEW, EventKind
@@ -15,7 +15,7 @@ from shoptally.operators.counters import sample_counters
 from shoptally.operators.records import decode_records, facts_of, with_readable_ids
 from shoptally.operators.relational import union_all
 from shoptally.sources.store import Change, Load, Store, Table
-from shoptally.sources.warehouse import FACT_TABLES, LOG_POSITION, fact_changes, rollup_changes
+from shoptally.sources.warehouse import FACT_TABLES, LOG_POSITION, fact_changes, rollup_changes, tables_fed_by
 from shoptally.streaming.batches import commit_batches
 
 WORKER = "worker"
@@ -48,6 +48,7 @@ def consume_records(
     Each batch is decoded once. Its facts, rollup rows, dead letters and count of stored views then
     appear in a single commit, so they agree at all times and a bad record stops nothing. ``bookkeeping``
     may add to that commit; it sees every record of the batch, with a ``reason`` unless it became a fact.
+    A table for which a batch has no rows is created if absent, but costs no pass over the batch.
     """
     filled = records.selectExpr("* EXCEPT (payload)", "payload IS NULL AS is_blank", "nvl(payload, X'') AS payload")
     events = with_readable_ids(decode_records(filled, kinds)).selectExpr(
@@ -56,18 +57,22 @@ def consume_records(
         "IF(reason IS NULL, NULL, record_key) AS record_key",
         "IF(reason IS NULL, NULL, payload) AS payload",
     )
+    tables = [*tables_fed_by(kinds), DEAD_LETTERS, *([PROCESSED_VIEWS] if VIEW in kinds else [])]
 
-    def changes_of(batch: DataFrame) -> list[Change]:
-        facts = {kind: facts_of(batch, kind, *LOG_POSITION, "appended_at AS stored_at") for kind in kinds}
-        dead_letters = Change(DEAD_LETTERS, batch.where("reason IS NOT NULL AND NOT is_blank"))
-        changes = [*fact_changes(facts), *rollup_changes(facts), dead_letters, *bookkeeping(batch)]
+    def changes_of(batch: DataFrame, counts: list[Row]) -> list[Change]:
+        usable = {row.kind for row in counts if row.reason is None}
+        present = [kind for kind in kinds if kind.name in usable]
+        facts = {kind: facts_of(batch, kind, *LOG_POSITION, "appended_at AS stored_at") for kind in present}
+        changes = [*map(Change, tables), *fact_changes(facts), *rollup_changes(facts), *bookkeeping(batch)]
+        if any(row.reason not in (None, "blank") for row in counts):
+            changes.append(Change(DEAD_LETTERS, batch.where("reason IS NOT NULL AND NOT is_blank")))
         if VIEW in facts:
             tick = slot_start(next_tick("stored_at", SCRAPE_SECONDS), SCRAPE_SECONDS)
             counted = facts[VIEW].groupBy(*exprs(f"{tick} AS counted_at")).agg(*exprs("count(*) AS views"))
             changes.append(Change(PROCESSED_VIEWS, counted))
         return changes
 
-    return commit_batches(events, store, job, changes_of, every, after_commit)
+    return commit_batches(events, store, job, changes_of, every, after_commit, count_by=["kind", "reason"])
 
 
 def views_processed(store: Store, as_of: datetime | None = None, span: int = 15 * MINUTE) -> DataFrame:

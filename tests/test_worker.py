@@ -6,18 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptally.events import VIEW
+from shoptally.events import CLICK, PURCHASE, VIEW
 from shoptally.plans import intake, log, models, monitoring, rankings
 from shoptally.plans.defaults import AS_OF
 from shoptally.sources.store import Store
 from shoptally.sources.topics import FileLog, KafkaLog
 from shoptally.sources.upkeep import compact_rollups
-from shoptally.sources.warehouse import FACT_TABLES, VIEW_ROLLUP, load_facts, read_summed
+from shoptally.sources.warehouse import CONVERSION_ROLLUP, FACT_TABLES, ROLLUPS, VIEW_ROLLUP, load_facts, read_summed
 from shoptally.streaming.backlog import PROGRESS, drain_backlog
 from shoptally.streaming.leaderboard import SlidingTotals
 from shoptally.streaming.metrics import METRIC_SAMPLES, record_request_metrics
 from shoptally.streaming.unattended import LOG_CLOCK, consume_with_upkeep, run_unattended, tidy_store
-from shoptally.streaming.worker import DEAD_LETTERS
+from shoptally.streaming.worker import DEAD_LETTERS, LASTING_TABLES
 from tests.compare import assert_same, input_sizes, rows
 from tests.samples import NOW, ago, frame, payload, uid, write_tables
 from tests.test_streaming import Inbox, forget_last_batch
@@ -81,6 +81,46 @@ def test_a_backlog_is_drained_in_fetches_across_a_stop(spark, store, tmp_path):
     assert rows(store.read(DEAD_LETTERS), "record_offset") == [(9,)]
 
 
+def test_a_batch_is_read_only_for_the_tables_that_it_has_rows_for(spark, store, tmp_path):
+    backlog, click = FileLog(spark, tmp_path / "log"), {"topic": CLICK.topic, "payload": payload(CLICK)}
+    # The purchase's payload is made up to be corrupt. The last batch holds only a record without a payload.
+    records = [view(0), view(0), {"record_offset": 1}, click, {"topic": PURCHASE.topic, "payload": b"\xff"}]
+    backlog.append(frame(spark, "topic_records", records))
+    drain_backlog(backlog, store, fetch=1)
+    assert store.table_names() == sorted(table.name for table in (*LASTING_TABLES, *ROLLUPS, PROGRESS))
+    assert rows(store.read(PROGRESS), "batch_no", "topic", "stored_count", "lag_records") == [
+        (1, CLICK.topic, 1, 0),
+        (1, PURCHASE.topic, 0, 0),
+        (1, VIEW.topic, 1, 2),
+        (2, VIEW.topic, 1, 1),
+        (3, VIEW.topic, 0, 0),
+    ]
+    assert rows(store.read(CONVERSION_ROLLUP), "click_count", "purchase_count") == [(1, 0)]
+    assert rows(store.read(DEAD_LETTERS), "topic") == [(PURCHASE.topic,)]
+    writes = {name: len(list(Path(store.path(name)).glob("write_id=*"))) for name in store.table_names()}
+    assert writes == {
+        **dict.fromkeys(["purchases", "revenue_by_minute"], 0),
+        **dict.fromkeys(["clicks", "conversions_per_minute", "dead_letters"], 1),
+        **dict.fromkeys(["views", "views_per_minute", "processed_views"], 2),
+        "backlog_progress": 3,
+    }
+
+
+def test_a_drain_does_not_keep_listing_stored_batches_and_can_still_repeat_the_last(spark, store, tmp_path):
+    def note_folders(load):
+        listed.append(len(list(Path(store.path("_backlog/fetched")).iterdir())))
+
+    backlog, listed = FileLog(spark, tmp_path / "log"), []
+    backlog.append(frame(spark, "topic_records", [view(offset) for offset in range(11)]))
+    drain_backlog(backlog, store, fetch=1, after_commit=note_folders)
+    forget_last_batch(*Path(store.path("_checkpoints")).iterdir())
+    backlog.append(frame(spark, "topic_records", [view(11)]))
+    drain_backlog(backlog, store, fetch=1, after_commit=note_folders)
+    assert (len(listed), max(listed)) == (13, 1)
+    assert rows(store.read(PROGRESS), "batch_no", "last_offset") == list(enumerate(range(12), 1))
+    assert rows(store.read(FACT_TABLES[VIEW]), "record_offset") == [(offset,) for offset in range(12)]
+
+
 def test_sliding_totals_follow_new_rows_the_cutoff_and_a_rewrite(spark, store):
     def load(*minutes: int) -> None:
         views = [{"product_id": uid(minute), "event_time": ago(minutes=minute)} for minute in minutes]
